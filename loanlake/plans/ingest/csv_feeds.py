@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loanlake.clock import DEFAULT_RUN_TIME
 from loanlake.functions.dates import find_date, utc_instant
 from loanlake.functions.formats import NULL_TEXT, blanked
+from loanlake.functions.names import safe_name
 from loanlake.functions.paths import file_name, first_contained, first_match
 from loanlake.operators.gates import reject
 from loanlake.plans.ingest.feed import CELLS, Feed, csv_delivery, stored_as
@@ -16,7 +17,7 @@ from loanlake.sinks.bronze import Delivery
 from loanlake.sinks.ledger import ENTRY_KEY, latest_per
 from loanlake.sources.archives import zip_members
 from loanlake.sources.csv_files import csv_tables, lenient_csv_tables
-from loanlake.sources.headers import clean_columns
+from loanlake.sources.headers import clean_columns, rename_columns
 from loanlake.workspace import durable
 
 # The property-data vendor's datasets, in the order in which they are sought in a path.
@@ -74,7 +75,8 @@ def _read_resent_reports(files: DataFrame, run: Run) -> Delivery:
         }
     )
     files = reject(files, bad_date="ingestion_date IS NULL", bad_name="folder IS NULL")
-    return csv_delivery(csv_tables(stored_as(files, "Elm", "reports")), _null_as_text)
+    tables = csv_tables(stored_as(files, "Elm", "reports"))
+    return csv_delivery(rename_columns(tables, safe_name), _null_as_text)
 
 
 def _read_property_data(files: DataFrame, run: Run) -> Delivery:
