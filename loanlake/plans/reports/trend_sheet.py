@@ -155,7 +155,6 @@ def _servicing_sums(loans: DataFrame, tracker_rows: DataFrame, lines: Sequence[s
             f"greatest(upb - max(if(upb > 0, upb, NULL)) {earlier}, 0) AS drawn",
             f"is_lost AND (any(is_lost) {earlier}) IS NOT TRUE AS is_first_loss",
         )
-        .where("drawn > 0 OR is_first_loss")
     )
     kinds = loans.groupBy("loan_id").agg(
         *(F.min(name).alias(name) for name in ("product", "channel", "property_type"))

@@ -113,6 +113,8 @@ class Bronze:
         self._ledger_schema = T.StructType([*judged.schema, T.StructField("outcome", T.StringType())])
         earlier = self.ledger() if self.exists() else None
         entries = durable(policy.decide(judged, earlier))
+        if earlier is not None and entries.isEmpty():
+            return
 
         winners = accepted(tables) if delivery.content else loaded(entries)
         if delivery.content and policy.slot:
@@ -126,9 +128,8 @@ class Bronze:
         )
         if policy.latest_wins and earlier is not None:
             self._drop_replaced_rows(earlier, earlier.unionByName(entries))
-        if earlier is None or not entries.isEmpty():
-            # All entries of a file share a data file, so a file is never half recorded.
-            entries.repartition("file_id").write.mode("append").parquet(self._ledger.path)
+        # All entries of a file share a data file, so a file is never half recorded.
+        entries.repartition("file_id").write.mode("append").parquet(self._ledger.path)
 
     def ledger(self) -> DataFrame:
         return self._ledger.read(self._ledger_schema)

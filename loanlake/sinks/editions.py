@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,7 +60,9 @@ def read_published(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The sheets of the current edition by name; none if nothing was published."""
     edition = current_edition(spark, folder)
     names = storage.child_names(spark, edition) if edition else []
-    return {name: spark.read.parquet(f"{edition}/{name}") for name in names if name != _MARKER}
+    return {
+        unquote(name): spark.read.parquet(f"{edition}/{name}") for name in names if name != _MARKER
+    }
 
 
 def _editions(spark: SparkSession, folder: str) -> list[str]:

@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 
 from loanlake import storage
 from loanlake.functions.expressions import quoted
-from loanlake.workspace import Scratch
+from loanlake.operators.columns import stack
+from loanlake.workspace import Scratch, durable
 
 # Rows that agree in this optional column and in their partition are written to one file.
 FILE_SLOT = "_file_slot"
@@ -49,15 +50,11 @@ class StoredTable:
         schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if schema is not None and not self.exists():
             return self.spark.range(0).select(F.inline(F.lit(None).cast(T.ArrayType(schema))))
-        reader = self.spark.read
-        reader = reader.option("mergeSchema", True) if schema is None else reader.schema(schema)
-        unfinished = self._unfinished_rewrite()
-        if unfinished is None:
-            rows = reader.parquet(self.path)
-        else:
-            staged = reader.parquet(f"{unfinished}/rows")
-            stored = self.spark.read.schema(staged.schema).parquet(self.path)
-            rows = _without(stored, staged, self.partition_by).unionByName(staged).drop(FILE_SLOT)
+        rows = self._scan(self.path, schema)
+        if unfinished := self._unfinished_rewrite():
+            staged = self._scan(f"{unfinished}/rows", None)
+            stored = _without(self._scan(self.path, staged.schema), staged, self.partition_by)
+            rows = stack([rows.limit(0), stored, staged]).drop(FILE_SLOT)
         return rows if schema is None else rows.selectExpr(*map(quoted, schema.names))
 
     def append(self, rows: DataFrame, row_count: int | None = None) -> None:
@@ -79,6 +76,9 @@ class StoredTable:
         if self.exists():
             stored = self.read(rows.schema)
             rows = _without(rows, stored if within is None else stored.where(within), key)
+            # Without partitions, Spark would add an empty file on every repeat.
+            if not self.partition_by and (rows := durable(rows)).isEmpty():
+                return
         self.append(rows, row_count)
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -106,6 +106,10 @@ class StoredTable:
         self._finish_rewrite()
         return self
 
+    def _scan(self, path: str, schema: T.StructType | None) -> DataFrame:
+        reader = self.spark.read
+        return (reader.schema(schema) if schema else reader.options(mergeSchema=True)).parquet(path)
+
     def _overwrite(self, rows: DataFrame) -> None:
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions to replace")

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from loanlake.workspace import scratch_folder
 
@@ -21,18 +21,11 @@ def process_stream(
     ``"1 minute"`` at which to look for more. A batch that was cut short is delivered again, so
     ``apply_batch`` must be safe to repeat.
     """
-    spark = stream.sparkSession
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # Written out first: state is then updated exactly once however often the batch is used,
-        # and the work on it is planned adaptively like that of any batch job.
-        with scratch_folder(spark) as folder:
-            batch.write.parquet(folder)
-            apply_batch(spark.read.schema(batch.schema).parquet(folder))
-
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     query = (
-        stream.writeStream.foreachBatch(on_batch)
+        stream.writeStream.foreachBatch(
+            lambda batch, _: _apply_once_written(stream.sparkSession, batch, apply_batch)
+        )
         .outputMode(output_mode)
         .option("checkpointLocation", progress_folder)
         .trigger(**trigger)
@@ -42,3 +35,12 @@ def process_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _apply_once_written(
+    spark: SparkSession, batch: DataFrame, apply_batch: Callable[[DataFrame], None]
+) -> None:
+    """A written batch can be used many times, yet is read and updates stream state only once."""
+    with scratch_folder(spark) as folder:
+        batch.write.parquet(folder)
+        apply_batch(spark.read.schema(batch.schema).parquet(folder))

@@ -202,8 +202,9 @@ class Tables:
                 **dict(zip(("loan_id", "mba", "upb_actual_ending", "product"), loan)),
             )
 
-    def write(self, folder):
+    def write(self, folder, without=None):
         Path(folder).mkdir(parents=True, exist_ok=True)
-        for name, rows in self.rows.items():
-            pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[name]), f"{folder}/{name}.parquet")
+        for name in SCHEMAS.keys() - {without}:
+            rows = pa.Table.from_pylist(self.rows[name], SCHEMAS[name])
+            pq.write_table(rows, f"{folder}/{name}.parquet")
         return str(folder)
