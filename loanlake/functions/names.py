@@ -20,7 +20,7 @@ def is_kept(name: ColumnOrName) -> Column:
 
 def safe_name(name: ColumnOrName) -> Column:
     """``1st Pmt. Date`` gives ``_1st Pmt_ Date``."""
-    return _guard_leading_digit(F.translate(name, ".", "_"))
+    return _guard_leading_digit(F.replace(name, F.lit("."), F.lit("_")))
 
 
 def snake_name(name: ColumnOrName) -> Column:
@@ -31,7 +31,7 @@ def snake_name(name: ColumnOrName) -> Column:
 
 def squeezed_name(name: ColumnOrName) -> Column:
     """``2nd Lien Amt.`` gives ``_2ndLienAmt``."""
-    return _guard_leading_digit(F.translate(name, " .", ""))
+    return _guard_leading_digit(F.replace(F.replace(name, F.lit(" ")), F.lit(".")))
 
 
 def normal_name(name: ColumnOrName) -> Column:
@@ -41,4 +41,4 @@ def normal_name(name: ColumnOrName) -> Column:
 
 
 def _guard_leading_digit(name: Column) -> Column:
-    return F.regexp_replace(name, r"\A(?=[0-9])", "_")
+    return F.regexp_replace(name, r"\A[0-9]", "_$0")

@@ -30,22 +30,14 @@ def number_all(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     )
 
 
-def number_within(rows: DataFrame, key: str, position: str, name: str, size: str) -> DataFrame:
-    """Number the rows of each ``key`` from 0 by ``position``, and add the group's ``size``.
+def number_within(rows: DataFrame, key: str, position: str, name: str) -> DataFrame:
+    """Number the rows of each ``key`` from 0 by ``position``.
 
     ``position`` is an integer that is unique within a key but may have gaps.
     """
     rows = rows.selectExpr("*", f"{position} DIV {_BLOCK_ROWS} AS _block")
-    blocks = (
-        rows.groupBy(key, "_block")
-        .count()
-        .selectExpr(
-            key,
-            "_block",
-            f"sum(count) OVER (PARTITION BY {key} ORDER BY _block) - count AS _before",
-            f"sum(count) OVER (PARTITION BY {key}) AS {size}",
-        )
-    )
+    before = f"sum(count) OVER (PARTITION BY {key} ORDER BY _block) - count AS _before"
+    blocks = rows.groupBy(key, "_block").count().selectExpr(key, "_block", before)
     in_block = f"row_number() OVER (PARTITION BY {key}, _block ORDER BY {position})"
     return rows.join(blocks, [key, "_block"]).selectExpr(
         "* EXCEPT (_block, _before)", f"CAST(_before + {in_block} - 1 AS int) AS {name}"

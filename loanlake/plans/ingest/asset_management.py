@@ -25,7 +25,6 @@ from loanlake.sources.workbooks import (
     row_starting_with,
     sheet_tables,
 )
-from loanlake.workspace import durable
 
 _SOURCE = "AM-Securitization"
 _IS_WORKBOOK = "contains(file_path, 'AssetManagement/AM Consolidated')"
@@ -80,7 +79,7 @@ def _read_exclusion_lists(files: DataFrame, run: Run) -> Delivery:
     raw_header = F.transform(
         "header", lambda entry: entry.withField("name", F.get("header_cells", entry["position"]))
     )
-    sheets = durable(require_header(sheets).withColumn("header", raw_header))
+    sheets = require_header(sheets).withColumn("header", raw_header)
     sides = drop_empty_columns(sheets, grid).selectExpr(
         "* EXCEPT (part, header)",
         """explode(map(
@@ -178,7 +177,7 @@ def funding_account_balance(
 ) -> DataFrame:
     """Load the funding-account balance of each securitization.
 
-    One amount that is no number rejects its workbook, since a partial list would misstate the total.
+    One amount that is no number rejects its workbook: a partial list would misstate the total.
     """
     bronze = FUNDING_BALANCES.load(Run.start(spark, data_dir, output, run_time))
     return bronze.records().select("file_id", "ingestion_date", "securitization", "amount")

@@ -14,11 +14,10 @@ from loanlake.operators.gates import reject
 from loanlake.plans.ingest.feed import CELLS, Feed, csv_delivery, stored_as
 from loanlake.plans.run import Run
 from loanlake.sinks.bronze import Delivery
-from loanlake.sinks.ledger import ENTRY_KEY, latest_per
+from loanlake.sinks.ledger import latest_per
 from loanlake.sources.archives import zip_members
 from loanlake.sources.csv_files import csv_tables, lenient_csv_tables
 from loanlake.sources.headers import clean_columns, rename_columns
-from loanlake.workspace import durable
 
 # The property-data vendor's datasets, in the order in which they are sought in a path.
 PROPERTY_DATASETS = (
@@ -113,17 +112,7 @@ def _read_archives(files: DataFrame, run: Run) -> Delivery:
         empty="member IS NULL",
         bad_name="folder IS NULL",
     )
-    tables = durable(lenient_csv_tables(members))
-    skipped_lines = tables.where("reason IS NULL").selectExpr(
-        *ENTRY_KEY,
-        "file_path",
-        "'quarantined' AS outcome",
-        "'too_many_fields' AS reason",
-        "posexplode(skipped_lines) AS (line_no, line)",
-    )
-    return csv_delivery(
-        tables.drop("skipped_lines"), lambda cell: blanked(cell, "\r\n"), skipped_lines
-    )
+    return csv_delivery(lenient_csv_tables(members), lambda cell: blanked(cell, "\r\n"))
 
 
 DATABASE_EXPORT = Feed(

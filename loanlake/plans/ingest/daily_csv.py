@@ -35,14 +35,15 @@ def daily_files(files: DataFrame) -> DataFrame:
 def judge_daily_files(files: DataFrame, min_columns: int = MIN_COLUMNS) -> DataFrame:
     """Read :func:`daily_files` under cleaned names and give the first ``reason`` to refuse each."""
     tables = keep_columns(csv_tables(files), lambda entry: ~entry["name"].startswith("Unnamed"))
-    return reject(
-        rename_columns(tables, safe_name),
+    judged = reject(
+        tables,
         bad_date="ingestion_date IS NULL",
         bad_name="folder IS NULL",
         broken="is_broken",
         empty="row_count = 0 OR size(header) = 0",
         few_columns=f"size(header) < {min_columns}",
     )
+    return rename_columns(judged, safe_name)
 
 
 def passed_daily_files(files: DataFrame) -> DataFrame:
@@ -64,16 +65,15 @@ DAILY_CSV = Feed(
 
 def daily_outcomes(bronze: Bronze) -> DataFrame:
     """Every finished daily file with its outcome and the rows counted for it in bronze."""
-    counts = bronze.records().groupBy("file_id").count()
     return (
         bronze.ledger()
-        .join(counts, "file_id", "left")
+        .join(bronze.row_counts(), "file_id", "left")
         .selectExpr(
             "file_id",
             "outcome",
             "if(outcome = 'loaded', folder, NULL) AS folder",
             "if(outcome = 'loaded', ingestion_date, NULL) AS ingestion_date",
-            "coalesce(count, 0) AS row_count",
+            "coalesce(stored_rows, 0) AS row_count",
         )
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loanlake.operators.gates import accepted, reject
 from loanlake.plans.run import Run
-from loanlake.sinks.bronze import Bronze, BronzeSpec, Delivery
+from loanlake.sinks.bronze import SKIPPED_LINES, Bronze, BronzeSpec, Delivery
 from loanlake.sinks.ledger import ENTRY_KEY
 from loanlake.sources.csv_files import csv_records
 from loanlake.sources.headers import map_cells
@@ -27,11 +27,19 @@ class Feed(BronzeSpec):
     read: Callable[[DataFrame, Run], Delivery]
     after_load: Callable[[Bronze, Run], None] | None = None
 
+    def claimed(self) -> Column:
+        return F.expr(self.claims) if isinstance(self.claims, str) else self.claims
+
     def load(self, run: Run, files: DataFrame | None = None) -> Bronze:
         """Load this feed's new files among ``files``, by default among all stored files."""
         files = run.table("stored_files") if files is None else files
         bronze = Bronze(run.spark, run.output, self)
-        bronze.load(self.read(bronze.unseen(files.where(self.claims)), run), run.time)
+        return self.load_new(run, bronze.unseen(files.where(self.claims)))
+
+    def load_new(self, run: Run, files: DataFrame) -> Bronze:
+        """Load ``files``, all of which this feed claims and none of which it has finished."""
+        bronze = Bronze(run.spark, run.output, self)
+        bronze.load(self.read(files, run), run.time)
         if self.after_load:
             self.after_load(bronze, run)
         return bronze
@@ -48,9 +56,7 @@ def stored_as(tables: DataFrame, source: str | Column, table: str | Column) -> D
 
 
 def csv_delivery(
-    tables: DataFrame,
-    change_cell: Callable[[Column], Column] | None = None,
-    skipped_lines: DataFrame | None = None,
+    tables: DataFrame, change_cell: Callable[[Column], Column] | None = None
 ) -> Delivery:
     """Deliver CSV tables, rejecting those that are broken or have no record."""
 
@@ -60,9 +66,13 @@ def csv_delivery(
 
     if "part" not in tables.columns:
         tables = tables.withColumn("part", F.lit(""))
-    tables = reject(tables, broken="is_broken", no_columns="size(header) = 0", empty="row_count = 0")
-    tables = tables.selectExpr("*", "header.name AS column_names")
-    return Delivery(tables, records_of, ("lines",), skipped_lines)
+    tables = reject(
+        tables.selectExpr("*", "header.name AS column_names"),
+        broken="is_broken",
+        no_columns="size(header) = 0",
+        empty="row_count = 0",
+    )
+    return Delivery(tables, records_of, content=("lines", SKIPPED_LINES))
 
 
 def require_header(tables: DataFrame) -> DataFrame:
@@ -73,7 +83,7 @@ def require_header(tables: DataFrame) -> DataFrame:
 def workbook_delivery(
     tables: DataFrame,
     grid: DataFrame,
-    shape: Callable[[DataFrame], DataFrame] = lambda records: records,
+    shape: Callable[[DataFrame], DataFrame] | None = None,
     *,
     keeps_cells: bool = True,
     flaw: Column | None = None,
@@ -81,22 +91,27 @@ def workbook_delivery(
     """Deliver sheet tables, rejecting those without a header or a record.
 
     ``shape`` filters records and derives typed columns; a feed that stores only those does not
-    keep the cells. A record with a ``flaw`` fails its whole table, for that reason.
+    keep the cells. A shaped record with a ``flaw`` fails its whole table, for that reason.
     """
 
     def records_of(chosen: DataFrame) -> DataFrame:
-        return shape(sheet_records(chosen, grid))
-
-    tables = durable(require_header(tables).drop("header_cells"))
-    findings = (
-        records_of(accepted(tables))
-        .groupBy(ENTRY_KEY)
-        .agg(F.count("*").alias("row_count"), F.max(F.lit(flaw).cast("string")).alias("flaw"))
-    )
-    judged = tables.join(findings, ENTRY_KEY, "left").selectExpr(
-        "* EXCEPT (reason, row_count, flaw)",
-        "coalesce(reason, flaw, if(row_count IS NULL, 'empty', NULL)) AS reason",
+        records = sheet_records(chosen, grid)
+        return records if shape is None else shape(records)
+
+    tables = require_header(tables).drop("header_cells")
+    if shape is not None or "row_count" not in tables.columns:
+        tables = durable(tables.drop("row_count"))
+        findings = (
+            records_of(accepted(tables))
+            .groupBy(ENTRY_KEY)
+            .agg(F.count("*").alias("row_count"), F.max(F.lit(flaw).cast("string")).alias("flaw"))
+        )
+        tables = tables.join(findings, ENTRY_KEY, "left").selectExpr(
+            "* EXCEPT (reason, flaw)", "coalesce(reason, flaw) AS reason"
+        )
+    counted = tables.selectExpr(
+        "* EXCEPT (row_count)",
         "coalesce(row_count, 0) AS row_count",
         f"{'header.name' if keeps_cells else 'CAST(array() AS array<string>)'} AS column_names",
     )
-    return Delivery(judged, records_of)
+    return Delivery(reject(counted, empty="row_count = 0"), records_of)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlake.clock import DEFAULT_RUN_TIME
 from loanlake.plans.ingest.daily_csv import DAILY_CSV, daily_outcomes
+from loanlake.plans.ingest.routing import open_routes, quarantine_unrouted
 from loanlake.plans.run import Run
-from loanlake.plans.ingest.routing import quarantine_unrouted
-from loanlake.sinks.bronze import Bronze
 from loanlake.sources.folders import list_folder, with_content
 from loanlake.workspace import durable
 
@@ -26,9 +25,10 @@ def ingest_landing_folder(
     """
     run = Run.start(spark, folder, output, run_time)
     inventory = list_folder(spark, folder)
-    new_files = Bronze(spark, run.output, DAILY_CSV).unseen(inventory.where(DAILY_CSV.claims))
-    bronze = DAILY_CSV.load(run, durable(with_content(new_files, folder)))
-    quarantine_unrouted(run, inventory, [DAILY_CSV])
+    routes = durable(open_routes(run, inventory, [DAILY_CSV]))
+    new_files = routes.where("job IS NOT NULL").drop("job")
+    bronze = DAILY_CSV.load_new(run, with_content(new_files, folder))
+    quarantine_unrouted(run, routes)
     return inventory.join(daily_outcomes(bronze), "file_id", "left").selectExpr(
         "file_path",
         "size_bytes",

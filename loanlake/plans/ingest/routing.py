@@ -1,9 +1,9 @@
 """From storage notifications to feeds, and the job that runs all servicer feeds at once."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,19 +15,20 @@ from loanlake.parallel import together
 from loanlake.plans.ingest import asset_management, csv_feeds, servicer_workbooks
 from loanlake.plans.ingest.daily_csv import DAILY_CSV
 from loanlake.plans.ingest.feed import Feed
-from loanlake.plans.run import Run
 from loanlake.plans.ingest.json_reports import JSON_REPORTS
-from loanlake.sinks.bronze import table_target
+from loanlake.plans.run import Run
+from loanlake.sinks.bronze import Bronze, table_target
 from loanlake.sinks.tables import StoredTable
 from loanlake.sources import registry
-from loanlake.sources.files import announced_files
+from loanlake.sources.files import IS_CREATION, announced_files, for_files
 from loanlake.sources.tables import read_table
+from loanlake.workspace import durable, split_up
 
 
 def route_events(events: DataFrame, rules: Sequence[Row], run_date: date) -> DataFrame:
     """Feed, date, folder and target of every distinct object-created notification."""
     return (
-        events.where("event_type = 'OBJECT_FINALIZE'")
+        events.where(IS_CREATION)
         .select("event_id", "resource_name")
         .distinct()
         .select(
@@ -69,28 +70,49 @@ def servicer_feeds(rules: Sequence[Row]) -> list[Feed]:
     ]
 
 
-def quarantine_unrouted(run: Run, files: DataFrame, feeds: Sequence[Feed]) -> None:
-    """List the ``files`` that none of the ``feeds`` claims."""
-    claims = (F.expr(feed.claims) if isinstance(feed.claims, str) else feed.claims for feed in feeds)
-    unrouted = files.where(~reduce(or_, claims).eqNullSafe(True)).selectExpr(
+def open_routes(run: Run, files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Each file with every ``job`` that claims but has not finished it; null if none claims it."""
+    jobs = F.array_compact(F.array(*(F.when(feed.claimed(), feed.name) for feed in feeds)))
+    routes = files.drop("file_bytes").withColumn("job", F.explode_outer(jobs))
+    stores = {feed.name: Bronze(run.spark, run.output, feed) for feed in feeds}
+    finished = [
+        bronze.finished_files().withColumn("job", F.lit(name))
+        for name, bronze in stores.items()
+        if bronze.exists()
+    ]
+    return routes.join(stack(finished), ["job", "file_id"], "left_anti") if finished else routes
+
+
+def quarantine_unrouted(run: Run, routes: DataFrame) -> None:
+    unrouted = routes.where("job IS NULL").selectExpr(
         "file_id", "file_path", "'quarantined' AS outcome", "'unrouted' AS reason"
     )
-    StoredTable(run.spark, f"{run.output}/quarantine/unrouted").append_missing(unrouted, ["file_id"])
+    quarantine = StoredTable(run.spark, f"{run.output}/quarantine/unrouted")
+    quarantine.append_missing(unrouted, ["file_id"])
 
 
 def ingest_files(run: Run, files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Load ``files`` into every feed that claims them; return the rows per job and file.
+    """Load the stored ``files`` into every feed that claims them; return the rows per job and file.
 
-    JSON reports are counted in fields, which is how their own job lists them.
+    Files are routed by their paths alone. The content and the sheet rows of the new ones are then
+    read once and dealt out, so that the cost does not grow with the number of feeds. JSON reports
+    are counted in fields, which is how their own job lists them.
     """
+    routes = durable(open_routes(run, files, feeds))
+    content, grid = (
+        for_files(run.table(name), routes.where("job IS NOT NULL"), "job")
+        for name in ("stored_files", "sheet_rows")
+    )
+    with split_up(content, "job") as files_of, split_up(grid, "job") as grid_of:
 
-    def load(feed: Feed) -> DataFrame:
-        counted = "field_count" if feed is JSON_REPORTS else "row_count"
-        entries = feed.load(run, files).standing()
-        return entries.select(F.lit(feed.name).alias("job"), "file_id", F.col(counted).alias("rows"))
+        def load(feed: Feed) -> DataFrame:
+            own_run = replace(run, routed_grid=grid_of(feed.name))
+            bronze = feed.load_new(own_run, files_of(feed.name))
+            counted = "field_count" if feed is JSON_REPORTS else "row_count"
+            return bronze.standing().selectExpr(f"'{feed.name}' job", "file_id", f"{counted} rows")
 
-    loads = [partial(load, feed) for feed in feeds]
-    *counts, _ = together(run.spark, [*loads, partial(quarantine_unrouted, run, files, feeds)])
+        loads = [partial(load, feed) for feed in feeds]
+        *counts, _ = together(run.spark, [*loads, partial(quarantine_unrouted, run, routes)])
     return stack(counts).groupBy("job", "file_id").agg(F.sum("rows").alias("row_count"))
 
 

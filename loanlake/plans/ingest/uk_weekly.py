@@ -1,7 +1,7 @@
 """The UK lender's weekly sheet: sales in pounds, with interest rates at its foot."""
 
-from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,36 +10,46 @@ from loanlake.clock import DEFAULT_RUN_TIME
 from loanlake.functions.dates import date_index, find_spelled_date, parse_date, week_start
 from loanlake.functions.numbers import plain_number
 from loanlake.functions.paths import file_name
+from loanlake.operators.columns import computed_once, stack
 from loanlake.operators.gates import accepted, reject
 from loanlake.operators.ordering import number_within
+from loanlake.operators.picks import top_rows
 from loanlake.plans.ingest.feed import Feed, require_header, stored_as
 from loanlake.plans.run import Run
 from loanlake.sinks.bronze import Delivery
 from loanlake.sinks.ledger import CURRENT_VERSION
-from loanlake.sources.files import current_files
+from loanlake.sources.files import current_files, for_files
 from loanlake.sources.headers import name_cells
 from loanlake.sources.tables import read_table
-from loanlake.sources.workbooks import drop_empty_columns, rows_of, sheet_records, sheet_tables
+from loanlake.sources.workbooks import (
+    IS_FILLED,
+    SHEET_KEY,
+    drop_empty_columns,
+    sheet_records,
+    sheet_tables,
+)
 from loanlake.workspace import durable
 
 # US dollars per pound on days for which no rate is published.
 FALLBACK_RATE = 1.27
 
 # The lines that are kept from each block of the sheet.
-SALES_CATEGORIES = (
-    "Total",
-    "Rehab",
-    "Bridge",
-    "Ground up",
-    "Draws",
-    "Payoffs",
-    "Total Loans Purchased",
-    "Total Acquisitions",
-    "Total Pay Offs",
-    "No. Current Loans",
-    "Total AUM",
-)
-RATE_CATEGORIES = ("Bridging", "Rehab", "Ground up")
+BLOCK_CATEGORIES = {
+    "sales": (
+        "Total",
+        "Rehab",
+        "Bridge",
+        "Ground up",
+        "Draws",
+        "Payoffs",
+        "Total Loans Purchased",
+        "Total Acquisitions",
+        "Total Pay Offs",
+        "No. Current Loans",
+        "Total AUM",
+    ),
+    "wac": ("Bridging", "Rehab", "Ground up"),
+}
 
 _IS_WEEKLY_SHEET = "startswith(file_path, 'uk_weekly/') AND endswith(file_path, '.xlsx')"
 _RATE_LINES = 4
@@ -63,75 +73,92 @@ def daily_rates(listing: DataFrame) -> DataFrame:
     )
 
 
+def current_workbooks(files: DataFrame) -> DataFrame:
+    return durable(current_files(files.drop("file_bytes").where(_IS_WEEKLY_SHEET)))
+
+
 def weekly_tables(files: DataFrame, grid: DataFrame) -> DataFrame:
-    """The dated table of every workbook, cut to its first four columns that hold anything."""
-    dated = files.withColumn("file_date", find_spelled_date(file_name()))
+    """The dated table of every workbook, cut to its first four columns that hold anything.
+
+    ``rates_from`` is the row in which the last four lines, the interest rates, begin.
+    """
+    filled = grid.where(IS_FILLED).select(*SHEET_KEY, "row_no")
+    last_lines = top_rows(filled, SHEET_KEY, [F.desc("row_no")], _RATE_LINES)
+    feet = last_lines.groupBy(SHEET_KEY).agg(F.expr("min(row_no) AS rates_from"))
+    dated = computed_once(files.drop("file_bytes"), file_date=find_spelled_date(file_name()))
     tables = require_header(sheet_tables(reject(dated, bad_date="file_date IS NULL"), grid))
-    trimmed = reject(drop_empty_columns(durable(tables), grid), few_columns="size(header) < 4")
-    return trimmed.withColumn("header", F.slice("header", 1, 4)).drop("header_cells")
+    return (
+        reject(drop_empty_columns(tables, grid), few_columns="size(header) < 4")
+        .join(feet, SHEET_KEY, "left")
+        .selectExpr("* EXCEPT (header, header_cells, row_count)", "slice(header, 1, 4) AS header")
+    )
 
 
 def weekly_lines(tables: DataFrame, grid: DataFrame) -> DataFrame:
-    """The numbered lines of the accepted tables; the last four of each are its ``wac`` block."""
-    records = name_cells(sheet_records(accepted(tables), grid), ["category", *_TEXTS])
-    records = durable(records.select("file_id", "record_no", "file_date", "category", *_TEXTS))
-    return number_within(records, "file_id", "record_no", "line_no", "lines").selectExpr(
+    """The lines of the accepted tables, each in the ``sales`` or the ``wac`` block."""
+    return name_cells(sheet_records(accepted(tables), grid), ["category", *_TEXTS]).selectExpr(
         "file_id",
-        "line_no",
+        "record_no",
         "file_date",
-        f"if(line_no >= lines - {_RATE_LINES}, 'wac', 'sales') AS block",
+        "if(record_no >= rates_from, 'wac', 'sales') AS block",
         "category",
         *_TEXTS,
     )
 
 
-def block_figures(lines: DataFrame, block: str, categories: Sequence[str]) -> DataFrame:
-    """The distinct figures of a block's known lines, for the files in which all are numbers.
-
-    Blank cells and ``N/a`` mean 0, and a file without a Ground up line gains one of zeros.
-    """
-    is_kept = (F.col("block") == block) & F.col("category").isin(*categories)
-    figures = {
-        span: F.when(is_kept, plain_number(F.expr(f"if({text} <> 'N/a', {text}, '0')")))
+def block_figures(lines: DataFrame, block: str) -> DataFrame:
+    """The distinct figures of a block's known lines. Blank cells and ``N/a`` mean 0."""
+    figures = (
+        plain_number(F.expr(f"if({text} <> 'N/a', {text}, '0')")).alias(span)
         for span, text in zip(_SPANS, _TEXTS)
-    }
-    # Lines that are not kept fold into one blank line, which keeps their file in sight.
-    distinct = durable(
-        lines.withColumns({"category": F.when(is_kept, F.col("category")), **figures})
-        .groupBy("file_id", "file_date", "category", *_SPANS)
-        .agg(F.min("line_no").alias("record_no"))
     )
-    readable = (
-        distinct.groupBy("file_id", "file_date")
-        .agg(
-            F.expr(f"every(category IS NULL OR {' + '.join(_SPANS)} IS NOT NULL) AS is_readable"),
-            F.expr(f"any(category <=> '{_ALWAYS_LISTED}') AS is_complete"),
-        )
-        .where("is_readable")
+    return (
+        lines.where(f"block = '{block}' AND category IN {BLOCK_CATEGORIES[block]}")
+        .groupBy("file_id", "category", *figures)
+        .agg(F.expr("min(record_no) AS record_no"))
     )
-    added = readable.where("NOT is_complete").selectExpr(
-        "file_id",
-        "file_date",
-        f"'{_ALWAYS_LISTED}' AS category",
-        *(f"0D AS {span}" for span in _SPANS),
-        "-1 AS record_no",
+
+
+def block_delivery(files: DataFrame, run: Run, block: str) -> Delivery:
+    """One block of every workbook. A single figure that is no number rejects its whole block.
+
+    A block without a Ground up line gains one of zeros.
+    """
+    grid = run.grid_of(files)
+    tables = durable(weekly_tables(files, grid))
+    figures = durable(block_figures(weekly_lines(tables, grid), block))
+    findings = figures.groupBy("file_id").agg(
+        F.expr("count(*) AS listed"),
+        F.expr(f"any({' OR '.join(f'{span} IS NULL' for span in _SPANS)}) AS has_bad_amount"),
+        F.expr(f"any(category = '{_ALWAYS_LISTED}') AS is_complete"),
     )
-    sunday = week_start("file_date", "Sunday")
-    return (
-        distinct.where("category IS NOT NULL")
-        .join(readable.select("file_id"), "file_id", "left_semi")
-        .unionByName(added)
-        .withColumns({"date_index_date": sunday, "date_index": date_index(sunday)})
+    judged = tables.join(findings, "file_id", "left").selectExpr(
+        "* EXCEPT (listed)",
+        "coalesce(listed, 0) + if(is_complete, 0, 1) AS row_count",
+        "file_date AS ingestion_date",
+        "CAST(array() AS array<string>) AS column_names",
     )
 
+    def records_of(chosen: DataFrame) -> DataFrame:
+        zeros = (f"0D AS {span}" for span in _SPANS)
+        added = chosen.where("is_complete IS NOT TRUE").selectExpr(
+            "*", f"'{_ALWAYS_LISTED}' AS category", *zeros, "-1 AS record_no"
+        )
+        sunday = week_start("file_date", "Sunday")
+        return stack([chosen.join(figures, "file_id"), added]).withColumns(
+            {"date_index_date": sunday, "date_index": date_index(sunday)}
+        )
+
+    judged = reject(stored_as(judged, "uk_data", f"{block}_weekly"), bad_amount="has_bad_amount")
+    return Delivery(judged, records_of)
+
 
-def sales_in_dollars(lines: DataFrame, listing: DataFrame, fallback_rate: float) -> DataFrame:
-    """The sales figures in pounds and, at the rate of each file's date, in dollars."""
+def in_dollars(sales: DataFrame, listing: DataFrame, fallback_rate: float) -> DataFrame:
+    """Sales figures in pounds and, at the rate of each file's date, in dollars."""
     # Two-digit years leave room for one century of days at most.
     rates = F.broadcast(daily_rates(listing).toDF("file_date", "published_rate"))
     return (
-        block_figures(lines, "sales", SALES_CATEGORIES)
-        .join(rates, "file_date", "left")
+        sales.join(rates, "file_date", "left")
         .withColumn("rate", F.coalesce("published_rate", F.lit(fallback_rate)))
         .selectExpr(
             f"* EXCEPT (published_rate, {', '.join(_SPANS)})",
@@ -142,37 +169,23 @@ def sales_in_dollars(lines: DataFrame, listing: DataFrame, fallback_rate: float)
     )
 
 
-def interest_rates(lines: DataFrame) -> DataFrame:
-    figures = block_figures(lines, "wac", RATE_CATEGORIES)
-    return figures.withColumnsRenamed({span: f"{span}_rate" for span in _SPANS})
+def current_sales(run: Run, fallback_rate: float = FALLBACK_RATE) -> DataFrame:
+    """The converted sales of the current workbooks, without storing them."""
+    delivery = weekly_sales(fallback_rate).read(current_workbooks(run.table("stored_files")), run)
+    return delivery.records_of(durable(accepted(delivery.tables)))
 
 
-def _block_feed(
-    name: str, table: str, columns: dict[str, str], figures_of: Callable[[DataFrame, Run], DataFrame]
-) -> Feed:
+def weekly_sales(fallback_rate: float = FALLBACK_RATE) -> Feed:
     def read(files: DataFrame, run: Run) -> Delivery:
-        grid = run.grid_of(files)
-        tables = durable(stored_as(weekly_tables(files, grid), "uk_data", table))
-        figures = durable(figures_of(weekly_lines(tables, grid), run).drop("file_date"))
-        counted = tables.join(figures.groupBy("file_id").count(), "file_id", "left").selectExpr(
-            "* EXCEPT (count)",
-            "coalesce(count, 0) AS row_count",
-            "file_date AS ingestion_date",
-            "CAST(array() AS array<string>) AS column_names",
-        )
-        judged = reject(counted, bad_amount="row_count = 0")
-        return Delivery(judged, lambda chosen: chosen.join(figures, "file_id"))
+        convert = partial(in_dollars, listing=run.table("fx_rates"), fallback_rate=fallback_rate)
+        return block_delivery(files, run, "sales").with_records(convert)
 
     return Feed(
-        name=name, claims=_IS_WEEKLY_SHEET, read=read, policy=CURRENT_VERSION, columns=columns
-    )
-
-
-def weekly_sales(fallback_rate: float = FALLBACK_RATE) -> Feed:
-    return _block_feed(
-        "uk_weekly_sales_usd",
-        "sales_weekly",
-        {
+        name="uk_weekly_sales_usd",
+        claims=_IS_WEEKLY_SHEET,
+        read=read,
+        policy=CURRENT_VERSION,
+        columns={
             "category": "string",
             **{f"{span}_gbp": "double" for span in _SPANS},
             **_WEEK_COLUMNS,
@@ -180,15 +193,25 @@ def weekly_sales(fallback_rate: float = FALLBACK_RATE) -> Feed:
             "is_fallback": "boolean",
             **{f"{span}_usd": "double" for span in _SPANS},
         },
-        lambda lines, run: sales_in_dollars(lines, run.table("fx_rates"), fallback_rate),
     )
 
 
-WEEKLY_RATES = _block_feed(
-    "uk_weekly_wac",
-    "wac_weekly",
-    {"category": "string", **{f"{span}_rate": "double" for span in _SPANS}, **_WEEK_COLUMNS},
-    lambda lines, run: interest_rates(lines),
+def _read_interest_rates(files: DataFrame, run: Run) -> Delivery:
+    return block_delivery(files, run, "wac").with_records(
+        lambda figures: figures.withColumnsRenamed({span: f"{span}_rate" for span in _SPANS})
+    )
+
+
+WEEKLY_RATES = Feed(
+    name="uk_weekly_wac",
+    claims=_IS_WEEKLY_SHEET,
+    read=_read_interest_rates,
+    policy=CURRENT_VERSION,
+    columns={
+        "category": "string",
+        **{f"{span}_rate": "double" for span in _SPANS},
+        **_WEEK_COLUMNS,
+    },
 )
 
 
@@ -199,10 +222,12 @@ def fx_rate_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uk_weekly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim the current UK weekly sheets and split each into its sales and interest-rate block."""
-    stored = read_table(spark, data_dir, "stored_files").drop("file_bytes")
-    files = durable(current_files(stored.where(_IS_WEEKLY_SHEET)))
-    grid = durable(rows_of(files, read_table(spark, data_dir, "sheet_rows")))
-    return weekly_lines(weekly_tables(files, grid), grid)
+    files = current_workbooks(read_table(spark, data_dir, "stored_files"))
+    grid = durable(for_files(read_table(spark, data_dir, "sheet_rows"), files))
+    lines = durable(weekly_lines(weekly_tables(files, grid), grid))
+    return number_within(lines, "file_id", "record_no", "line_no").selectExpr(
+        "file_id", "line_no", "* EXCEPT (file_id, line_no, record_no)"
+    )
 
 
 def uk_weekly_sales_usd(

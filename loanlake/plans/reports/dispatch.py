@@ -89,23 +89,25 @@ def report_dispatch(
     run = Run.start(spark, data_dir, output, run_time)
     days = list(dict.fromkeys(report_dates))
     decisions = together(spark, (partial(is_released, run, day, MIDDAY) for day in days))
+    released = dict(zip(days, decisions))
 
-    def serve(day: date, released: bool, name: str) -> DataFrame:
-        report, written = REPORTS.get(name), None
-        if report is None:
-            outcome = "unknown"
-        elif report.is_gated and not released:
-            outcome = "blocked"
-        else:
-            outcome, written = "written", report.publish(run, day)
-        return row_count_line(run, written, report_date=day, report=name, outcome=outcome)
-
-    requests = (
-        partial(serve, day, released, name)
-        for name in dict.fromkeys(reports)
-        for day, released in zip(days, decisions)
-    )
-    return stack(together(spark, requests))
+    def serve(name: str) -> DataFrame:
+        report = REPORTS.get(name)
+        due = [day for day in days if report and (released[day] or not report.is_gated)]
+        written = dict(zip(due, report.publish_for(run, due))) if due else {}
+        otherwise = "blocked" if report else "unknown"
+        return stack(
+            row_count_line(
+                run,
+                written.get(day),
+                report_date=day,
+                report=name,
+                outcome="written" if day in written else otherwise,
+            )
+            for day in days
+        )
+
+    return stack(together(spark, (partial(serve, name) for name in dict.fromkeys(reports))))
 
 
 def portfolio_reports_publish(

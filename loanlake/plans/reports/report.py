@@ -1,13 +1,15 @@
 """What a report is: named sheets that are published together, under a name and a date."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.operators.columns import stack
+from loanlake.parallel import together
 from loanlake.plans.run import Run
 from loanlake.sinks.editions import Sheets, publish
 
@@ -45,6 +47,12 @@ class Report:
     result: Callable[[Sheets], DataFrame] = first_sheet
     is_gated: bool = True
 
-    def publish(self, run: Run, day: date | None = None) -> DataFrame:
-        """Build and publish the sheets, and return the result as it was written."""
-        return self.result(publish_report(run, self.name, self.build(run), day))
+    def publish(self, run: Run) -> DataFrame:
+        """Build and publish the sheets under the run's day; return the result as it was written."""
+        return self.publish_for(run, [run.day])[0]
+
+    def publish_for(self, run: Run, days: Sequence[date]) -> list[DataFrame]:
+        """Build the sheets once and publish them under each of ``days``."""
+        sheets = self.build(run)
+        editions = (partial(publish_report, run, self.name, sheets, day) for day in days)
+        return [self.result(written) for written in together(run.spark, editions)]

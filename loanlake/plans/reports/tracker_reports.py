@@ -123,15 +123,21 @@ def change_summary(changes: DataFrame) -> DataFrame:
 def originator_ranking(rows: DataFrame) -> DataFrame:
     """Serious delinquency per tracker day and originator, ranked by the number of such loans."""
     balance, is_serious = tracker.balance(), tracker.is_serious()
+    sums = {
+        "loan_count": F.count("*"),
+        "upb": F.sum(balance),
+        "serious_count": F.count_if(is_serious),
+        "serious_upb": total(balance, is_serious),
+    }
+    as_spelled = (
+        rows.where("originator IS NOT NULL")
+        .groupBy(tracker.day_text(), "originator")
+        .agg(*(value.alias(name) for name, value in sums.items()))
+    )
     lines = (
-        tracker.dated(rows.where("originator IS NOT NULL"))
+        tracker.dated(as_spelled)
         .groupBy("file_date", "originator")
-        .agg(
-            F.count("*").alias("loan_count"),
-            F.sum(balance).alias("upb"),
-            F.count_if(is_serious).alias("serious_count"),
-            total(balance, is_serious).alias("serious_upb"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in sums))
         .withColumn("serious_pct", percentage("serious_upb", "upb"))
     )
     return rank_descending(durable(lines), "file_date", "serious_count", "count_rank")

@@ -9,7 +9,7 @@ from loanlake.clock import DEFAULT_RUN_TIME
 from loanlake.functions.dates import week_range, week_start
 from loanlake.functions.measures import money_total, ratio, weighted_sums
 from loanlake.operators import weeks
-from loanlake.plans.ingest.uk_weekly import FALLBACK_RATE, sales_in_dollars, uk_weekly_grid
+from loanlake.plans.ingest.uk_weekly import current_sales
 from loanlake.plans.reports.report import Report
 from loanlake.plans.run import Run
 from loanlake.sinks.editions import Sheets
@@ -68,8 +68,7 @@ def _merchant_sheets(run: Run) -> Sheets:
 
 
 def _uk_sheets(run: Run) -> Sheets:
-    lines = uk_weekly_grid(run.spark, run.data_dir)
-    weekly = uk_trend(sales_in_dollars(lines, run.table("fx_rates"), FALLBACK_RATE))
+    weekly = uk_trend(current_sales(run))
     return _with_grid(weekly, "week_date", ["category"], weekly.columns[2:])
 
 

@@ -5,19 +5,23 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlake.sources.files import for_files
 from loanlake.sources.tables import read_production, read_table
-from loanlake.sources.workbooks import rows_of
 from loanlake.workspace import durable, output_folder
 
 
 @dataclass(frozen=True)
 class Run:
-    """Where a run reads and writes, and when it takes place."""
+    """Where a run reads and writes, and when it takes place.
+
+    ``routed_grid`` holds a feed's sheet rows if they were already set apart for it.
+    """
 
     spark: SparkSession
     data_dir: str
     output: str
     time: datetime
+    routed_grid: DataFrame | None = None
 
     @classmethod
     def start(cls, spark: SparkSession, data_dir: str, output: str | None, time: datetime) -> "Run":
@@ -35,4 +39,6 @@ class Run:
 
     def grid_of(self, files: DataFrame) -> DataFrame:
         """The sheet rows of ``files``, set apart so that the whole grid is scanned only once."""
-        return durable(rows_of(files, self.table("sheet_rows")))
+        if self.routed_grid is not None:
+            return self.routed_grid
+        return durable(for_files(self.table("sheet_rows"), files))

@@ -16,15 +16,20 @@ _RANK_ERROR = 0.001
 
 def monthly_loan_sketches(rows: DataFrame) -> DataFrame:
     """Per servicer and month, the row count and a HyperLogLog sketch of the loans."""
-    return (
-        tracker.dated(rows.where("servicer IS NOT NULL AND loan_id IS NOT NULL"))
-        .groupBy("servicer", F.trunc("file_date", "month").alias("month"))
+    daily = (
+        rows.where("servicer IS NOT NULL AND loan_id IS NOT NULL")
+        .groupBy("servicer", tracker.day_text())
         .agg(
             F.count("*").alias("row_count"),
             # Hashed first, because the sketch would ignore an id that is the empty string.
             F.hll_sketch_agg(F.xxhash64("loan_id"), _SKETCH_BITS).alias("loans"),
         )
     )
+    return (
+        tracker.dated(daily)
+        .groupBy("servicer", F.trunc("file_date", "month").alias("month"))
+        .agg(F.sum("row_count").alias("row_count"), F.hll_union_agg("loans").alias("loans"))
+    )
 
 
 def loan_estimates(sketches: DataFrame) -> DataFrame:

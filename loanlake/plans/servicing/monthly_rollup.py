@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loanlake.clock import DEFAULT_RUN_TIME
 from loanlake.functions.dates import wall_time
+from loanlake.functions.expressions import constant
 from loanlake.functions.measures import total
 from loanlake.sinks.tables import StoredTable
 from loanlake.sources import tracker
@@ -25,8 +26,8 @@ _ROLLUP = """file_name string, product_group string, mba string, is_derived bool
 _BOOKMARK = "file_name string, file_date date, run_no int, rolled_up boolean, upb double"
 
 
-def delinquency_rollup(rows: DataFrame) -> DataFrame:
-    """Balance and share per file, product group and bucket, plus two derived lines per group.
+def delinquency_rollup(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Balance and share per product group and bucket in ``files``, and two derived lines per group.
 
     ``60+`` adds up the buckets from 60 days. ``60+ & REO`` adds REO to that share but, as the
     report always has, shows the balance of REO alone. Files in the old layout have no product
@@ -34,7 +35,7 @@ def delinquency_rollup(rows: DataFrame) -> DataFrame:
     """
     groups = ", ".join(f"'{name}'" for name in ("Total", *tracker.PRODUCT_GROUPS))
     per_group = "OVER (PARTITION BY file_name, product_group)"
-    cells = rows.groupBy("file_name", "file_date", tracker.product_group().alias("own"), "mba").agg(
+    cells = rows.groupBy("file_name", tracker.product_group().alias("own"), "mba").agg(
         F.sum(tracker.balance()).alias("upb"),
         F.expr("any(mba_header = 'MBA-Classification') AS is_old"),
     )
@@ -42,6 +43,7 @@ def delinquency_rollup(rows: DataFrame) -> DataFrame:
     # without loans thus still exist when the derived lines are made.
     lines = (
         cells.repartition("file_name")
+        .join(files, "file_name")
         .selectExpr("*", f"explode(array({groups})) AS product_group")
         .withColumn("mba", F.expr("if(product_group IN ('Total', own), mba, NULL)"))
         .groupBy("file_name", "file_date", "product_group", "mba")
@@ -88,7 +90,7 @@ class MonthlyRollup:
         self._bookmark = StoredTable(spark, f"{output}/delinquency/bookmark")
         self._undated = StoredTable(spark, f"{output}/quarantine/tracker_files")
         arrivals = rows.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
-        self._files = durable(arrivals.withColumn("file_date", tracker.tracker_day()))
+        self._files = durable(tracker.with_tracker_day(arrivals))
 
     def rollup(self) -> DataFrame:
         return self._table.read(_ROLLUP)
@@ -124,9 +126,9 @@ class MonthlyRollup:
             return
 
         new_files = seen.where(is_new).select("file_name", "file_date")
-        rollup = delinquency_rollup(tracker.rows_on(self._rows, days))
-        rollup = durable(rollup.join(new_files, "file_name", "left_semi"))
-        is_closing = F.col("file_date").isin(days)
+        is_closing = F.array_contains(constant(days, "array<date>"), F.col("file_date"))
+        rows = tracker.rows_near(self._rows, days)
+        rollup = durable(delinquency_rollup(rows, new_files.where(is_closing)))
         self._table.append_missing(rollup, _ROLLUP_KEY, is_closing)
 
         totals = rollup.where("product_group = 'Total' AND NOT is_derived")

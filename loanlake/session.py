@@ -11,6 +11,7 @@ _STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -31,7 +32,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
             "spark.sql.shuffle.partitions": str(cores),
             "spark.driver.memory": "8g",
             # Without native libraries Hadoop starts a process for every local file it creates.
-            "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK",
+            "spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK",
             **(settings or {}),
         }
     )
@@ -45,6 +46,8 @@ def prepared(spark: SparkSession) -> SparkSession:
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             # A repeated key does not make a JSON document invalid; its last value counts.
             "spark.sql.variant.allowDuplicateKeys": "true",
+            # The JVM's own case mappings do; loading ICU's costs every executor several seconds.
+            "spark.sql.icu.caseMappings.enabled": "false",
             # List a table's day folders with one task per core instead of one per folder.
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
                 spark.sparkContext.defaultParallelism

@@ -11,9 +11,10 @@ carries its file and record number, the repeat adds only the rows that are still
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,9 @@ from loanlake.parallel import together
 from loanlake.sinks.layouts import TableLayout, stored_names, table_layouts, with_layout
 from loanlake.sinks.ledger import ENTRY_KEY, KEEP_ALL, Policy, loaded
 from loanlake.sinks.tables import StoredTable
-from loanlake.storage import path_segment
-from loanlake.workspace import durable, scratch_folder
+from loanlake.sources.files import for_files
+from loanlake.storage import path_segment, writer
+from loanlake.workspace import durable, split_up
 
 # Tables that are used as delivered. They lie directly under their source; the others await
 # processing in the staging folder.
@@ -42,6 +44,9 @@ DIRECT_TABLES = (
 )
 STAGING_FOLDER = "to-process-v2"
 
+# An optional content column of a delivery: lines left out of a table that is otherwise loaded.
+SKIPPED_LINES = "skipped_lines"
+
 _LINEAGE = {"_file_id": "bigint", "_part": "string", "_record_no": "int"}
 
 ColumnTypes = Mapping[str, str]
@@ -69,14 +74,27 @@ class Delivery:
     ``tables`` has one row per file and ``part`` with ``source_name``, ``table_name``,
     ``ingestion_date``, ``column_names``, ``row_count`` and the ``reason`` for a rejection; its
     ``content`` columns are too bulky for the ledger. ``records_of`` expands any subset of it into
-    records with ``record_no`` and ``cell_values``. ``skipped_lines`` lists records that were left
-    out of tables that are otherwise loaded.
+    records with ``record_no`` and ``cell_values``.
     """
 
     tables: DataFrame
     records_of: Callable[[DataFrame], DataFrame]
     content: tuple[str, ...] = ()
-    skipped_lines: DataFrame | None = None
+
+    def with_records(self, change: Callable[[DataFrame], DataFrame]) -> "Delivery":
+        """The same delivery, with ``change`` applied to its records."""
+        return replace(self, records_of=lambda chosen: change(self.records_of(chosen)))
+
+
+class _Holdings(NamedTuple):
+    """Ledger entries, and the tables that hold their rows."""
+
+    entries: DataFrame
+    layouts: list[TableLayout]
+
+    @classmethod
+    def of(cls, entries: DataFrame) -> "_Holdings":
+        return cls(entries, table_layouts(entries))
 
 
 def table_target(source: str, table: str) -> Column:
@@ -93,6 +111,7 @@ class Bronze:
         self._ledger = StoredTable(spark, f"{output}/ledger/{spec.name}")
         self._quarantine = StoredTable(spark, f"{output}/quarantine/{spec.name}")
         self._ledger_schema: T.StructType | None = None
+        self._holdings: _Holdings | None = None
 
     def exists(self) -> bool:
         return self._ledger.exists()
@@ -101,7 +120,11 @@ class Bronze:
         """The ``files`` that no finished run has dealt with."""
         if not self.exists():
             return files
-        return files.join(self._ledger.read("file_id bigint"), "file_id", "left_anti")
+        new_ids = files.select("file_id").join(self.finished_files(), "file_id", "left_anti")
+        return for_files(files, durable(new_ids))
+
+    def finished_files(self) -> DataFrame:
+        return self._ledger.read("file_id bigint")
 
     def load(self, delivery: Delivery, run_time: datetime) -> None:
         """Store a delivery of :meth:`unseen` files."""
@@ -109,8 +132,11 @@ class Bronze:
         tables = delivery.tables.withColumns(
             {"stored_names": stored_names(self._reserved()), "loaded_at": wall_time(run_time)}
         )
+        if delivery.content or policy.slot:
+            # Used more than once below; this way every file is parsed and judged only once.
+            tables = durable(tables)
         judged = tables.drop(*delivery.content)
-        self._ledger_schema = T.StructType([*judged.schema, T.StructField("outcome", T.StringType())])
+        self._ledger_schema = T.StructType(list(judged.schema)).add("outcome", "string")
         earlier = self.ledger() if self.exists() else None
         entries = durable(policy.decide(judged, earlier))
         if earlier is not None and entries.isEmpty():
@@ -119,23 +145,27 @@ class Bronze:
         winners = accepted(tables) if delivery.content else loaded(entries)
         if delivery.content and policy.slot:
             winners = winners.join(loaded(entries).select(ENTRY_KEY), ENTRY_KEY, "left_semi")
-        together(
+        added, _ = together(
             self._spark,
             [
                 partial(self._append_rows, delivery, winners, entries),
-                partial(self._append_quarantine, delivery, entries),
+                partial(self._append_quarantine, tables, entries),
             ],
         )
+        self._holdings = added if earlier is None else None
         if policy.latest_wins and earlier is not None:
-            self._drop_replaced_rows(earlier, earlier.unionByName(entries))
+            self._holdings = _Holdings.of(durable(policy.standing(earlier.unionByName(entries))))
+            self._drop_replaced_rows(policy.standing(earlier), self._holdings)
         # All entries of a file share a data file, so a file is never half recorded.
-        entries.repartition("file_id").write.mode("append").parquet(self._ledger.path)
+        writer(entries.repartition("file_id")).mode("append").parquet(self._ledger.path)
 
     def ledger(self) -> DataFrame:
         return self._ledger.read(self._ledger_schema)
 
     def standing(self) -> DataFrame:
         """The ledger entries whose rows the tables hold now."""
+        if self._holdings is not None:
+            return self._holdings.entries
         return self._spec.policy.standing(self.ledger())
 
     def quarantine(self) -> DataFrame:
@@ -143,33 +173,22 @@ class Bronze:
 
     def tables(self, entries: DataFrame | None = None) -> dict[tuple[str, str], DataFrame]:
         """The rows of ``entries``, by default all standing ones, per source and table name."""
-        entries = self.standing() if entries is None else entries
+        entries, layouts = self._held() if entries is None else _Holdings.of(entries)
         wanted = entries.selectExpr("file_id AS _file_id", "part AS _part")
-        return {
-            (layout.source, layout.name): rows.join(wanted, wanted.columns, "left_semi").to(
-                rows.schema
-            )
-            for layout in table_layouts(entries)
-            for rows in [self._read(layout)]
-        }
+
+        def read(layout: TableLayout) -> DataFrame:
+            rows = self._read(layout)
+            return rows.join(wanted, wanted.columns, "left_semi").to(rows.schema)
+
+        tables = together(self._spark, (partial(read, layout) for layout in layouts))
+        return {(layout.source, layout.name): rows for layout, rows in zip(layouts, tables)}
 
     def records(self) -> DataFrame:
         """All standing rows beside their ledger entries, with ``cell_values`` in file order."""
-        entries = self.standing()
-        layouts = table_layouts(entries)
-        own = {"file_id": "bigint", "part": "string", "record_no": "int"}
+        entries, layouts = self._held()
         typed = {k: v for k, v in self._spec.columns.items() if k not in entries.columns}
-
-        def read(layout: TableLayout) -> DataFrame:
-            cells = f"CAST(array({', '.join(map(quoted, layout.columns))}) AS array<string>)"
-            rows = self._read(layout).selectExpr(*_LINEAGE, *typed, cells)
-            return rows.toDF(*own, *typed, "cells")
-
-        stored = together(self._spark, (partial(read, layout) for layout in layouts)) or [
-            fixed_rows(self._spark, [], _ddl({**own, **typed, "cells": "array<string>"}))
-        ]
         return (
-            stack(stored)
+            self._stored_rows(layouts, typed)
             .join(with_layout(entries, layouts), ENTRY_KEY)
             .selectExpr(
                 "* EXCEPT (cells, table_no, file_places, table_places)",
@@ -177,65 +196,92 @@ class Bronze:
             )
         )
 
-    def _append_rows(self, delivery: Delivery, winners: DataFrame, entries: DataFrame) -> None:
-        layouts = table_layouts(loaded(entries))
+    def row_counts(self) -> DataFrame:
+        """The ``stored_rows`` of every ``file_id``, counted in the tables themselves."""
+        rows = self._stored_rows(self._held().layouts, {})
+        return rows.groupBy("file_id").agg(F.count("*").alias("stored_rows"))
+
+    def _held(self) -> _Holdings:
+        return self._holdings or _Holdings.of(self.standing())
+
+    def _stored_rows(self, layouts: Sequence[TableLayout], typed: ColumnTypes) -> DataFrame:
+        """The rows of all tables, with the columns of the files as one array of ``cells``."""
+        shape = {"file_id": "bigint", "part": "string", "record_no": "int", **typed}
+        shape["cells"] = "array<string>"
+
+        def read(layout: TableLayout) -> DataFrame:
+            cells = f"CAST(array({', '.join(map(quoted, layout.columns))}) AS array<string>)"
+            return self._read(layout).selectExpr(*_LINEAGE, *typed, cells).toDF(*shape)
+
         if not layouts:
-            return
+            return fixed_rows(self._spark, [], _ddl(shape))
+        return stack(together(self._spark, (partial(read, layout) for layout in layouts)))
+
+    def _append_rows(self, delivery: Delivery, winners: DataFrame, entries: DataFrame) -> _Holdings:
+        new = _Holdings.of(loaded(entries))
+        layouts = new.layouts
+        if not layouts:
+            return new
         added = dict.fromkeys(name for layout in layouts for name in self._added(layout.name))
         has_cells = any(layout.columns for layout in layouts)
         rows = delivery.records_of(with_layout(winners, layouts)).selectExpr(
             "table_no",
             *(f"{name[1:]} AS {name}" if name in _LINEAGE else name for name in added),
-            *(["file_places", "cell_values"] if has_cells else []),
+            *(["transform(file_places, at -> get(cell_values, at)) AS cells"] if has_cells else []),
         )
         if len(layouts) == 1:
             self._append_table(layouts[0], rows)
-            return
+            return new
         # One pass sorts the records by table, so that each table's write reads only its own.
-        with scratch_folder(self._spark) as staging:
-            rows.write.partitionBy("table_no").parquet(staging)
-            staged = self._spark.read.schema(rows.schema).parquet(staging)
+        with split_up(rows, "table_no") as rows_of_table:
             together(
                 self._spark,
                 (
-                    partial(self._append_table, layout, staged.where(f"table_no = {number}"))
+                    partial(self._append_table, layout, rows_of_table(number))
                     for number, layout in enumerate(layouts)
                 ),
             )
+        return new
 
     def _append_table(self, layout: TableLayout, rows: DataFrame) -> None:
         added = self._added(layout.name)
         named = rows.selectExpr(
-            *(f"get(cell_values, file_places[{place}])" for place in range(len(layout.columns))),
+            *(f"cells[{place}]" for place in range(len(layout.columns))),
             *(f"CAST({name} AS {data_type})" for name, data_type in added.items()),
         ).toDF(*layout.columns, *added)
         self._table(layout).append_missing(
             named, list(_LINEAGE), layout.covers_day(), layout.row_count
         )
 
-    def _append_quarantine(self, delivery: Delivery, entries: DataFrame) -> None:
+    def _append_quarantine(self, tables: DataFrame, entries: DataFrame) -> None:
         refused = rejected(entries).selectExpr(
             *ENTRY_KEY, "file_path", "outcome", "reason", "int(NULL) line_no", "string(NULL) line"
         )
-        if delivery.skipped_lines is not None:
-            refused = refused.unionByName(delivery.skipped_lines)
+        if SKIPPED_LINES in tables.columns:
+            lines = accepted(tables).selectExpr(
+                *ENTRY_KEY,
+                "file_path",
+                "'quarantined' AS outcome",
+                "'too_many_fields' AS reason",
+                f"posexplode({SKIPPED_LINES}) AS (line_no, line)",
+            )
+            refused = refused.unionByName(lines)
         self._quarantine.append_missing(refused, [*ENTRY_KEY, "line_no"])
 
-    def _drop_replaced_rows(self, before: DataFrame, after: DataFrame) -> None:
-        """Rewrite the partitions that hold rows of replaced files, and only those."""
-        standing = self._spec.policy.standing(after).select(ENTRY_KEY)
-        replaced = durable(self._spec.policy.standing(before).join(standing, ENTRY_KEY, "left_anti"))
-        touched = {(layout.source, layout.name): layout for layout in table_layouts(replaced)}
-        for layout in table_layouts(loaded(after)) if touched else ():
-            if (layout.source, layout.name) not in touched:
-                continue
+    def _drop_replaced_rows(self, before: DataFrame, after: _Holdings) -> None:
+        """Rewrite the partitions that hold rows of entries that stood ``before``, but no longer."""
+        standing = after.entries.select(ENTRY_KEY)
+        replaced = durable(before.join(standing, ENTRY_KEY, "left_anti"))
+        remaining = {(layout.source, layout.name): layout for layout in after.layouts}
+        for touched in table_layouts(replaced):
+            layout = remaining.get((touched.source, touched.name), touched)
             table = self._table(layout).settled()
             partitions = replaced.where(
                 (F.col("source_name") == layout.source) & (F.col("table_name") == layout.name)
             ).select(*table.partition_by)
             table.rewrite_partitions(
                 self._read(layout)
-                .where(touched[layout.source, layout.name].covers_day())
+                .where(touched.covers_day())
                 .join(partitions.distinct(), partitions.columns, "left_semi")
                 .join(standing.toDF("_file_id", "_part"), ["_file_id", "_part"], "left_semi")
             )

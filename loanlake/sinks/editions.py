@@ -42,7 +42,7 @@ def publish(spark: SparkSession, folder: str, sheets: Sheets) -> dict[str, DataF
     """Write one Parquet dataset per sheet as a new edition, and return the sheets as written."""
 
     def write(path: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(path)
+        storage.writer(rows).parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
     with new_edition(spark, folder) as edition:

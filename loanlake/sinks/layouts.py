@@ -4,20 +4,25 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from loanlake.clock import Period
 from loanlake.functions.expressions import constant
+from loanlake.operators.columns import computed_once
 
 
 @dataclass(frozen=True)
 class TableLayout:
-    """One table's share of some ledger entries: the union of their columns, days and rows."""
+    """One table's share of some ledger entries: the union of their columns, days and rows.
+
+    ``keys`` are the ``columns`` in lower case, by which the names of different files are matched.
+    """
 
     source: str
     name: str
     columns: list[str]
+    keys: list[str]
     days: Period
     row_count: int
 
@@ -38,7 +43,7 @@ def stored_names(reserved: Iterable[str]) -> Column:
             keys -> transform(column_names, (name, i) -> if(
                 keys[i] IN ({taken})
                     OR array_position(keys, keys[i]) <= i
-                    OR keys[i] RLIKE '__[0-9]+$',
+                    OR contains(name, '__') AND name RLIKE '__[0-9]+$',
                 coalesce(name, '') || '__' || i,
                 name)))[0]"""
     )
@@ -46,11 +51,11 @@ def stored_names(reserved: Iterable[str]) -> Column:
 
 def table_layouts(entries: DataFrame) -> list[TableLayout]:
     """The tables that ``entries`` go to. Only their schemas are collected, never files or rows."""
-    found = (
+    spellings = (
         entries.selectExpr("*", "posexplode_outer(stored_names) AS (place, stored_name)")
-        .groupBy("source_name", "table_name", F.lower("stored_name"))
+        .groupBy("source_name", "table_name", "stored_name")
         .agg(
-            F.expr("min(stored_name) AS name"),
+            F.expr("lower(stored_name) AS key"),
             F.expr("avg(place) AS place"),
             F.expr("min(ingestion_date) AS first_day"),
             F.expr("max(ingestion_date) AS last_day"),
@@ -59,18 +64,24 @@ def table_layouts(entries: DataFrame) -> list[TableLayout]:
         .collect()
     )
     by_table = defaultdict(list)
-    for column in sorted(found, key=lambda column: (column.place or 0, column.name or "")):
-        by_table[column.source_name, column.table_name].append(column)
-    return [
-        TableLayout(
-            source,
-            name,
-            [column.name for column in columns if column.name is not None],
-            Period(min(c.first_day for c in columns), max(c.last_day for c in columns)),
-            sum(column.row_count for column in columns),
-        )
-        for (source, name), columns in sorted(by_table.items())
-    ]
+    for spelling in sorted(spellings, key=lambda row: (row.place or 0, row.stored_name or "")):
+        by_table[spelling.source_name, spelling.table_name].append(spelling)
+    return [_layout(*table, found) for table, found in sorted(by_table.items())]
+
+
+def _layout(source: str, name: str, spellings: Sequence[Row]) -> TableLayout:
+    columns = {}
+    for spelling in spellings:
+        if spelling.key is not None:
+            columns.setdefault(spelling.key, []).append(spelling.stored_name)
+    return TableLayout(
+        source,
+        name,
+        columns=[min(names) for names in columns.values()],
+        keys=list(columns),
+        days=Period(min(s.first_day for s in spellings), max(s.last_day for s in spellings)),
+        row_count=sum(spelling.row_count for spelling in spellings),
+    )
 
 
 def with_layout(entries: DataFrame, layouts: Sequence[TableLayout]) -> DataFrame:
@@ -80,18 +91,15 @@ def with_layout(entries: DataFrame, layouts: Sequence[TableLayout]) -> DataFrame
     ``table_places`` is the way back. Names are matched here, once per file, not once per record.
     """
     tables = constant([[layout.source, layout.name] for layout in layouts], "array<array<string>>")
-    columns = constant([layout.columns for layout in layouts], "array<array<string>>")
+    keys = constant([layout.keys for layout in layouts], "array<array<string>>")
     table_no = F.array_position(tables, F.array("source_name", "table_name")).cast("int") - 1
-    return (
-        entries.withColumns({"table_no": table_no, "table_keys": F.get(columns, table_no)})
-        .selectExpr(
-            "* EXCEPT (table_keys)",
-            "transform(table_keys, name -> lower(name)) AS table_keys",
-            "transform(stored_names, name -> lower(name)) AS file_keys",
-        )
-        .selectExpr(
-            "* EXCEPT (table_keys, file_keys)",
-            "transform(table_keys, key -> int(array_position(file_keys, key)) - 1) AS file_places",
-            "transform(file_keys, key -> int(array_position(table_keys, key)) - 1) AS table_places",
-        )
+    return computed_once(
+        entries,
+        table_no=table_no,
+        table_keys=F.get(keys, table_no),
+        file_keys=F.expr("transform(stored_names, name -> lower(name))"),
+    ).selectExpr(
+        "* EXCEPT (table_keys, file_keys)",
+        "transform(table_keys, key -> int(array_position(file_keys, key)) - 1) AS file_places",
+        "transform(file_keys, key -> int(array_position(table_keys, key)) - 1) AS table_places",
     )

@@ -95,7 +95,7 @@ class StoredTable:
         """
         self._finish_rewrite()
         scratch = Scratch(self.spark, f"{self.path}/_rewrites")
-        rows.write.parquet(f"{scratch.path}/rows")
+        storage.writer(rows).parquet(f"{scratch.path}/rows")
         storage.create_marker(self.spark, f"{scratch.path}/READY")
         self._overwrite(self.spark.read.schema(rows.schema).parquet(f"{scratch.path}/rows"))
         scratch.discard("READY")
@@ -126,7 +126,7 @@ class StoredTable:
         else:
             # Gathers each partition into few files, yet spreads a hot one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        return rows.write.partitionBy(*self.partition_by)
+        return storage.writer(rows).partitionBy(*self.partition_by)
 
     def _unfinished_rewrite(self) -> str | None:
         parent = f"{self.path}/_rewrites"
@@ -145,7 +145,7 @@ class StoredTable:
 
 def replace_csv_partitions(rows: DataFrame, path: str, partition: str) -> None:
     """Write ``rows`` as CSV files with a header, replacing the partitions they fall in."""
-    writer = rows.hint("rebalance", partition).write.partitionBy(partition)
+    writer = storage.writer(rows.hint("rebalance", partition)).partitionBy(partition)
     writer.options(header=True, partitionOverwriteMode="dynamic", **CSV_DIALECT)
     writer.mode("overwrite").csv(path)
 

@@ -14,7 +14,9 @@ from loanlake.sources.headers import header_of
 # All repetition is possessive, so matching takes linear time and no stack on long fields.
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_IN_QUOTES}"?+)?+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
-_LINE = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+# Most lines hold no quote, and are matched in one step instead of field by field.
+_PLAIN_LINE = r'[^"\r\n]++(?=\r?\n|\z)'
+_LINE = rf"{_PLAIN_LINE}|(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 _FIELDS = f"""if(
     contains(line, '"'), regexp_extract_all(',' || line, r',({_FIELD})', 1), split(line, ','))"""
@@ -71,10 +73,10 @@ def csv_records(tables: DataFrame, *, keep_empty: bool = False) -> DataFrame:
 
 def _split(files: DataFrame, encoding: str) -> DataFrame:
     lines = F.regexp_extract_all(file_text(encoding), F.lit(_LINE), 0)
-    titles = f"get(transform(slice(lines, 1, 1), line -> transform({_FIELDS}, field -> {_CELL})), 0)"
+    cells = f"transform({_FIELDS}, field -> {_CELL})"
     return computed_once(
         computed_once(files, lines=lines).drop("file_bytes"),
-        header=header_of(titles),
+        header=header_of(f"get(transform(slice(lines, 1, 1), line -> {cells}), 0)"),
         lines=F.expr("slice(lines, 2, array_size(lines))"),
     ).withColumn("width", F.array_size("header"))
 

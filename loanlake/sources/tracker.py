@@ -17,15 +17,29 @@ SERIOUS = (*SIXTY_PLUS, "REO")
 # The product that each group of a summary covers; the group Total covers all rows.
 PRODUCT_GROUPS = {"DSCR": "DSCR", "BRIDGE": "Bridge"}
 
-_DAY_SEGMENTS = r"\A[^/]*+/[^/]*+/((?!0000)[0-9]{4}/[0-9]{1,2}/[0-9]{1,2})(?:/|\z)"
+# The third to fifth segments of a workbook's path. The first test spares most rows the others.
+_DAY_TEXT = """if(
+    endswith(file_name, '.xlsx') OR contains(file_name, '.xlsx') AND file_name LIKE '%/%/%/%/%',
+    substring_index(substring_index(file_name, '/', 5), '/', -3),
+    NULL)"""
+_AS_DATE = "try_cast(replace(day_text, '/', '-') AS date)"
+_IS_DATE_SHAPED = r"day_text RLIKE r'\A(?!0000)[0-9]{4}/[0-9][0-9]?/[0-9][0-9]?\z'"
 _FEW_DAYS = 4
 
 
-def tracker_day() -> Column:
-    """The date in the third to fifth segments of a workbook's ``file_name``, padded or not."""
-    segments = f"get(regexp_extract_all(file_name, r'{_DAY_SEGMENTS}'), 0)"
-    day = f"try_cast(replace({segments}, '/', '-') AS date)"
-    return F.expr(f"if(contains(file_name, '.xlsx'), {day}, NULL)")
+def day_text() -> Column:
+    """The tracker day as ``file_name`` spells it, padded or not, and perhaps no date at all.
+
+    It is far cheaper than the day itself. Aggregations group by it and are :func:`dated` after.
+    """
+    return F.expr(f"{_DAY_TEXT} AS day_text")
+
+
+def with_tracker_day(rows: DataFrame) -> DataFrame:
+    """Add ``file_date`` from ``day_text`` or else ``file_name``; null if it is no real date."""
+    spelled = rows if "day_text" in rows.columns else rows.select("*", day_text())
+    day = F.expr(f"if({_IS_DATE_SHAPED}, {_AS_DATE}, NULL)")
+    return computed_once(spelled, file_date=day).drop("day_text")
 
 
 def balance() -> Column:
@@ -45,7 +59,7 @@ def product_group() -> Column:
 
 def dated(rows: DataFrame) -> DataFrame:
     """The rows that have a tracker day, with that day as ``file_date``."""
-    return computed_once(rows, file_date=tracker_day()).where("file_date IS NOT NULL")
+    return with_tracker_day(rows).where("file_date IS NOT NULL")
 
 
 def tracker_days(rows: DataFrame) -> list[date]:
@@ -64,17 +78,30 @@ def closed_months(rows: DataFrame, run_date: date) -> list[date]:
     return [day for day in month_closings(tracker_days(rows)) if day < run_date.replace(day=1)]
 
 
+def rows_near(rows: DataFrame, days: Collection[date]) -> DataFrame:
+    """At least the rows of the given tracker days, by a filter that reaches the Parquet reader."""
+    if not 0 < len(days) <= _FEW_DAYS:
+        return rows
+    return rows.where(" OR ".join(f"contains(file_name, '/{text}')" for text in _spellings(days)))
+
+
 def rows_on(rows: DataFrame, days: Collection[date]) -> DataFrame:
-    """The :func:`dated` rows of the given tracker days."""
-    if 0 < len(days) <= _FEW_DAYS:
-        # Plain substring tests reach the Parquet reader, which then skips the other days.
-        spellings = {
-            f"/{day.year:04d}/{day.month:{month_form}}/{day.day:{day_form}}"
+    """The :func:`dated` rows of the given tracker days. No date is parsed for the other rows."""
+    wanted = ", ".join(f"'{text}'" for text in _spellings(days))
+    return (
+        computed_once(rows_near(rows, days), day_text=F.expr(_DAY_TEXT))
+        .where(f"day_text IN ({wanted})" if days else "false")
+        .selectExpr("* EXCEPT (day_text)", f"{_AS_DATE} AS file_date")
+    )
+
+
+def _spellings(days: Iterable[date]) -> list[str]:
+    return sorted(
+        {
+            f"{day.year:04d}/{day.month:{month_form}}/{day.day:{day_form}}"
             for day, month_form, day_form in product(days, ("d", "02d"), ("d", "02d"))
         }
-        rows = rows.where(" OR ".join(f"contains(file_name, '{s}')" for s in sorted(spellings)))
-    wanted = ", ".join(f"DATE '{day}'" for day in days)
-    return dated(rows).where(f"file_date IN ({wanted})" if days else "false")
+    )
 
 
 def last_row_per_loan(rows: DataFrame, *columns: str) -> DataFrame:

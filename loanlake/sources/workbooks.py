@@ -1,19 +1,18 @@
 """Tables inside workbooks, found in the ``sheet_rows`` grid.
 
-Headers are found for all files in one aggregation and joined back to the rows, so no sheet is ever
-gathered in one place.
+Every sheet is first reduced to one summary row, where its rows lie. Tables are chosen and judged on
+those summaries, and only then joined back to the rows, so no sheet is ever gathered in one place.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.sources.headers import header_of, keep_columns
+from loanlake.operators.columns import computed_once
+from loanlake.operators.picks import top_rows
+from loanlake.sources.headers import header_of
 
-_TABLE_KEY = ["file_id", "part"]
-
-
-def first_sheet() -> Column:
-    return F.expr("CAST(NULL AS array<string>)")
+SHEET_KEY = ["file_id", "sheet_no"]
+IS_FILLED = "array_max(cells) IS NOT NULL"
 
 
 def named_sheet(*names: str) -> Column:
@@ -31,11 +30,6 @@ def row_mentioning(label: str) -> Column:
     return F.exists("cells", lambda cell: F.lower(cell).contains(label.lower()))
 
 
-def rows_of(files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """The part of the grid that belongs to ``files``."""
-    return sheet_rows.join(files.select("file_id"), "file_id", "left_semi")
-
-
 def sheet_tables(
     files: DataFrame,
     sheet_rows: DataFrame,
@@ -44,32 +38,36 @@ def sheet_tables(
 ) -> DataFrame:
     """Add ``sheet_no``, ``header_row``, its raw ``header_cells`` and ``header`` to ``files``.
 
-    ``sheet`` defaults to the first sheet, and the header is the lowest row that meets
-    ``header_rule``, by default the lowest of all. What is not found is null. To read several
-    sheets of a file, repeat its row with different values in a column ``part``.
+    ``sheet`` lists sheet names in order of preference; null stands for the first sheet. The header
+    is the lowest row that meets ``header_rule``. Without a rule it is the lowest of all, and the
+    table's ``row_count`` is known and added too. What is not found is null. To read several sheets
+    of a file, repeat its row with different values in a column ``part``.
     """
     if "part" not in files.columns:
         files = files.withColumn("part", F.lit(""))
-    wanted = files.select(*_TABLE_KEY, (first_sheet() if sheet is None else sheet).alias("sheets"))
-    is_header = F.lit(True) if header_rule is None else header_rule.eqNullSafe(True)
-    best_row = """min(struct(
-        array_position(sheets, sheet_name) AS preference, sheet_no, NOT is_header AS is_other,
-        row_no, if(is_header, cells, NULL) AS cells)) AS best"""
-    found = (
-        sheet_rows.join(wanted, "file_id")
-        .where("sheets IS NULL OR array_contains(sheets, sheet_name)")
-        .withColumn("is_header", is_header)
-        .groupBy(_TABLE_KEY)
-        .agg(F.expr(best_row))
-        .select(
-            *_TABLE_KEY,
-            "best.sheet_no",
-            F.expr("if(best.is_other, NULL, best.row_no) AS header_row"),
-            F.col("best.cells").alias("header_cells"),
-            header_of("best.cells").alias("header"),
+    wanted = files.drop("file_bytes").withColumn("sheets", F.lit(sheet).cast("array<string>"))
+    sheets = (
+        sheet_rows.withColumn("is_header", F.lit(True if header_rule is None else header_rule))
+        .groupBy(F.expr("file_id AS workbook"), "sheet_no")
+        .agg(
+            F.expr("min(sheet_name) AS title"),
+            F.expr("min(if(is_header, struct(row_no, cells), NULL)) AS top"),
+            F.expr(f"count_if({IS_FILLED}) AS filled_rows"),
+        )
+    )
+    fits = F.expr("file_id = workbook AND (sheets IS NULL OR array_contains(sheets, title))")
+    preference = [F.expr("array_position(sheets, title)"), F.col("sheet_no")]
+    row_count = "filled_rows - int(array_max(top.cells) IS NOT NULL) AS row_count"
+    return (
+        top_rows(wanted.join(sheets, fits, "left"), ["file_id", "part"], preference)
+        .selectExpr(
+            "* EXCEPT (sheets, workbook, title, top, filled_rows)",
+            "top.row_no AS header_row",
+            "top.cells AS header_cells",
+            *([row_count] if header_rule is None else []),
         )
+        .transform(computed_once, header=header_of("header_cells"))
     )
-    return files.drop("file_bytes").join(found, _TABLE_KEY, "left")
 
 
 def sheet_records(tables: DataFrame, sheet_rows: DataFrame) -> DataFrame:
@@ -77,33 +75,30 @@ def sheet_records(tables: DataFrame, sheet_rows: DataFrame) -> DataFrame:
 
     ``record_no`` is the row's number in the sheet.
     """
-    return _rows_below_header(tables, sheet_rows).selectExpr(
-        "* EXCEPT (row_no, cells)",
-        "row_no AS record_no",
-        "transform(header.position, at -> get(cells, at)) AS cell_values",
+    return (
+        sheet_rows.selectExpr(*SHEET_KEY, "row_no AS record_no", "cells")
+        .where(IS_FILLED)
+        .join(tables, SHEET_KEY)
+        .where("record_no > header_row")
+        .selectExpr(
+            "* EXCEPT (cells)", "transform(header.position, at -> get(cells, at)) AS cell_values"
+        )
     )
 
 
 def drop_empty_columns(tables: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """Take the columns that are null in all of a table's records out of its header."""
-    filled = (
-        _rows_below_header(tables, sheet_rows)
-        .selectExpr(*_TABLE_KEY, "filter(header.position, at -> get(cells, at) IS NOT NULL) AS at")
-        .distinct()
-        .selectExpr(*_TABLE_KEY, "explode(at) AS position")
-        .groupBy(_TABLE_KEY)
-        .agg(F.collect_set("position").alias("filled"))
-    )
-    return keep_columns(
-        tables.join(filled, _TABLE_KEY, "left"),
-        lambda entry: F.array_contains("filled", entry["position"]),
-    ).drop("filled")
+    """Take the columns that are null in all of a table's records out of its header.
 
-
-def _rows_below_header(tables: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    return (
-        sheet_rows.select("file_id", "sheet_no", "row_no", "cells")
-        .where("array_max(cells) IS NOT NULL")
-        .join(tables, ["file_id", "sheet_no"])
-        .where("row_no > header_row")
+    Those are the columns whose last filled cell does not lie below the header.
+    """
+    column_ends = (
+        sheet_rows.selectExpr(*SHEET_KEY, "row_no", "posexplode(cells) AS (position, cell)")
+        .where("cell IS NOT NULL")
+        .groupBy(*SHEET_KEY, "position")
+        .agg(F.expr("max(row_no) AS last_row"))
+        .groupBy(SHEET_KEY)
+        .agg(F.expr("map_from_entries(collect_list(struct(position, last_row))) AS last_rows"))
     )
+    filled = F.expr("filter(header, entry -> last_rows[entry.position] > header_row)")
+    tables = tables.join(column_ends, SHEET_KEY, "left")
+    return computed_once(tables, header=filled).drop("last_rows")

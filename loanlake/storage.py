@@ -4,10 +4,22 @@ import hashlib
 from urllib.parse import quote
 
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _MAX_SEGMENT_LENGTH = 200
 
+# On a mounted disk Hadoop would put a checksum file beside every data file. Parquet pages carry
+# checksums of their own. Other file systems ignore these options.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+def writer(rows: DataFrame) -> DataFrameWriter:
+    """``rows.write`` with the options that all of the library's writes share."""
+    return rows.write.options(**_NO_CHECKSUM_FILES)
+
 
 def path_segment(name: str) -> str:
     """Escape a name taken from data so that it is exactly one visible folder name."""

@@ -9,7 +9,7 @@ from loanlake.clock import DEFAULT_RUN_TIME
 from loanlake.plans.ingest.csv_feeds import RESENT_REPORTS
 from loanlake.plans.ingest.daily_csv import DAILY_CSV, daily_outcomes
 from loanlake.plans.run import Run
-from loanlake.sources.files import announced_files
+from loanlake.sources.files import IS_CREATION, for_files
 from loanlake.sources.tables import stream_table
 from loanlake.streaming.runner import process_stream
 
@@ -29,9 +29,9 @@ def stream_file_ingest(
     run = Run.start(spark, data_dir, output, run_time)
 
     def load(events: DataFrame) -> None:
-        DAILY_CSV.load(run, announced_files(run.table("stored_files"), events))
+        DAILY_CSV.load(run, for_files(run.table("stored_files"), events))
 
-    events = stream_table(spark, data_dir, "file_events").select("event_type", "file_id")
+    events = stream_table(spark, data_dir, "file_events").where(IS_CREATION).select("file_id")
     process_stream(events, load, f"{run.output}/progress/file_ingest", every=every)
     return daily_outcomes(DAILY_CSV.open(run))
 
@@ -52,9 +52,9 @@ def stream_replace_by_date(
 
     files = stream_table(spark, data_dir, "stored_files").where(RESENT_REPORTS.claims)
     process_stream(files, load, f"{run.output}/progress/replace_by_date", every=every)
+    bronze = RESENT_REPORTS.open(run)
     return (
-        RESENT_REPORTS.open(run)
-        .records()
-        .groupBy("folder", "ingestion_date", "file_id")
-        .agg(F.count("*").alias("row_count"))
+        bronze.row_counts()
+        .join(bronze.ledger(), "file_id")
+        .selectExpr("folder", "ingestion_date", "file_id", "stored_rows AS row_count")
     )

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlake import storage
 from loanlake.workspace import scratch_folder
 
 
@@ -42,5 +43,5 @@ def _apply_once_written(
 ) -> None:
     """A written batch can be used many times, yet is read and updates stream state only once."""
     with scratch_folder(spark) as folder:
-        batch.write.parquet(folder)
+        storage.writer(batch).parquet(folder)
         apply_batch(spark.read.schema(batch.schema).parquet(folder))

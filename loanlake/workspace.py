@@ -3,10 +3,11 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanlake import storage
 
@@ -58,3 +59,16 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         yield scratch.path
     finally:
         scratch.discard()
+
+
+@contextmanager
+def split_up(rows: DataFrame, key: str) -> Iterator[Callable[[object], DataFrame]]:
+    """Compute ``rows`` once, and offer those of each value of ``key`` until the block ends.
+
+    They are written with one folder per value, so that reading one share skips all the others.
+    """
+    spark = rows.sparkSession
+    with scratch_folder(spark) as folder:
+        storage.writer(rows).partitionBy(key).parquet(folder)
+        written = spark.read.schema(rows.schema).parquet(folder)
+        yield lambda value: written.where(F.col(key) == value).drop(key)

@@ -43,8 +43,8 @@ def test_numbering_all_rows_divides_runs_of_equal_rows(skewed):
 
 def test_numbering_within_a_key_matches_a_window(skewed):
     numbers = "row_number() OVER (PARTITION BY key ORDER BY position) - 1"
-    expected = skewed.selectExpr("*", "count(*) OVER (PARTITION BY key)", numbers)
-    assert_rows(ordering.number_within(skewed, "key", "position", "no", "size"), rows_of(expected))
+    expected = skewed.selectExpr("*", numbers)
+    assert_rows(ordering.number_within(skewed, "key", "position", "no"), rows_of(expected))
 
 
 def test_ranks_match_a_window(skewed):
