@@ -4,7 +4,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from loanlake.plans.controls import file_checks, freshness, reconciliation, release, work_lists
+from loanlake.plans.controls import (
+    file_checks,
+    freshness,
+    pull_gaps,
+    reconciliation,
+    release,
+    work_lists,
+)
 from loanlake.plans.curated import compaction, loan_master, property_values
 from loanlake.plans.ingest import (
     api_replies,
@@ -13,6 +20,7 @@ from loanlake.plans.ingest import (
     csv_feeds,
     daily_csv,
     financing,
+    folder_capture,
     json_reports,
     landing_folder,
     routing,
@@ -62,6 +70,7 @@ _JOBS = (
     servicer_workbooks.monthly_statement_bronze,
     servicer_workbooks.offset_header_bronze,
     servicer_workbooks.force_placed_insurance_bronze,
+    folder_capture.capture_folder,
     uk_weekly.fx_rate_table,
     uk_weekly.uk_weekly_grid,
     uk_weekly.uk_weekly_sales_usd,
@@ -82,6 +91,7 @@ _JOBS = (
     reconciliation.env_reconcile_totals,
     reconciliation.env_reconcile_groups,
     reconciliation.env_reconcile_positional,
+    pull_gaps.api_pull_gaps,
     release.report_release_gate,
     work_lists.missed_event_backfill,
     work_lists.remote_file_sync,
@@ -131,6 +141,7 @@ _JOBS = (
     weekly_trends.merchant_rolling_trend,
     weekly_trends.weekly_trend_changes,
     weekly_trends.uk_weekly_trend,
+    weekly_trends.uk_weekly_rate_trend,
     # Maintained tables
     loan_master.loan_master_upsert,
     property_values.property_value_history,

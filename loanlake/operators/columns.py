@@ -16,7 +16,7 @@ class MissingColumnsError(ValueError):
     """A table lacks columns that a report promises to its readers."""
 
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Like ``withColumns``, for expressions too costly to repeat.
 
     The optimizer copies a projected expression into every filter and lambda that uses it. It
@@ -36,6 +36,19 @@ def require_columns(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*map(quoted, required))
 
 
+def require_values(rows: DataFrame, schema: str) -> DataFrame:
+    """Exactly the columns of ``schema``, with its types; computing a null in any of them fails."""
+    fields = T.StructType.fromDDL(schema)
+    checked = {
+        field.name: F.coalesce(
+            F.col(quoted(field.name)).cast(field.dataType),
+            F.raise_error(f"required column {field.name} is null"),
+        )
+        for field in fields
+    }
+    return require_columns(rows, fields.names).withColumns(checked)
+
+
 def rename_by_rule(rows: DataFrame, rule: NameRule) -> DataFrame:
     """Rename every column by one of the rules in :mod:`loanlake.functions.names`."""
     renamed = F.transform(constant(rows.columns, "array<string>"), lambda name: rule(name))

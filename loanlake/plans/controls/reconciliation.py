@@ -1,6 +1,6 @@
 """Loan counts of production beside those of its copy, checked before a release."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import datetime
 from functools import partial
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanlake.clock import DEFAULT_RUN_TIME
 from loanlake.functions.dates import utc_instant
-from loanlake.operators.columns import stack
+from loanlake.operators.columns import require_values, stack
 from loanlake.parallel import together
 from loanlake.plans.run import Run
 from loanlake.sinks.tables import StoredTable
@@ -26,6 +26,11 @@ _GROUP_CHECKS = {
     "purchased_loans": {"purchased_status": "loan_status", "servicer": "source_servicer"},
 }
 
+# The columns of the history tables. All of them are required.
+_TOTAL_HISTORY = "prod_loan_count bigint, np_loan_count bigint, updated_at timestamp"
+_GROUP_HISTORY = """group_label string, prod_loan_count bigint, np_loan_count bigint,
+    difference bigint, updated_at timestamp"""
+
 # The prefix of each environment's columns.
 _SIDES = {"prod": "prod", "np": "nonprod"}
 
@@ -72,14 +77,17 @@ def _all_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _append_history(run: Run, rows: DataFrame, checks: Iterable[dict], key: Sequence[str]) -> None:
-    """Add ``rows`` to their checks' histories. Repeating the very same run adds nothing."""
+def _append_history(run: Run, rows: DataFrame, checks: Iterable[dict], schema: str) -> None:
+    """Add ``rows`` to their checks' histories, which are created with ``schema`` if missing.
+
+    Repeating the very same run adds nothing.
+    """
     stamped = rows.withColumn("updated_at", utc_instant(run.time))
 
     def append(check: str) -> None:
         history = StoredTable(run.spark, f"{run.output}/reconciliation/{check}")
-        own = stamped.where(f"check_name = '{check}'").drop("check_name")
-        history.append_missing(own, [*key, "updated_at"])
+        own = require_values(stamped.where(f"check_name = '{check}'"), schema)
+        history.append_missing(own, own.columns)
 
     together(run.spark, (partial(append, check) for of_table in checks for check in of_table))
 
@@ -96,7 +104,7 @@ def env_reconcile_totals(
     totals = durable(
         stack(loan_totals(run.table(table), checks) for table, checks in _TOTAL_CHECKS.items())
     )
-    _append_history(run, totals, _TOTAL_CHECKS.values(), [])
+    _append_history(run, totals, _TOTAL_CHECKS.values(), _TOTAL_HISTORY)
     return totals
 
 
@@ -120,7 +128,7 @@ def env_reconcile_groups(
     together(
         spark,
         [
-            partial(_append_history, run, labelled, _GROUP_CHECKS.values(), ["group_label"]),
+            partial(_append_history, run, labelled, _GROUP_CHECKS.values(), _GROUP_HISTORY),
             partial(quarantine.append_missing, unlabelled, ["check_name", "updated_at"]),
         ],
     )

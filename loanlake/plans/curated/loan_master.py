@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.functions.numbers import plain_number
 from loanlake.plans.ingest.daily_csv import daily_files, passed_daily_files
 from loanlake.sinks.tables import StoredTable
-from loanlake.sinks.upserts import key_bucket, merge_into
+from loanlake.sinks.upserts import DEFAULT_BUCKETS, key_bucket, merge_into
 from loanlake.sources.csv_files import csv_records
 from loanlake.sources.files import FILE_ORDER, split_by_arrival
 from loanlake.sources.headers import name_cells, pick_columns
@@ -28,7 +29,7 @@ def loan_master_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/curated/loan_master", ("bucket",))
 
 
-def merge_loan_files(master: StoredTable, files: DataFrame) -> None:
+def merge_loan_files(master: StoredTable, files: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
     """Insert new loans and update known ones. The order and repetition of loads do not matter."""
     reports = daily_files(files).where("source_name = 'Alder' AND folder = 'LoanAdmin'")
     tables = pick_columns(passed_daily_files(reports), ["Loan Number", "Status", "Prin_ Balance"])
@@ -38,17 +39,18 @@ def merge_loan_files(master: StoredTable, files: DataFrame) -> None:
         .selectExpr("*", "ingestion_date AS as_of_date", "ingestion_date AS first_seen")
         .withColumn("principal_balance", plain_number("balance_text"))
     )
-    merge_into(master, _newest_per_loan(records), _newest_per_loan)
+    newest = partial(_newest_per_loan, bucket=key_bucket(master, "loan_number", buckets))
+    merge_into(master, newest(records), newest)
 
 
-def _newest_per_loan(rows: DataFrame) -> DataFrame:
+def _newest_per_loan(rows: DataFrame, bucket: Column) -> DataFrame:
     return (
         rows.groupBy("loan_number")
         .agg(
             F.max(F.struct(*_RECENCY, *_VALUES)).alias("newest"),
             F.min("first_seen").alias("first_seen"),
         )
-        .select("loan_number", "newest.*", "first_seen", key_bucket("loan_number").alias("bucket"))
+        .select("loan_number", "newest.*", "first_seen", bucket)
     )
 
 
@@ -58,6 +60,7 @@ def loan_master_upsert(
     *,
     output: str | None = None,
     load_cutoffs: Sequence[datetime] = (datetime(2024, 6, 15),),
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Merge daily loan administration files into one current row per loan.
 
@@ -66,5 +69,5 @@ def loan_master_upsert(
     """
     master = loan_master_table(spark, output_folder(spark, output))
     for files in split_by_arrival(read_table(spark, data_dir, "stored_files"), load_cutoffs):
-        merge_loan_files(master, files)
+        merge_loan_files(master, files, buckets)
     return master.read(_MASTER)

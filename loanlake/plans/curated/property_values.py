@@ -10,7 +10,7 @@ from loanlake.functions.dates import utc_instant
 from loanlake.operators.ordering import with_neighbour
 from loanlake.plans.ingest.csv_feeds import PROPERTY_DATA, property_dataset
 from loanlake.sinks.tables import StoredTable
-from loanlake.sinks.upserts import key_bucket, merge_into
+from loanlake.sinks.upserts import DEFAULT_BUCKETS, key_bucket, merge_into
 from loanlake.sources.csv_files import csv_records, sound_csv_tables
 from loanlake.sources.files import split_by_arrival
 from loanlake.sources.headers import name_cells, pick_columns
@@ -56,9 +56,10 @@ class ValueHistory:
     open a version tell which, so they are kept too.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, buckets: int = DEFAULT_BUCKETS):
         self._log = StoredTable(spark, f"{output}/curated/property_observations")
         self._versions = StoredTable(spark, f"{output}/curated/property_values", ("bucket",))
+        self._bucket = key_bucket(self._versions, "property_id", buckets)
 
     def read(self) -> DataFrame:
         return self._versions.read(_HISTORY)
@@ -74,8 +75,7 @@ class ValueHistory:
             others = rows.where("NOT is_change").join(touched, "property_id", "left_anti")
             return rows.where("is_change").unionByName(others).drop("is_change")
 
-        versions = value_versions(log).withColumn("bucket", key_bucket("property_id"))
-        merge_into(self._versions, versions, replace_touched)
+        merge_into(self._versions, value_versions(log).select("*", self._bucket), replace_touched)
 
 
 def property_value_history(
@@ -84,12 +84,13 @@ def property_value_history(
     *,
     output: str | None = None,
     load_cutoffs: Sequence[datetime] = (datetime(2024, 6, 1),),
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep a history of property valuations, closing the old version when the value changes.
 
     Files are merged in loads that end at ``load_cutoffs``.
     """
-    history = ValueHistory(spark, output_folder(spark, output))
+    history = ValueHistory(spark, output_folder(spark, output), buckets)
     for files in split_by_arrival(read_table(spark, data_dir, "stored_files"), load_cutoffs):
         history.merge(files)
     return history.read()

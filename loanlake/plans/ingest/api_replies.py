@@ -24,29 +24,32 @@ _CHARGES = """array<struct<
     details: array<struct<date: string, payerName: string, amount: string>>>>"""
 
 
-def judge_replies(replies: DataFrame) -> DataFrame:
-    """Every reply with its ``records`` as JSON texts, and whether it is an error.
+def read_answers(replies: DataFrame) -> DataFrame:
+    """Add the ``answer`` in each body, whether that ``is_readable``, and whether it ``is_failed``.
 
-    An unreadable body and an empty answer are no errors: the call simply found nothing. A valid
-    body that does not answer the call is one, and only then is the body kept.
+    An unreadable body and an empty answer are no errors. A valid body that does not answer the
+    call is one.
     """
     documents = computed_once(replies, document=parse_document("body"))
-    answers = computed_once(
-        documents,
-        answer=F.expr("try_variant_get(document, '$.data', 'map<string,variant>')[api]"),
+    answer = F.expr("try_variant_get(document, '$.data', 'map<string,variant>')[api]")
+    is_empty = "array_size(try_variant_get(document, '$.data', 'array<variant>')) <=> 0"
+    return computed_once(documents, answer=answer).selectExpr(
+        "* EXCEPT (document)",
+        "document IS NOT NULL AS is_readable",
+        f"document IS NOT NULL AND answer IS NULL AND NOT {is_empty} AS is_failed",
     )
-    is_failed = """document IS NOT NULL AND answer IS NULL
-        AND NOT array_size(try_variant_get(document, '$.data', 'array<variant>')) <=> 0"""
-    records = """filter(
-        transform(coalesce(try_cast(answer AS array<variant>), array(answer)), item -> to_json(item)),
-        text -> startswith(text, '{'))"""
-    return answers.withColumn("is_failed", F.expr(is_failed)).selectExpr(
+
+
+def judge_replies(replies: DataFrame) -> DataFrame:
+    """Every reply with its ``records`` as JSON texts. Only an error keeps its body."""
+    items = "coalesce(try_cast(answer AS array<variant>), array(answer))"
+    return read_answers(replies).selectExpr(
         "reply_id",
         *_GROUP,
         "run_date",
         "is_failed",
         "if(is_failed, body, NULL) AS body",
-        f"{records} AS records",
+        f"filter(transform({items}, item -> to_json(item)), text -> text LIKE '{{%') AS records",
     )
 
 
@@ -85,9 +88,9 @@ def write_envelopes(
     judged: DataFrame, groups: DataFrame, folder: str, per_envelope: int = RECORDS_PER_ENVELOPE
 ) -> None:
     """Write ``<year>/<month>/<day>/<api>/<api>_<pull>_<part>.json`` for each sound group."""
-    api = F.url_encode("api")
+    day, api = date_folder("pull_date"), F.url_encode("api")
     part = F.expr(f"pmod(xxhash64(reply_id), record_count DIV {per_envelope} + 1)")
-    path = F.format_string("%s/%s/%s_%d_%d.json", date_folder("pull_date"), api, api, "pull_id", part)
+    path = F.format_string("%s/%s/%s_%d_%d.json", day, api, api, "pull_id", part)
     pieces = judged.join(groups.where("failed_reply_id IS NULL"), _GROUP).withColumns(
         {
             "path": path,

@@ -106,6 +106,13 @@ def weekly_lines(tables: DataFrame, grid: DataFrame) -> DataFrame:
     )
 
 
+def current_lines(stored_files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """The :func:`weekly_lines` of the current version of every workbook."""
+    files = current_workbooks(stored_files)
+    grid = durable(for_files(sheet_rows, files))
+    return weekly_lines(weekly_tables(files, grid), grid)
+
+
 def block_figures(lines: DataFrame, block: str) -> DataFrame:
     """The distinct figures of a block's known lines. Blank cells and ``N/a`` mean 0."""
     figures = (
@@ -222,9 +229,8 @@ def fx_rate_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uk_weekly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim the current UK weekly sheets and split each into its sales and interest-rate block."""
-    files = current_workbooks(read_table(spark, data_dir, "stored_files"))
-    grid = durable(for_files(read_table(spark, data_dir, "sheet_rows"), files))
-    lines = durable(weekly_lines(weekly_tables(files, grid), grid))
+    files, grid = (read_table(spark, data_dir, name) for name in ("stored_files", "sheet_rows"))
+    lines = durable(current_lines(files, grid))
     return number_within(lines, "file_id", "record_no", "line_no").selectExpr(
         "file_id", "line_no", "* EXCEPT (file_id, line_no, record_no)"
     )

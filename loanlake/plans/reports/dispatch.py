@@ -16,7 +16,7 @@ from loanlake.plans.reports.deal_review import DILIGENCE_SUBMISSIONS, TABLE_FUND
 from loanlake.plans.reports.purchases import RISK_SCORES
 from loanlake.plans.reports.report import publish_report, row_count_line
 from loanlake.plans.reports.trend_sheet import FULL_TREND_SHEET, WEEKLY_TREND
-from loanlake.plans.reports.weekly_trends import MERCHANT_PURCHASES, UK_TREND
+from loanlake.plans.reports.weekly_trends import MERCHANT_PURCHASES, UK_RATE_TREND, UK_TREND
 from loanlake.plans.run import Run
 from loanlake.sources import tracker
 from loanlake.workspace import durable
@@ -31,7 +31,7 @@ _SCHEDULED = (
     TABLE_FUNDING,
     DILIGENCE_SUBMISSIONS,
 )
-REPORTS = {report.name: report for report in (*_SCHEDULED, FULL_TREND_SHEET)}
+REPORTS = {report.name: report for report in (*_SCHEDULED, FULL_TREND_SHEET, UK_RATE_TREND)}
 
 # Requests that meet every outcome: all scheduled reports and an unknown name, on two days.
 DEFAULT_REQUESTS = (*(report.name for report in _SCHEDULED), "no_such_report")

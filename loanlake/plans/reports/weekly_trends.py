@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from loanlake.clock import DEFAULT_RUN_TIME
 from loanlake.functions.dates import week_range, week_start
 from loanlake.functions.measures import money_total, ratio, weighted_sums
+from loanlake.functions.numbers import plain_number
 from loanlake.operators import weeks
-from loanlake.plans.ingest.uk_weekly import current_sales
+from loanlake.plans.ingest.uk_weekly import current_lines, current_sales
 from loanlake.plans.reports.report import Report
 from loanlake.plans.run import Run
 from loanlake.sinks.editions import Sheets
@@ -19,6 +20,8 @@ from loanlake.workspace import durable
 # The states in which the merchant channel does most of its business.
 MAIN_STATES = ("CA", "CO", "AZ", "WA", "OR", "TX", "MO")
 
+_UK_PRODUCTS = ("Bridge", "Rehab", "Ground up")
+
 
 def _by_week(loans: DataFrame, *keys: str) -> GroupedData:
     dated = loans.where("purchase_date IS NOT NULL")
@@ -54,6 +57,37 @@ def uk_trend(sales: DataFrame) -> DataFrame:
     )
 
 
+def uk_rate_trend(lines: DataFrame) -> DataFrame:
+    """Each product's interest rate per week and over four weeks, weighted by its purchases.
+
+    A workbook counts for a product if it shows both a rate and purchases above zero for the week.
+    """
+    product = "if(block = 'wac' AND category = 'Bridging', 'Bridge', category) AS product"
+    per_workbook = (
+        lines.select("*", F.expr(product), plain_number("week_text").alias("figure"))
+        .where(F.col("product").isin(*_UK_PRODUCTS))
+        .groupBy("file_id", "file_date", "product")
+        .agg(
+            F.expr("max(if(block = 'sales', figure, NULL)) AS purchases"),
+            F.expr("max(if(block = 'wac', figure, NULL)) AS rate"),
+        )
+        .where("purchases > 0 AND rate > 0")
+    )
+    sunday = week_start("file_date", "Sunday").alias("week_date")
+    weekly = per_workbook.groupBy("product", sunday).agg(
+        F.expr("sum(purchases) AS purchases_gbp"), F.expr("sum(purchases * rate) AS interest")
+    )
+    in_order = weeks.series("week_date", "product")
+    four_weeks = (weeks.rolling_sum(name, 4, in_order) for name in ("interest", "purchases_gbp"))
+    return weeks.fill_weeks(weekly, "week_date", ["product"]).select(
+        "product",
+        "week_date",
+        "purchases_gbp",
+        ratio("interest", "purchases_gbp").alias("wac"),
+        ratio(*four_weeks).alias("wac_4"),
+    )
+
+
 def _with_grid(weekly: DataFrame, week: str, labels: list[str], figures: list[str]) -> Sheets:
     """The weekly table, and the same figures with one line each and the weeks as columns."""
     weekly = durable(weekly)
@@ -72,8 +106,14 @@ def _uk_sheets(run: Run) -> Sheets:
     return _with_grid(weekly, "week_date", ["category"], weekly.columns[2:])
 
 
+def _uk_rate_sheets(run: Run) -> Sheets:
+    weekly = uk_rate_trend(current_lines(run.table("stored_files"), run.table("sheet_rows")))
+    return _with_grid(weekly, "week_date", ["product"], weekly.columns[2:])
+
+
 MERCHANT_PURCHASES = Report("merchant_weekly_purchases", _merchant_sheets)
 UK_TREND = Report("uk_weekly_trend", _uk_sheets)
+UK_RATE_TREND = Report("uk_weekly_rate_trend", _uk_rate_sheets)
 
 
 def merchant_weekly_purchases(
@@ -141,3 +181,14 @@ def uk_weekly_trend(
 ) -> DataFrame:
     """Follow UK purchases, draws and payoffs in dollars from raw workbooks to four-week trends."""
     return UK_TREND.publish(Run.start(spark, data_dir, output, run_time))
+
+
+def uk_weekly_rate_trend(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Follow the UK lender's weighted-average interest rate by product and week."""
+    return UK_RATE_TREND.publish(Run.start(spark, data_dir, output, run_time))

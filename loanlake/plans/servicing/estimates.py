@@ -10,8 +10,8 @@ from loanlake.workspace import output_folder
 
 # 2**14 registers give a standard error of about 0.8%.
 _SKETCH_BITS = 14
-# The rank of an estimated percentile is off by at most this share of the rows.
-_RANK_ERROR = 0.001
+# The rank of an estimated percentile is off by at most one in this many rows.
+_ACCURACY = 1000
 
 
 def monthly_loan_sketches(rows: DataFrame) -> DataFrame:
@@ -60,12 +60,18 @@ def approx_balance_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of balances per tracker day and product."""
     rows = read_table(spark, data_dir, "payment_status")
     known = rows.where("upb_actual_ending IS NOT NULL AND NOT isnan(upb_actual_ending)")
-    estimate = F.percentile_approx("upb_actual_ending", [0.5, 0.9, 0.99], round(1 / _RANK_ERROR))
+    covered = {group: f"product = '{name}'" for group, name in tracker.PRODUCT_GROUPS.items()}
+    # All groups of a day are summarised side by side, so that no row has to be repeated.
+    summaries = ", ".join(
+        f"""struct('{group}' AS product_group, count_if({covers}) AS loan_count, percentile_approx(
+            if({covers}, upb_actual_ending, NULL), array(0.5, 0.9, 0.99), {_ACCURACY}) AS found)"""
+        for group, covers in {"Total": "true", **covered}.items()
+    )
     return (
         tracker.dated(known)
-        .withColumn("product_group", F.explode(F.array(F.lit("Total"), tracker.product_group())))
-        .where("product_group IS NOT NULL")
-        .groupBy("file_date", "product_group")
-        .agg(F.count("*").alias("loan_count"), estimate.alias("found"))
+        .groupBy("file_date")
+        .agg(F.expr(f"array({summaries}) AS summaries"))
+        .selectExpr("file_date", "inline(summaries)")
+        .where("loan_count > 0")
         .selectExpr("* EXCEPT (found)", "found[0] AS p50", "found[1] AS p90", "found[2] AS p99")
     )

@@ -29,7 +29,7 @@ def closing_states(rows: DataFrame, closings: Sequence[date], *columns: str) ->
 
 def monthly_moves(rows: DataFrame, closings: Sequence[date]) -> DataFrame:
     """One row per loan and closing that has a closing in the next calendar month."""
-    history = "OVER (PARTITION BY loan_id ORDER BY month)"
+    history = "OVER (PARTITION BY xxhash64(loan_id), loan_id ORDER BY month)"
     months = constant([day.replace(day=1) for day in closings], "array<date>")
     return (
         closing_states(rows, closings)

@@ -44,6 +44,8 @@ def prepared(spark: SparkSession) -> SparkSession:
         defaults = {
             # Split the partitions of a hot join key even if that costs another shuffle.
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            # Keep the sketches of every servicer and day in memory instead of sorting the rows.
+            "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
             # A repeated key does not make a JSON document invalid; its last value counts.
             "spark.sql.variant.allowDuplicateKeys": "true",
             # The JVM's own case mappings do; loading ICU's costs every executor several seconds.

@@ -5,16 +5,27 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlake import storage
 from loanlake.sinks.tables import StoredTable
 from loanlake.workspace import durable
 
-# Part of the stored layout. It does not limit parallelism: a large bucket has many files.
-_KEY_BUCKETS = 16
+# A merge rewrites every bucket that it touches, so a table that is large beside its changes
+# wants more. The number does not limit parallelism: a large bucket has many files.
+DEFAULT_BUCKETS = 16
 
 
-def key_bucket(key: str) -> Column:
-    """A partition column for tables that are keyed by an id and have no date to split by."""
-    return F.pmod(F.xxhash64(key), _KEY_BUCKETS).cast("int")
+def key_bucket(table: StoredTable, key: str, buckets: int = DEFAULT_BUCKETS) -> Column:
+    """The ``bucket`` of a ``key``, for tables that have no date to be split by.
+
+    The number of ``buckets`` is noted beside a new table. For an existing one the noted number
+    counts, because any other would look for its keys in the wrong places.
+    """
+    notes = f"{table.path}.buckets"
+    if noted := storage.child_names(table.spark, notes):
+        buckets = int(noted[0])
+    else:
+        storage.create_marker(table.spark, f"{notes}/{buckets}")
+    return F.pmod(F.xxhash64(key), buckets).cast("int").alias("bucket")
 
 
 def merge_into(

@@ -17,11 +17,14 @@ SERIOUS = (*SIXTY_PLUS, "REO")
 # The product that each group of a summary covers; the group Total covers all rows.
 PRODUCT_GROUPS = {"DSCR": "DSCR", "BRIDGE": "Bridge"}
 
-# The third to fifth segments of a workbook's path. The first test spares most rows the others.
-_DAY_TEXT = """if(
-    endswith(file_name, '.xlsx') OR contains(file_name, '.xlsx') AND file_name LIKE '%/%/%/%/%',
-    substring_index(substring_index(file_name, '/', 5), '/', -3),
-    NULL)"""
+_USUAL_FOLDER = "payment-status-tracker/daily-extracts/"
+# The third to fifth segments of a workbook's path. In the usual folder they need not be sought.
+_DAY_TEXT = f"""CASE
+    WHEN startswith(file_name, '{_USUAL_FOLDER}') AND endswith(file_name, '.xlsx')
+        THEN substring_index(string(substring(binary(file_name), {len(_USUAL_FOLDER) + 1})), '/', 3)
+    WHEN contains(file_name, '.xlsx') AND file_name LIKE '%/%/%/%/%'
+        THEN substring_index(substring_index(file_name, '/', 5), '/', -3)
+    END"""
 _AS_DATE = "try_cast(replace(day_text, '/', '-') AS date)"
 _IS_DATE_SHAPED = r"day_text RLIKE r'\A(?!0000)[0-9]{4}/[0-9][0-9]?/[0-9][0-9]?\z'"
 _FEW_DAYS = 4
@@ -106,9 +109,10 @@ def _spellings(days: Iterable[date]) -> list[str]:
 
 def last_row_per_loan(rows: DataFrame, *columns: str) -> DataFrame:
     """The ``columns`` of each loan's last row on each tracker day, for loans listed twice."""
+    # Spark sorts for this aggregation. Ids all begin alike, so a leading hash compares faster.
     return (
         rows.where("loan_id IS NOT NULL")
-        .groupBy("loan_id", "file_date")
+        .groupBy(F.xxhash64("loan_id", "file_date"), "loan_id", "file_date")
         .agg(F.max(F.struct("file_name", "row_no", *columns)).alias("last"))
         .select("loan_id", "file_date", *(f"last.{name}" for name in columns))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loanlake.functions.dates import utc_instant
 from loanlake.operators.columns import stack
 from loanlake.sinks.tables import StoredTable
-from loanlake.sinks.upserts import key_bucket, merge_into
+from loanlake.sinks.upserts import DEFAULT_BUCKETS, key_bucket, merge_into
 from loanlake.sources.tables import stream_table
 from loanlake.streaming.runner import process_stream
 from loanlake.workspace import output_folder
@@ -35,7 +35,12 @@ def _versions_and_objects(rows: DataFrame) -> DataFrame:
 
 
 def stream_object_inventory(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    every: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Maintain the inventory of live objects from create and delete notifications.
 
@@ -49,7 +54,7 @@ def stream_object_inventory(
         stream_table(spark, data_dir, "file_events")
         .where("event_type IN ('OBJECT_FINALIZE', 'OBJECT_DELETE')")
         .select(
-            key_bucket("resource_name").alias("bucket"),
+            key_bucket(inventory, "resource_name", buckets),
             F.lit("version").alias("kind"),
             "resource_name",
             "file_id",

@@ -83,6 +83,22 @@ def api_reply_merge(data):
     return [row for of_group in rows.values() for row in of_group]
 
 
+def api_pull_gaps(data):
+    outcomes = defaultdict(list)
+    for reply in data.api_replies:
+        body = _parse(reply.body)
+        payload = _field(body, "data")
+        is_answer = payload == [] or isinstance(payload, dict) and reply.api in payload
+        outcome = "sound" if is_answer else "unreadable" if body is _INVALID else "error"
+        outcomes[reply.run_date, reply.api, reply.request_key].append(outcome)
+    loan_calls = "getLoanDetails getLoanCharges getLoanAttachments getFundingInformation".split()
+    for day, kind, key, _ in api_fanout_ids(data):
+        for api in loan_calls if kind == "loan" else ["getInvoiceDetail"]:
+            seen = outcomes[day, api, key]
+            if "sound" not in seen:
+                yield day, api, key, min(seen, default="never_asked"), len(seen)
+
+
 def loan_charge_details(data):
     def amount(value):
         return float(value) if type(value) in (int, float) else None

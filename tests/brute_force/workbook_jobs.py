@@ -316,6 +316,28 @@ def uk_weekly_trend(data):
             yield category, sunday, sum((row[2] for row in rows), 0.0), dollars[-1], means[-1], ratio
 
 
+def uk_weekly_rate_trend(data):
+    figures = defaultdict(lambda: {"sales": [0.0], "wac": [0.0]})
+    for file_id, _, day, block, category, text, *_ in uk_weekly_grid(data):
+        product = "Bridge" if (block, category) == ("wac", "Bridging") else category
+        sunday = day - timedelta(day.isoweekday() % 7)
+        figures[product, sunday, file_id][block].append(reading.number(text) or 0.0)
+    for product in ("Bridge", "Rehab", "Ground up"):
+        loans = [
+            (sunday, max(found["sales"]), max(found["wac"]))
+            for (name, sunday, _), found in figures.items()
+            if name == product and max(found["sales"]) and max(found["wac"])
+        ]
+        sundays = [sunday for sunday, *_ in loans]
+        for days in range(0, (max(sundays) - min(sundays)).days + 1, 7) if loans else ():
+            sunday = min(sundays) + timedelta(days)
+            spans = [[x for x in loans if 0 <= (sunday - x[0]).days < 7 * n] for n in (1, 4)]
+            amounts = [sum((x[1] for x in span), 0.0) for span in spans]
+            interest = [sum(x[1] * x[2] for x in span) for span in spans]
+            rates = [part / amount if amount else None for part, amount in zip(interest, amounts)]
+            yield product, sunday, amounts[0], *rates
+
+
 def weekly_raw_files_to_csv(data):
     deliveries = defaultdict(list)
     for file in data.files(r"\Amerchant-raw/", current=True):

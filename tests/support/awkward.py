@@ -157,6 +157,13 @@ def _json(tables):
         for body in (envelope(getLoanDetails=loan), error, error):
             tables.reply("getLoanDetails", body, pull_id)
     tables.reply("getLoanCharges", envelope(getLoanCharges=[]), 2)
+    for api, bodies in {
+        "getLoanCharges": ["{}", '{"data": []}'],
+        "getLoanDetails": ["<p>", "{}"],
+        "getInvoiceDetail": [None],
+    }.items():
+        for body in bodies:
+            tables.reply(api, body, pull_id=9, key="007")
 
     matter = {"kind": "", "on_hold": False, "court": {"county": None, "docket": -1}}
     notes = [None, {"noted_on": date(2024, 1, 2), "remark": None}, {"remark": 'a "b"\né'}]

@@ -184,10 +184,10 @@ class Tables:
         }
         self.add("feed_registry", feed=feed, marker=marker, **(usual | settings))
 
-    def reply(self, api, body, pull_id=1):
+    def reply(self, api, body, pull_id=1, key=None):
         reply_id = len(self.rows["api_replies"]) + 1
-        times = {"run_date": "2024-06-05", "fetched_at": "2024-06-05"}
-        self.add("api_replies", reply_id=reply_id, pull_id=pull_id, api=api, body=body, **times)
+        call = {"run_date": "2024-06-05", "fetched_at": "2024-06-05", "request_key": key}
+        self.add("api_replies", reply_id=reply_id, pull_id=pull_id, api=api, body=body, **call)
 
     def tracker(self, day, loans, *, name="PST.xlsx", received_at="2022-01-01", **shared):
         """A tracker file whose ``loans`` are ``(loan_id, mba, balance)`` and optionally product."""

@@ -44,6 +44,7 @@ def test_only_jobs_with_tests_of_their_own_are_left_out():
     assert set(JOBS) - set(EXACT_JOBS) == {
         "approx_balance_percentiles",
         "approx_distinct_loans",
+        "capture_folder",
         "compact_table",
         "delinquency_risk_model",
         "ingest_landing_folder",

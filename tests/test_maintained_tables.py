@@ -22,7 +22,8 @@ def test_loads_may_come_in_any_order_and_twice(run, tables, warehouse, job):
     random.Random(3).shuffle(files)
     for wave in (0, 1, 2, 0):
         tables.rows["stored_files"] = files[wave::3]
-        merged = run(JOBS[job], load_cutoffs=[])
+        # Only the first load's number of buckets may count.
+        merged = run(JOBS[job], load_cutoffs=[], buckets=3 + wave)
     assert_rows(merged, EXPECTED[job](warehouse("awkward")))
 
 
