@@ -14,7 +14,7 @@ _MONTHS = (
 
 
 def parse_date(text: ColumnOrName, date_format: str) -> Column:
-    """Read the whole of ``text`` by ``date_format``. Two-digit years are 20yy; year 0 is no date."""
+    """Read all of ``text`` by ``date_format``. Two-digit years are 20yy; year 0 is no date."""
     day = F.try_to_date(text, date_format)
     return F.when(F.year(day) > 0, day)
 

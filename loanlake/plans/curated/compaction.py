@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanlake.operators.joins import broadcast_if_few
 from loanlake.session import prepared
 from loanlake.sinks.tables import FILE_SLOT, StoredTable
 from loanlake.workspace import durable
@@ -45,7 +46,7 @@ def compact_table(
         .where("data_files > _wanted_files")
         .select(*partition_by, "_wanted_files")
     )
-    if not scattered.isEmpty():
+    if partition_count := scattered.count():
         # Partition values stay text, so that they name the very same folders again.
         schema = T.StructType(
             [
@@ -57,7 +58,7 @@ def compact_table(
             FILE_SLOT, F.xxhash64("_metadata.file_name", "_metadata.row_index")
         )
         table.rewrite_partitions(
-            rows.join(scattered, list(partition_by))
+            rows.join(broadcast_if_few(scattered, partition_count), list(partition_by))
             .withColumn(FILE_SLOT, F.pmod(FILE_SLOT, "_wanted_files"))
             .drop("_wanted_files")
         )

@@ -1,4 +1,4 @@
-"""Nested documents on legal matters, flattened to text and filed by the day they were pulled for."""
+"""Nested documents on legal matters, flattened to text and filed by the day of their pull."""
 
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta

@@ -150,7 +150,8 @@ def _read_insurance_premiums(files: DataFrame, run: Run) -> Delivery:
     tables = sheet_tables(files, grid, named_sheet("Force Placed"), row_mentioning("Loan #"))
     tables = rename_columns(require_header(tables), normal_name)
     tables = tables.withColumn("missing", missing_columns(_TRANSACTION_COLUMNS))
-    return workbook_delivery(reject(tables, missing_columns="size(missing) > 0"), grid, transactions)
+    tables = reject(tables, missing_columns="size(missing) > 0")
+    return workbook_delivery(tables, grid, transactions)
 
 
 MONTHLY_ADVANCES = Feed(
@@ -160,7 +161,8 @@ MONTHLY_ADVANCES = Feed(
 )
 MONTHLY_STATEMENTS = Feed(
     name="monthly_statement_bronze",
-    claims="contains(file_path, 'Dogwood/Monthly') OR contains(file_path, 'PostPurchase/Remittance')",
+    claims="""contains(file_path, 'Dogwood/Monthly')
+        OR contains(file_path, 'PostPurchase/Remittance')""",
     read=_read_monthly_statements,
     columns={"data_date": "string", "created_at": "timestamp"},
     columns_of_table={_REMITTANCE: {"data_date": "timestamp_ntz"}},

@@ -135,7 +135,8 @@ def _read_securitized_payoffs(files: DataFrame, run: Run) -> Delivery:
         stored_as(reports, _SOURCE, "secur_payoff"), grid, header_rule=row_mentioning("Loan Number")
     )
     tables = require_header(tables).withColumn("missing", missing_columns(list(_PAYOFF_COLUMNS)))
-    tables = pick_columns(reject(tables, missing_columns="size(missing) > 0"), list(_PAYOFF_COLUMNS))
+    tables = reject(tables, missing_columns="size(missing) > 0")
+    tables = pick_columns(tables, list(_PAYOFF_COLUMNS))
     return workbook_delivery(tables, grid, payoffs, keeps_cells=False)
 
 

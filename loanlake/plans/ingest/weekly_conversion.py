@@ -28,7 +28,7 @@ ROWS_PER_FILE = 1 << 20
 
 
 def recent_deliveries(files: DataFrame, since: datetime) -> DataFrame:
-    """The current raw files that arrived from ``since``, and whether their directory is complete."""
+    """The current raw files that came from ``since``, and whether their directory is complete."""
     recent = files.where(IS_RAW_FILE).where(F.col("updated_at") >= wall_time(since))
     recent = current_files(recent.drop("file_bytes")).withColumn("directory", directory())
     directories = recent.groupBy("directory").agg(
@@ -54,7 +54,7 @@ def write_sheets_as_csv(
     field = r"""if(cell RLIKE '[",\r\n]', '"' || replace(cell, '"', '""') || '"', cell)"""
     line = f"array_join(transform(cell_values, cell -> {field}), ',', '')"
     pieces = headers.unionByName(records).selectExpr(
-        "if(volume = 0, csv_path, left(csv_path, length(csv_path) - 3) || volume || '.csv') AS path",
+        "if(volume = 0, csv_path, left(csv_path, length(csv_path) - 3) || volume || '.csv') path",
         "record_no AS position",
         rf"""regexp_replace({line}, r'\A\z', '""') || '\n' AS content""",
     )

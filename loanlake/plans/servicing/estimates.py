@@ -10,8 +10,9 @@ from loanlake.workspace import output_folder
 
 # 2**14 registers give a standard error of about 0.8%.
 _SKETCH_BITS = 14
-# The rank of an estimated percentile is off by at most one in this many rows.
-_ACCURACY = 1000
+# With this size, the rank of an estimated percentile is hardly ever off by 0.1% of the rows.
+_QUANTILE_SKETCH_SIZE = 4096
+_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def monthly_loan_sketches(rows: DataFrame) -> DataFrame:
@@ -60,18 +61,23 @@ def approx_balance_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of balances per tracker day and product."""
     rows = read_table(spark, data_dir, "payment_status")
     known = rows.where("upb_actual_ending IS NOT NULL AND NOT isnan(upb_actual_ending)")
-    covered = {group: f"product = '{name}'" for group, name in tracker.PRODUCT_GROUPS.items()}
-    # All groups of a day are summarised side by side, so that no row has to be repeated.
-    summaries = ", ".join(
-        f"""struct('{group}' AS product_group, count_if({covers}) AS loan_count, percentile_approx(
-            if({covers}, upb_actual_ending, NULL), array(0.5, 0.9, 0.99), {_ACCURACY}) AS found)"""
-        for group, covers in {"Total": "true", **covered}.items()
+    sketches = known.groupBy(tracker.day_text(), tracker.product_group().alias("own")).agg(
+        F.count("*").alias("loan_count"),
+        F.kll_sketch_agg_double("upb_actual_ending", _QUANTILE_SKETCH_SIZE).alias("balances"),
     )
     return (
-        tracker.dated(known)
-        .groupBy("file_date")
-        .agg(F.expr(f"array({summaries}) AS summaries"))
-        .selectExpr("file_date", "inline(summaries)")
-        .where("loan_count > 0")
-        .selectExpr("* EXCEPT (found)", "found[0] AS p50", "found[1] AS p90", "found[2] AS p99")
+        tracker.dated(sketches)
+        .selectExpr("*", "explode(array_compact(array('Total', own))) AS product_group")
+        .groupBy("file_date", "product_group")
+        .agg(
+            F.sum("loan_count").alias("loan_count"),
+            F.kll_merge_agg_double("balances", _QUANTILE_SKETCH_SIZE).alias("balances"),
+        )
+        .withColumns(
+            {
+                name: F.kll_sketch_get_quantile_double("balances", F.lit(rank))
+                for name, rank in _QUANTILES.items()
+            }
+        )
+        .drop("balances")
     )

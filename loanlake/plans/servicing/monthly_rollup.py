@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from loanlake.clock import DEFAULT_RUN_TIME
 from loanlake.functions.dates import wall_time
 from loanlake.functions.expressions import constant
-from loanlake.functions.measures import total
 from loanlake.sinks.tables import StoredTable
 from loanlake.sources import tracker
 from loanlake.sources.tables import read_table
@@ -25,6 +24,13 @@ _ROLLUP = """file_name string, product_group string, mba string, is_derived bool
     upb double, pct_of_upb double, file_date date, month_end date"""
 _BOOKMARK = "file_name string, file_date date, run_no int, rolled_up boolean, upb double"
 
+# What an amount adds to its own line and to the derived ones: to the balance, and to the share.
+_LINES_OF_A_CELL = f"""stack(3,
+    label, false, nvl2(label, amount, 0), amount,
+    '60+', true,
+        if(label IN {tracker.SIXTY_PLUS}, amount, 0), if(label IN {tracker.SIXTY_PLUS}, amount, 0),
+    '60+ & REO', true, if(label = 'REO', amount, 0), if(label IN {tracker.SERIOUS}, amount, 0))"""
+
 
 def delinquency_rollup(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Balance and share per product group and bucket in ``files``, and two derived lines per group.
@@ -34,50 +40,38 @@ def delinquency_rollup(rows: DataFrame, files: DataFrame) -> DataFrame:
     column, so they give only the Total group, without derived lines.
     """
     groups = ", ".join(f"'{name}'" for name in ("Total", *tracker.PRODUCT_GROUPS))
-    per_group = "OVER (PARTITION BY file_name, product_group)"
     cells = rows.groupBy("file_name", tracker.product_group().alias("own"), "mba").agg(
-        F.sum(tracker.balance()).alias("upb"),
+        F.sum(tracker.balance()).alias("amount"),
         F.expr("any(mba_header = 'MBA-Classification') AS is_old"),
     )
-    # Every cell visits every group, as an unlabelled line where it does not belong. Groups
-    # without loans thus still exist when the derived lines are made.
-    lines = (
+    # Every cell visits every group, without a label where it does not belong. Groups without
+    # loans thus still get their derived lines.
+    visits = (
         cells.repartition("file_name")
         .join(files, "file_name")
         .selectExpr("*", f"explode(array({groups})) AS product_group")
-        .withColumn("mba", F.expr("if(product_group IN ('Total', own), mba, NULL)"))
-        .groupBy("file_name", "file_date", "product_group", "mba")
-        .agg(F.expr("sum(nvl2(mba, upb, NULL)) AS upb"), F.expr("any(is_old) AS is_old"))
-        .selectExpr(
-            "* EXCEPT (is_old)",
-            f"100 * try_divide(upb, sum(upb) {per_group}) AS pct_of_upb",
-            f"any(is_old) {per_group} AS is_old",
-        )
+        .selectExpr("* EXCEPT (mba)", "if(product_group IN ('Total', own), mba, NULL) AS label")
     )
-    is_sixty_plus, is_reo = F.col("mba").isin(*tracker.SIXTY_PLUS), F.col("mba") == "REO"
-    derived = (
-        lines.where("NOT is_old")
-        .groupBy("file_name", "file_date", "product_group")
+    per_group = "OVER (PARTITION BY file_name, product_group)"
+    share = f"100 * try_divide(share_upb, sum(if(is_derived, 0, upb)) {per_group})"
+    return (
+        visits.selectExpr("*", f"{_LINES_OF_A_CELL} AS (mba, is_derived, upb, share_upb)")
+        .groupBy(*_ROLLUP_KEY, "file_date")
         .agg(
-            total("upb", is_sixty_plus).alias("late_upb"),
-            total("pct_of_upb", is_sixty_plus).alias("late_pct"),
-            total("upb", is_reo).alias("reo_upb"),
-            total("pct_of_upb", is_reo).alias("reo_pct"),
+            F.expr("sum(upb) AS upb"),
+            F.expr("sum(share_upb) AS share_upb"),
+            F.expr("any(is_old) AS is_old"),
         )
+        .withColumns({"share": F.expr(share), "is_old": F.expr(f"any(is_old) {per_group}")})
+        .where("mba IS NOT NULL AND (NOT is_old OR product_group = 'Total' AND NOT is_derived)")
         .selectExpr(
-            "*",
-            """stack(2, '60+', late_upb, late_pct, '60+ & REO', reo_upb, late_pct + reo_pct)
-                AS (mba, upb, pct_of_upb)""",
-            "true AS is_derived",
+            *_ROLLUP_KEY,
+            "upb",
+            "if(is_derived, coalesce(share, 0), share) AS pct_of_upb",
+            "file_date",
+            "last_day(file_date) AS month_end",
         )
     )
-    reported = lines.where("mba IS NOT NULL AND (product_group = 'Total' OR NOT is_old)")
-    columns = [*_ROLLUP_KEY, "upb", "pct_of_upb", "file_date", "last_day(file_date) AS month_end"]
-    return (
-        reported.withColumn("is_derived", F.lit(False))
-        .selectExpr(*columns)
-        .union(derived.selectExpr(*columns))
-    )
 
 
 class MonthlyRollup:

@@ -250,7 +250,7 @@ class Bronze:
             *(f"CAST({name} AS {data_type})" for name, data_type in added.items()),
         ).toDF(*layout.columns, *added)
         self._table(layout).append_missing(
-            named, list(_LINEAGE), layout.covers_day(), layout.row_count
+            named, list(_LINEAGE), layout.covers_row(), layout.row_count
         )
 
     def _append_quarantine(self, tables: DataFrame, entries: DataFrame) -> None:

@@ -24,11 +24,16 @@ class TableLayout:
     columns: list[str]
     keys: list[str]
     days: Period
+    file_ids: tuple[int, int]
     row_count: int
 
     def covers_day(self) -> Column:
         return F.col("ingestion_date").between(*map(str, self.days))
 
+    def covers_row(self) -> Column:
+        """A filter for the Parquet reader that keeps at least the stored rows of these entries."""
+        return self.covers_day() & F.col("_file_id").between(*self.file_ids)
+
 
 def stored_names(reserved: Iterable[str]) -> Column:
     """``column_names`` made fit for one Parquet schema, where case does not tell names apart.
@@ -59,6 +64,8 @@ def table_layouts(entries: DataFrame) -> list[TableLayout]:
             F.expr("avg(place) AS place"),
             F.expr("min(ingestion_date) AS first_day"),
             F.expr("max(ingestion_date) AS last_day"),
+            F.expr("min(file_id) AS first_id"),
+            F.expr("max(file_id) AS last_id"),
             F.expr("sum(if(place > 0, 0, row_count)) AS row_count"),
         )
         .collect()
@@ -80,6 +87,7 @@ def _layout(source: str, name: str, spellings: Sequence[Row]) -> TableLayout:
         columns=[min(names) for names in columns.values()],
         keys=list(columns),
         days=Period(min(s.first_day for s in spellings), max(s.last_day for s in spellings)),
+        file_ids=(min(s.first_id for s in spellings), max(s.last_id for s in spellings)),
         row_count=sum(spelling.row_count for spelling in spellings),
     )
 

@@ -27,7 +27,8 @@ _CELL = f"""CASE
     ELSE field END"""
 # Counting commas is cheap and clears most lines; only the others are cut into fields.
 _IS_OVERLONG = f"""
-    octet_length(line) - octet_length(replace(line, ',', '')) >= width AND size({_FIELDS}) > width"""
+    octet_length(line) - octet_length(replace(line, ',', '')) >= width
+    AND size({_FIELDS}) > width"""
 
 
 def csv_tables(files: DataFrame, encoding: str = "UTF-8") -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.functions.dates import wall_time
+from loanlake.operators.joins import broadcast_if_few
 from loanlake.operators.picks import top_rows
 
 # Of two files, the later one is the greater in this order.
@@ -14,9 +15,6 @@ FILE_ORDER = ("updated_at", "file_id")
 
 IS_CREATION = "event_type = 'OBJECT_FINALIZE'"
 
-# A list of up to this many files is sent to every executor; it takes some tens of megabytes.
-MAX_BROADCAST_FILES = 1_000_000
-
 _WITHOUT_BYTE_ORDER_MARK = (
     "if(substring(file_bytes, 1, 3) = x'EFBBBF', substring(file_bytes, 4), file_bytes)"
 )
@@ -27,9 +25,7 @@ def current_files(files: DataFrame) -> DataFrame:
     return top_rows(files, ["bucket_name", "file_path"], [F.desc(name) for name in FILE_ORDER])
 
 
-def for_files(
-    rows: DataFrame, files: DataFrame, *labels: str, max_broadcast: int = MAX_BROADCAST_FILES
-) -> DataFrame:
+def for_files(rows: DataFrame, files: DataFrame, *labels: str) -> DataFrame:
     """The ``rows`` that belong to one of ``files``, with those files' short ``labels`` columns.
 
     This is how bulky content is fetched once the files are chosen. The list is measured first:
@@ -37,12 +33,9 @@ def for_files(
     broadcast, no content is shuffled. A longer list is joined in the ordinary way.
     """
     count, lowest, highest = files.selectExpr("count(*)", "min(file_id)", "max(file_id)").first()
-    listed = files.select("file_id", *labels)
-    return rows.where(F.col("file_id").between(lowest, highest)).join(
-        F.broadcast(listed) if count <= max_broadcast else listed,
-        "file_id",
-        "inner" if labels else "left_semi",
-    )
+    listed = broadcast_if_few(files.select("file_id", *labels), count)
+    in_range = rows.where(F.col("file_id").between(lowest, highest))
+    return in_range.join(listed, "file_id", "inner" if labels else "left_semi")
 
 
 def announced_files(files: DataFrame, events: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def list_folder(spark: SparkSession, folder: str, bucket_name: str = "landing")
                         pa.array([info.path[len(base) + 1 :] for info in found], pa.string()),
                         pa.array([info.mtime for info in found], pa.timestamp("us")),
                         pa.array([info.size for info in found], pa.int64()),
-                        pa.array([info.type != fs.FileType.Directory for info in found], pa.bool_()),
+                        pa.array([info.type != fs.FileType.Directory for info in found], "bool"),
                     ],
                     names=["file_path", "updated_at", "size_bytes", "is_file"],
                 )

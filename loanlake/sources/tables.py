@@ -9,7 +9,8 @@ SCHEMAS = {
     "stored_files": """
         file_id bigint, bucket_name string, file_path string, updated_at timestamp_ntz,
         size_bytes bigint, file_bytes binary""",
-    "sheet_rows": "file_id bigint, sheet_no int, sheet_name string, row_no int, cells array<string>",
+    "sheet_rows": """
+        file_id bigint, sheet_no int, sheet_name string, row_no int, cells array<string>""",
     "file_events": """
         event_id bigint, event_type string, file_id bigint, resource_name string,
         event_time timestamp_ntz, published_at timestamp_ntz""",

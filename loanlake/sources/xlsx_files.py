@@ -39,7 +39,8 @@ _CATALOG_PARTS = {
 # outside its quoted, bracketed and escaped text.
 _IS_DATE_STYLE = r"""style._numFmtId BETWEEN 14 AND 22 OR style._numFmtId BETWEEN 45 AND 47
     OR exists(styles.numFmts.numFmt, form -> form._numFmtId = style._numFmtId
-        AND regexp_replace(form._formatCode, r'"[^"]*"|\[[^\]]*\]|[\\_*].', '') RLIKE '(?i)[dmyhs]')"""
+        AND regexp_replace(form._formatCode, r'"[^"]*"|\[[^\]]*\]|[\\_*].', '')
+            RLIKE '(?i)[dmyhs]')"""
 
 _MOMENT = "timestampadd(SECOND, bigint(round(number * 86400)), first_day)"
 _CELL_TEXT = f"""CASE
@@ -103,11 +104,12 @@ def _sheet_catalog(parts: DataFrame) -> DataFrame:
 
 
 def _cells(sheets: DataFrame) -> DataFrame:
-    """Every cell with its place, and either its ``text`` or the ``string_no`` that stands for it."""
+    """Every cell with its place, and its ``text`` or the ``string_no`` that stands for that."""
     rows = computed_once(sheets, rows=_parsed(_SHEET)["sheetData"]["row"]).selectExpr(
         "* EXCEPT (xml, rows)", "posexplode(rows) AS (row_place, row)"
     )
-    cells = rows.selectExpr("*", "posexplode(row.c) AS (cell_place, cell)").withColumns(
+    rows = rows.selectExpr("* EXCEPT (row)", "coalesce(row._r - 1, row_place) AS row_no", "row.c")
+    cells = rows.selectExpr("* EXCEPT (c)", "posexplode(c) AS (cell_place, cell)").withColumns(
         {
             "letters": F.expr("lpad(regexp_substr(cell._r, '^[A-Z]{1,3}'), 3, '@')"),
             "number": F.expr("try_cast(cell.v AS double)"),
@@ -122,7 +124,7 @@ def _cells(sheets: DataFrame) -> DataFrame:
         "file_id",
         "sheet_no",
         "sheet_name",
-        "coalesce(row._r - 1, row_place) AS row_no",
+        "row_no",
         f"coalesce({column_no} - 1, cell_place) AS position",
         f"{_CELL_TEXT} AS text",
         # Other cells get a number that matches no string, yet does not make them one hot key.

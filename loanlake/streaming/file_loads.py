@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanlake.clock import DEFAULT_RUN_TIME
 from loanlake.plans.ingest.csv_feeds import RESENT_REPORTS
@@ -12,6 +11,7 @@ from loanlake.plans.run import Run
 from loanlake.sources.files import IS_CREATION, for_files
 from loanlake.sources.tables import stream_table
 from loanlake.streaming.runner import process_stream
+from loanlake.workspace import durable
 
 
 def stream_file_ingest(
@@ -29,7 +29,7 @@ def stream_file_ingest(
     run = Run.start(spark, data_dir, output, run_time)
 
     def load(events: DataFrame) -> None:
-        DAILY_CSV.load(run, for_files(run.table("stored_files"), events))
+        DAILY_CSV.load(run, for_files(run.table("stored_files"), durable(events.distinct())))
 
     events = stream_table(spark, data_dir, "file_events").where(IS_CREATION).select("file_id")
     process_stream(events, load, f"{run.output}/progress/file_ingest", every=every)

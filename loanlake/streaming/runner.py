@@ -1,12 +1,20 @@
 """Running a stream into stored tables."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlake import storage
 from loanlake.workspace import scratch_folder
 
+# Streams keep only small state: a row per feed, or per day and bucket. Each partition of it writes
+# files in every batch, so a cluster's usual number of shuffle partitions would be far too many.
+_STATE_PARTITIONS = 4
+
+_starting_stream = threading.Lock()
+
 
 def process_stream(
     stream: DataFrame,
@@ -23,21 +31,35 @@ def process_stream(
     ``apply_batch`` must be safe to repeat.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(
             lambda batch, _: _apply_once_written(stream.sparkSession, batch, apply_batch)
         )
         .outputMode(output_mode)
         .option("checkpointLocation", progress_folder)
         .trigger(**trigger)
-        .start()
     )
+    with _state_partitions(stream.sparkSession, _STATE_PARTITIONS):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A stream that starts in this block keeps the setting; the session gets its own back."""
+    setting = "spark.sql.shuffle.partitions"
+    with _starting_stream:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)
+
+
 def _apply_once_written(
     spark: SparkSession, batch: DataFrame, apply_batch: Callable[[DataFrame], None]
 ) -> None:

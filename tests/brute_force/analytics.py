@@ -17,7 +17,8 @@ def _row_count(data, job):
 
 
 def _released(data):
-    return {(day, cutoff) for day, cutoff, *_, is_open in data.sql("report_release_gate") if is_open}
+    decisions = data.sql("report_release_gate")
+    return {(day, cutoff) for day, cutoff, *_, is_open in decisions if is_open}
 
 
 def ingest_all_feeds(data):
@@ -90,7 +91,7 @@ def delinquency_projection(data):
         moves[origin][destination] += count
     rows = [(day, row) for day, row in dated_rows(data) if day < TODAY]
     closing = max((day for day, _ in rows), default=None)
-    last_rows = {row.loan_id: row for day, row in rows if day == closing and row.loan_id is not None}
+    last_rows = {r.loan_id: r for day, r in rows if day == closing and r.loan_id is not None}
     books = defaultdict(Counter)
     for row in last_rows.values():
         books[row.originator][row.mba if row.mba in _BUCKETS else "Other"] += 1

@@ -43,7 +43,8 @@ def _tables(data, pattern, **options):
 
 
 def _dataset(file):
-    names = "block_group_distribution sales_history listing_status property_info value_info test_tbd"
+    names = """block_group_distribution sales_history listing_status property_info value_info
+        test_tbd"""
     return next((name for name in names.split() if name in file.path), None)
 
 
@@ -74,7 +75,9 @@ def feed_schema_drift(data):
         before_id, before = last.get((file.directory, folder), (None, table.names))
         last[file.directory, folder] = file.id, table.names
         for name in {*before, *table.names}:
-            old, new = (names.index(name) if name in names else None for names in (before, table.names))
+            old, new = (
+                names.index(name) if name in names else None for names in (before, table.names)
+            )
             if old != new:
                 kind = "added" if old is None else "removed" if new is None else "moved"
                 yield file.id, name, before_id, folder, day, kind, old, new
@@ -190,7 +193,8 @@ def audit_report_extract(data):
 
 def investor_tape_export(data):
     def plain(name):
-        return name.replace("Investor Tape ", "") if "Investor Tape " in name else name.replace("_", " ")
+        prefix = "Investor Tape "
+        return name.replace(prefix, "") if prefix in name else name.replace("_", " ")
 
     def day(text):
         found = read_date(text, "yyyy-MM-dd") or read_date(text, "M/d/yyyy")
@@ -221,7 +225,12 @@ def investor_tape_export(data):
 
 
 def investor_tape_comparator(data):
-    fields = ["Current Maturity Date", "UPB Actual Ending", "Current Loan Rate", "Delinquency Status"]
+    fields = [
+        "Current Maturity Date",
+        "UPB Actual Ending",
+        "Current Loan Rate",
+        "Delinquency Status",
+    ]
     tapes = defaultdict(dict)
     for file, table in _tables(data, r"\Asaved-reports/investor_tape/", current=True):
         records = table.columns(*(f"Investor Tape {name}" for name in ["Loan Number", *fields]))

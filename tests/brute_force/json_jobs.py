@@ -52,7 +52,10 @@ def json_envelope_bronze(data):
 
 
 def api_fanout_ids(data):
-    lists = [("loan", "getLoanPortfolio", "loanAccount"), ("invoice", "getInvoiceList", "numInvoice")]
+    lists = [
+        ("loan", "getLoanPortfolio", "loanAccount"),
+        ("invoice", "getInvoiceList", "numInvoice"),
+    ]
     counts = Counter(
         (day, kind, item[key])
         for _, day, payload in _reports(data)
@@ -75,7 +78,7 @@ def api_reply_merge(data):
             continue
         answer = payload[reply.api]
         for entry_no, item in enumerate(_objects(answer if isinstance(answer, list) else [answer])):
-            account = item.get("account") if item.get("loanAccount") is None else item["loanAccount"]
+            account = item.get("account" if item.get("loanAccount") is None else "loanAccount")
             details = False, account, len(item), json.dumps(item)
             rows[group].append((reply.reply_id, entry_no, *group, *details))
     for group, replies in failures.items():
@@ -111,7 +114,8 @@ def loan_charge_details(data):
         for charge_no, charge in enumerate(_objects(listed)):
             names = charge.get("loanAccount"), charge.get("reference")
             own = *names, day(charge), amount(charge.get("totalDue"))
-            for detail_no, detail in list(enumerate(_objects(charge.get("details")), 1)) or [(0, {})]:
+            details = list(enumerate(_objects(charge.get("details")), 1))
+            for detail_no, detail in details or [(0, {})]:
                 paid = day(detail), detail.get("payerName"), amount(detail.get("amount"))
                 yield reply.reply_id, charge_no, detail_no, *own, *paid
 
@@ -137,7 +141,9 @@ def counsel_docs_incremental_pull(data):
         if target:
             start = start if max(target) == start else max(target) + timedelta(1)
             midnight = datetime(start.year, start.month, start.day)
-            taken = [d for d in taken if any(t and t >= midnight for t in (d.created_on, d.updated_on))]
+            taken = [
+                d for d in taken if any(t and t >= midnight for t in (d.created_on, d.updated_on))
+            ]
         if taken:
             target[start] = taken
     for day, documents in target.items():

@@ -66,7 +66,8 @@ def servicer_workbook_bronze(data):
         if day and table and table.cleaned().names:
             form = (rule.stamp_format or "").replace("yyyy", "%Y").replace("MM", "%m")
             stamp = (TODAY if rule.stamp_run_date else day).strftime(form.replace("dd", "%d"))
-            yield from table.cleaned().rows(file.id, rule.feed, rule.folder_name, day, stamp or None)
+            labels = rule.feed, rule.folder_name, day, stamp or None
+            yield from table.cleaned().rows(file.id, *labels)
 
 
 def monthly_advance_bronze(data):
@@ -129,7 +130,12 @@ def asset_management_bronze(data):
         ("", "Master List_Bridge", "originator_am_mapping", {}),
         ("Securitization", "Materially Modified Loans", "materially_modified_loans", {}),
         ("Securitization", "Targeted Rate", "targeted_rate", {}),
-        ("Securitization", "Trigger Data", "trigger_rate", {"Rev. Per End Date": "Rev Per End Date"}),
+        (
+            "Securitization",
+            "Trigger Data",
+            "trigger_rate",
+            {"Rev. Per End Date": "Rev Per End Date"},
+        ),
     ]:
         for file, day in _asset_workbooks(data, marker):
             if table := read_sheet(file, sheet):
@@ -142,7 +148,8 @@ def exclusion_list_split(data):
     for file, day in _asset_workbooks(data, "Securitization"):
         if table := read_sheet(file, "Exclusion List", is_header=_starts_with(key)):
             table = table.filled()
-            for dataset, side in [("deq_60_plus", slice(2)), ("default_mortgage_loans", slice(2, None))]:
+            sides = {"deq_60_plus": slice(2), "default_mortgage_loans": slice(2, None)}
+            for dataset, side in sides.items():
                 names = table.raw[side]
                 for cells in table.records if key in names else ():
                     if (loan := cells[side][names.index(key)]) is not None:
@@ -253,13 +260,15 @@ def warehouse_payoff_ledger_bronze(data):
 
 
 def securitized_payoff_bronze(data):
-    titles = "Loan Number|Beginning UPB|Principal|Loss Amount|Gross Interest|Warehouse Line".split("|")
+    titles = ["Loan Number", "Beginning UPB", "Principal", "Loss Amount"]
+    titles += ["Gross Interest", "Warehouse Line"]
     filled = {}
     for file, book, _, _, line, day in _lender_files(data):
         table = read_sheet(file, is_header=_mentions("loan number"))
         if line == "secur" and day and table and set(titles) <= set(table.names):
             for cells in table.columns(*titles):
-                if None not in (cells[0], cells[-1]) and filled.setdefault((book, day), file) is file:
+                is_complete = None not in (cells[0], cells[-1])
+                if is_complete and filled.setdefault((book, day), file) is file:
                     yield file.id, book, day, *("nan" if cell is None else cell for cell in cells)
 
 
@@ -281,7 +290,8 @@ def _uk_figures(data, wanted_block, categories):
     for file_id, _, day, block, category, *texts in uk_weekly_grid(data):
         lines = files[file_id, day]
         if block == wanted_block and category in categories:
-            lines.add((category, *(0.0 if text in (None, "N/a") else number(text) for text in texts)))
+            amounts = (0.0 if text in (None, "N/a") else number(text) for text in texts)
+            lines.add((category, *amounts))
     for (file_id, day), lines in files.items():
         if not any(category == "Ground up" for category, *_ in lines):
             lines.add(("Ground up", 0.0, 0.0, 0.0))
@@ -313,7 +323,8 @@ def uk_weekly_trend(data):
             dollars.append(sum((row[10] for row in rows), 0.0))
             means.append(sum(dollars[-4:]) / len(dollars[-4:]))
             ratio = means[-1] / means[-5] if len(means) > 4 and means[-5] else None
-            yield category, sunday, sum((row[2] for row in rows), 0.0), dollars[-1], means[-1], ratio
+            pounds = sum((row[2] for row in rows), 0.0)
+            yield category, sunday, pounds, dollars[-1], means[-1], ratio
 
 
 def uk_weekly_rate_trend(data):
@@ -356,6 +367,7 @@ def header_name_cleaning(data):
     for row in sorted(data.sheet_rows, key=lambda row: -row.row_no):
         headers[row.file_id, row.sheet_no] = row.cells
     rules = reading.safe, reading.snake, reading.squeezed, reading.normal
-    for name, count in Counter(cell for cells in headers.values() for cell in cells if cell).items():
+    counts = Counter(cell for cells in headers.values() for cell in cells if cell)
+    for name, count in counts.items():
         is_kept = bool(reading.Table([name], []).cleaned().names)
         yield name, count, is_kept, *(rule(name) for rule in rules)

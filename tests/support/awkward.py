@@ -12,7 +12,8 @@ LOAN_NUMBER = "Originator Loan Number"
 # Every CSV feed gets each of these contents.
 CSV_CONTENTS = [
     "Loan Number,Status,Prin. Balance,1st Pay\n007,Current,10.50,x\n007,Late,oops,\n,,,\n008\n",
-    BOM + 'Status,,Loan Number,Été,(note), a,Status\r\n"a,""b""\r\nc", x ,009,"",\t\r\n\r\n'.encode(),
+    BOM
+    + 'Status,,Loan Number,Été,(note), a,Status\r\n"a,""b""\r\nc", x ,009,"",\t\r\n\r\n'.encode(),
     "a.b,a_b,A_B,data_date,_file_id,a_b__1,`q`,x y;{z},Ingestion_Date\n1,2,3,4,5,6,7,8,9",
     "\n\nLOAN NUMBER,b,c,d\n" + '1,5" pipe,"' + "long, " * 40_000 + '",4\n',
     'Loan Number,b,c,d\n010,"cut off, in a quote',
@@ -28,7 +29,13 @@ CSV_CONTENTS = [
 
 # Every plain workbook feed gets each of these sheets.
 SHEETS = [
-    [["LoanID", "1stPay.Date", None, "(hidden)", "LoanID", "%"], ["1", None, "x"], [], [None], ["2"] * 9],
+    [
+        ["LoanID", "1stPay.Date", None, "(hidden)", "LoanID", "%"],
+        ["1", None, "x"],
+        [],
+        [None],
+        ["2"] * 9,
+    ],
     [None, None, ["loanid", "Édition\nTwo", " Margin"], [None, None, None, "beyond"], ["", "b"]],
     [["Only", "Header"]],
     [[], ["below a blank header"]],
@@ -49,7 +56,9 @@ def _rules(tables):
     tables.rule("dumps", "", bucket_name="dbexport", reader="csv", folder_pattern="dbo/([^/]*)/")
     tables.rule("quoted", "O'Fir\\${x}/", folder_name="Draws", stamp_format="MM/dd/yyyy", **dated)
     tables.rule("named", "fir/", keywords=["mods", None], sheet_name="Mods", **dated)
-    tables.rule("fir", "fir/", folder_name="../up", stamp_format="dd/MM/yyyy", stamp_run_date=True, **dated)
+    tables.rule(
+        "fir", "fir/", folder_name="../up", stamp_format="dd/MM/yyyy", stamp_run_date=True, **dated
+    )
     tables.rule("monthly", "Rates", date_pattern=r"([A-Za-z]{3} \d{4})", date_format="MMM yyyy")
     tables.rule("no_format", "hazel/", date_pattern=r"(\d{8})", buffer_days=31, check_set="monthly")
     tables.rule("elm", "Elm/", reader="csv", folder_pattern="([^/]*)_[^_/]*$", rule_no=-5, **dated)
@@ -68,10 +77,15 @@ def _csv_files(tables):
         tables.file(f"saved-reports/trend_pivot/book/{number}.csv", content)
         tables.file(f"saved-reports/merchant_grid/book/{number}.csv", content)
         tables.file(f"saved-reports/audit_dscr/book{number}/latest.csv", content)
-        members = {f"in/{day}_ByClientFees.csv": content or "", f"{day}_Fees.csv": "a\n1\n", "x/": ""}
+        members = {
+            f"in/{day}_ByClientFees.csv": content or "",
+            f"{day}_Fees.csv": "a\n1\n",
+            "x/": "",
+        }
         tables.file(f"Cedar/book/{day}_extract.zip", zipped(members | {"notes.txt": "a\n1\n"}))
     sound = CSV_CONTENTS[0]
-    for name in ("20240230_A", "202406011_A", "latest_A", "20240601", "20240601_", "20240601_.. [x]*"):
+    names = ("20240230_A", "202406011_A", "latest_A", "20240601", "20240601_", "20240601_.. [x]*")
+    for name in names:
         tables.file(f"Birch/book/{name}.csv", sound)
         tables.file(f"Cedar/book/{name}.zip", zipped({f"{name}.csv": sound}))
     for path in ("Birch/Alder/Daily/20240601_Two_Parts.csv", "Birch/20240601_A.CSV", "Birch/"):
@@ -94,10 +108,13 @@ def _csv_files(tables):
 
 
 def _exports(tables):
-    titles = "Loan Number,Originator,State,Zip Code,Note Date,Current Maturity Date,UPB Actual Ending"
+    titles = (
+        "Loan Number,Originator,State,Zip Code,Note Date,Current Maturity Date,UPB Actual Ending"
+    )
     titles = [*titles.split(","), "Current Loan Rate", "Delinquency Status"]
     header = ",".join(f"Investor Tape {title}" for title in titles)
-    old = "1,o,CA,007,2/30/2024,1/2/2024,1234.505,0.10845,,-5.5\n2,,,,2024-1-2,,0.015,12.5,Late\n1,x\n"
+    old = "1,o,CA,007,2/30/2024,1/2/2024,1234.505,0.10845,,-5.5\n"
+    old += "2,,,,2024-1-2,,0.015,12.5,Late\n1,x\n"
     new = "1,o,CA,,,1/2/2024,2.5050000000000000000001,n/a,Late,1e3\n3,o\n,nameless\n"
     for path, content in [
         ("a/1.csv", f"{header},Servicer_UPB\n9\n"),
@@ -141,7 +158,8 @@ def _json(tables):
     ]:
         tables.file("dogwood/daily_extracts/2024/6/05/portfolio/report.json", content)
     for day in ("2024/2/30", "latest"):
-        tables.file(f"dogwood/daily_extracts/{day}/portfolio/report.json", envelope(getNotes=[loan]))
+        path = f"dogwood/daily_extracts/{day}/portfolio/report.json"
+        tables.file(path, envelope(getNotes=[loan]))
 
     paid = {"date": "2024-02-30", "payerName": " É ", "amount": 1e21}
     charges = [
@@ -153,7 +171,8 @@ def _json(tables):
     answers = [charges, charges, {"account": "1"}, [], [None], None, "text"]
     for body in [*(envelope(getLoanCharges=a) for a in answers), '{"data": []}', "<p>", "", None]:
         tables.reply("getLoanCharges", body)
-    for pull_id, error in enumerate(['{"errors": []}', '{"data": null}', envelope(), "null", "[]"], 2):
+    errors = ['{"errors": []}', '{"data": null}', envelope(), "null", "[]"]
+    for pull_id, error in enumerate(errors, 2):
         for body in (envelope(getLoanDetails=loan), error, error):
             tables.reply("getLoanDetails", body, pull_id)
     tables.reply("getLoanCharges", envelope(getLoanCharges=[]), 2)
@@ -189,7 +208,9 @@ def _workbooks(tables):
         ):
             tables.workbook(path, rows)
         tables.workbook(f"merchant-raw/a/ytd production {number}.xlsx", rows, at="2024-06-27 12:00")
-        tables.workbook("Larch/book/2024-06-10/Master Report  (12).xlsx", [["Title"], None, [], [], *rows])
+        tables.workbook(
+            "Larch/book/2024-06-10/Master Report  (12).xlsx", [["Title"], None, [], [], *rows]
+        )
         for path, name in [
             ("fir/MODS 20240610.xlsx", "Mods"),
             ("PostPurchase/Remittance 06.10.2024.xlsx", "LOAN_LEVEL"),
@@ -209,15 +230,24 @@ def _workbooks(tables):
     ):
         tables.workbook(path, SHEETS[0])
 
-    premiums = [["x"], ["LOAN #", "Trans\nCode", " Loan ", "\xa0#"], ["1", "NEW"], ["2"], [None, "X", "3"]]
-    for rows in (premiums, premiums[:2], [["Loan # list", "Trans Code"], ["1", "NEW"]], [["x"]], []):
-        tables.workbook("Merchants/reports/INSURER Premium.xlsx", {"A": premiums, "Force Placed": rows})
+    titles = ["LOAN #", "Trans\nCode", " Loan ", "\xa0#"]
+    premiums = [["x"], titles, ["1", "NEW"], ["2"], [None, "X", "3"]]
+    misnamed = [["Loan # list", "Trans Code"], ["1", "NEW"]]
+    for rows in (premiums, premiums[:2], misnamed, [["x"]], []):
+        tables.workbook(
+            "Merchants/reports/INSURER Premium.xlsx", {"A": premiums, "Force Placed": rows}
+        )
 
     sides = [["x", LOAN_NUMBER], [LOAN_NUMBER, None, "Gap", LOAN_NUMBER, "UPB"]]
-    balances = [["x"], ["Securitization Balance", "Note", "Amount"], ["A", None, "-1.5"], [None, "n"]]
+    titles = ["Securitization Balance", "Note", "Amount"]
+    balances = [["x"], titles, ["A", None, "-1.5"], [None, "n"]]
     for name, exclusions, amounts in [
         ("resent 6.1.2024", [["1", "60", None, "2", "5"]], []),
-        ("resent 6.1.2024", [["1", "90", None, None, "5"], [None, None, None, "2"]], [["B", "", "1,0"]]),
+        (
+            "resent 6.1.2024",
+            [["1", "90", None, None, "5"], [None, None, None, "2"]],
+            [["B", "", "1,0"]],
+        ),
         ("shifted 06.01.2024", [["1", None, None, "2", "5"]], [["B", "", "007"]]),
         ("empty 6.2.2024", [], []),
         ("undated 13.1.2024 05-Jun-2024", [["1", "60"]], []),
@@ -247,12 +277,14 @@ def _lenders(tables):
         return {name: [["2nd. Lien", "Loan ID"], [name]] for name in names}
 
     empty = {"Sheet1": [["a"]]}
-    tables.workbook("repo/a/2024-6-1/DB tape.xlsx", sheets("Consolidated_Tape", "Consolidated") | empty)
+    both_names = sheets("Consolidated_Tape", "Consolidated")
+    tables.workbook("repo/a/2024-6-1/DB tape.xlsx", both_names | empty)
     tables.workbook("repo/a/2024-06-01/db tape.xlsx", sheets("Sheet1", "SHEET_1", "Consolidated"))
     tables.workbook("repo/a/kvr tape.xlsx", sheets("SHEET_1"))
     payoffs = [f"{prefix}Payoff Loan Details" for prefix in ("", "Equity ", "Perf ", "NPL ")]
     every_sheet = sheets("Sheet1", "Consolidated", "Transactions", *payoffs)
-    names = """items tape|2024-2-30 kvr tape|quillon payoff|Equity Fund payoff|equity payoff|oxbow payoff
+    names = """items tape|2024-2-30 kvr tape|quillon payoff
+        |Equity Fund payoff|equity payoff|oxbow payoff
         |northgate payoff|northgate NPL payoff|2024-6-2 northgate performing payoff|ms transaction
         |house tape|house notes|other tape""".split("|")
     for name in names:
@@ -269,19 +301,25 @@ def _lenders(tables):
 
 
 def _uk(tables):
-    for day, rate in [("28-Jun-24", "1.2"), ("28-JUN-24", "1.25"), ("03-May-24", "ND"), ("31-Apr-24", "1")]:
+    rates = {"28-Jun-24": "1.2", "28-JUN-24": "1.25", "03-May-24": "ND", "31-Apr-24": "1"}
+    for day, rate in rates.items():
         tables.add("fx_rates", date_text=day, rate_text=rate)
-    for day, rate in [("01-Jan-99", "2"), ("02-Jan-24", " 1"), ("3-Jan-24", "1"), ("04-Jan-24", None)]:
+    odd_rates = {"01-Jan-99": "2", "02-Jan-24": " 1", "3-Jan-24": "1", "04-Jan-24": None}
+    for day, rate in odd_rates.items():
         tables.add("fx_rates", date_text=day, rate_text=rate)
     header = [None, "Purchases", "Week", "Gap", "MTD", "EOM"]
 
     def sheet(*lines):
-        return [header, *([None, name, week, None, "N/a", "3"] if name else [] for name, week in lines)]
+        rows = ([None, name, week, None, "N/a", "3"] if name else [] for name, week in lines)
+        return [header, *rows]
 
     foot = [("WAC", None), ("Bridging", "0.1"), (None, None), ("Rehab", "0.2"), ("Total", "x")]
     for name, lines in [
         ("28 June 2024", [("Rehab", "9"), *foot]),
-        ("28 June 2024", [("Rehab", "1"), ("Rehab", "1.0"), ("rehab", "x"), ("Draws", None), *foot]),
+        (
+            "28 June 2024",
+            [("Rehab", "1"), ("Rehab", "1.0"), ("rehab", "x"), ("Draws", None), *foot],
+        ),
         ("03may2024", [("Ground up", "5"), ("Rehab", "-2"), *foot[:-1], ("Ground up", "tbd")]),
         ("10 Ma 2024", [("Bridge", "n/a"), *foot]),
         ("07 J  2024", foot[1:2]),
@@ -293,7 +331,7 @@ def _uk(tables):
 
 
 def _storage(tables):
-    for name, at in [("a", "06-27 00:00"), ("b", "06-28"), ("b", "06-29"), ("c", "06-29"), ("d", "06-30")]:
+    for name, at in zip("abbcd", ["06-27 00:00", "06-28", "06-29", "06-29", "06-30"]):
         tables.file(f"merchant-raw/b/{name}.pdf", at=f"2024-{at}")
         tables.file(f"merchant-raw/c/{name}.xlsx", at=f"2024-{at}")
     tables.file("merchant-raw/c/YTD Production.pdf", at="2024-07-01")
@@ -311,12 +349,15 @@ def _storage(tables):
     tables.file("stop.log", "stop", bucket="control", at="2024-06-27 23:59:59", announced=False)
     tables.file("stop.LOG", "stop", bucket="control", at="2024-07-01", announced=False)
     tables.file("inbox/", announced=False)
-    finishes = ["2024-06-27 18:00", "2024-07-01 17:30", "2024-01-01 12:30", "2024-01-02 12:29:59.9", None]
+    finishes = ["2024-06-27 18:00", "2024-07-01 17:30", "2024-01-01 12:30"]
+    finishes += ["2024-01-02 12:29:59.9", None]
     for run_id, finished in enumerate([*finishes, "2023-12-31 18:00", "2024-07-02 18:00"]):
         tables.add("run_log", run_id=run_id, run_finished_time=finished)
-    for file_id, kinds in enumerate(["DELETE FINALIZE", "FINALIZE FINALIZE", "METADATA_UPDATE"], 9001):
+    histories = ["DELETE FINALIZE", "FINALIZE FINALIZE", "METADATA_UPDATE"]
+    for file_id, kinds in enumerate(histories, 9001):
         for day, kind in enumerate(kinds.split()):
-            event = tables.event(file_id, "not a resource", f"OBJECT_{kind}", datetime(2024, 6, 9 - day))
+            moment = datetime(2024, 6, 9 - day)
+            event = tables.event(file_id, "not a resource", f"OBJECT_{kind}", moment)
             tables.add("file_events", **event)
 
 
@@ -334,7 +375,7 @@ def _loans(tables):
         "initial_amount": money,
         "max_amount": money,
     }
-    days = ["2023-06-27", "2024-01-01", "2024-06-03", "2024-06-11", "2024-06-24", "2024-06-30", None]
+    days = [*"2023-06-27 2024-01-01 2024-06-03 2024-06-11 2024-06-24 2024-06-30".split(), None]
     labels = ["Submitted", "Submitted", "Total", "😀", "～", None]
     date_texts = ["2024-01-02", "2024-1-2", "2024-02-30", "2024-01-02 ", "TBD", None]
     choices = {
@@ -388,7 +429,9 @@ def _loans(tables):
                 day,
                 [tuple(map(draw, columns)) for _ in range(draw([1, 2, 9]))],
                 name=name,
-                received_at="2024-04-01" if day == "2024/2/29" else draw(["2022-03-01", "2024-07-09"]),
+                received_at=(
+                    "2024-04-01" if day == "2024/2/29" else draw(["2022-03-01", "2024-07-09"])
+                ),
                 mba_header=draw(["MBA", "MBA", "MBA-Classification"]),
                 originator=draw(shared["originator"]),
                 maturity_date=draw(["2024-06-30", "2024-07-01", "2024-09-29", "2025-07-02", None]),

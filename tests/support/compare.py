@@ -22,7 +22,8 @@ def assert_same_rows(actual, expected, columns=()):
     """Both hold the same rows equally often; floats may differ in their last digits."""
     as_json = [place for place, name in enumerate(columns) if name in _JSON_COLUMNS]
     actual, expected = (
-        sorted((_normal(row, as_json) for row in rows), key=_sort_key) for rows in (actual, expected)
+        sorted((_normal(row, as_json) for row in rows), key=_sort_key)
+        for rows in (actual, expected)
     )
     for found, wanted in zip(actual, expected):
         assert len(found) == len(wanted) and all(map(_agree, found, wanted)), (found, wanted)
@@ -42,11 +43,14 @@ def _normal(row, as_json):
     )
 
 
+def _exact_text(value):
+    if isinstance(value, float):
+        return ""
+    return f"{value:.6f}" if isinstance(value, Decimal) else repr(value)
+
+
 def _sort_key(row):
-    exact = [
-        "" if isinstance(value, float) else f"{value:.6f}" if isinstance(value, Decimal) else repr(value)
-        for value in row
-    ]
+    exact = [_exact_text(value) for value in row]
     return exact, [round(value, 4) for value in row if isinstance(value, float)]
 
 

@@ -15,7 +15,8 @@ def data_files(folder):
 
 def stored_rows(folder):
     """All rows below ``folder`` as dictionaries, read without the library."""
-    return [row for file in sorted(data_files(folder)) for row in pq.ParquetFile(file).read().to_pylist()]
+    tables = (pq.ParquetFile(file).read() for file in sorted(data_files(folder)))
+    return [row for table in tables for row in table.to_pylist()]
 
 
 def stored_values(folder, column):

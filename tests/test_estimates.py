@@ -4,7 +4,6 @@ import bisect
 import math
 import random
 from collections import defaultdict
-from datetime import date
 
 import pytest
 
@@ -60,7 +59,8 @@ def test_the_risk_model_beats_the_credit_score_on_held_out_loans(
     spark, folders, warehouse, output, data
 ):
     tables = warehouse(data)
-    serious = {r.loan_id for r in tables.payment_status if r.mba in ("60-89", "90-119", "120+", "REO")}
+    buckets = ("60-89", "90-119", "120+", "REO")
+    serious = {row.loan_id for row in tables.payment_status if row.mba in buckets}
     credit_scores = defaultdict(set)
     for loan in tables.purchased_loans:
         if loan.env == "prod" and loan.loan_id is not None:
