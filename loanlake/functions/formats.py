@@ -1,6 +1,6 @@
 """Values as report text. Null stays null, and rounding is half to even."""
 
-from collections.abc import Sequence
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ def percent(percentage: ColumnOrName) -> Column:
 
 def rate_percent(rate: ColumnOrName) -> Column:
     """A fraction as a percentage with two decimals and no commas: 0.105 gives ``10.50%``."""
-    return F.translate(percent(F.bround(column(rate) * 100, 2)), ",", "")
+    return F.replace(percent(F.bround(column(rate) * 100, 2)), F.lit(","))
 
 
 def short_percent(rate: ColumnOrName) -> Column:
@@ -48,15 +48,19 @@ def whole_percent(rate: ColumnOrName) -> Column:
     return F.concat((column(rate) * 100).cast("bigint").cast("string"), F.lit("%"))
 
 
-def reformat_date(text: ColumnOrName, read_formats: Sequence[str], shown_format: str) -> Column:
-    """Rewrite text that is a date in one of ``read_formats``; leave any other text as it is."""
-    day = F.coalesce(*(parse_date(text, read_format) for read_format in read_formats))
+def reformat_date(text: ColumnOrName, read_format: str, shown_format: str) -> Column:
+    """Rewrite text that is a date in the all-digit ``read_format``; leave other text as it is."""
+    # A parse that fails costs an exception, so text of another shape is not even tried.
+    shape = re.sub("[yMd]+", "[0-9]+", re.escape(read_format))
+    day = F.when(column(text).rlike(f"^{shape}$"), parse_date(text, read_format))
     return F.coalesce(F.date_format(day, shown_format), text)
 
 
 def blanked(text: ColumnOrName, characters: str) -> Column:
     """``text`` with one space for each of ``characters``."""
-    return F.translate(text, characters, " " * len(characters))
+    for character in characters:
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return column(text)
 
 
 def as_text(value: ColumnOrName, data_type: T.DataType) -> Column:

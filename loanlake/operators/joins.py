@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# So many short rows take some tens of megabytes on every executor.
-MAX_BROADCAST_ROWS = 1_000_000
+# So many ids or names, with what goes with them, take about a hundred megabytes at most.
+MAX_BROADCAST_ITEMS = 500_000
 
 
-def broadcast_if_few(keys: DataFrame, row_count: int) -> DataFrame:
-    """``keys``, a table of a few short columns, marked for broadcast if its count allows."""
-    return F.broadcast(keys) if row_count <= MAX_BROADCAST_ROWS else keys
+def broadcast_if_few(lookup: DataFrame, item_count: int) -> DataFrame:
+    """``lookup``, marked for broadcast if the ids or names counted in it are few enough."""
+    return F.broadcast(lookup) if item_count <= MAX_BROADCAST_ITEMS else lookup

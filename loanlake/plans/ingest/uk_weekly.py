@@ -129,7 +129,7 @@ def block_figures(lines: DataFrame, block: str) -> DataFrame:
 def block_delivery(files: DataFrame, run: Run, block: str) -> Delivery:
     """One block of every workbook. A single figure that is no number rejects its whole block.
 
-    A block without a Ground up line gains one of zeros.
+    A block without a Ground up line gains one of zeros, which is numbered like the header.
     """
     grid = run.grid_of(files)
     tables = durable(weekly_tables(files, grid))
@@ -145,15 +145,20 @@ def block_delivery(files: DataFrame, run: Run, block: str) -> Delivery:
         "file_date AS ingestion_date",
         "CAST(array() AS array<string>) AS column_names",
     )
+    zero_lines = tables.selectExpr(
+        "file_id",
+        f"'{_ALWAYS_LISTED}' AS category",
+        *(f"0D AS {span}" for span in _SPANS),
+        "header_row AS record_no",
+    )
 
     def records_of(chosen: DataFrame) -> DataFrame:
-        zeros = (f"0D AS {span}" for span in _SPANS)
-        added = chosen.where("is_complete IS NOT TRUE").selectExpr(
-            "*", f"'{_ALWAYS_LISTED}' AS category", *zeros, "-1 AS record_no"
-        )
         sunday = week_start("file_date", "Sunday")
-        return stack([chosen.join(figures, "file_id"), added]).withColumns(
-            {"date_index_date": sunday, "date_index": date_index(sunday)}
+        return (
+            stack([figures, zero_lines])
+            .join(chosen, "file_id")
+            .where("record_no > header_row OR is_complete IS NOT TRUE")
+            .withColumns({"date_index_date": sunday, "date_index": date_index(sunday)})
         )
 
     judged = reject(stored_as(judged, "uk_data", f"{block}_weekly"), bad_amount="has_bad_amount")

@@ -137,9 +137,9 @@ def loan_export(deals: DataFrame) -> DataFrame:
     """Every deal in the export's column order, with dates and money as report text."""
     return require_columns(deals, _EXPORT_COLUMNS).withColumns(
         {
-            "created_date": reformat_date("created_date", ["yyyy-MM-dd"], "MM-dd-yyyy"),
+            "created_date": reformat_date("created_date", "yyyy-MM-dd", "MM-dd-yyyy"),
             "submit_date": F.date_format("submit_date", "MM-dd-yyyy"),
-            "closing_date": reformat_date("closing_date", ["yyyy-MM-dd"], "MM-dd-yyyy"),
+            "closing_date": reformat_date("closing_date", "yyyy-MM-dd", "MM-dd-yyyy"),
             "current_balance": currency("current_balance"),
             "max_amount": currency("max_amount"),
         }

@@ -54,7 +54,7 @@ def formatted_tape(tapes: DataFrame) -> DataFrame:
     names = list(_TAPE_COLUMNS.values())
     records = name_cells(csv_records(pick_columns(accepted(tapes), list(_TAPE_COLUMNS))), names)
     dates = {
-        name: reformat_date(name, ["M/d/yyyy"], "yyyy-MM-dd")
+        name: reformat_date(name, "M/d/yyyy", "yyyy-MM-dd")
         for name in ("note_date", "current_maturity_date")
     }
     balances = {

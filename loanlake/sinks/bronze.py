@@ -24,6 +24,7 @@ from loanlake.functions.dates import wall_time
 from loanlake.functions.expressions import quoted
 from loanlake.operators.columns import fixed_rows, stack
 from loanlake.operators.gates import accepted, rejected
+from loanlake.operators.joins import broadcast_if_few
 from loanlake.parallel import together
 from loanlake.sinks.layouts import TableLayout, stored_names, table_layouts, with_layout
 from loanlake.sinks.ledger import ENTRY_KEY, KEEP_ALL, Policy, loaded
@@ -96,6 +97,11 @@ class _Holdings(NamedTuple):
     def of(cls, entries: DataFrame) -> "_Holdings":
         return cls(entries, table_layouts(entries))
 
+    def lookup(self) -> DataFrame:
+        """The entries with their layouts, to be joined to their far more numerous rows."""
+        size = sum(layout.header_cells for layout in self.layouts)
+        return broadcast_if_few(with_layout(self.entries, self.layouts), size)
+
 
 def table_target(source: str, table: str) -> Column:
     """Where below ``bronze/`` the table named in these two columns lies."""
@@ -142,13 +148,10 @@ class Bronze:
         if earlier is not None and entries.isEmpty():
             return
 
-        winners = accepted(tables) if delivery.content else loaded(entries)
-        if delivery.content and policy.slot:
-            winners = winners.join(loaded(entries).select(ENTRY_KEY), ENTRY_KEY, "left_semi")
         added, _ = together(
             self._spark,
             [
-                partial(self._append_rows, delivery, winners, entries),
+                partial(self._append_rows, delivery, tables, entries),
                 partial(self._append_quarantine, tables, entries),
             ],
         )
@@ -185,11 +188,11 @@ class Bronze:
 
     def records(self) -> DataFrame:
         """All standing rows beside their ledger entries, with ``cell_values`` in file order."""
-        entries, layouts = self._held()
-        typed = {k: v for k, v in self._spec.columns.items() if k not in entries.columns}
+        held = self._held()
+        typed = {k: v for k, v in self._spec.columns.items() if k not in held.entries.columns}
         return (
-            self._stored_rows(layouts, typed)
-            .join(with_layout(entries, layouts), ENTRY_KEY)
+            self._stored_rows(held.layouts, typed)
+            .join(held.lookup(), ENTRY_KEY)
             .selectExpr(
                 "* EXCEPT (cells, table_no, file_places, table_places)",
                 "transform(table_places, place -> cells[place]) AS cell_values",
@@ -217,17 +220,17 @@ class Bronze:
             return fixed_rows(self._spark, [], _ddl(shape))
         return stack(together(self._spark, (partial(read, layout) for layout in layouts)))
 
-    def _append_rows(self, delivery: Delivery, winners: DataFrame, entries: DataFrame) -> _Holdings:
+    def _append_rows(self, delivery: Delivery, tables: DataFrame, entries: DataFrame) -> _Holdings:
         new = _Holdings.of(loaded(entries))
         layouts = new.layouts
         if not layouts:
             return new
         added = dict.fromkeys(name for layout in layouts for name in self._added(layout.name))
         has_cells = any(layout.columns for layout in layouts)
-        rows = delivery.records_of(with_layout(winners, layouts)).selectExpr(
+        rows = self._new_records(delivery, tables, new).selectExpr(
             "table_no",
             *(f"{name[1:]} AS {name}" if name in _LINEAGE else name for name in added),
-            *(["transform(file_places, at -> get(cell_values, at)) AS cells"] if has_cells else []),
+            *(["file_places", "cell_values"] if has_cells else []),
         )
         if len(layouts) == 1:
             self._append_table(layouts[0], rows)
@@ -243,10 +246,19 @@ class Bronze:
             )
         return new
 
+    def _new_records(self, delivery: Delivery, tables: DataFrame, new: _Holdings) -> DataFrame:
+        """Records come from the ``tables`` if those carry their content, else from a join."""
+        if not delivery.content:
+            return delivery.records_of(new.lookup())
+        winners = accepted(tables)
+        if self._spec.policy.slot:
+            winners = winners.join(new.entries.select(ENTRY_KEY), ENTRY_KEY, "left_semi")
+        return delivery.records_of(with_layout(winners, new.layouts))
+
     def _append_table(self, layout: TableLayout, rows: DataFrame) -> None:
         added = self._added(layout.name)
         named = rows.selectExpr(
-            *(f"cells[{place}]" for place in range(len(layout.columns))),
+            *(f"get(cell_values, file_places[{place}])" for place in range(len(layout.columns))),
             *(f"CAST({name} AS {data_type})" for name, data_type in added.items()),
         ).toDF(*layout.columns, *added)
         self._table(layout).append_missing(

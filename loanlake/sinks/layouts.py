@@ -17,6 +17,7 @@ class TableLayout:
     """One table's share of some ledger entries: the union of their columns, days and rows.
 
     ``keys`` are the ``columns`` in lower case, by which the names of different files are matched.
+    ``header_cells`` counts the names of all the entries, and so measures their size.
     """
 
     source: str
@@ -26,6 +27,7 @@ class TableLayout:
     days: Period
     file_ids: tuple[int, int]
     row_count: int
+    header_cells: int
 
     def covers_day(self) -> Column:
         return F.col("ingestion_date").between(*map(str, self.days))
@@ -67,6 +69,7 @@ def table_layouts(entries: DataFrame) -> list[TableLayout]:
             F.expr("min(file_id) AS first_id"),
             F.expr("max(file_id) AS last_id"),
             F.expr("sum(if(place > 0, 0, row_count)) AS row_count"),
+            F.expr("count(*) AS header_cells"),
         )
         .collect()
     )
@@ -89,6 +92,7 @@ def _layout(source: str, name: str, spellings: Sequence[Row]) -> TableLayout:
         days=Period(min(s.first_day for s in spellings), max(s.last_day for s in spellings)),
         file_ids=(min(s.first_id for s in spellings), max(s.last_id for s in spellings)),
         row_count=sum(spelling.row_count for spelling in spellings),
+        header_cells=sum(spelling.header_cells for spelling in spellings),
     )
 
 

@@ -21,10 +21,10 @@ _LINE = rf"{_PLAIN_LINE}|(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _FIELDS = f"""if(
     contains(line, '"'), regexp_extract_all(',' || line, r',({_FIELD})', 1), split(line, ','))"""
 _CELL = f"""CASE
-    WHEN field IN ('', '"', '""') THEN NULL
-    WHEN startswith(field, '"')
+    WHEN NOT startswith(field, '"') THEN if(field = '', NULL, field)
+    WHEN field NOT IN ('"', '""')
         THEN replace(regexp_replace(field, r'^"({_IN_QUOTES})"?', '$1'), '""', '"')
-    ELSE field END"""
+    END"""
 # Counting commas is cheap and clears most lines; only the others are cut into fields.
 _IS_OVERLONG = f"""
     octet_length(line) - octet_length(replace(line, ',', '')) >= width
@@ -65,11 +65,12 @@ def csv_records(tables: DataFrame, *, keep_empty: bool = False) -> DataFrame:
     ``keep_empty``, a table without records gives one row of nulls.
     """
     explode = "posexplode_outer" if keep_empty else "posexplode"
-    records = tables.selectExpr("* EXCEPT (lines)", f"{explode}(lines) AS (record_no, line)")
-    cells = f"transform(transform(header.position, at -> get(fields, at)), field -> {_CELL})"
-    return computed_once(records, fields=F.expr(_FIELDS)).selectExpr(
-        "* EXCEPT (line, fields)", f"{cells} AS cell_values"
+    records = tables.selectExpr("*", "header.position AS positions").selectExpr(
+        "* EXCEPT (lines)", f"{explode}(lines) AS (record_no, line)"
     )
+    cells = f"transform(transform(positions, at -> get(fields, at)), field -> {_CELL})"
+    cut = computed_once(computed_once(records, fields=F.expr(_FIELDS)), cell_values=F.expr(cells))
+    return cut.drop("positions", "line", "fields")
 
 
 def _split(files: DataFrame, encoding: str) -> DataFrame:

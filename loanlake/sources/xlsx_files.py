@@ -68,9 +68,9 @@ def workbook_rows(files: DataFrame) -> DataFrame:
         .where("text <> ''")
         .groupBy("file_id", "sheet_no", "sheet_name", "row_no")
         .agg(F.expr("collect_list(struct(position, text)) AS filled"))
-        .selectExpr("* EXCEPT (filled)", "filled.position AS positions", "filled.text AS texts")
+        .transform(computed_once, positions=F.col("filled.position"), texts=F.col("filled.text"))
         .selectExpr(
-            "* EXCEPT (positions, texts)",
+            "* EXCEPT (filled, positions, texts)",
             """transform(
                 sequence(0, array_max(positions)),
                 at -> get(texts, int(array_position(positions, at)) - 1)) AS cells""",

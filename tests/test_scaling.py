@@ -39,7 +39,7 @@ def test_content_is_fetched_by_id_range_and_only_a_short_list_is_broadcast(
     for name in "abcde":
         tables.file(name, name)
     stored = read_table(large, tables.write(tmp_path), "stored_files")
-    with mock.patch.object(joins, "MAX_BROADCAST_ROWS", limit):
+    with mock.patch.object(joins, "MAX_BROADCAST_ITEMS", limit):
         fetched = for_files(stored, large.range(2, 5, 2).toDF("file_id"))
 
     assert_rows(fetched.select("file_bytes"), [(b"b",), (b"d",)])
