@@ -18,7 +18,7 @@ def number_all(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 0 in ascending ``order``; equal rows get consecutive numbers."""
     # The tie-breaker lets the range partitioner divide even a long run of equal rows.
     distinct_rows = rows.withColumn("_tie", F.monotonically_increasing_id())
-    in_order = _sorted_ranges(distinct_rows, [*order, "_tie"]).drop("_tie")
+    in_order = sorted_ranges(distinct_rows, [*order, "_tie"]).drop("_tie")
     shifts = (
         in_order.groupBy("_range")
         .agg(F.count("*").alias("size"), F.min("_id").alias("first_id"))
@@ -51,23 +51,30 @@ def rank_descending(rows: DataFrame, key: str, score: str, name: str) -> DataFra
     return rows.join(ranks, [key, score]).select(*rows.columns, name)
 
 
+def sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort into ranges of about equal size, and add each row's ``_range`` and a rising ``_id``.
+
+    Range bounds come from a sample, so the result is checkpointed: every later use, and every
+    retry of a task, then sees the same ranges.
+    """
+    return durable(
+        rows.orderBy(*order).selectExpr(
+            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id"
+        )
+    )
+
+
 def with_neighbour(
-    rows: DataFrame,
-    name: str,
-    value: Column,
-    *,
-    keys: Sequence[str],
-    order: Sequence[str],
-    following: bool = False,
+    in_order: DataFrame, name: str, value: Column, keys: Sequence[str], *, following: bool = False
 ) -> DataFrame:
-    """Add the ``value`` of the row before, or of the ``following`` row, among rows of equal keys.
+    """Add the ``value`` of the row before, or of the ``following`` row, if it has equal ``keys``.
 
-    ``order`` must be unique within a key. The result is null where there is no such row.
+    ``in_order`` holds all or some of the :func:`sorted_ranges` of an order that starts with the
+    keys. The result is null where there is no such row.
     """
     step, edge_by = (F.lead, F.min_by) if following else (F.lag, F.max_by)
     key = F.struct(*keys)
     item = F.struct(key.alias("key"), value.alias("value"))
-    in_order = _sorted_ranges(rows, [*keys, *order])
     edges = (
         in_order.groupBy("_range")
         .agg(edge_by(item, "_id").alias("_edge"))
@@ -79,18 +86,5 @@ def with_neighbour(
         in_order.join(F.broadcast(edges), "_range")
         .withColumn("_edge", adjacent)
         .withColumn(name, F.when(F.col("_edge.key") == key, F.col("_edge.value")))
-        .drop("_range", "_id", "_edge")
-    )
-
-
-def _sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort into ranges of about equal size, and add each row's ``_range`` and a rising ``_id``.
-
-    Range bounds come from a sample, so the result is checkpointed: every later use, and every
-    retry of a task, then sees the same ranges.
-    """
-    return durable(
-        rows.orderBy(*order).selectExpr(
-            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id"
-        )
+        .drop("_edge")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loanlake.functions import names
 from loanlake.functions.numbers import is_plain_number
 from loanlake.functions.paths import directory
-from loanlake.operators.ordering import with_neighbour
+from loanlake.operators.ordering import sorted_ranges, with_neighbour
 from loanlake.plans.ingest.csv_feeds import PROPERTY_DATA
 from loanlake.plans.ingest.daily_csv import (
     MIN_COLUMNS,
@@ -96,14 +96,10 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     headers = passed.select(
         directory().alias("directory"), "folder", *order, F.col("header.name").alias("column_names")
     )
-    with_previous = with_neighbour(
-        durable(headers),
-        "previous",
-        F.struct("file_id", "column_names"),
-        keys=["directory", "folder"],
-        order=order,
-    )
-    return column_changes(with_previous).selectExpr(
+    report = ["directory", "folder"]
+    in_order = sorted_ranges(durable(headers), [*report, *order])
+    paired = with_neighbour(in_order, "previous", F.struct("file_id", "column_names"), report)
+    return column_changes(paired).selectExpr(
         "file_id",
         "column_name",
         "previous.file_id AS previous_file_id",

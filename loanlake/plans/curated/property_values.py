@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.functions.dates import utc_instant
-from loanlake.operators.ordering import with_neighbour
+from loanlake.operators.ordering import sorted_ranges, with_neighbour
 from loanlake.plans.ingest.csv_feeds import PROPERTY_DATA, property_dataset
 from loanlake.sinks.tables import StoredTable
 from loanlake.sinks.upserts import DEFAULT_BUCKETS, key_bucket, merge_into
@@ -36,17 +36,16 @@ def observed_values(files: DataFrame) -> DataFrame:
 
 def value_versions(observations: DataFrame) -> DataFrame:
     """One version for each property's first observation and for each change of its value."""
-    in_time_order = {"keys": ["property_id"], "order": ["valid_from"]}
-    per_moment = observations.groupBy("property_id", "valid_from").agg(
+    key = ["property_id"]
+    per_moment = observations.groupBy(*key, "valid_from").agg(
         F.max_by("price_mean", "file_id").alias("price_mean")
     )
-    changes = with_neighbour(per_moment, "before", F.struct("price_mean"), **in_time_order).where(
+    in_order = sorted_ranges(per_moment, [*key, "valid_from"])
+    changes = with_neighbour(in_order, "before", F.struct("price_mean"), key).where(
         "before IS NULL OR NOT before.price_mean <=> price_mean"
     )
-    versions = with_neighbour(
-        changes.drop("before"), "valid_to", F.col("valid_from"), following=True, **in_time_order
-    )
-    return versions.selectExpr("*", "valid_to IS NULL AS isactive")
+    closed = with_neighbour(durable(changes), "valid_to", F.col("valid_from"), key, following=True)
+    return closed.selectExpr(*per_moment.columns, "valid_to", "valid_to IS NULL AS isactive")
 
 
 class ValueHistory:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlake import storage
 from loanlake.session import prepared
 
 # Timestamps carry no zone. They mean UTC, except in run_log, which is on the office's wall clock.
@@ -59,6 +60,14 @@ def read_production(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name).where("env = 'prod'")
 
 
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Offer every table of the folder to ``spark.sql`` under its name, for ad hoc queries."""
+    for entry in storage.child_names(spark, data_dir):
+        name, _, ending = entry.rpartition(".")
+        if ending == "parquet" and name.isidentifier():
+            read_as_stored(spark, data_dir, name).createOrReplaceTempView(name)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:

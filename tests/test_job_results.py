@@ -1,6 +1,8 @@
 """Every job with an exact result, against DuckDB or a plain Python version of it."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -40,6 +42,11 @@ def test_job_gives_the_expected_rows(results, warehouse, job, data):
     assert_same_rows(rows, expected, columns)
 
 
+def test_the_job_list_for_readers_is_complete():
+    text = (Path(__file__).parents[1] / "JOBS.md").read_text("utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == sorted(JOBS)
+
+
 def test_only_jobs_with_tests_of_their_own_are_left_out():
     assert set(JOBS) - set(EXACT_JOBS) == {
         "approx_balance_percentiles",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanlake.functions.names import snake_name
 from loanlake.operators import ordering
-from loanlake.operators.columns import all_text, flatten, rename_by_rule
+from loanlake.operators.columns import all_text, flatten, rename_by_rule, require_values
 from loanlake.sinks.named_files import write_named_files
 from loanlake.sources import registry
 from loanlake.sources.csv_files import csv_records, sound_csv_tables
@@ -53,13 +53,16 @@ def test_ranks_match_a_window(skewed):
     assert_rows(ordering.rank_descending(rows, "key", "value", "rank"), rows_of(expected))
 
 
+@pytest.mark.parametrize("kept", ["true", "position NOT BETWEEN 5000 AND 105000"])
 @pytest.mark.parametrize("step", ["lag", "lead"])
-def test_neighbours_match_a_window(skewed, step):
-    expected = skewed.selectExpr("*", f"{step}(value) OVER (PARTITION BY key ORDER BY position)")
+def test_neighbours_match_a_window(skewed, step, kept):
+    window = f"{step}(value) OVER (PARTITION BY key ORDER BY position) AS other"
+    expected = skewed.where(kept).selectExpr("*", window)
+    in_order = ordering.sorted_ranges(skewed, ["key", "position"]).where(kept)
     found = ordering.with_neighbour(
-        skewed, "other", F.col("value"), keys=["key"], order=["position"], following=step == "lead"
+        in_order, "other", F.col("value"), ["key"], following=step == "lead"
     )
-    assert_rows(found, rows_of(expected))
+    assert_rows(found.select(expected.columns), rows_of(expected))
 
 
 def test_csv_content_is_read_like_pythons_csv_module(spark):
@@ -96,6 +99,13 @@ def test_any_table_can_be_flattened_renamed_and_turned_to_text(spark):
     }
 
 
+def test_a_null_in_a_required_column_fails_by_name(spark):
+    rows = spark.range(2).selectExpr("nullif(id, 1) AS label", "id")
+    assert_rows(require_values(rows, "id string"), [("0",), ("1",)])
+    with pytest.raises(Exception, match="required column label is null"):
+        require_values(rows, "id int, label string").collect()
+
+
 def test_names_from_data_cannot_leave_their_folder(spark, tmp_path):
     awkward = ["..", ".", "", "_a", "a/b", "a%2Fb", "a*", "é" * 300, "é" * 301]
     segments = [path_segment(name) for name in awkward]

@@ -10,6 +10,7 @@ from loanlake.cli import main
 from loanlake.jobs import JOBS
 from loanlake.operators.columns import MissingColumnsError
 from loanlake.sinks.editions import current_edition, publish, read_published
+from loanlake.sources.tables import register_views
 from tests.support.compare import assert_rows, rows_of
 from tests.support.stored import child_names, stored_rows, stored_values
 
@@ -153,6 +154,13 @@ def test_reconciliation_histories_grow_run_by_run(run, tables, output):
     assert stored_values(output / "quarantine/reconciliation", "updated_at") == runs
 
 
+def test_input_tables_can_be_queried_by_name(spark, tables, tmp_path):
+    add_deal(tables, loan_id="1")
+    session = spark.newSession()
+    register_views(session, tables.write(tmp_path))
+    assert_rows(session.sql("SELECT count(DISTINCT loan_id) FROM deal_loans"), [(1,)])
+
+
 def test_work_lists_empty_once_the_work_is_done(spark, run, tables, output):
     def listed():
         run(JOBS["remote_file_sync"])
