@@ -1,12 +1,35 @@
-"""Broadcasts that rest on a count. Spark's own estimates know nothing of a checkpoint's size."""
+"""Joins that only filter, and broadcasts that rest on a count."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlake.functions.expressions import quoted
+
 # So many ids or names, with what goes with them, take about a hundred megabytes at most.
 MAX_BROADCAST_ITEMS = 500_000
 
 
 def broadcast_if_few(lookup: DataFrame, item_count: int) -> DataFrame:
-    """``lookup``, marked for broadcast if the ids or names counted in it are few enough."""
+    """``lookup``, marked for broadcast if the ids or names counted in it are few enough.
+
+    Spark's own estimates know nothing of a checkpoint's size or of how much a filter keeps.
+    """
     return F.broadcast(lookup) if item_count <= MAX_BROADCAST_ITEMS else lookup
+
+
+def with_keys_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key, nulls included, occurs in ``others``."""
+    return _filtered(rows, others, key, "left_semi")
+
+
+def without_keys_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key, nulls included, does not occur in ``others``."""
+    return _filtered(rows, others, key, "left_anti")
+
+
+def _filtered(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    known = others.selectExpr(*(f"{quoted(name)} AS _known_{i}" for i, name in enumerate(key)))
+    same = " AND ".join(f"{quoted(name)} <=> _known_{i}" for i, name in enumerate(key))
+    return rows.join(known.distinct(), F.expr(same), how)

@@ -17,7 +17,8 @@ from loanlake.plans.ingest.daily_csv import DAILY_CSV
 from loanlake.plans.ingest.feed import Feed
 from loanlake.plans.ingest.json_reports import JSON_REPORTS
 from loanlake.plans.run import Run
-from loanlake.sinks.bronze import Bronze, table_target
+from loanlake.sinks.bronze import Bronze
+from loanlake.sinks.bronze_tables import table_target
 from loanlake.sinks.tables import StoredTable
 from loanlake.sources import registry
 from loanlake.sources.files import IS_CREATION, announced_files, for_files

@@ -1,4 +1,4 @@
-"""Bronze tables: what was delivered, as text, under the files' own column names.
+"""Bronze: what was delivered, as text, under the files' own column names.
 
 Below an output folder a feed keeps::
 
@@ -10,62 +10,38 @@ The ledger is written last. A run that stops before it is repeated in full, and
 carries its file and record number, the repeat adds only the rows that are still missing.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanlake import storage
 from loanlake.functions.dates import wall_time
-from loanlake.functions.expressions import quoted
-from loanlake.operators.columns import fixed_rows, stack
 from loanlake.operators.gates import accepted, rejected
 from loanlake.operators.joins import broadcast_if_few
 from loanlake.parallel import together
+from loanlake.sinks.bronze_tables import BronzeTables, TableSpec
 from loanlake.sinks.layouts import TableLayout, stored_names, table_layouts, with_layout
 from loanlake.sinks.ledger import ENTRY_KEY, KEEP_ALL, Policy, loaded
 from loanlake.sinks.tables import StoredTable
 from loanlake.sources.files import for_files
-from loanlake.storage import path_segment, writer
-from loanlake.workspace import durable, split_up
-
-# Tables that are used as delivered. They lie directly under their source; the others await
-# processing in the staging folder.
-DIRECT_TABLES = (
-    "Foreclosure",
-    "Bankruptcy",
-    "LossMitigation",
-    "Draws",
-    "Master Report",
-    "Master Extension Tracker",
-)
-STAGING_FOLDER = "to-process-v2"
+from loanlake.workspace import durable
 
 # An optional content column of a delivery: lines left out of a table that is otherwise loaded.
 SKIPPED_LINES = "skipped_lines"
 
-_LINEAGE = {"_file_id": "bigint", "_part": "string", "_record_no": "int"}
-
-ColumnTypes = Mapping[str, str]
-
 
 @dataclass(frozen=True, kw_only=True)
-class BronzeSpec:
-    """How a feed is stored.
-
-    ``columns`` are typed columns beside the files' own, such as stamps; ``columns_of_table`` names
-    the tables that have others. ``split_by`` are text columns that partition above the day.
-    """
+class BronzeSpec(TableSpec):
+    """How a feed is stored: under which ``name``, and by which ``policy`` for resent files."""
 
     name: str
     policy: Policy = KEEP_ALL
-    columns: ColumnTypes = field(default_factory=dict)
-    columns_of_table: Mapping[str, ColumnTypes] = field(default_factory=dict)
-    split_by: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -75,7 +51,7 @@ class Delivery:
     ``tables`` has one row per file and ``part`` with ``source_name``, ``table_name``,
     ``ingestion_date``, ``column_names``, ``row_count`` and the ``reason`` for a rejection; its
     ``content`` columns are too bulky for the ledger. ``records_of`` expands any subset of it into
-    records with ``record_no`` and ``cell_values``.
+    records with ``record_no`` and ``cell_values``: from that content, or else by a join.
     """
 
     tables: DataFrame
@@ -103,17 +79,12 @@ class _Holdings(NamedTuple):
         return broadcast_if_few(with_layout(self.entries, self.layouts), size)
 
 
-def table_target(source: str, table: str) -> Column:
-    """Where below ``bronze/`` the table named in these two columns lies."""
-    between = F.when(F.col(table).isin(*DIRECT_TABLES), "/").otherwise(f"/{STAGING_FOLDER}/")
-    return F.concat(source, between, table)
-
-
 class Bronze:
     """One feed's tables, quarantine and ledger. Only one run may write to a feed at a time."""
 
     def __init__(self, spark: SparkSession, output: str, spec: BronzeSpec):
-        self._spark, self._output, self._spec = spark, output, spec
+        self._spark, self._spec = spark, spec
+        self._tables = BronzeTables(spark, output, spec)
         self._ledger = StoredTable(spark, f"{output}/ledger/{spec.name}")
         self._quarantine = StoredTable(spark, f"{output}/quarantine/{spec.name}")
         self._ledger_schema: T.StructType | None = None
@@ -122,6 +93,9 @@ class Bronze:
     def exists(self) -> bool:
         return self._ledger.exists()
 
+    def finished_files(self) -> DataFrame:
+        return self._ledger.read("file_id bigint")
+
     def unseen(self, files: DataFrame) -> DataFrame:
         """The ``files`` that no finished run has dealt with."""
         if not self.exists():
@@ -129,14 +103,14 @@ class Bronze:
         new_ids = files.select("file_id").join(self.finished_files(), "file_id", "left_anti")
         return for_files(files, durable(new_ids))
 
-    def finished_files(self) -> DataFrame:
-        return self._ledger.read("file_id bigint")
-
     def load(self, delivery: Delivery, run_time: datetime) -> None:
         """Store a delivery of :meth:`unseen` files."""
         policy = self._spec.policy
         tables = delivery.tables.withColumns(
-            {"stored_names": stored_names(self._reserved()), "loaded_at": wall_time(run_time)}
+            {
+                "stored_names": stored_names(self._spec.reserved_names()),
+                "loaded_at": wall_time(run_time),
+            }
         )
         if delivery.content or policy.slot:
             # Used more than once below; this way every file is parsed and judged only once.
@@ -148,25 +122,26 @@ class Bronze:
         if earlier is not None and entries.isEmpty():
             return
 
-        added, _ = together(
+        new = _Holdings.of(loaded(entries))
+        is_first_attempt = earlier is None and not any(map(self._tables.exists, new.layouts))
+        together(
             self._spark,
             [
-                partial(self._append_rows, delivery, tables, entries),
+                partial(self._append_rows, delivery, tables, new),
                 partial(self._append_quarantine, tables, entries),
             ],
         )
-        self._holdings = added if earlier is None else None
-        if policy.latest_wins and earlier is not None:
-            self._holdings = _Holdings.of(durable(policy.standing(earlier.unionByName(entries))))
-            self._drop_replaced_rows(policy.standing(earlier), self._holdings)
+        if policy.slot and not is_first_attempt:
+            self._drop_replaced_rows(entries)
         # All entries of a file share a data file, so a file is never half recorded.
-        writer(entries.repartition("file_id")).mode("append").parquet(self._ledger.path)
+        storage.writer(entries.repartition("file_id")).mode("append").parquet(self._ledger.path)
+        self._holdings = new if earlier is None else None
 
     def ledger(self) -> DataFrame:
         return self._ledger.read(self._ledger_schema)
 
     def standing(self) -> DataFrame:
-        """The ledger entries whose rows the tables hold now."""
+        """The ledger entries whose rows count now."""
         if self._holdings is not None:
             return self._holdings.entries
         return self._spec.policy.standing(self.ledger())
@@ -177,21 +152,16 @@ class Bronze:
     def tables(self, entries: DataFrame | None = None) -> dict[tuple[str, str], DataFrame]:
         """The rows of ``entries``, by default all standing ones, per source and table name."""
         entries, layouts = self._held() if entries is None else _Holdings.of(entries)
-        wanted = entries.selectExpr("file_id AS _file_id", "part AS _part")
-
-        def read(layout: TableLayout) -> DataFrame:
-            rows = self._read(layout)
-            return rows.join(wanted, wanted.columns, "left_semi").to(rows.schema)
-
-        tables = together(self._spark, (partial(read, layout) for layout in layouts))
-        return {(layout.source, layout.name): rows for layout, rows in zip(layouts, tables)}
+        reads = (partial(self._tables.rows_of, entries, layout) for layout in layouts)
+        names = ((layout.source, layout.name) for layout in layouts)
+        return dict(zip(names, together(self._spark, reads)))
 
     def records(self) -> DataFrame:
         """All standing rows beside their ledger entries, with ``cell_values`` in file order."""
         held = self._held()
         typed = {k: v for k, v in self._spec.columns.items() if k not in held.entries.columns}
         return (
-            self._stored_rows(held.layouts, typed)
+            self._tables.all_rows(held.layouts, typed)
             .join(held.lookup(), ENTRY_KEY)
             .selectExpr(
                 "* EXCEPT (cells, table_no, file_places, table_places)",
@@ -201,69 +171,23 @@ class Bronze:
 
     def row_counts(self) -> DataFrame:
         """The ``stored_rows`` of every ``file_id``, counted in the tables themselves."""
-        rows = self._stored_rows(self._held().layouts, {})
+        rows = self._tables.all_rows(self._held().layouts, {})
         return rows.groupBy("file_id").agg(F.count("*").alias("stored_rows"))
 
     def _held(self) -> _Holdings:
         return self._holdings or _Holdings.of(self.standing())
 
-    def _stored_rows(self, layouts: Sequence[TableLayout], typed: ColumnTypes) -> DataFrame:
-        """The rows of all tables, with the columns of the files as one array of ``cells``."""
-        shape = {"file_id": "bigint", "part": "string", "record_no": "int", **typed}
-        shape["cells"] = "array<string>"
-
-        def read(layout: TableLayout) -> DataFrame:
-            cells = f"CAST(array({', '.join(map(quoted, layout.columns))}) AS array<string>)"
-            return self._read(layout).selectExpr(*_LINEAGE, *typed, cells).toDF(*shape)
-
-        if not layouts:
-            return fixed_rows(self._spark, [], _ddl(shape))
-        return stack(together(self._spark, (partial(read, layout) for layout in layouts)))
-
-    def _append_rows(self, delivery: Delivery, tables: DataFrame, entries: DataFrame) -> _Holdings:
-        new = _Holdings.of(loaded(entries))
-        layouts = new.layouts
-        if not layouts:
-            return new
-        added = dict.fromkeys(name for layout in layouts for name in self._added(layout.name))
-        has_cells = any(layout.columns for layout in layouts)
-        rows = self._new_records(delivery, tables, new).selectExpr(
-            "table_no",
-            *(f"{name[1:]} AS {name}" if name in _LINEAGE else name for name in added),
-            *(["file_places", "cell_values"] if has_cells else []),
-        )
-        if len(layouts) == 1:
-            self._append_table(layouts[0], rows)
-            return new
-        # One pass sorts the records by table, so that each table's write reads only its own.
-        with split_up(rows, "table_no") as rows_of_table:
-            together(
-                self._spark,
-                (
-                    partial(self._append_table, layout, rows_of_table(number))
-                    for number, layout in enumerate(layouts)
-                ),
-            )
-        return new
-
-    def _new_records(self, delivery: Delivery, tables: DataFrame, new: _Holdings) -> DataFrame:
-        """Records come from the ``tables`` if those carry their content, else from a join."""
-        if not delivery.content:
-            return delivery.records_of(new.lookup())
-        winners = accepted(tables)
-        if self._spec.policy.slot:
-            winners = winners.join(new.entries.select(ENTRY_KEY), ENTRY_KEY, "left_semi")
-        return delivery.records_of(with_layout(winners, new.layouts))
-
-    def _append_table(self, layout: TableLayout, rows: DataFrame) -> None:
-        added = self._added(layout.name)
-        named = rows.selectExpr(
-            *(f"get(cell_values, file_places[{place}])" for place in range(len(layout.columns))),
-            *(f"CAST({name} AS {data_type})" for name, data_type in added.items()),
-        ).toDF(*layout.columns, *added)
-        self._table(layout).append_missing(
-            named, list(_LINEAGE), layout.covers_row(), layout.row_count
-        )
+    def _append_rows(self, delivery: Delivery, tables: DataFrame, new: _Holdings) -> None:
+        if not new.layouts:
+            return
+        if delivery.content:
+            winners = accepted(tables)
+            if self._spec.policy.slot:
+                winners = winners.join(new.lookup().select(ENTRY_KEY), ENTRY_KEY, "left_semi")
+            chosen = with_layout(winners, new.layouts)
+        else:
+            chosen = new.lookup()
+        self._tables.append(delivery.records_of(chosen), new.layouts)
 
     def _append_quarantine(self, tables: DataFrame, entries: DataFrame) -> None:
         refused = rejected(entries).selectExpr(
@@ -280,48 +204,17 @@ class Bronze:
             refused = refused.unionByName(lines)
         self._quarantine.append_missing(refused, [*ENTRY_KEY, "line_no"])
 
-    def _drop_replaced_rows(self, before: DataFrame, after: _Holdings) -> None:
-        """Rewrite the partitions that hold rows of entries that stood ``before``, but no longer."""
-        standing = after.entries.select(ENTRY_KEY)
-        replaced = durable(before.join(standing, ENTRY_KEY, "left_anti"))
-        remaining = {(layout.source, layout.name): layout for layout in after.layouts}
-        for touched in table_layouts(replaced):
-            layout = remaining.get((touched.source, touched.name), touched)
-            table = self._table(layout).settled()
-            partitions = replaced.where(
-                (F.col("source_name") == layout.source) & (F.col("table_name") == layout.name)
-            ).select(*table.partition_by)
-            table.rewrite_partitions(
-                self._read(layout)
-                .where(touched.covers_day())
-                .join(partitions.distinct(), partitions.columns, "left_semi")
-                .join(standing.toDF("_file_id", "_part"), ["_file_id", "_part"], "left_semi")
-            )
-
-    def _table(self, layout: TableLayout) -> StoredTable:
-        between = "" if layout.name in DIRECT_TABLES else f"/{STAGING_FOLDER}"
-        target = f"{path_segment(layout.source)}{between}/{path_segment(layout.name)}"
-        partition_by = (*self._spec.split_by, "ingestion_date")
-        return StoredTable(self._spark, f"{self._output}/bronze/{target}", partition_by)
-
-    def _read(self, layout: TableLayout) -> DataFrame:
-        own = [T.StructField(name, T.StringType()) for name in layout.columns]
-        added = T.StructType.fromDDL(_ddl(self._added(layout.name)))
-        return self._table(layout).read(T.StructType(own + added.fields))
-
-    def _added(self, table_name: str) -> ColumnTypes:
-        """The columns that a table has beside those of its files."""
-        return {
-            **self._spec.columns_of_table.get(table_name, self._spec.columns),
-            **_LINEAGE,
-            **dict.fromkeys(self._spec.split_by, "string"),
-            "ingestion_date": "date",
-        }
-
-    def _reserved(self) -> Sequence[str]:
-        tables = ("", *self._spec.columns_of_table)
-        return sorted({name for table in tables for name in self._added(table)})
-
-
-def _ddl(columns: ColumnTypes) -> str:
-    return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
+    def _drop_replaced_rows(self, entries: DataFrame) -> None:
+        """Take out the rows of the files that lose their slot, given the new ``entries``."""
+        policy, earlier = self._spec.policy, self.ledger()
+        standing = policy.standing(earlier.unionByName(entries))
+        # A new file that is skipped has rows too, if a stopped run had chosen it.
+        losers = entries.where("outcome = 'skipped'")
+        if policy.latest_wins:
+            replaced = policy.standing(earlier).join(standing, ENTRY_KEY, "left_anti")
+            losers = durable(losers.unionByName(replaced))
+        if extents := table_layouts(losers):
+            staying = {(layout.source, layout.name): layout for layout in table_layouts(standing)}
+            for extent in extents:
+                layout = staying.get((extent.source, extent.name), extent)
+                self._tables.leave_out(losers, extent, layout)

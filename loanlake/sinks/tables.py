@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from loanlake import storage
 from loanlake.functions.expressions import quoted
 from loanlake.operators.columns import stack
+from loanlake.operators.joins import without_keys_in
 from loanlake.workspace import Scratch, durable
 
 # Rows that agree in this optional column and in their partition are written to one file.
@@ -53,8 +54,8 @@ class StoredTable:
         rows = self._scan(self.path, schema)
         if unfinished := self._unfinished_rewrite():
             staged = self._scan(f"{unfinished}/rows", None)
-            stored = _without(self._scan(self.path, staged.schema), staged, self.partition_by)
-            rows = stack([rows.limit(0), stored, staged]).drop(FILE_SLOT)
+            kept = without_keys_in(self._scan(self.path, staged.schema), staged, self.partition_by)
+            rows = stack([rows.limit(0), kept, staged]).drop(FILE_SLOT)
         return rows if schema is None else rows.selectExpr(*map(quoted, schema.names))
 
     def append(self, rows: DataFrame, row_count: int | None = None) -> None:
@@ -75,7 +76,7 @@ class StoredTable:
         """
         if self.exists():
             stored = self.read(rows.schema)
-            rows = _without(rows, stored if within is None else stored.where(within), key)
+            rows = without_keys_in(rows, stored if within is None else stored.where(within), key)
             # Without partitions, Spark would add an empty file on every repeat.
             if not self.partition_by and (rows := durable(rows)).isEmpty():
                 return
@@ -148,10 +149,3 @@ def replace_csv_partitions(rows: DataFrame, path: str, partition: str) -> None:
     writer = storage.writer(rows.hint("rebalance", partition)).partitionBy(partition)
     writer.options(header=True, partitionOverwriteMode="dynamic", **CSV_DIALECT)
     writer.mode("overwrite").csv(path)
-
-
-def _without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key, nulls included, does not occur in ``others``."""
-    known = others.selectExpr(*(f"{quoted(name)} AS _known_{i}" for i, name in enumerate(key)))
-    same = " AND ".join(f"{quoted(name)} <=> _known_{i}" for i, name in enumerate(key))
-    return rows.join(known.distinct(), F.expr(same), "left_anti")

@@ -1,6 +1,7 @@
 """Small file operations on any file system that the Spark session can reach."""
 
 import hashlib
+import secrets
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -17,8 +18,13 @@ _NO_CHECKSUM_FILES = {
 
 
 def writer(rows: DataFrame) -> DataFrameWriter:
-    """``rows.write`` with the options that all of the library's writes share."""
-    return rows.write.options(**_NO_CHECKSUM_FILES)
+    """``rows.write`` with the options that all of the library's writes share.
+
+    Hadoop commits all finished tasks that it finds under the write's attempt number, which is
+    always 0 unless it is set. An append would thus also publish what a killed run left behind.
+    """
+    attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(1 << 30)}
+    return rows.write.options(**_NO_CHECKSUM_FILES, **attempt)
 
 
 def path_segment(name: str) -> str:

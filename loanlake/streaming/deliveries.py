@@ -85,12 +85,11 @@ def stream_feed_freshness(
     *,
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
-    every: str | None = None,
 ) -> DataFrame:
     """Keep each expected feed's newest delivery and freshness current as files land.
 
-    The stream's state is one row per feed. A run that finds no new file still judges the known
-    deliveries against its own day, since that is exactly when feeds go stale.
+    The stream's state is one row per feed. Feeds go stale exactly when nothing arrives, so the job
+    is run on a schedule, and judges the known deliveries against its day even without a new file.
     """
     run = Run.start(spark, data_dir, output, run_time)
     registry, folder = run.table("feed_registry"), f"{run.output}/deliveries/freshness"
@@ -109,7 +108,7 @@ def stream_feed_freshness(
 
     before = current_edition(spark, folder)
     progress = f"{run.output}/progress/feed_freshness"
-    process_stream(deliveries, store, progress, output_mode="complete", every=every)
+    process_stream(deliveries, store, progress, output_mode="complete")
     if current_edition(spark, folder) == before:
         store(StoredTable(spark, f"{before or folder}/deliveries").read(deliveries.schema))
     return read_published(spark, folder)["status"]

@@ -10,6 +10,7 @@ from loanlake.jobs import JOBS
 from loanlake.plans.ingest.api_replies import judge_replies, reply_groups, write_envelopes
 from loanlake.plans.ingest.landing_folder import ingest_landing_folder
 from loanlake.sinks.bronze import Bronze
+from loanlake.sinks.bronze_tables import BronzeTables
 from loanlake.sinks.editions import current_edition, read_published
 from loanlake.sources.tables import read_table
 from tests.support.awkward import INVENTORY
@@ -84,6 +85,30 @@ def test_a_run_stopped_in_mid_commit_is_completed_without_doubles(run, tables, o
     assert stored_values(output / "quarantine", "reason") == ["bad_date"]
 
 
+def test_tasks_that_a_killed_run_had_finished_are_not_published_by_the_next(run, tables, output):
+    tables.file("Birch/x/20240603_Fees.csv", report("1", "2"))
+    with stopped_after(Bronze, "_append_rows"):
+        run(DAILY)
+    # This is where Spark leaves a task's files until the whole job is committed.
+    table = output / "bronze/Birch/to-process-v2/Fees"
+    finished_task = table / "_temporary/0/task_202406031200_0001_m_000000"
+    finished_task.mkdir(parents=True)
+    (table / "ingestion_date=2024-06-03").rename(finished_task / "ingestion_date=2024-06-03")
+
+    run(DAILY)
+    assert stored_values(table, "loan") == ["1", "2"]
+
+
+@pytest.mark.parametrize("name", ["Trial_060324", "_060324"])
+def test_rows_of_a_stopped_load_go_if_their_file_is_resent_meanwhile(run, tables, output, name):
+    tables.file(f"Elm/{name}.csv", report("old"))
+    with stopped_after(Bronze, "_append_rows"):
+        run(RESENT)
+    tables.file(f"Elm/{name}.csv", report("new"))
+    run(RESENT)
+    assert stored_values(output / "bronze", "loan") == ["new"]
+
+
 def test_a_resent_report_replaces_only_its_own_day(run, tables, output):
     reports = output / "bronze/Elm/to-process-v2/reports"
     tables.file("Elm/Trial_060324.csv", report("old", "old"), at="2024-06-03")
@@ -181,7 +206,7 @@ def test_all_feeds_resume_after_a_stop_and_list_unrouted_files(run, tables, outp
     daily = tables.file("Birch/x/20240603_Fees.csv", report("1", "2"))
     resent = tables.file("Elm/Trial_060324.csv", report("3"))
     tables.file("inbox/stray.csv", report("4"))
-    with stopped_after(Bronze, "_append_table"):
+    with stopped_after(BronzeTables, "_append_table"):
         run(JOBS["ingest_all_feeds"])
 
     assert_rows(
