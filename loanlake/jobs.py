@@ -150,6 +150,7 @@ _JOBS = (
     delinquency_totals.stream_delinquency_totals,
     deliveries.stream_weekly_barrier,
     deliveries.stream_feed_freshness,
+    file_loads.stream_all_feeds,
     file_loads.stream_file_ingest,
     file_loads.stream_replace_by_date,
     inventory.stream_object_inventory,

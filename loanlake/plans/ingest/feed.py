@@ -30,15 +30,17 @@ class Feed(BronzeSpec):
     def claimed(self) -> Column:
         return F.expr(self.claims) if isinstance(self.claims, str) else self.claims
 
+    def store(self, run: Run) -> Bronze:
+        return Bronze(run.spark, run.output, self)
+
     def load(self, run: Run, files: DataFrame | None = None) -> Bronze:
         """Load this feed's new files among ``files``, by default among all stored files."""
         files = run.table("stored_files") if files is None else files
-        bronze = Bronze(run.spark, run.output, self)
-        return self.load_new(run, bronze.unseen(files.where(self.claims)))
+        return self.load_new(run, self.store(run).unseen(files.where(self.claims)))
 
     def load_new(self, run: Run, files: DataFrame) -> Bronze:
         """Load ``files``, all of which this feed claims and none of which it has finished."""
-        bronze = Bronze(run.spark, run.output, self)
+        bronze = self.store(run)
         bronze.load(self.read(files, run), run.time)
         if self.after_load:
             self.after_load(bronze, run)
@@ -46,7 +48,7 @@ class Feed(BronzeSpec):
 
     def open(self, run: Run) -> Bronze:
         """What the feed has stored so far; before its first load, an empty store."""
-        bronze = Bronze(run.spark, run.output, self)
+        bronze = self.store(run)
         return bronze if bronze.exists() else self.load(run, run.table("stored_files").limit(0))
 
 

@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 
 from loanlake.clock import DEFAULT_RUN_TIME
 from loanlake.functions.paths import resource_bucket, resource_path
-from loanlake.operators.columns import stack
+from loanlake.operators.columns import fixed_rows, stack
 from loanlake.parallel import together
-from loanlake.plans.ingest import asset_management, csv_feeds, servicer_workbooks
+from loanlake.plans.ingest import (
+    asset_management,
+    csv_feeds,
+    financing,
+    servicer_workbooks,
+    uk_weekly,
+    warehouse_lines,
+)
 from loanlake.plans.ingest.daily_csv import DAILY_CSV
 from loanlake.plans.ingest.feed import Feed
 from loanlake.plans.ingest.json_reports import JSON_REPORTS
 from loanlake.plans.run import Run
-from loanlake.sinks.bronze import Bronze
 from loanlake.sinks.bronze_tables import table_target
 from loanlake.sinks.tables import StoredTable
 from loanlake.sources import registry
@@ -71,15 +77,28 @@ def servicer_feeds(rules: Sequence[Row]) -> list[Feed]:
     ]
 
 
+def partner_feeds() -> list[Feed]:
+    """The feeds of the lenders, the custodian and the property-data vendor."""
+    return [
+        warehouse_lines.TAPES,
+        warehouse_lines.PAYOFF_LEDGERS,
+        warehouse_lines.SECURITIZED_PAYOFFS,
+        uk_weekly.weekly_sales(),
+        uk_weekly.WEEKLY_RATES,
+        financing.ALLOCATIONS,
+        financing.CUSTODY_INVENTORIES,
+        csv_feeds.PROPERTY_DATA,
+    ]
+
+
 def open_routes(run: Run, files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Each file with every ``job`` that claims but has not finished it; null if none claims it."""
     jobs = F.array_compact(F.array(*(F.when(feed.claimed(), feed.name) for feed in feeds)))
     routes = files.drop("file_bytes").withColumn("job", F.explode_outer(jobs))
-    stores = {feed.name: Bronze(run.spark, run.output, feed) for feed in feeds}
     finished = [
-        bronze.finished_files().withColumn("job", F.lit(name))
-        for name, bronze in stores.items()
-        if bronze.exists()
+        feed.store(run).finished_files().withColumn("job", F.lit(feed.name))
+        for feed in feeds
+        if feed.store(run).exists()
     ]
     return routes.join(stack(finished), ["job", "file_id"], "left_anti") if finished else routes
 
@@ -92,29 +111,43 @@ def quarantine_unrouted(run: Run, routes: DataFrame) -> None:
     quarantine.append_missing(unrouted, ["file_id"])
 
 
-def ingest_files(run: Run, files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Load the stored ``files`` into every feed that claims them; return the rows per job and file.
+def ingest_files(run: Run, files: DataFrame, feeds: Sequence[Feed]) -> None:
+    """Load the stored ``files`` into every feed that claims them and has not finished them.
 
     Files are routed by their paths alone. The content and the sheet rows of the new ones are then
-    read once and dealt out, so that the cost does not grow with the number of feeds. JSON reports
-    are counted in fields, which is how their own job lists them.
+    read once and dealt out, so that the cost does not grow with the number of feeds.
     """
     routes = durable(open_routes(run, files, feeds))
+    busy = {row.job for row in routes.select("job").distinct().collect()}
     content, grid = (
         for_files(run.table(name), routes.where("job IS NOT NULL"), "job")
         for name in ("stored_files", "sheet_rows")
     )
     with split_up(content, "job") as files_of, split_up(grid, "job") as grid_of:
 
-        def load(feed: Feed) -> DataFrame:
-            own_run = replace(run, routed_grid=grid_of(feed.name))
-            bronze = feed.load_new(own_run, files_of(feed.name))
-            counted = "field_count" if feed is JSON_REPORTS else "row_count"
-            return bronze.standing().selectExpr(f"'{feed.name}' job", "file_id", f"{counted} rows")
+        def load(feed: Feed) -> None:
+            feed.load_new(replace(run, routed_grid=grid_of(feed.name)), files_of(feed.name))
+
+        # A step after the load may be all that a stopped run had left to do.
+        loads = [partial(load, feed) for feed in feeds if feed.name in busy or feed.after_load]
+        together(run.spark, [*loads, partial(quarantine_unrouted, run, routes)])
+
+
+def rows_per_file(run: Run, feeds: Sequence[Feed]) -> DataFrame:
+    """How many rows each job holds of each file, by the ledgers.
+
+    JSON reports are counted in fields, which is how their own job lists them.
+    """
+
+    def counts(feed: Feed) -> DataFrame:
+        counted = "field_count" if feed is JSON_REPORTS else "row_count"
+        entries = feed.store(run).standing()
+        return entries.selectExpr(f"'{feed.name}' AS job", "file_id", f"{counted} AS row_count")
 
-        loads = [partial(load, feed) for feed in feeds]
-        *counts, _ = together(run.spark, [*loads, partial(quarantine_unrouted, run, routes)])
-    return stack(counts).groupBy("job", "file_id").agg(F.sum("rows").alias("row_count"))
+    started = [feed for feed in feeds if feed.store(run).exists()]
+    nothing = fixed_rows(run.spark, [], "job string, file_id bigint, row_count bigint")
+    found = stack([nothing, *together(run.spark, (partial(counts, feed) for feed in started))])
+    return found.groupBy("job", "file_id").agg(F.sum("row_count").alias("row_count"))
 
 
 def route_file_events(
@@ -138,4 +171,6 @@ def ingest_all_feeds(
     """
     run = Run.start(spark, data_dir, output, run_time)
     files = announced_files(run.table("stored_files"), run.table("file_events"))
-    return ingest_files(run, files, servicer_feeds(registry.load_rules(run.table("feed_registry"))))
+    feeds = servicer_feeds(registry.load_rules(run.table("feed_registry")))
+    ingest_files(run, files, feeds)
+    return rows_per_file(run, feeds)

@@ -1,19 +1,35 @@
 """Bronze loads that follow a stream. The feeds' ledgers make a replayed batch harmless."""
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlake.clock import DEFAULT_RUN_TIME
+from loanlake.plans.ingest import routing
 from loanlake.plans.ingest.csv_feeds import RESENT_REPORTS
 from loanlake.plans.ingest.daily_csv import DAILY_CSV, daily_outcomes
 from loanlake.plans.run import Run
 from loanlake.sources.files import IS_CREATION, for_files
+from loanlake.sources.registry import load_rules
 from loanlake.sources.tables import stream_table
 from loanlake.streaming.runner import process_stream
 from loanlake.workspace import durable
 
 
+def _follow_notifications(
+    run: Run, name: str, load: Callable[[DataFrame], object], every: str | None
+) -> None:
+    """Hand the stored files that each batch of notifications announces to ``load``."""
+
+    def load_announced(ids: DataFrame) -> None:
+        load(for_files(run.table("stored_files"), durable(ids.distinct())))
+
+    ids = stream_table(run.spark, run.data_dir, "file_events").where(IS_CREATION).select("file_id")
+    process_stream(ids, load_announced, f"{run.output}/progress/{name}", every=every)
+
+
 def stream_file_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -27,13 +43,26 @@ def stream_file_ingest(
     Redeliveries are recognised by the ledger rather than by stream state, so none is ever too late.
     """
     run = Run.start(spark, data_dir, output, run_time)
+    _follow_notifications(run, "file_ingest", partial(DAILY_CSV.load, run), every)
+    return daily_outcomes(DAILY_CSV.open(run))
 
-    def load(events: DataFrame) -> None:
-        DAILY_CSV.load(run, for_files(run.table("stored_files"), durable(events.distinct())))
 
-    events = stream_table(spark, data_dir, "file_events").where(IS_CREATION).select("file_id")
-    process_stream(events, load, f"{run.output}/progress/file_ingest", every=every)
-    return daily_outcomes(DAILY_CSV.open(run))
+def stream_all_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Load the files of servicers, lenders and vendors that were announced since the last run.
+
+    It reads only new notifications, so it suits a schedule of minutes. It does not keep running,
+    because several feeds are filed under the day of the run.
+    """
+    run = Run.start(spark, data_dir, output, run_time)
+    feeds = routing.servicer_feeds(load_rules(run.table("feed_registry"))) + routing.partner_feeds()
+    _follow_notifications(run, "all_feeds", partial(routing.ingest_files, run, feeds=feeds), None)
+    return routing.rows_per_file(run, feeds)
 
 
 def stream_replace_by_date(

@@ -21,8 +21,15 @@ def _released(data):
     return {(day, cutoff) for day, cutoff, *_, is_open in decisions if is_open}
 
 
+def _rows_per_file(data, *jobs):
+    for job in jobs:
+        for file_id, count in Counter(row[0] for row in job(data.announced())).items():
+            yield job.__name__, file_id, count
+
+
 def ingest_all_feeds(data):
-    for job in (
+    return _rows_per_file(
+        data,
         csv_jobs.daily_servicer_csv_bronze,
         csv_jobs.database_export_bronze,
         csv_jobs.latin1_daily_csv_bronze,
@@ -37,9 +44,22 @@ def ingest_all_feeds(data):
         workbook_jobs.asset_management_bronze,
         workbook_jobs.exclusion_list_split,
         workbook_jobs.funding_account_balance,
-    ):
-        for file_id, count in Counter(row[0] for row in job(data.announced())).items():
-            yield job.__name__, file_id, count
+    )
+
+
+def stream_all_feeds(data):
+    yield from ingest_all_feeds(data)
+    yield from _rows_per_file(
+        data,
+        csv_jobs.property_data_bronze,
+        workbook_jobs.trade_finance_bronze,
+        workbook_jobs.custody_inventory_bronze,
+        workbook_jobs.warehouse_tape_bronze,
+        workbook_jobs.warehouse_payoff_ledger_bronze,
+        workbook_jobs.securitized_payoff_bronze,
+        workbook_jobs.uk_weekly_sales_usd,
+        workbook_jobs.uk_weekly_wac,
+    )
 
 
 def report_dispatch(data):
