@@ -15,10 +15,12 @@ def total(value: ColumnOrName, where: Column | None = None) -> Column:
 
 
 def money_total(amount: ColumnOrName, where: Column | None = None) -> Column:
+    """The :func:`total` of an amount, as ``MONEY``."""
     return total(amount, where).cast(MONEY)
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
+    """The quotient as a double; null if the denominator is zero."""
     return F.try_divide(column(numerator).cast("double"), column(denominator).cast("double"))
 
 
@@ -33,6 +35,7 @@ def weighted_sums(value: ColumnOrName, weight: ColumnOrName) -> tuple[Column, Co
 
 
 def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
+    """The mean over the rows that have both inputs; null if their weights add up to zero."""
     return ratio(*weighted_sums(value, weight))
 
 

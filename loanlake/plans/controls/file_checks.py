@@ -73,7 +73,11 @@ def column_types(tables: DataFrame) -> DataFrame:
 def file_quality_gate(
     spark: SparkSession, data_dir: str, *, output: str | None = None, min_columns: int = MIN_COLUMNS
 ) -> DataFrame:
-    """Give every daily servicer file a verdict before loading, and quarantine those that fail."""
+    """Give every daily servicer file a verdict before loading, and quarantine those that fail.
+
+    The verdict is the first check that fails: date, name, readability, emptiness, then
+    ``min_columns``. These are the checks of the load itself, so this job is its dry run.
+    """
     files = daily_files(read_table(spark, data_dir, "stored_files"))
     verdicts = durable(
         judge_daily_files(files, min_columns).selectExpr(
@@ -90,7 +94,11 @@ def file_quality_gate(
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where a daily report's columns appear, vanish or move from one file to the next."""
+    """Show where a daily report's columns appear, vanish or move from one file to the next.
+
+    Bronze accepts any header, so a servicer's change of layout would otherwise go unnoticed until
+    something downstream breaks. Files are compared within their directory and report.
+    """
     passed = passed_daily_files(daily_files(read_table(spark, data_dir, "stored_files")))
     order = ["ingestion_date", *FILE_ORDER]
     headers = passed.select(
@@ -112,7 +120,10 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def header_name_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalogue every workbook header cell with the name that each cleaning rule gives it."""
+    """Catalogue every workbook header cell with the name that each cleaning rule gives it.
+
+    It shows which names a feed would get under each rule, and which titles would collide.
+    """
     return (
         read_table(spark, data_dir, "sheet_rows")
         .groupBy("file_id", "sheet_no")
@@ -126,7 +137,11 @@ def header_name_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_repeated_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce pivot exports and Birch files whose header repeats a name to its first column."""
+    """Reduce pivot exports and Birch files whose header repeats a name to its first column.
+
+    Exports repeat a title for helper columns, whatever their values. Blank titles are no repeats.
+    ``dropped_count`` tells how many columns a file lost.
+    """
     files = read_table(spark, data_dir, "stored_files").where(
         "startswith(file_path, 'saved-reports/trend_pivot/') OR startswith(file_path, 'Birch/')"
     )
@@ -139,6 +154,10 @@ def drop_repeated_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each column's type in every property-data file from all its values, not a sample."""
+    """Infer each column's type in every property-data file from all its values, not a sample.
+
+    Bronze keeps text; this shows which columns can safely be cast later, and which are always
+    empty.
+    """
     files = read_table(spark, data_dir, "stored_files").where(PROPERTY_DATA.claims)
     return column_types(sound_csv_tables(files))

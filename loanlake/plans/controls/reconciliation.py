@@ -99,7 +99,11 @@ def env_reconcile_totals(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Compare the distinct loan counts of production and its copy, and keep their history."""
+    """Compare the distinct loan counts of production and its copy, and keep their history.
+
+    A release goes ahead only if the copy, which already runs it, holds about the same loans. Each
+    check has a history table in ``reconciliation``.
+    """
     run = Run.start(spark, data_dir, output, run_time)
     totals = durable(
         stack(loan_totals(run.table(table), checks) for table, checks in _TOTAL_CHECKS.items())

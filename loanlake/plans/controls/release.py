@@ -57,7 +57,11 @@ def is_released(run: Run, day: date, cutoff: str) -> bool:
 def report_release_gate(
     spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Decide for each day of the year so far, and each cutoff, whether reports may go out."""
+    """Decide for each day of the year so far, and each cutoff, whether reports may go out.
+
+    A day is released if a warehouse load finished at or after the cutoff and no stop marker was set
+    on it. Report jobs ask for a single day through :func:`is_released`.
+    """
     return release_decisions(
         read_table(spark, data_dir, "run_log"),
         read_table(spark, data_dir, "stored_files"),

@@ -72,7 +72,11 @@ def remote_file_sync(
     run_time: datetime = DEFAULT_RUN_TIME,
     days: int = 7,
 ) -> DataFrame:
-    """List the recent files on the servicer Elm's server that landing storage lacks."""
+    """List the recent files on the servicer Elm's server that landing storage lacks.
+
+    Recent means changed in the last ``days``. The list goes to ``work_lists/remote_copies`` for
+    whatever does the copying, and is empty once the copies exist.
+    """
     run = Run.start(spark, data_dir, output, run_time)
     files = run.table("stored_files").drop("file_bytes")
     recent = files.where("bucket_name = 'remote'").where(

@@ -151,5 +151,9 @@ def api_reply_merge(spark: SparkSession, data_dir: str, *, output: str | None =
 
 
 def loan_charge_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten loan charges and their nested payments from raw API replies into a typed table."""
+    """Flatten loan charges and their nested payments from raw API replies into a typed table.
+
+    There is one row per payment, so that what is still owed on each charge can be worked out. A
+    value that cannot be read is null and costs nothing else.
+    """
     return charge_details(read_table(spark, data_dir, "api_replies"))

@@ -53,7 +53,11 @@ def counsel_docs_full_pull(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Flatten all legal-matter documents into an all-text bronze table, dated yesterday."""
+    """Flatten all legal-matter documents into an all-text bronze table, dated yesterday.
+
+    The columns follow from the documents' schema, so a new field needs no change here. Missing
+    values are stored as the text ``nan``. A rerun replaces the day.
+    """
     yesterday = run_time.date() - _ONE_DAY
     rows = flat_documents(read_as_stored(spark, data_dir, "counsel_docs"), yesterday)
     target = document_table(spark, output_folder(spark, output))

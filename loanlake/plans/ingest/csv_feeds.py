@@ -171,7 +171,11 @@ def latin1_daily_csv_bronze(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Load the merchant servicer's daily ISO-8859-1 files with their accents intact."""
+    """Load the merchant servicer's daily ISO-8859-1 files with their accents intact.
+
+    Read as UTF-8, any file with an accent would count as broken. The name before the date gives the
+    table, and columns that are only margin notes are dropped.
+    """
     bronze = LATIN1_CSV.load(Run.start(spark, data_dir, output, run_time))
     return bronze.records().select("file_id", "folder", "ingestion_date", "data_date", *CELLS)
 
@@ -198,7 +202,11 @@ def property_data_bronze(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Load a property-data vendor's files, one table per dataset, active from the run time."""
+    """Load a property-data vendor's files, one table per dataset, active from the run time.
+
+    The dataset is the first known name in the path; a file with none goes to quarantine. Missing
+    values are stored as the text ``nan``.
+    """
     bronze = PROPERTY_DATA.load(Run.start(spark, data_dir, output, run_time))
     return bronze.records().select(
         "file_id", "dataset", "ingestion_date", "valid_from", "isactive", *CELLS

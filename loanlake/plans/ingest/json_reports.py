@@ -149,7 +149,11 @@ def json_envelope_bronze(
 
 
 def api_fanout_ids(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Save each day's loan and invoice ids as the work list of the per-id API pull."""
+    """Save each day's loan and invoice ids as the work list of the per-id API pull.
+
+    The ids come from the portfolio and invoice reports and stay text, to keep their leading zeros.
+    A rerun replaces both lists of a day in ``work_lists/api_ids``.
+    """
     ids = listed_ids(read_table(spark, data_dir, "stored_files").where(JSON_REPORTS.claims))
     lists = StoredTable(spark, f"{output_folder(spark, output)}/work_lists/api_ids", ("run_date",))
     lists.replace_partitions(ids)

@@ -104,6 +104,7 @@ def open_routes(run: Run, files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def quarantine_unrouted(run: Run, routes: DataFrame) -> None:
+    """List the files among :func:`open_routes` that no feed claims."""
     unrouted = routes.where("job IS NULL").selectExpr(
         "file_id", "file_path", "'quarantined' AS outcome", "'unrouted' AS reason"
     )
@@ -153,7 +154,11 @@ def rows_per_file(run: Run, feeds: Sequence[Feed]) -> DataFrame:
 def route_file_events(
     spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Route every object-created notification to its feed, date and folder by the first rule."""
+    """Route every object-created notification to its feed, date and folder by the first rule.
+
+    Nothing is loaded. The result shows where the registry sends each file, and with a null feed,
+    which files it does not know.
+    """
     rules = registry.load_rules(read_table(spark, data_dir, "feed_registry"))
     return route_events(read_table(spark, data_dir, "file_events"), rules, run_time.date())
 

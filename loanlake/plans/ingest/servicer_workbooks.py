@@ -207,7 +207,10 @@ def monthly_advance_bronze(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Load the servicer Alder's monthly workbooks, with camel-case headers in snake case."""
+    """Load the servicer Alder's monthly workbooks, with camel-case headers in snake case.
+
+    The file name starts with month, day and year, and the rest of it names the table.
+    """
     bronze = MONTHLY_ADVANCES.load(Run.start(spark, data_dir, output, run_time))
     return bronze.records().select("file_id", "folder", "ingestion_date", *CELLS)
 
@@ -219,7 +222,11 @@ def monthly_statement_bronze(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Load monthly insurance, suspense and remittance workbooks, each by its own path rules."""
+    """Load monthly insurance, suspense and remittance workbooks, each by its own path rules.
+
+    The kind of statement decides the sheet and the form of the date. Insurance and suspense rows
+    are stamped with the run time; remittances keep their ``data_date`` as a timestamp.
+    """
     bronze = MONTHLY_STATEMENTS.load(Run.start(spark, data_dir, output, run_time))
     return bronze.records().select("file_id", "folder", "ingestion_date", "data_date", *CELLS)
 

@@ -188,6 +188,7 @@ def current_sales(run: Run, fallback_rate: float = FALLBACK_RATE) -> DataFrame:
 
 
 def weekly_sales(fallback_rate: float = FALLBACK_RATE) -> Feed:
+    """The feed of the sales block, converted to dollars."""
     def read(files: DataFrame, run: Run) -> Delivery:
         convert = partial(in_dollars, listing=run.table("fx_rates"), fallback_rate=fallback_rate)
         return block_delivery(files, run, "sales").with_records(convert)
@@ -228,12 +229,20 @@ WEEKLY_RATES = Feed(
 
 
 def fx_rate_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the published exchange-rate listing into a typed table of daily rates."""
+    """Turn the published exchange-rate listing into a typed table of daily rates.
+
+    Holidays are listed without a number and get no row, so that a conversion can tell a published
+    rate from a fallback.
+    """
     return daily_rates(read_table(spark, data_dir, "fx_rates"))
 
 
 def uk_weekly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trim the current UK weekly sheets and split each into its sales and interest-rate block."""
+    """Trim the current UK weekly sheets and split each into its sales and interest-rate block.
+
+    The lender shifts the table around, so blank rows and empty columns are dropped first. The last
+    four lines are then the rates. Cells stay text, which shows why a workbook was rejected.
+    """
     files, grid = (read_table(spark, data_dir, name) for name in ("stored_files", "sheet_rows"))
     lines = durable(current_lines(files, grid))
     return number_within(lines, "file_id", "record_no", "line_no").selectExpr(
@@ -249,7 +258,11 @@ def uk_weekly_sales_usd(
     run_time: datetime = DEFAULT_RUN_TIME,
     fallback_rate: float = FALLBACK_RATE,
 ) -> DataFrame:
-    """Load the UK lender's weekly purchases, draws and payoffs, converted to dollars."""
+    """Load the UK lender's weekly purchases, draws and payoffs, converted to dollars.
+
+    The rate is that of the file's date, or ``fallback_rate`` if none is published; ``is_fallback``
+    tells which. A resent workbook replaces its earlier rows.
+    """
     feed = weekly_sales(fallback_rate)
     bronze = feed.load(Run.start(spark, data_dir, output, run_time))
     return bronze.records().select("file_id", *feed.columns)
@@ -262,6 +275,10 @@ def uk_weekly_wac(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Load the weighted-average interest rates at the foot of the UK lender's weekly sheets."""
+    """Load the weighted-average interest rates at the foot of the UK lender's weekly sheets.
+
+    They are judged apart from the sales above them, so a bad sales figure does not hold them back.
+    A resent workbook replaces its earlier rows.
+    """
     bronze = WEEKLY_RATES.load(Run.start(spark, data_dir, output, run_time))
     return bronze.records().select("file_id", *WEEKLY_RATES.columns)

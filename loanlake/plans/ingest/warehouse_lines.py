@@ -169,7 +169,11 @@ def warehouse_file_classify(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Classify lender workbooks by warehouse line and file type, and list the refused ones."""
+    """Classify lender workbooks by warehouse line and file type, and list the refused ones.
+
+    Only the file name is looked at. Its words match inside other words and in a fixed order, so
+    this is the place to see how a new kind of name will be understood.
+    """
     run = Run.start(spark, data_dir, output, run_time)
     files = classify_lender_files(run.table("stored_files").where(_IS_LENDER_FILE), run.day)
     refused = files.where("verdict <> 'accepted'").select("file_id", "file_path", "verdict")
@@ -203,7 +207,11 @@ def warehouse_payoff_ledger_bronze(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Load lenders' payoff, transaction and paydown workbooks, each from its lender's sheet."""
+    """Load lenders' payoff, transaction and paydown workbooks, each from its lender's sheet.
+
+    Each lender names its sheet differently. The first file with records fills its book, dataset and
+    day for good; later ones are listed as skipped.
+    """
     bronze = PAYOFF_LEDGERS.load(Run.start(spark, data_dir, output, run_time))
     return bronze.records().selectExpr(
         "file_id", "book", "table_name AS dataset", "ingestion_date", *CELLS
@@ -217,6 +225,10 @@ def securitized_payoff_bronze(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Extract loan payoffs from daily securitization reports into a fixed six-column table."""
+    """Extract loan payoffs from daily securitization reports into a fixed six-column table.
+
+    The header floats below a title of varying length. Rows without a loan number or a warehouse
+    line are totals and are left out. The first file with payoffs fills its book and day for good.
+    """
     bronze = SECURITIZED_PAYOFFS.load(Run.start(spark, data_dir, output, run_time))
     return bronze.records().select("file_id", "book", "ingestion_date", *_PAYOFF_COLUMNS.values())

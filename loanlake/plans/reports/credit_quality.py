@@ -32,6 +32,7 @@ def by_period(loans: DataFrame, run_date: date) -> DataFrame:
 
 
 def band_allocation(loans: DataFrame, run_date: date) -> DataFrame:
+    """Count, balance, share and mean score per period and risk band."""
     whole = F.sum("max_upb").over(Window.partitionBy("period"))
     return (
         by_period(loans.where("risk_bucket IS NOT NULL"), run_date)
@@ -72,14 +73,22 @@ def risk_band_allocation(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Allocate purchased maximum balance to risk bands, in percent and dollars, per period."""
+    """Allocate purchased maximum balance to risk bands, in percent and dollars, per period.
+
+    Last week beside the last four weeks and the half year shows whether purchases are drifting
+    towards riskier loans. Loans without a band are left out.
+    """
     return RISK_BANDS.publish(Run.start(spark, data_dir, output, run_time))
 
 
 def credit_metrics_by_period(
     spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Compare the credit quality of purchases by product and period, weighted by balance."""
+    """Compare the credit quality of purchases by product and period, weighted by balance.
+
+    Experienced borrowers have three or more earlier projects. A high balance is 750,000 dollars or
+    more, a million in California, and is measured among homes of one to four units.
+    """
     loans = read_production(spark, data_dir, "purchased_loans").where("max_amount IS NOT NULL")
     purchase_ltv = F.expr("if(loan_purpose = 'Purchase', as_is_ltv, NULL)")
     experienced = total("max_amount", F.expr(_IS_EXPERIENCED))

@@ -147,6 +147,7 @@ def loan_export(deals: DataFrame) -> DataFrame:
 
 
 def dashboard_sheets(deals: DataFrame) -> Sheets:
+    """The dashboard's sheets by name, from the two latest snapshots of ``deals``."""
     current, previous = greatest_values(deals, "snapshot_date", 2)
     today = deals.where(F.col("snapshot_date") == current)
     changes = durable(day_over_day(deals, current, previous))
@@ -162,23 +163,39 @@ def dashboard_sheets(deals: DataFrame) -> Sheets:
 
 
 def dashboard_product_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-tabulate today's deal balances by originator, product and closing type."""
+    """Cross-tabulate today's deal balances by originator, product and closing type.
+
+    Today is production's latest snapshot. The total columns also cover products without a column of
+    their own, and a grand total line follows.
+    """
     return product_matrix(latest_snapshot(read_production(spark, data_dir, "deal_loans")))
 
 
 def dashboard_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each originator's deal balance today against the previous snapshot."""
+    """Show each originator's deal balance today against the previous snapshot.
+
+    The previous snapshot is the last working day, not always yesterday. The scopes are before
+    closing, after closing and both, each with a grand total.
+    """
     deals = read_production(spark, data_dir, "deal_loans")
     return day_over_day(deals, *greatest_values(deals, "snapshot_date", 2))
 
 
 def dashboard_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise today's pre-close and post-close submissions by originator and channel."""
+    """Summarise today's pre-close and post-close submissions by originator and channel.
+
+    Each line has its share of the balance of its closing type. A missing originator or channel is a
+    line of its own, so that the shares add up to 1.
+    """
     return submissions(latest_snapshot(read_production(spark, data_dir, "deal_loans")))
 
 
 def dashboard_channel_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each sourcing channel's percentage of today's deal balance."""
+    """Give each sourcing channel's percentage of today's deal balance.
+
+    The scopes are before closing, after closing and both. Percentages are rounded half to even from
+    the exact amounts, and also given as report text.
+    """
     return channel_shares(latest_snapshot(read_production(spark, data_dir, "deal_loans")))
 
 
@@ -189,7 +206,10 @@ def dashboard_loan_export(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Export all of today's deals loan by loan; fail by name if a column is missing."""
+    """Export all of today's deals loan by loan; fail by name if a column is missing.
+
+    Readers rely on the column order. A date that cannot be read is shown as it was entered.
+    """
     stored = read_as_stored(spark, data_dir, "deal_loans")
     deals = require_columns(stored, ["env", "snapshot_date", *_EXPORT_COLUMNS])
     run = Run.start(spark, data_dir, output, run_time)
@@ -204,7 +224,11 @@ def dashboard_publish(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Publish the dashboard's ten sheets together, if the midday load has released the day."""
+    """Publish the dashboard's ten sheets together, if the midday load has released the day.
+
+    Readers see all sheets of a run or none, so totals and details always agree. Returns each sheet
+    with the rows counted in what was written.
+    """
     run = Run.start(spark, data_dir, output, run_time)
     released, written = is_released(run, run.day, MIDDAY), {}
     if released:

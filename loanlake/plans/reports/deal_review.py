@@ -125,5 +125,9 @@ def table_funding_report(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Summarise today's table-funded deals by review state, with the loan list behind it."""
+    """Summarise today's table-funded deals by review state, with the loan list behind it.
+
+    These loans are funded at closing and cannot wait for the day's load, so the report is not
+    gated. The total line comes last.
+    """
     return TABLE_FUNDING.publish(Run.start(spark, data_dir, output, run_time))

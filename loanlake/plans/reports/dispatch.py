@@ -117,7 +117,11 @@ def portfolio_reports_publish(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Publish the evening's four portfolio reports, if the late load has released the day."""
+    """Publish the evening's four portfolio reports, if the late load has released the day.
+
+    They cover the tracker, its changes, the investor tape and the originators, each with two sheets
+    that appear together. Returns each sheet with the rows counted in what was written.
+    """
     run = Run.start(spark, data_dir, output, run_time)
     released = is_released(run, run.day, EVENING)
     builders = _portfolio_builders(run) if released else {}

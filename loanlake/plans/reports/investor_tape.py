@@ -135,7 +135,11 @@ def investor_tape_comparator(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Show what changed in each investor tape since the previous cycle, beside the tape itself."""
+    """Show what changed in each investor tape since the previous cycle, beside the tape itself.
+
+    A loan that came or went gives one row, and any other one row per changed field. Cells are
+    compared as they were exported, before any formatting.
+    """
     run = Run.start(spark, data_dir, output, run_time)
     sheets = {"changes": tape_changes(run.table("stored_files"))}
     return first_sheet(publish_report(run, "investor_tape", sheets, f"{run.day}/comparison"))

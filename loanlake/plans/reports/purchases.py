@@ -57,6 +57,7 @@ def investor_list(loans: DataFrame) -> DataFrame:
 
 
 def risk_score_periods(day: date) -> dict[str, Period]:
+    """The periods that are reported on ``day``, by frequency."""
     periods = {"weekly": clock.days_back(day, _WEEK_FROM, _RISK_TO)}
     if clock.is_first_working_day(day):
         periods["monthly"] = clock.previous_month(day)
@@ -91,7 +92,11 @@ def purchased_loans_weekly(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """List last week's purchased loans for an investor: on a Monday, Monday to Friday."""
+    """List last week's purchased loans for an investor: on a Monday, Monday to Friday.
+
+    The window runs from seven to three days before the run and names the report. The job fails by
+    name if a column that the investor expects is missing.
+    """
     run = Run.start(spark, data_dir, output, run_time)
     week = clock.days_back(run.day, _WEEK_FROM, _PURCHASES_TO)
     stored = read_as_stored(spark, data_dir, "purchased_loans")
@@ -107,12 +112,19 @@ def risk_score_report(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """List the risk scores of last week's loans and, on a first working day, last month's."""
+    """List the risk scores of last week's loans and, on a first working day, last month's.
+
+    Each frequency is a sheet of its own, and a loan may be on both. On other days there is no
+    monthly sheet.
+    """
     return RISK_SCORES.publish(Run.start(spark, data_dir, output, run_time))
 
 
 def report_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the date labels and reporting windows of scheduled jobs, for every purchase date."""
+    """Derive the date labels and reporting windows of scheduled jobs, for every purchase date.
+
+    Each row shows what a run on that day would use: its week, folder, title and windows.
+    """
     days = read_table(spark, data_dir, "purchased_loans").selectExpr("purchase_date AS run_date")
     sunday = dates.week_start("run_date", "Sunday")
     labels = {
@@ -130,7 +142,11 @@ def report_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_number_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render each loan's premium and rates in the text styles that the reports use."""
+    """Render each loan's premium and rates in the text styles that the reports use.
+
+    Readers are used to each report's own style, so the styles differ in rounding and signs. This
+    shows them side by side.
+    """
     loans = read_production(spark, data_dir, "purchased_loans")
     return loans.selectExpr("*", "purchase_price - initial_amount AS premium").select(
         "loan_id",

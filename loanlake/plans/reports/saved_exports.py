@@ -52,7 +52,11 @@ def latest_audit(files: DataFrame, report: str) -> DataFrame:
 def audit_report_extract(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Keep the latest Bridge and DSCR audit reports, loan data against third-party review."""
+    """Keep the latest Bridge and DSCR audit reports, loan data against third-party review.
+
+    The two exports title the same four columns differently; here they get the same names. Only each
+    directory's latest export counts, even if it is broken.
+    """
     latest = {
         report: latest_audit(_saved(spark, data_dir, f"audit_{report}"), report)
         for report in _AUDIT_TITLES
@@ -120,7 +124,11 @@ def wide_pivot_thinning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_text_to_number(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover numbers from pivot cells that hold currency signs, commas, percent signs or junk."""
+    """Recover numbers from pivot cells that hold currency signs, commas, percent signs or junk.
+
+    Each cell is read four ways: trimmed only, stripped with its sign, stripped without it, and as a
+    percentage. What is no number gives null rather than an error.
+    """
     return wide_pivot_thinning(spark, data_dir).select(
         "file_id",
         "record_no",

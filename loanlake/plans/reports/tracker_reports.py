@@ -112,6 +112,7 @@ def status_changes(rows: DataFrame, days: Sequence[date]) -> DataFrame:
 
 
 def change_summary(changes: DataFrame) -> DataFrame:
+    """Loans and balance per kind of change and pair of buckets, with a grand total."""
     labels = ["change_kind", "previous_mba", "current_mba"]
     lines = changes.groupBy(labels).agg(
         F.count("*").alias("loan_count"),
@@ -155,6 +156,7 @@ def maturing_loans(rows: DataFrame) -> DataFrame:
 
 
 def maturity_bands(loans: DataFrame) -> DataFrame:
+    """The :func:`maturing_loans` per originator and band, with the share of the balance."""
     whole = F.sum("upb").over(Window.partitionBy("originator"))
     return (
         loans.groupBy("originator", "band")
@@ -189,7 +191,11 @@ def status_tracker_export(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Export the latest tracker loan by loan with purchase data, filed under its tracker day."""
+    """Export the latest tracker loan by loan with purchase data, filed under its tracker day.
+
+    Every tracker row appears once. A loan that was bought under several rows shows its earliest
+    purchase date and its greatest amount.
+    """
     run = Run.start(spark, data_dir, output, run_time)
     rows, day = _latest_day(run)
     sheets = {"loans": loan_sheet(rows, run.production("purchased_loans"))}
@@ -203,7 +209,11 @@ def status_summary_side_by_side(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Set the latest delinquency summaries of all, Bridge and DSCR loans next to each other."""
+    """Set the latest delinquency summaries of all, Bridge and DSCR loans next to each other.
+
+    Each summary lists only the buckets it has, so one line can show different buckets. The written
+    sheet has two blank columns between the summaries.
+    """
     run = Run.start(spark, data_dir, output, run_time)
     rows, _ = _latest_day(run)
     sheet = first_sheet(publish_report(run, "status_summary", {"summary": summary_sheet(rows)}))
@@ -217,7 +227,11 @@ def status_comparator(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """List the loans that came, went or changed bucket between the two latest tracker days."""
+    """List the loans that came, went or changed bucket between the two latest tracker days.
+
+    It is the servicing team's list for the day. Of a loan listed twice on a day, the last row
+    counts.
+    """
     run = Run.start(spark, data_dir, output, run_time)
     return first_sheet(publish_report(run, "status_comparator", {"loans": _latest_changes(run)}))
 
@@ -229,7 +243,11 @@ def status_comparator_summary(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Count the day's moves between buckets, and publish them with the loans behind them."""
+    """Count the day's moves between buckets, and publish them with the loans behind them.
+
+    A loan that is gone counts with its last balance, any other with its present one. A grand total
+    line follows.
+    """
     run = Run.start(spark, data_dir, output, run_time)
     changes = durable(_latest_changes(run))
     sheets = {"summary": change_summary(changes), "loans": changes}
@@ -243,7 +261,11 @@ def originator_delinquency(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Measure each originator's seriously delinquent share on every tracker day, and rank them."""
+    """Measure each originator's seriously delinquent share on every tracker day, and rank them.
+
+    Serious means 60 days past due or worse. The share is of the balance, whereas the rank goes by
+    the number of such loans; ties share a rank.
+    """
     run = Run.start(spark, data_dir, output, run_time)
     sheets = {"delinquency": originator_ranking(run.table("payment_status"))}
     return first_sheet(publish_report(run, "originator_delinquency", sheets))
@@ -256,7 +278,11 @@ def originator_maturity(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Show how much of each originator's balance is past maturity or falls due soon."""
+    """Show how much of each originator's balance is past maturity or falls due soon.
+
+    Bands count the days from the latest tracker day: past, up to 90, up to 365, later, or unknown.
+    The loans behind them are a second sheet.
+    """
     run = Run.start(spark, data_dir, output, run_time)
     rows, _ = _latest_day(run)
     loans = maturing_loans(rows)

@@ -240,7 +240,11 @@ def weekly_trend_report(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Stack weekly purchases, payoffs, rates and premium by product into one ordered table."""
+    """Stack weekly purchases, payoffs, rates and premium by product into one ordered table.
+
+    Rates are weighted by maximum balance, and empty weeks are included so that the series have no
+    gaps. A second sheet has the weeks as columns.
+    """
     return WEEKLY_TREND.publish(Run.start(spark, data_dir, output, run_time))
 
 

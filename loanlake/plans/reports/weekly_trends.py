@@ -29,6 +29,7 @@ def _by_week(loans: DataFrame, *keys: str) -> GroupedData:
 
 
 def merchant_states(loans: DataFrame) -> DataFrame:
+    """The merchant channel's purchases per week, with one column for each main state."""
     state = F.col("state_code")
     weekly = _by_week(loans.where("channel = 'Merchant'")).agg(
         *(money_total("max_amount", state == s).alias(f"amount_{s.lower()}") for s in MAIN_STATES),
@@ -123,7 +124,10 @@ def merchant_weekly_purchases(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Tabulate the merchant channel's weekly purchases in its seven main states and the rest."""
+    """Tabulate the merchant channel's weekly purchases in its seven main states and the rest.
+
+    Weeks run from Monday to Sunday, empty ones included. A second sheet has the weeks as columns.
+    """
     return MERCHANT_PURCHASES.publish(Run.start(spark, data_dir, output, run_time))
 
 
@@ -155,7 +159,11 @@ def merchant_rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each originator's four-week average against four weeks earlier and the year before."""
+    """Track each originator's four-week average against four weeks earlier and the year before.
+
+    A series starts with the originator's first purchase and runs to the last week of all, so an
+    originator who stops selling shows as a decline.
+    """
     loans = read_production(spark, data_dir, "purchased_loans").where("originator IS NOT NULL")
     weekly = _by_week(loans, "originator").agg(money_total("max_amount").alias("amount"))
     last_week = loans.select(week_start(F.max("purchase_date"))).scalar()
@@ -179,7 +187,11 @@ def uk_weekly_trend(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Follow UK purchases, draws and payoffs in dollars from raw workbooks to four-week trends."""
+    """Follow UK purchases, draws and payoffs in dollars from raw workbooks to four-week trends.
+
+    ``ratio_4`` compares the four-week mean with that of four weeks earlier; 1 means no change. A
+    second sheet has the weeks as columns.
+    """
     return UK_TREND.publish(Run.start(spark, data_dir, output, run_time))
 
 
@@ -190,5 +202,9 @@ def uk_weekly_rate_trend(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Follow the UK lender's weighted-average interest rate by product and week."""
+    """Follow the UK lender's weighted-average interest rate by product and week.
+
+    Each book reports its own rate, so the books are weighted by that week's purchases. A second
+    sheet has the weeks as columns.
+    """
     return UK_RATE_TREND.publish(Run.start(spark, data_dir, output, run_time))

@@ -58,7 +58,11 @@ def approx_distinct_loans(
 
 
 def approx_balance_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median, 90th and 99th percentile of balances per tracker day and product."""
+    """Estimate the median, 90th and 99th percentile of balances per tracker day and product.
+
+    Each balance enters one sketch, and the sketches are merged for the total, so no rows are
+    shuffled. The estimates are real balances; on large days they may differ from run to run.
+    """
     rows = read_table(spark, data_dir, "payment_status")
     known = rows.where("upb_actual_ending IS NOT NULL AND NOT isnan(upb_actual_ending)")
     sketches = known.groupBy(tracker.day_text(), tracker.product_group().alias("own")).agg(

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from loanlake.clock import DEFAULT_RUN_TIME
 from loanlake.functions.dates import wall_time
 from loanlake.functions.expressions import constant
+from loanlake.parallel import together
 from loanlake.sinks.tables import StoredTable
 from loanlake.sources import tracker
 from loanlake.sources.tables import read_table
@@ -150,8 +152,8 @@ def monthly_delinquency_rollup(
     already stored is never appended again, so a stop between the two doubles nothing.
     """
     job = MonthlyRollup(read_table(spark, data_dir, "payment_status"), output_folder(spark, output))
-    job.list_undated_files()
-    job.run(run_time.date(), job.last_run_no() + 1)
+    roll_up = partial(job.run, run_time.date(), job.last_run_no() + 1)
+    together(spark, [roll_up, job.list_undated_files])
     return job.rollup()
 
 

@@ -55,7 +55,11 @@ def transition_matrix(moves: DataFrame) -> np.ndarray:
 def delinquency_roll_rates(
     spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Measure for every closed month how loans roll to another bucket or leave the book."""
+    """Measure for every closed month how loans roll to another bucket or leave the book.
+
+    A month is represented by its last tracker day. The rates of one month and starting bucket add
+    up to 1, and are the basis of the projection.
+    """
     rows = read_table(spark, data_dir, "payment_status")
     starting = "sum(loan_count) OVER (PARTITION BY from_month, from_bucket)"
     return (
@@ -98,7 +102,11 @@ def delinquency_projection(
 def vintage_delinquency(
     spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Compare purchase quarters by how delinquent their loans are at the same age in months."""
+    """Compare purchase quarters by how delinquent their loans are at the same age in months.
+
+    Older loans have had longer to fall behind, so only equal ages show whether underwriting has
+    changed. Serious means 60 days past due or worse.
+    """
     rows = read_table(spark, data_dir, "payment_status")
     closing_rows = tracker.rows_on(rows, tracker.closed_months(rows, run_time.date()))
     purchases = (

@@ -53,6 +53,7 @@ def position_of(name: str | Column) -> Column:
 
 
 def missing_columns(required: Sequence[str]) -> Column:
+    """The ``required`` names that a table's header lacks."""
     return F.array_except(constant(list(required), "array<string>"), "header.name")
 
 

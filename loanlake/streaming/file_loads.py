@@ -73,7 +73,11 @@ def stream_replace_by_date(
     run_time: datetime = DEFAULT_RUN_TIME,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep one load per report and day current while files and resends arrive out of order."""
+    """Keep one load per report and day current while files and resends arrive out of order.
+
+    The ledger knows which file holds each day. An older or a rejected file therefore replaces
+    nothing, and only the affected report and day are rewritten.
+    """
     run = Run.start(spark, data_dir, output, run_time)
 
     def load(files: DataFrame) -> None:
