@@ -133,7 +133,7 @@ RESENT_REPORTS = Feed(
     claims="contains(file_path, 'Elm/')",
     read=_read_resent_reports,
     policy=latest_per("folder", "ingestion_date"),
-    split_by=("folder",),
+    split_by="folder",
 )
 PROPERTY_DATA = Feed(
     name="property_data_bronze",
@@ -190,6 +190,8 @@ def replace_by_date_bronze(
     """Load the servicer Elm's daily reports; a resent file replaces that report's day.
 
     A resend that is rejected replaces nothing. Missing values are stored as the text ``nan``.
+    Each report and day is a partition, unless there are thousands from the start; then reports
+    share partitions, and a replacement carries the others' rows over unchanged.
     """
     bronze = RESENT_REPORTS.load(Run.start(spark, data_dir, output, run_time))
     return bronze.records().select("file_id", "folder", "ingestion_date", *CELLS)

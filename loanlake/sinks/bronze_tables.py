@@ -1,7 +1,7 @@
 """The Parquet tables of one feed: where they lie, and how rows get in and out of them."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from loanlake.operators.joins import with_keys_in, without_keys_in
 from loanlake.parallel import together
 from loanlake.sinks.layouts import TableLayout
 from loanlake.sinks.tables import StoredTable
+from loanlake.sinks.upserts import DEFAULT_BUCKETS, key_bucket, noted_buckets
 from loanlake.storage import path_segment
 from loanlake.workspace import durable, split_up
 
@@ -33,6 +34,12 @@ STAGING_FOLDER = "to-process-v2"
 _ORIGIN = ["_file_id", "_part"]
 _LINEAGE = {"_file_id": "bigint", "_part": "string", "_record_no": "int"}
 
+# A table that is split by a column gets a partition for nearly every file. Beyond this many files
+# in its first load, the column's values share hash buckets, one for every so many rows.
+MAX_SPLIT_FILES = 2000
+_ROWS_PER_BUCKET = 50_000_000
+_BUCKET = "split_bucket"
+
 ColumnTypes = Mapping[str, str]
 
 
@@ -41,25 +48,25 @@ class TableSpec:
     """What a feed's tables have beside the text columns of its files.
 
     ``columns`` are typed columns, such as stamps; ``columns_of_table`` names the tables that have
-    others. ``split_by`` are text columns that partition above the day.
+    others. ``split_by`` is a text column that partitions above the day.
     """
 
     columns: ColumnTypes = field(default_factory=dict)
     columns_of_table: Mapping[str, ColumnTypes] = field(default_factory=dict)
-    split_by: tuple[str, ...] = ()
+    split_by: str | None = None
 
     def added_columns(self, table_name: str) -> ColumnTypes:
         return {
             **self.columns_of_table.get(table_name, self.columns),
             **_LINEAGE,
-            **dict.fromkeys(self.split_by, "string"),
+            **({self.split_by: "string"} if self.split_by else {}),
             "ingestion_date": "date",
         }
 
     def reserved_names(self) -> list[str]:
         """The names that a file's own columns cannot be stored under."""
         tables = ("", *self.columns_of_table)
-        return sorted({name for table in tables for name in self.added_columns(table)})
+        return sorted({_BUCKET, *(name for table in tables for name in self.added_columns(table))})
 
 
 def table_target(source: str, table: str) -> Column:
@@ -134,18 +141,27 @@ class BronzeTables:
             *(f"CAST({name} AS {data_type})" for name, data_type in added.items()),
         ).toDF(*layout.columns, *added)
         table = self._table(layout)
+        if _BUCKET in table.partition_by:
+            buckets = max(DEFAULT_BUCKETS, layout.row_count // _ROWS_PER_BUCKET)
+            named = named.withColumn(_BUCKET, key_bucket(table, self._spec.split_by, buckets))
         table.append_missing(named, list(_LINEAGE), layout.covers_row(), layout.row_count)
 
     def _table(self, layout: TableLayout) -> StoredTable:
         between = "" if layout.name in DIRECT_TABLES else f"/{STAGING_FOLDER}"
         target = f"{path_segment(layout.source)}{between}/{path_segment(layout.name)}"
-        partition_by = (*self._spec.split_by, "ingestion_date")
-        return StoredTable(self._spark, f"{self._output}/bronze/{target}", partition_by)
+        table = StoredTable(self._spark, f"{self._output}/bronze/{target}", ("ingestion_date",))
+        if self._spec.split_by is None:
+            return table
+        starts_large = layout.file_count > MAX_SPLIT_FILES and not table.exists()
+        split_by = _BUCKET if starts_large or noted_buckets(table) else self._spec.split_by
+        return replace(table, partition_by=(split_by, "ingestion_date"))
 
     def _read(self, layout: TableLayout) -> DataFrame:
+        table = self._table(layout)
+        bucket = {_BUCKET: "int"} if _BUCKET in table.partition_by else {}
         own = [T.StructField(name, T.StringType()) for name in layout.columns]
-        added = T.StructType.fromDDL(_ddl(self._added(layout)))
-        return self._table(layout).read(T.StructType(own + added.fields))
+        added = T.StructType.fromDDL(_ddl({**self._added(layout), **bucket}))
+        return table.read(T.StructType(own + added.fields))
 
     def _added(self, layout: TableLayout) -> ColumnTypes:
         return self._spec.added_columns(layout.name)

@@ -26,6 +26,7 @@ class TableLayout:
     keys: list[str]
     days: Period
     file_ids: tuple[int, int]
+    file_count: int
     row_count: int
     header_cells: int
 
@@ -68,6 +69,7 @@ def table_layouts(entries: DataFrame) -> list[TableLayout]:
             F.expr("max(ingestion_date) AS last_day"),
             F.expr("min(file_id) AS first_id"),
             F.expr("max(file_id) AS last_id"),
+            F.expr("sum(if(place > 0, 0, 1)) AS file_count"),
             F.expr("sum(if(place > 0, 0, row_count)) AS row_count"),
             F.expr("count(*) AS header_cells"),
         )
@@ -91,6 +93,7 @@ def _layout(source: str, name: str, spellings: Sequence[Row]) -> TableLayout:
         keys=list(columns),
         days=Period(min(s.first_day for s in spellings), max(s.last_day for s in spellings)),
         file_ids=(min(s.first_id for s in spellings), max(s.last_id for s in spellings)),
+        file_count=sum(spelling.file_count for spelling in spellings),
         row_count=sum(spelling.row_count for spelling in spellings),
         header_cells=sum(spelling.header_cells for spelling in spellings),
     )

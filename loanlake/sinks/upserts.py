@@ -20,12 +20,15 @@ def key_bucket(table: StoredTable, key: str, buckets: int = DEFAULT_BUCKETS) ->
     The number of ``buckets`` is noted beside a new table. For an existing one the noted number
     counts, because any other would look for its keys in the wrong places.
     """
-    notes = f"{table.path}.buckets"
-    if noted := storage.child_names(table.spark, notes):
-        buckets = int(noted[0])
-    else:
-        storage.create_marker(table.spark, f"{notes}/{buckets}")
-    return F.pmod(F.xxhash64(key), buckets).cast("int").alias("bucket")
+    if noted_buckets(table) is None:
+        storage.create_marker(table.spark, f"{table.path}.buckets/{buckets}")
+    return F.pmod(F.xxhash64(key), noted_buckets(table)).cast("int").alias("bucket")
+
+
+def noted_buckets(table: StoredTable) -> int | None:
+    """The number of buckets that :func:`key_bucket` has given a table, if it has."""
+    noted = storage.child_names(table.spark, f"{table.path}.buckets")
+    return int(noted[0]) if noted else None
 
 
 def merge_into(

@@ -12,5 +12,6 @@ FROM (
         coalesce(mba IN ('60-89', '90-119', '120+', 'REO'), false) AS is_serious
     FROM payment_status
     WHERE contains(file_name, '.xlsx')
+        AND regexp_matches(file_name, '^[^/]*/[^/]*/[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}(/|$)')
 )
-WHERE file_date IS NOT NULL
+WHERE year(file_date) > 0

@@ -76,7 +76,7 @@ def stream_replace_by_date(
     """Keep one load per report and day current while files and resends arrive out of order.
 
     The ledger knows which file holds each day. An older or a rejected file therefore replaces
-    nothing, and only the affected report and day are rewritten.
+    nothing, and only the partition of the affected report and day is rewritten.
     """
     run = Run.start(spark, data_dir, output, run_time)
 

@@ -3,6 +3,7 @@
 import io
 import re
 import zipfile
+import zlib
 from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import groupby
@@ -158,12 +159,20 @@ def csv_type_inference(data):
             yield file.id, place, name, kind, len(cells), len(table.records) - len(cells)
 
 
+def _sound_archive(content):
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        return archive if archive.testzip() is None else None
+    except (zipfile.BadZipFile, zlib.error, ValueError):
+        return None
+
+
 def zip_archive_bronze(data):
     for file in data.files(r"Cedar/.*\.zip\Z"):
         day = read_date(find(r"\d{8}", file.name), "yyyyMMdd")
-        if not day or not zipfile.is_zipfile(io.BytesIO(file.file_bytes)):
+        archive = _sound_archive(file.file_bytes)
+        if not day or not archive:
             continue
-        archive = zipfile.ZipFile(io.BytesIO(file.file_bytes))
         for member in archive.infolist():
             name = member.filename.split("/")[-1].replace("ByClient", "")
             folder = find(r"\A\d{8}_(.+)\.csv\Z", name)

@@ -48,6 +48,7 @@ def awkward_tables():
     tables = Tables()
     for add in (_rules, _csv_files, _exports, _json, _workbooks, _lenders, _uk, _storage, _loans):
         add(tables)
+    _damaged_archive(tables)
     return tables
 
 
@@ -107,6 +108,12 @@ def _csv_files(tables):
         tables.file("property-data/input/book/value_info.csv", content, at=at)
 
 
+def _damaged_archive(tables):
+    whole = zipped({"20240601_Fees.csv": "a\n1\n", "20240601_Draws.csv": "a\n2\n"})
+    second = whole.rindex(b"PK\x03\x04")
+    tables.file("Cedar/20240601_half.zip", whole[:second] + b"??" + whole[second + 2 :])
+
+
 def _exports(tables):
     titles = (
         "Loan Number,Originator,State,Zip Code,Note Date,Current Maturity Date,UPB Actual Ending"

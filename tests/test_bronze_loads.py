@@ -3,12 +3,14 @@
 import csv
 import json
 from datetime import date, datetime
+from unittest import mock
 
 import pytest
 
 from loanlake.jobs import JOBS
 from loanlake.plans.ingest.api_replies import judge_replies, reply_groups, write_envelopes
 from loanlake.plans.ingest.landing_folder import ingest_landing_folder
+from loanlake.sinks import bronze_tables
 from loanlake.sinks.bronze import Bronze
 from loanlake.sinks.bronze_tables import BronzeTables
 from loanlake.sinks.editions import current_edition, read_published
@@ -109,6 +111,20 @@ def test_rows_of_a_stopped_load_go_if_their_file_is_resent_meanwhile(run, tables
     assert stored_values(output / "bronze", "loan") == ["new"]
 
 
+def test_very_many_reports_share_partitions_and_are_still_replaced_one_by_one(run, tables, output):
+    for number in range(40):
+        tables.file(f"Elm/Report{number}_060324.csv", report(f"{number:02d}"))
+    with mock.patch.object(bronze_tables, "MAX_SPLIT_FILES", 39):
+        run(RESENT)
+    before = data_files(output / "bronze")
+    assert len(before) <= 16
+
+    tables.file("Elm/Report0_060324.csv", report("new"))
+    expected = [*(f"{number:02d}" for number in range(1, 40)), "new"]
+    assert first_cells(run(RESENT)) == stored_values(output / "bronze", "loan") == expected
+    assert len(before - data_files(output / "bronze")) == 1
+
+
 def test_a_resent_report_replaces_only_its_own_day(run, tables, output):
     reports = output / "bronze/Elm/to-process-v2/reports"
     tables.file("Elm/Trial_060324.csv", report("old", "old"), at="2024-06-03")
