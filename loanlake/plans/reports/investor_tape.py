@@ -14,8 +14,9 @@ from loanlake.operators.picks import top_rows
 from loanlake.plans.reports.report import first_sheet, publish_report
 from loanlake.plans.run import Run
 from loanlake.sources.csv_files import csv_records, csv_tables
-from loanlake.sources.files import FILE_ORDER, current_files
+from loanlake.sources.files import FILE_ORDER, current_files, for_files
 from loanlake.sources.headers import missing_columns, name_cells, pick_columns, rename_columns
+from loanlake.workspace import durable
 
 _IS_TAPE = "startswith(file_path, 'saved-reports/investor_tape/')"
 _VIEW_PREFIX = "Investor Tape "
@@ -80,7 +81,8 @@ def tape_changes(files: DataFrame) -> DataFrame:
         .where("tapes = 2")
     )
     titles = [_VIEW_PREFIX + name for name in ("Loan Number", *_WATCHED)]
-    records = csv_records(pick_columns(csv_tables(files.join(pairs, "file_id")), titles))
+    tapes = csv_tables(for_files(files, durable(pairs), "directory", "age"))
+    records = csv_records(pick_columns(tapes, titles))
     changed = ", ".join(
         f"array('{name}', 'changed', old[{i}], new[{i}])" for i, name in enumerate(_WATCHED, 1)
     )

@@ -10,10 +10,10 @@ from loanlake.plans.reports.report import all_sheets
 from loanlake.plans.reports.weekly_trends import MAIN_STATES
 from loanlake.sinks.editions import publish
 from loanlake.sources.csv_files import csv_records, sound_csv_tables
-from loanlake.sources.files import FILE_ORDER
+from loanlake.sources.files import FILE_ORDER, for_files
 from loanlake.sources.headers import keep_columns, name_cells, pick_columns
 from loanlake.sources.tables import read_table
-from loanlake.workspace import output_folder
+from loanlake.workspace import durable, output_folder
 
 # Each audit report's view prefix, and its titles for the four uniform columns.
 _AUDIT_COLUMNS = ("loan_id", "loan_field", "loan_info", "tpr")
@@ -42,7 +42,7 @@ def latest_audit(files: DataFrame, report: str) -> DataFrame:
     prefix, titles = _AUDIT_TITLES[report]
     versions = files.select(directory().alias("directory"), *FILE_ORDER)
     latest = top_rows(versions, ["directory"], [F.desc(name) for name in FILE_ORDER])
-    tables = sound_csv_tables(files.join(latest, "file_id", "left_semi"))
+    tables = sound_csv_tables(for_files(files, durable(latest)))
     records = csv_records(pick_columns(tables, [prefix + title for title in titles]))
     return name_cells(records, _AUDIT_COLUMNS).selectExpr(
         "file_id", f"'{report}' AS report", *_AUDIT_COLUMNS

@@ -23,7 +23,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_ROWS_PER_TASK = 500_000
+_SMALL_WRITE_ROWS = 500_000
+_ROWS_PER_SMALL_FILE = 50
+_MAX_SMALL_WRITE_TASKS = 64
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,7 @@ class StoredTable:
         return rows if schema is None else rows.selectExpr(*map(quoted, schema.names))
 
     def append(self, rows: DataFrame, row_count: int | None = None) -> None:
-        """Add ``rows``. A known ``row_count`` lets a small write use all cores."""
+        """Add ``rows``. A known ``row_count`` lets a small write use several cores."""
         self._finish_rewrite()
         self._writer(rows, row_count).mode("append").parquet(self.path)
 
@@ -122,8 +124,10 @@ class StoredTable:
         if FILE_SLOT in rows.columns:
             tasks = max(cores, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
             rows = rows.repartition(tasks, *self.partition_by, FILE_SLOT).drop(FILE_SLOT)
-        elif self.partition_by and row_count is not None and row_count <= _ROWS_PER_TASK:
-            rows = rows.repartition(cores, *self.partition_by)
+        elif self.partition_by and row_count is not None and row_count <= _SMALL_WRITE_ROWS:
+            # Creating the files is all the work of a small write, so a few tasks share that.
+            tasks = min(cores, _MAX_SMALL_WRITE_TASKS, 1 + row_count // _ROWS_PER_SMALL_FILE)
+            rows = rows.repartition(tasks, *self.partition_by)
         else:
             # Gathers each partition into few files, yet spreads a hot one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
