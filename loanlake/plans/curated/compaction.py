@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanlake.operators.columns import fixed_rows
 from loanlake.operators.joins import broadcast_if_few
 from loanlake.session import prepared
 from loanlake.sinks.tables import FILE_SLOT, StoredTable
@@ -19,6 +20,8 @@ _LISTING = "path string, modificationTime timestamp, length bigint, content bina
 def partition_sizes(table: StoredTable) -> DataFrame:
     """The number and the bytes of the data files in each partition, from the listing alone."""
     columns = ", ".join(f"{name} string" for name in table.partition_by)
+    if not table.partition_values():
+        return fixed_rows(table.spark, [], f"{columns}, data_files int, bytes bigint")
     files = table.spark.read.format("binaryFile").schema(f"{_LISTING}, {columns}")
     return (
         files.load(table.path)

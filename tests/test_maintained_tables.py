@@ -75,6 +75,10 @@ def test_compaction_keeps_all_rows_and_skips_compact_days(spark, scattered, outp
     assert not list(output.glob("_rewrites/*"))
 
 
+def test_a_table_without_rows_needs_no_compaction(spark, tmp_path):
+    assert_rows(compact_table(spark, str(tmp_path)), [])
+
+
 def test_compaction_never_makes_more_files(spark, scattered, output):
     day_bytes = sum(file.stat().st_size for file in data_files(output / "day=01"))
     compact_table(spark, scattered.path, partition_by=["day"], target_file_bytes=day_bytes * 2 // 3)
