@@ -66,7 +66,10 @@ class Texts:
 
     def runs(self, table: bytes) -> Spans:
         """The maximal runs of a :func:`byte_class` that excludes the line feed."""
-        inside = self.mask(table)
+        return self.runs_where(self.mask(table))
+
+    def runs_where(self, inside: np.ndarray) -> Spans:
+        """The maximal runs of a mask over all bytes that is false between the texts."""
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts, ends = edges[::2] + 1, edges[1::2] + 1
         return Spans(starts, ends, np.searchsorted(starts, self.bounds))
