@@ -1,17 +1,21 @@
 """The corpus tables, the identity of their rows, and checkpoints between the phases of a job."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake import storage
 from loanlake.functions.expressions import column
 from loanlake.operators.joins import broadcast_if_few
 from loanlake.session import prepared
-from loanlake.workspace import durable
+from loanlake.workspace import durable, scratch_folder
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Parquet would otherwise buffer a hundred rows before it looks at their size.
+_LONG_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,23 +42,38 @@ def id_remainder(modulus: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus
 
 
-def settled(rows: DataFrame) -> DataFrame:
-    """A reliable checkpoint of ``rows``, after which Spark frees the shuffles that led to it.
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of each action in the block as soon as the action ends.
 
-    Otherwise those stay until the next garbage collection, and the disk that a job needs is the
-    sum over its phases instead of the largest.
+    Otherwise they stay until the next garbage collection, and the disk that a job needs is the sum
+    over its phases instead of the largest. A DataFrame takes the setting when it is created.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        # A DataFrame takes the setting when it is created.
-        freeing = rows.select("*")
+        yield
     finally:
-        conf.set(_FREE_SHUFFLES, before)
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
+def settled(rows: DataFrame) -> DataFrame:
+    """A reliable checkpoint of ``rows``, after which the shuffles that led to it are freed."""
+    with freeing_shuffles(rows.sparkSession):
+        freeing = rows.select("*")
     return durable(freeing)
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Bulky ``rows`` computed once into a scratch table, which goes when the block ends."""
+    spark = rows.sparkSession
+    with scratch_folder(spark) as folder:
+        with freeing_shuffles(spark):
+            storage.writer(rows).options(**_LONG_ROWS).parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Narrow ``rows`` computed once, and marked for broadcast if their count allows it."""
     rows = settled(rows)
