@@ -1,9 +1,9 @@
 """Each operator applied to a whole table of a corpus folder, with a compact result per row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.llm import quality
+from loanlake.llm import quality, toxicity
 from loanlake.llm.corpus import id_remainder, read_corpus_table
 from loanlake.llm.decontamination import find_contamination
 from loanlake.llm.html_text import extract_main_text
@@ -11,6 +11,12 @@ from loanlake.llm.language_id import fit_language_model, identify_languages
 from loanlake.llm.minhash import MinHash
 from loanlake.llm.mixing import Mixture, cycling_weights, plan_mixture
 from loanlake.llm.near_duplicates import find_near_duplicates
+from loanlake.llm.ngram_model import fit_ngram_model, score_corpus
+from loanlake.llm.pii.candidates import KINDS
+from loanlake.llm.pii.examples import made_up_examples
+from loanlake.llm.pii.redaction import find_personal_data, fit_span_model
+from loanlake.llm.repeats import remove_repeats
+from loanlake.llm.token_blocks import encode_corpus
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +46,46 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *quality.COUNTS, "base_failed", "kept", failed_rules)
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data: counts and a hash of the certain spans, and all."""
+    model = fit_span_model(made_up_examples(spark))
+    found = find_personal_data(read_corpus_table(spark, data_dir, "documents"), model)
+    certain = F.filter("spans", lambda span: span.is_certain)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long")
+
+    def entry(span: Column) -> Column:
+        rank = F.array_position(F.lit(list(KINDS)), span.kind)
+        text = F.concat_ws(":", span.kind, span.start, span.end)
+        return F.struct(rank, span.start, span.end, text.alias("text"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.sort_array(F.transform(spans, entry)).text, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's log10 probability under trigrams learned from all but a ``held_out`` seventh."""
+    held_out = id_remainder(7).eqNullSafe(2)
+    corpus = encode_corpus(read_corpus_table(spark, data_dir, "documents"), learn_from=~held_out)
+    return score_corpus(fit_ngram_model(corpus), corpus).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(corpus.vocabulary.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, linking those whose three-word shingles are 85% similar or more."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -57,12 +103,36 @@ def source_mix_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_mixture(read_corpus_table(spark, data_dir, "documents")).usage()
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is toxic, decided after its chances of insult and of contempt."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    sample = toxicity.labelled_sample(docs, read_corpus_table(spark, data_dir, "labels"))
+    categories = [*toxicity.CATEGORY_SEEDS, "toxic"]
+    chain = toxicity.fit_chain(toxicity.with_seeded_categories(sample), categories)
+    return toxicity.score_toxicity(docs, chain).select(
+        "doc_id",
+        (F.col("toxic_score") >= 0.5).alias("toxic"),
+        *(f"{name}_score" for name in reversed(categories)),
+    )
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, and its length."""
     pages = read_corpus_table(spark, data_dir, "pages")
     return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that recur, and a hash of what is left."""
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, from a model that never saw the fifth that is ``held_out``."""
     docs = read_corpus_table(spark, data_dir, "documents")
