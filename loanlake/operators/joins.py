@@ -1,4 +1,4 @@
-"""Joins that only filter, and broadcasts that rest on a count."""
+"""Joins that only filter, broadcasts that rest on a count, and joins that survive a hot key."""
 
 from collections.abc import Sequence
 
@@ -19,6 +19,15 @@ def broadcast_if_few(lookup: DataFrame, item_count: int) -> DataFrame:
     return F.broadcast(lookup) if item_count <= MAX_BROADCAST_ITEMS else lookup
 
 
+def splittable(summary: DataFrame) -> DataFrame:
+    """An aggregate by some key, fit to be joined back to rows among which one key may be hot.
+
+    Adaptive execution splits a skewed join only if both sides come straight from its own shuffle.
+    An aggregate is partitioned by the key already and would get none, so it is dealt anew.
+    """
+    return summary.hint("rebalance")
+
+
 def with_keys_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key, nulls included, occurs in ``others``."""
     return _filtered(rows, others, key, "left_semi")
