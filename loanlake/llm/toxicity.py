@@ -187,7 +187,7 @@ def _label_rows(labels: pa.Array, n_categories: int) -> np.ndarray:
 
 
 def _telling_terms(sample: DataFrame, n_categories: int, max_terms: int) -> np.ndarray:
-    """The terms whose documents differ most significantly from all in the share of a category."""
+    """The most significant of the terms that at least double the odds of some category."""
     names = [f"{kind}_{number}" for kind in ("positive", "negative") for number in range(n_categories)]
 
     def count_documents(batches):
@@ -206,15 +206,15 @@ def _telling_terms(sample: DataFrame, n_categories: int, max_terms: int) -> np.n
             F.when(count > 0, count * F.log(count / ((positive + negative) * expected))).otherwise(0)
             for count, expected in ((positive, share), (negative, 1 - share))
         )
-        return 2 * sum(parts)
+        return F.when(positive / share >= 2 * negative / (1 - share), 2 * sum(parts))
 
     shares = sample.agg(*(F.avg(F.col("labels")[number]) for number in range(n_categories))).first()
-    statistics = [statistic(number, share or 0.0) for number, share in enumerate(shares)]
+    statistics = [statistic(*pair) for pair in enumerate(shares) if 0 < (pair[1] or 0) < 1]
     chosen = (
         sample.mapInArrow(count_documents, ", ".join(f"{name} long" for name in ["term", *names]))
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in names))
-        .select("term", F.array_max(F.array(*statistics)).alias("statistic"))
+        .select("term", F.array_max(F.array(F.lit(0.0), *statistics)).alias("statistic"))
         .where(F.col("statistic") >= _SIGNIFICANT)
         .orderBy(F.desc("statistic"), "term")
         .limit(max_terms)
