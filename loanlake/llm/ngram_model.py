@@ -169,8 +169,10 @@ def _shard_bounds(blocks: DataFrame, order: int, shard_tokens: int) -> np.ndarra
             yield pa.record_batch({"ngram": ngrams})
 
     numbered = number_all(settled(blocks.mapInArrow(sample, "ngram array<long>")), ["ngram"], "n")
-    chosen = numbered.where(f"n > 0 AND n % {shard_tokens // step} = 0").select("ngram").distinct()
-    return np.array(sorted(ngram for (ngram,) in chosen.collect()), np.int64).reshape(-1, order).T
+    chosen = numbered.where(f"n % {shard_tokens // step} = 0").select("ngram").distinct()
+    # The lowest sample opens no shard, so that the first one is never empty.
+    bounds = sorted(ngram for (ngram,) in chosen.collect())[1:]
+    return np.array(bounds, np.int64).reshape(-1, order).T
 
 
 def _count_shards(blocks: DataFrame, bounds: np.ndarray) -> DataFrame:
