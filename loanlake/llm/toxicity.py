@@ -62,10 +62,15 @@ class ClassifierChain:
     weights: dict[str, np.ndarray]
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> DataFrame:
-    """The text and the label columns of at most ``max_documents`` ids, drawn by their hash."""
-    known = labels.where(F.col("doc_id").isNotNull()).drop("text")
-    drawn = known.orderBy(F.xxhash64("doc_id"), *known.columns).limit(max_documents)
+def labelled_sample(
+    docs: DataFrame,
+    labels: DataFrame,
+    categories: Sequence[str] = ("toxic",),
+    max_documents: int = 20_000,
+) -> DataFrame:
+    """The text and the ``categories`` of at most ``max_documents`` ids, drawn by their hash."""
+    known = labels.select("doc_id", *categories).where(F.col("doc_id").isNotNull())
+    drawn = known.orderBy(F.xxhash64("doc_id"), *categories).limit(max_documents)
     return docs.select("doc_id", "text").join(lookup_table(drawn), "doc_id")
 
 
