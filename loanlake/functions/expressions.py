@@ -20,6 +20,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def named(name: str) -> Column:
+    """The column of a name from data. In SQL text, Spark would expand any ``${...}`` in it."""
+    return F.col(quoted(name))
+
+
 def sql_text(value: str) -> str:
     """Any text as a SQL string literal."""
     return "'" + re.sub(r"[\\'$]", lambda found: f"\\u{ord(found[0]):04x}", value) + "'"

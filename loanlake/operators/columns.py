@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanlake.functions.expressions import constant, quoted
+from loanlake.functions.expressions import constant, named, quoted
 from loanlake.functions.formats import as_text
 from loanlake.functions.names import NameRule
 
@@ -33,7 +33,7 @@ def require_columns(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     missing = [name for name in required if name not in rows.columns]
     if missing:
         raise MissingColumnsError(f"missing required columns: {', '.join(missing)}")
-    return rows.selectExpr(*map(quoted, required))
+    return rows.select(*map(named, required))
 
 
 def require_values(rows: DataFrame, schema: str) -> DataFrame:
@@ -41,7 +41,7 @@ def require_values(rows: DataFrame, schema: str) -> DataFrame:
     fields = T.StructType.fromDDL(schema)
     checked = {
         field.name: F.coalesce(
-            F.col(quoted(field.name)).cast(field.dataType),
+            named(field.name).cast(field.dataType),
             F.raise_error(f"required column {field.name} is null"),
         )
         for field in fields
@@ -58,15 +58,15 @@ def rename_by_rule(rows: DataFrame, rule: NameRule) -> DataFrame:
 def flatten(rows: DataFrame, separator: str = "_") -> DataFrame:
     """One column per nested field at any depth, named by its path. Lists stay whole."""
 
-    def leaves(schema: T.StructType, parents: tuple[str, ...]) -> Iterator[str]:
+    def leaves(schema: T.StructType, parents: tuple[str, ...]) -> Iterator[Column]:
         for field in schema:
             path = (*parents, field.name)
             if isinstance(field.dataType, T.StructType):
                 yield from leaves(field.dataType, path)
             else:
-                yield f"{'.'.join(map(quoted, path))} AS {quoted(separator.join(path))}"
+                yield F.col(".".join(map(quoted, path))).alias(separator.join(path))
 
-    return rows.selectExpr(*leaves(rows.schema, ()))
+    return rows.select(*leaves(rows.schema, ()))
 
 
 def all_text(rows: DataFrame, null_text: str | None = None, keep: Sequence[str] = ()) -> DataFrame:

@@ -5,16 +5,17 @@ Below an output folder a feed keeps::
     bronze/<source>/to-process-v2/<table>/ingestion_date=<day>/   the rows
     quarantine/<feed>/                                            what was not loaded, and why
     ledger/<feed>/                                                every finished file
+    ledger/_unfinished/<feed>/                                    a mark of each load under way
 
 The ledger is written last. A run that stops before it is repeated in full, and because every row
 carries its file and record number, the repeat adds only the rows that are still missing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,19 +23,23 @@ from pyspark.sql import types as T
 
 from loanlake import storage
 from loanlake.functions.dates import wall_time
+from loanlake.operators.columns import stack
 from loanlake.operators.gates import accepted, rejected
 from loanlake.operators.joins import broadcast_if_few
 from loanlake.parallel import together
-from loanlake.sinks.bronze_tables import BronzeTables, TableSpec
-from loanlake.sinks.layouts import TableLayout, stored_names, table_layouts, with_layout
+from loanlake.sinks.bronze_tables import BronzeTables, ColumnTypes, TableSpec
+from loanlake.sinks.layouts import TableLayout, layout_pages, lookup_size, stored_names, with_layout
 from loanlake.sinks.ledger import ENTRY_KEY, KEEP_ALL, Policy, loaded
 from loanlake.sinks.tables import StoredTable
 from loanlake.sources.files import for_files
-from loanlake.workspace import durable
+from loanlake.workspace import Scratch, durable, staged
 
 # An optional content column of a delivery: lines left out of a table that is otherwise loaded.
 SKIPPED_LINES = "skipped_lines"
 
+# A long file is staged in several pieces, so that several tasks cut its records into fields.
+_MIN_PIECE_RECORDS, _MAX_PIECES = 10_000, 64
+
 
 @dataclass(frozen=True, kw_only=True)
 class BronzeSpec(TableSpec):
@@ -51,7 +56,8 @@ class Delivery:
     ``tables`` has one row per file and ``part`` with ``source_name``, ``table_name``,
     ``ingestion_date``, ``column_names``, ``row_count`` and the ``reason`` for a rejection; its
     ``content`` columns are too bulky for the ledger. ``records_of`` expands any subset of it into
-    records with ``record_no`` and ``cell_values``: from that content, or else by a join.
+    records with ``record_no`` and ``cell_values``: one for each element of the first content
+    column, or else by a join.
     """
 
     tables: DataFrame
@@ -63,20 +69,23 @@ class Delivery:
         return replace(self, records_of=lambda chosen: change(self.records_of(chosen)))
 
 
-class _Holdings(NamedTuple):
-    """Ledger entries, and the tables that hold their rows."""
-
-    entries: DataFrame
-    layouts: list[TableLayout]
-
-    @classmethod
-    def of(cls, entries: DataFrame) -> "_Holdings":
-        return cls(entries, table_layouts(entries))
+@contextmanager
+def _in_pieces(tables: DataFrame, content: Sequence[str]) -> Iterator[DataFrame]:
+    """The one copy made of parsed content: a row per piece of a table, from its ``first_record``.
 
-    def lookup(self) -> DataFrame:
-        """The entries with their layouts, to be joined to their far more numerous rows."""
-        size = sum(layout.header_cells for layout in self.layouts)
-        return broadcast_if_few(with_layout(self.entries, self.layouts), size)
+    It is sorted by table, so each table's write reads its own pages, and the ledger reads none.
+    """
+    records, *others = content
+    step = f"greatest({_MIN_PIECE_RECORDS}, int(ceil(array_size({records}) / {_MAX_PIECES})))"
+    pieces = f"""inline(transform(
+        sequence(0, greatest(array_size({records}) - 1, 0), {step}),
+        first -> struct(
+            first AS first_record,
+            {"".join(f"if(first = 0, {name}, NULL) AS {name}," for name in others)}
+            if(reason IS NULL, slice({records}, first + 1, {step}), NULL) AS {records})))"""
+    cut = tables.selectExpr(f"* EXCEPT ({', '.join(content)})", pieces)
+    with staged(cut.sortWithinPartitions("table_name")) as written:
+        yield written
 
 
 class Bronze:
@@ -87,8 +96,8 @@ class Bronze:
         self._tables = BronzeTables(spark, output, spec)
         self._ledger = StoredTable(spark, f"{output}/ledger/{spec.name}")
         self._quarantine = StoredTable(spark, f"{output}/quarantine/{spec.name}")
+        self._unfinished = f"{output}/ledger/_unfinished/{spec.name}"
         self._ledger_schema: T.StructType | None = None
-        self._holdings: _Holdings | None = None
 
     def exists(self) -> bool:
         return self._ledger.exists()
@@ -104,46 +113,25 @@ class Bronze:
         return for_files(files, durable(new_ids))
 
     def load(self, delivery: Delivery, run_time: datetime) -> None:
-        """Store a delivery of :meth:`unseen` files."""
-        policy = self._spec.policy
+        """Store a delivery of :meth:`unseen` files. Each is parsed and judged only once."""
         tables = delivery.tables.withColumns(
             {
                 "stored_names": stored_names(self._spec.reserved_names()),
                 "loaded_at": wall_time(run_time),
             }
         )
-        if delivery.content or policy.slot:
-            # Used more than once below; this way every file is parsed and judged only once.
-            tables = durable(tables)
-        judged = tables.drop(*delivery.content)
-        self._ledger_schema = T.StructType(list(judged.schema)).add("outcome", "string")
-        earlier = self.ledger() if self.exists() else None
-        entries = durable(policy.decide(judged, earlier))
-        if earlier is not None and entries.isEmpty():
-            return
-
-        new = _Holdings.of(loaded(entries))
-        is_first_attempt = earlier is None and not any(map(self._tables.exists, new.layouts))
-        together(
-            self._spark,
-            [
-                partial(self._append_rows, delivery, tables, new),
-                partial(self._append_quarantine, tables, entries),
-            ],
-        )
-        if policy.slot and not is_first_attempt:
-            self._drop_replaced_rows(entries)
-        # All entries of a file share a data file, so a file is never half recorded.
-        storage.writer(entries.repartition("file_id")).mode("append").parquet(self._ledger.path)
-        self._holdings = new if earlier is None else None
+        if content := [name for name in delivery.content if name in tables.columns]:
+            with _in_pieces(tables, content) as pieces:
+                whole = pieces.where("first_record = 0").drop("first_record")
+                self._store(replace(delivery, tables=pieces), whole)
+        else:
+            self._store(delivery, durable(tables) if self._spec.policy.slot else tables)
 
     def ledger(self) -> DataFrame:
         return self._ledger.read(self._ledger_schema)
 
     def standing(self) -> DataFrame:
         """The ledger entries whose rows count now."""
-        if self._holdings is not None:
-            return self._holdings.entries
         return self._spec.policy.standing(self.ledger())
 
     def quarantine(self) -> DataFrame:
@@ -151,43 +139,83 @@ class Bronze:
 
     def tables(self, entries: DataFrame | None = None) -> dict[tuple[str, str], DataFrame]:
         """The rows of ``entries``, by default all standing ones, per source and table name."""
-        entries, layouts = self._held() if entries is None else _Holdings.of(entries)
+        entries = self.standing() if entries is None else entries
+        layouts = [layout for page in layout_pages(entries) for layout in page]
         reads = (partial(self._tables.rows_of, entries, layout) for layout in layouts)
         names = ((layout.source, layout.name) for layout in layouts)
         return dict(zip(names, together(self._spark, reads)))
 
     def records(self) -> DataFrame:
         """All standing rows beside their ledger entries, with ``cell_values`` in file order."""
-        held = self._held()
-        typed = {k: v for k, v in self._spec.columns.items() if k not in held.entries.columns}
-        return (
-            self._tables.all_rows(held.layouts, typed)
-            .join(held.lookup(), ENTRY_KEY)
-            .selectExpr(
-                "* EXCEPT (cells, table_no, file_places, table_places)",
-                "transform(table_places, place -> cells[place]) AS cell_values",
-            )
+        entries = self.standing()
+        typed = {k: v for k, v in self._spec.columns.items() if k not in entries.columns}
+        pages = (
+            self._rows(page, typed).join(self._lookup(entries, page), ENTRY_KEY)
+            for page in list(layout_pages(entries)) or [[]]
+        )
+        return stack(pages).selectExpr(
+            "* EXCEPT (cells, table_no, file_places, table_places)",
+            "transform(table_places, place -> cells[place]) AS cell_values",
         )
 
     def row_counts(self) -> DataFrame:
         """The ``stored_rows`` of every ``file_id``, counted in the tables themselves."""
-        rows = self._tables.all_rows(self._held().layouts, {})
+        rows = stack(self._rows(page, {}) for page in list(layout_pages(self.standing())) or [[]])
         return rows.groupBy("file_id").agg(F.count("*").alias("stored_rows"))
 
-    def _held(self) -> _Holdings:
-        return self._holdings or _Holdings.of(self.standing())
+    def _rows(self, layouts: Sequence[TableLayout], typed: ColumnTypes) -> DataFrame:
+        groups = self._tables.groups(layouts) or [[]]
+        reads = (partial(self._tables.all_rows, group, typed) for group in groups)
+        return stack(together(self._spark, reads))
+
+    @staticmethod
+    def _lookup(entries: DataFrame, layouts: Sequence[TableLayout]) -> DataFrame:
+        """The entries with their layouts, to be joined to their far more numerous rows."""
+        return broadcast_if_few(with_layout(entries, layouts), lookup_size(layouts))
 
-    def _append_rows(self, delivery: Delivery, tables: DataFrame, new: _Holdings) -> None:
-        if not new.layouts:
+    def _store(self, delivery: Delivery, tables: DataFrame) -> None:
+        policy, judged = self._spec.policy, tables.drop(*delivery.content)
+        self._ledger_schema = T.StructType(list(judged.schema)).add("outcome", "string")
+        earlier = self.ledger() if self.exists() else None
+        entries = policy.decide(judged, earlier)
+        if policy.slot or not delivery.content:
+            entries = durable(entries)
+        if earlier is not None and entries.isEmpty():
             return
-        if delivery.content:
-            winners = accepted(tables)
+
+        # Only after a stopped load can the tables hold rows that the ledger does not know.
+        was_stopped = bool(storage.child_names(self._spark, self._unfinished))
+        mark = Scratch(self._spark, self._unfinished)
+        storage.create_marker(self._spark, f"{mark.path}/STARTED")
+        together(
+            self._spark,
+            [
+                partial(self._append_rows, delivery, loaded(entries), was_stopped),
+                partial(self._append_quarantine, tables, entries),
+            ],
+        )
+        if policy.slot and (was_stopped or earlier is not None):
+            self._drop_replaced_rows(entries)
+        # All entries of a file share a data file, so a file is never half recorded.
+        storage.writer(entries.repartition("file_id")).mode("append").parquet(self._ledger.path)
+        mark.discard()
+
+    def _append_rows(self, delivery: Delivery, winners: DataFrame, only_missing: bool) -> None:
+        def records_of(group: Sequence[TableLayout]) -> DataFrame:
+            if not delivery.content:
+                return delivery.records_of(self._lookup(winners, group))
+            pieces = accepted(delivery.tables)
             if self._spec.policy.slot:
-                winners = winners.join(new.lookup().select(ENTRY_KEY), ENTRY_KEY, "left_semi")
-            chosen = with_layout(winners, new.layouts)
-        else:
-            chosen = new.lookup()
-        self._tables.append(delivery.records_of(chosen), new.layouts)
+                chosen = self._lookup(winners, group).select(ENTRY_KEY)
+                pieces = pieces.join(chosen, ENTRY_KEY, "left_semi")
+            records = delivery.records_of(with_layout(pieces, group))
+            return records.withColumn("record_no", F.expr("first_record + record_no"))
+
+        def append(group: Sequence[TableLayout]) -> None:
+            self._tables.append(records_of(group), group, only_missing)
+
+        for page in layout_pages(winners):
+            together(self._spark, (partial(append, group) for group in self._tables.groups(page)))
 
     def _append_quarantine(self, tables: DataFrame, entries: DataFrame) -> None:
         refused = rejected(entries).selectExpr(
@@ -210,11 +238,14 @@ class Bronze:
         standing = policy.standing(earlier.unionByName(entries))
         # A new file that is skipped has rows too, if a stopped run had chosen it.
         losers = entries.where("outcome = 'skipped'")
-        if policy.latest_wins:
+        if policy.revokes():
             replaced = policy.standing(earlier).join(standing, ENTRY_KEY, "left_anti")
             losers = durable(losers.unionByName(replaced))
-        if extents := table_layouts(losers):
-            staying = {(layout.source, layout.name): layout for layout in table_layouts(standing)}
-            for extent in extents:
-                layout = staying.get((extent.source, extent.name), extent)
-                self._tables.leave_out(losers, extent, layout)
+        for extents in layout_pages(losers):
+            of_these = standing.where(F.col("table_name").isin([extent.name for extent in extents]))
+            staying = {(t.source, t.name): t for page in layout_pages(of_these) for t in page}
+            rewrites = (
+                partial(self._tables.leave_out, losers, e, staying.get((e.source, e.name), e))
+                for e in extents
+            )
+            together(self._spark, rewrites)

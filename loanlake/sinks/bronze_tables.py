@@ -1,22 +1,18 @@
 """The Parquet tables of one feed: where they lie, and how rows get in and out of them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanlake.functions.expressions import quoted
+from loanlake import storage
 from loanlake.operators.columns import fixed_rows, stack
 from loanlake.operators.joins import with_keys_in, without_keys_in
-from loanlake.parallel import together
 from loanlake.sinks.layouts import TableLayout
-from loanlake.sinks.tables import StoredTable
-from loanlake.sinks.upserts import DEFAULT_BUCKETS, key_bucket, noted_buckets
-from loanlake.storage import path_segment
-from loanlake.workspace import durable, split_up
+from loanlake.sinks.tables import FILE_SLOT, StoredTable
+from loanlake.workspace import Scratch, durable
 
 # Tables that are used as delivered. They lie directly under their source; the others await
 # processing in the staging folder.
@@ -34,11 +30,8 @@ STAGING_FOLDER = "to-process-v2"
 _ORIGIN = ["_file_id", "_part"]
 _LINEAGE = {"_file_id": "bigint", "_part": "string", "_record_no": "int"}
 
-# A table that is split by a column gets a partition for nearly every file. Beyond this many files
-# in its first load, the column's values share hash buckets, one for every so many rows.
-MAX_SPLIT_FILES = 2000
-_ROWS_PER_BUCKET = 50_000_000
-_BUCKET = "split_bucket"
+# Tells apart the tables that are written by one job.
+_TABLE = "_table_no"
 
 ColumnTypes = Mapping[str, str]
 
@@ -66,7 +59,8 @@ class TableSpec:
     def reserved_names(self) -> list[str]:
         """The names that a file's own columns cannot be stored under."""
         tables = ("", *self.columns_of_table)
-        return sorted({_BUCKET, *(name for table in tables for name in self.added_columns(table))})
+        added = (name for table in tables for name in self.added_columns(table))
+        return sorted({_TABLE, FILE_SLOT, *added})
 
 
 def table_target(source: str, table: str) -> Column:
@@ -76,33 +70,53 @@ def table_target(source: str, table: str) -> Column:
 
 
 class BronzeTables:
-    """The tables of one feed, each addressed by its layout."""
+    """The tables of one feed, each addressed by its layout.
+
+    Tables of equal schema are a *group*, which is written by one job and read by one scan.
+    """
 
     def __init__(self, spark: SparkSession, output: str, spec: TableSpec):
-        self._spark, self._output, self._spec = spark, output, spec
+        self._spark, self._folder, self._spec = spark, f"{output}/bronze", spec
 
-    def exists(self, layout: TableLayout) -> bool:
-        return self._table(layout).exists()
+    def groups(self, layouts: Iterable[TableLayout]) -> list[list[TableLayout]]:
+        by_schema = {}
+        for layout in layouts:
+            by_schema.setdefault((*layout.columns, *self._added(layout).items()), []).append(layout)
+        return list(by_schema.values())
 
-    def append(self, records: DataFrame, layouts: Sequence[TableLayout]) -> None:
-        """Add the ``records`` that are not stored yet, each to the table of its ``table_no``."""
-        added = dict.fromkeys(name for layout in layouts for name in self._added(layout))
-        has_cells = any(layout.columns for layout in layouts)
+    def append(self, records: DataFrame, group: Sequence[TableLayout], only_missing: bool) -> None:
+        """Add ``records``, each to the table of its ``table_no`` in the ``group``.
+
+        With ``only_missing``, records that are stored already are left out.
+        """
+        columns, added = group[0].columns, self._added(group[0])
         rows = records.selectExpr(
+            *(f"get(cell_values, file_places[{place}])" for place in range(len(columns))),
+            *(
+                f"CAST({name[1:] if name in _LINEAGE else name} AS {data_type})"
+                for name, data_type in added.items()
+            ),
             "table_no",
-            *(f"{name[1:]} AS {name}" if name in _LINEAGE else name for name in added),
-            *(["file_places", "cell_values"] if has_cells else []),
-        )
-        if len(layouts) == 1:
-            self._append_table(layouts[0], rows)
+        ).toDF(*columns, *added, _TABLE)
+        if split_by := self._spec.split_by:
+            rows = rows.withColumn(split_by, storage.partition_value(split_by))
+        if only_missing:
+            stored = (self._read_within(layout).select(*_LINEAGE) for layout in group)
+            rows = without_keys_in(rows, stack(stored), list(_LINEAGE))
+        first, row_count = self._table(group[0]), sum(layout.row_count for layout in group)
+        if len(group) == 1:
+            first.append(rows.drop(_TABLE), row_count)
             return
-        # One pass sorts the records by table, so that each table's write reads only its own.
-        with split_up(rows, "table_no") as rows_of_table:
-            writes = (
-                partial(self._append_table, layout, rows_of_table(number))
-                for number, layout in enumerate(layouts)
-            )
-            together(self._spark, writes)
+        # Spark names a job's folders itself, so they are moved to the tables afterwards.
+        scratch = Scratch(self._spark, f"{self._folder}/_incoming")
+        try:
+            incoming = replace(first, path=scratch.path, partition_by=(_TABLE, *first.partition_by))
+            incoming.append(rows, row_count)
+            for number in incoming.partition_values():
+                target = self._table(group[int(number)]).settled()
+                storage.move_into(self._spark, f"{scratch.path}/{_TABLE}={number}", target.path)
+        finally:
+            scratch.discard()
 
     def leave_out(self, entries: DataFrame, extent: TableLayout, layout: TableLayout) -> None:
         """Rewrite, without the rows of ``entries``, just the partitions that hold any of them.
@@ -115,58 +129,55 @@ class BronzeTables:
         partitions = durable(found.select(*table.partition_by).distinct())
         if not partitions.isEmpty():
             affected = with_keys_in(rows, partitions, table.partition_by)
-            table.rewrite_partitions(without_keys_in(affected, unwanted, _ORIGIN))
+            staying = without_keys_in(affected, unwanted, _ORIGIN)
+            # These are days: where a table is split further, a file only yields to one with rows.
+            emptied = without_keys_in(partitions, staying, table.partition_by).collect()
+            table.rewrite_partitions(staying)
+            for partition in emptied:
+                table.empty_partition(partition, rows.schema)
 
     def rows_of(self, entries: DataFrame, layout: TableLayout) -> DataFrame:
         """The rows that ``entries`` have in one table, under its column names."""
-        return with_keys_in(self._read(layout), _origins(entries), _ORIGIN)
+        return with_keys_in(self._read_within(layout), _origins(entries), _ORIGIN)
 
-    def all_rows(self, layouts: Sequence[TableLayout], typed: ColumnTypes) -> DataFrame:
-        """The rows of several tables: their origin, ``typed`` columns and the other ``cells``."""
+    def all_rows(self, group: Sequence[TableLayout], typed: ColumnTypes) -> DataFrame:
+        """The rows of a group of tables: their origin, ``typed`` columns and other ``cells``."""
         shape = {"file_id": "bigint", "part": "string", "record_no": "int", **typed}
-        shape["cells"] = "array<string>"
-
-        def read(layout: TableLayout) -> DataFrame:
-            cells = f"CAST(array({', '.join(map(quoted, layout.columns))}) AS array<string>)"
-            return self._read(layout).selectExpr(*_LINEAGE, *typed, cells).toDF(*shape)
-
-        if not layouts:
-            return fixed_rows(self._spark, [], _ddl(shape))
-        return stack(together(self._spark, (partial(read, layout) for layout in layouts)))
-
-    def _append_table(self, layout: TableLayout, rows: DataFrame) -> None:
-        added = self._added(layout)
-        named = rows.selectExpr(
-            *(f"get(cell_values, file_places[{place}])" for place in range(len(layout.columns))),
-            *(f"CAST({name} AS {data_type})" for name, data_type in added.items()),
-        ).toDF(*layout.columns, *added)
-        table = self._table(layout)
-        if _BUCKET in table.partition_by:
-            buckets = max(DEFAULT_BUCKETS, layout.row_count // _ROWS_PER_BUCKET)
-            named = named.withColumn(_BUCKET, key_bucket(table, self._spec.split_by, buckets))
-        table.append_missing(named, list(_LINEAGE), layout.covers_row(), layout.row_count)
+        if not group:
+            return fixed_rows(self._spark, [], f"{_ddl(shape)}, cells array<string>")
+        schema = _schema(group[0].columns, {**_LINEAGE, **typed})
+        tables = [self._table(layout) for layout in group]
+        if all(table.is_at_rest() for table in tables):
+            reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
+            rows = reader.parquet(*(table.path for table in tables))
+        else:
+            rows = stack(table.read(schema) for table in tables)
+        # The files' own names are replaced by position, and so never appear in SQL text.
+        cells = [f"_cell_{place}" for place in range(len(group[0].columns))]
+        as_array = f"CAST(array({', '.join(cells)}) AS array<string>) AS cells"
+        return rows.toDF(*cells, *shape).selectExpr(*shape, as_array)
 
     def _table(self, layout: TableLayout) -> StoredTable:
-        between = "" if layout.name in DIRECT_TABLES else f"/{STAGING_FOLDER}"
-        target = f"{path_segment(layout.source)}{between}/{path_segment(layout.name)}"
-        table = StoredTable(self._spark, f"{self._output}/bronze/{target}", ("ingestion_date",))
-        if self._spec.split_by is None:
-            return table
-        starts_large = layout.file_count > MAX_SPLIT_FILES and not table.exists()
-        split_by = _BUCKET if starts_large or noted_buckets(table) else self._spec.split_by
-        return replace(table, partition_by=(split_by, "ingestion_date"))
+        between = () if layout.name in DIRECT_TABLES else (STAGING_FOLDER,)
+        target = "/".join(map(storage.path_segment, (layout.source, *between, layout.name)))
+        partition_by = tuple(filter(None, (self._spec.split_by, "ingestion_date")))
+        return StoredTable(self._spark, f"{self._folder}/{target}", partition_by)
 
     def _read(self, layout: TableLayout) -> DataFrame:
-        table = self._table(layout)
-        bucket = {_BUCKET: "int"} if _BUCKET in table.partition_by else {}
-        own = [T.StructField(name, T.StringType()) for name in layout.columns]
-        added = T.StructType.fromDDL(_ddl({**self._added(layout), **bucket}))
-        return table.read(T.StructType(own + added.fields))
+        return self._table(layout).read(_schema(layout.columns, self._added(layout)))
+
+    def _read_within(self, layout: TableLayout) -> DataFrame:
+        return self._read(layout).where(layout.covers_row())
 
     def _added(self, layout: TableLayout) -> ColumnTypes:
         return self._spec.added_columns(layout.name)
 
 
+def _schema(own: Sequence[str], added: ColumnTypes) -> T.StructType:
+    texts = [T.StructField(name, T.StringType()) for name in own]
+    return T.StructType(texts + T.StructType.fromDDL(_ddl(added)).fields)
+
+
 def _origins(entries: DataFrame) -> DataFrame:
     return entries.select("file_id", "part").toDF(*_ORIGIN)
 

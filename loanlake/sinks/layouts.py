@@ -1,8 +1,8 @@
 """From the headers of many files to the columns of the tables that hold them."""
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -11,13 +11,15 @@ from loanlake.clock import Period
 from loanlake.functions.expressions import constant
 from loanlake.operators.columns import computed_once
 
+# Table names come from the data, so their layouts are fetched and used so many at a time.
+_TABLES_PER_PAGE = 500
+
 
 @dataclass(frozen=True)
 class TableLayout:
     """One table's share of some ledger entries: the union of their columns, days and rows.
 
     ``keys`` are the ``columns`` in lower case, by which the names of different files are matched.
-    ``header_cells`` counts the names of all the entries, and so measures their size.
     """
 
     source: str
@@ -28,7 +30,6 @@ class TableLayout:
     file_ids: tuple[int, int]
     file_count: int
     row_count: int
-    header_cells: int
 
     def covers_day(self) -> Column:
         return F.col("ingestion_date").between(*map(str, self.days))
@@ -57,50 +58,56 @@ def stored_names(reserved: Iterable[str]) -> Column:
     )
 
 
-def table_layouts(entries: DataFrame) -> list[TableLayout]:
-    """The tables that ``entries`` go to. Only their schemas are collected, never files or rows."""
-    spellings = (
+def layout_pages(entries: DataFrame) -> Iterator[list[TableLayout]]:
+    """The tables that ``entries`` go to, a bounded number at a time."""
+    extent = [
+        F.expr(f"{pick}({name}) AS {name}")
+        for pick, names in (
+            ("min", ("first_day", "first_id")),
+            ("max", ("last_day", "last_id")),
+            ("sum", ("file_count", "row_count")),
+        )
+        for name in names
+    ]
+    tables = (
         entries.selectExpr("*", "posexplode_outer(stored_names) AS (place, stored_name)")
-        .groupBy("source_name", "table_name", "stored_name")
-        .agg(
-            F.expr("lower(stored_name) AS key"),
-            F.expr("avg(place) AS place"),
-            F.expr("min(ingestion_date) AS first_day"),
-            F.expr("max(ingestion_date) AS last_day"),
-            F.expr("min(file_id) AS first_id"),
-            F.expr("max(file_id) AS last_id"),
-            F.expr("sum(if(place > 0, 0, 1)) AS file_count"),
-            F.expr("sum(if(place > 0, 0, row_count)) AS row_count"),
-            F.expr("count(*) AS header_cells"),
+        .selectExpr(
+            *("source_name", "table_name", "place", "stored_name", "lower(stored_name) AS key"),
+            *("ingestion_date AS first_day", "ingestion_date AS last_day"),
+            *("file_id AS first_id", "file_id AS last_id"),
+            "if(place > 0, 0, 1) AS file_count",
+            "if(place > 0, 0, row_count) AS row_count",
         )
-        .collect()
+        .groupBy("source_name", "table_name", "key")
+        .agg(F.expr("struct(avg(place), min(stored_name) AS name, key) AS column"), *extent)
+        .groupBy("source_name", "table_name")
+        .agg(F.expr("sort_array(collect_list(nvl2(key, column, NULL))) AS columns"), *extent)
+        .toLocalIterator()
     )
-    by_table = defaultdict(list)
-    for spelling in sorted(spellings, key=lambda row: (row.place or 0, row.stored_name or "")):
-        by_table[spelling.source_name, spelling.table_name].append(spelling)
-    return [_layout(*table, found) for table, found in sorted(by_table.items())]
+    while page := list(islice(tables, _TABLES_PER_PAGE)):
+        yield [_layout(table) for table in page]
 
 
-def _layout(source: str, name: str, spellings: Sequence[Row]) -> TableLayout:
-    columns = {}
-    for spelling in spellings:
-        if spelling.key is not None:
-            columns.setdefault(spelling.key, []).append(spelling.stored_name)
+def _layout(table: Row) -> TableLayout:
     return TableLayout(
-        source,
-        name,
-        columns=[min(names) for names in columns.values()],
-        keys=list(columns),
-        days=Period(min(s.first_day for s in spellings), max(s.last_day for s in spellings)),
-        file_ids=(min(s.first_id for s in spellings), max(s.last_id for s in spellings)),
-        file_count=sum(spelling.file_count for spelling in spellings),
-        row_count=sum(spelling.row_count for spelling in spellings),
-        header_cells=sum(spelling.header_cells for spelling in spellings),
+        table.source_name,
+        table.table_name,
+        columns=[column.name for column in table.columns],
+        keys=[column.key for column in table.columns],
+        days=Period(table.first_day, table.last_day),
+        file_ids=(table.first_id, table.last_id),
+        file_count=table.file_count,
+        row_count=table.row_count,
     )
 
 
+def lookup_size(layouts: Iterable[TableLayout]) -> int:
+    """How many items the entries of these tables hold :func:`with_layout`: files times columns."""
+    return sum(layout.file_count * (1 + len(layout.columns)) for layout in layouts)
+
+
 def with_layout(entries: DataFrame, layouts: Sequence[TableLayout]) -> DataFrame:
-    """Add each entry's ``table_no`` in ``layouts``, and how its columns map to the table's.
+    """The entries of ``layouts``, each with its ``table_no`` and a map to the table's columns.
 
     ``file_places`` gives, for every column of the table, its place in the file or -1;
     ``table_places`` is the way back. Names are matched here, once per file, not once per record.
@@ -108,8 +115,10 @@ def with_layout(entries: DataFrame, layouts: Sequence[TableLayout]) -> DataFrame
     tables = constant([[layout.source, layout.name] for layout in layouts], "array<array<string>>")
     keys = constant([layout.keys for layout in layouts], "array<array<string>>")
     table_no = F.array_position(tables, F.array("source_name", "table_name")).cast("int") - 1
+    # The first test reaches the Parquet reader, and lets it skip the other tables' content.
+    is_named = F.col("table_name").isin(sorted({layout.name for layout in layouts}))
     return computed_once(
-        entries,
+        entries.where(is_named & (table_no >= 0)),
         table_no=table_no,
         table_keys=F.get(keys, table_no),
         file_keys=F.expr("transform(stored_names, name -> lower(name))"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.operators.gates import accepted
+from loanlake.operators.joins import splittable
 from loanlake.operators.picks import top_rows
 from loanlake.sources.files import FILE_ORDER
 
@@ -44,6 +45,10 @@ class Policy:
         """The loaded entries that no later file has replaced."""
         return loaded(self._winners(ledger) if self.latest_wins else ledger)
 
+    def revokes(self) -> bool:
+        """Whether a loaded entry can cease to stand."""
+        return self.latest_wins
+
     def _claims(self, entries: DataFrame, is_new: bool) -> DataFrame:
         columns = dict.fromkeys([*ENTRY_KEY, *self.slot, *FILE_ORDER, "reason"])
         return entries.selectExpr(*columns, f"{is_new} AS is_new")
@@ -54,6 +59,37 @@ class Policy:
         return top_rows(rivals, self.slot, list(order))
 
 
+@dataclass(frozen=True, kw_only=True)
+class AllOrNothing(Policy):
+    """The deliveries of a ``slot`` count together, unless one has the ``fatal`` reason.
+
+    That one may come at any time; the rows loaded before it are then withdrawn.
+    """
+
+    fatal: str
+
+    def decide(self, tables: DataFrame, ledger: DataFrame | None) -> DataFrame:
+        failed = self._failed(tables)
+        if ledger is not None:
+            failed = failed.union(self._failed(ledger))
+        marked = splittable(failed.distinct()).withColumn("is_withheld", F.lit(True))
+        return tables.join(marked, list(self.slot), "left").selectExpr(
+            "* EXCEPT (reason, is_withheld)",
+            "coalesce(reason, if(is_withheld, 'withheld', NULL)) AS reason",
+            "if(reason IS NULL, if(is_withheld, 'skipped', 'loaded'), 'quarantined') AS outcome",
+        )
+
+    def standing(self, ledger: DataFrame) -> DataFrame:
+        failed = splittable(self._failed(ledger).distinct())
+        return loaded(ledger).join(failed, list(self.slot), "left_anti")
+
+    def revokes(self) -> bool:
+        return True
+
+    def _failed(self, entries: DataFrame) -> DataFrame:
+        return entries.where(F.col("reason") == self.fatal).select(*self.slot)
+
+
 # Every accepted file adds its rows.
 KEEP_ALL = Policy()
 

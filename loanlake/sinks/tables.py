@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlake import storage
-from loanlake.functions.expressions import quoted
+from loanlake.functions.expressions import named
 from loanlake.operators.columns import stack
 from loanlake.operators.joins import without_keys_in
 from loanlake.workspace import Scratch, durable
@@ -52,13 +52,14 @@ class StoredTable:
         """
         schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if schema is not None and not self.exists():
-            return self.spark.range(0).select(F.inline(F.lit(None).cast(T.ArrayType(schema))))
+            return self._no_rows(schema)
         rows = self._scan(self.path, schema)
         if unfinished := self._unfinished_rewrite():
             staged = self._scan(f"{unfinished}/rows", None)
             kept = without_keys_in(self._scan(self.path, staged.schema), staged, self.partition_by)
             rows = stack([rows.limit(0), kept, staged]).drop(FILE_SLOT)
-        return rows if schema is None else rows.selectExpr(*map(quoted, schema.names))
+        is_in_order = schema is None or rows.columns == schema.names
+        return rows if is_in_order else rows.select(*map(named, schema.names))
 
     def append(self, rows: DataFrame, row_count: int | None = None) -> None:
         """Add ``rows``. A known ``row_count`` lets a small write use several cores."""
@@ -104,11 +105,28 @@ class StoredTable:
         scratch.discard("READY")
         scratch.discard()
 
+    def empty_partition(self, partition: Row, schema: T.StructType) -> None:
+        """Replace the partition with these values by no rows, which a dynamic overwrite cannot."""
+        catalog = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        folders = (
+            catalog.getPartitionPathString(name, None if value is None else str(value))
+            for name, value in zip(self.partition_by, partition, strict=True)
+        )
+        nothing = self._no_rows(schema).drop(*self.partition_by)
+        storage.writer(nothing).mode("overwrite").parquet("/".join([self.path, *folders]))
+
+    def is_at_rest(self) -> bool:
+        """Whether the table exists, and no rewrite of it was left halfway."""
+        return self.exists() and self._unfinished_rewrite() is None
+
     def settled(self) -> "StoredTable":
         """This table, after finishing a rewrite that an earlier run left halfway."""
         self._finish_rewrite()
         return self
 
+    def _no_rows(self, schema: T.StructType) -> DataFrame:
+        return self.spark.range(0).select(F.inline(F.lit(None).cast(T.ArrayType(schema))))
+
     def _scan(self, path: str, schema: T.StructType | None) -> DataFrame:
         reader = self.spark.read
         return (reader.schema(schema) if schema else reader.options(mergeSchema=True)).parquet(path)
@@ -150,6 +168,7 @@ class StoredTable:
 
 def replace_csv_partitions(rows: DataFrame, path: str, partition: str) -> None:
     """Write ``rows`` as CSV files with a header, replacing the partitions they fall in."""
+    rows = rows.withColumn(partition, storage.partition_value(partition))
     writer = storage.writer(rows.hint("rebalance", partition)).partitionBy(partition)
     writer.options(header=True, partitionOverwriteMode="dynamic", **CSV_DIALECT)
     writer.mode("overwrite").csv(path)

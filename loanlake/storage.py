@@ -5,7 +5,8 @@ import secrets
 from urllib.parse import quote
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 _MAX_SEGMENT_LENGTH = 200
 
@@ -38,6 +39,13 @@ def path_segment(name: str) -> str:
     return segment
 
 
+def partition_value(name: str) -> Column:
+    """A text column, with values too long for a folder name replaced by their start and a hash."""
+    escaped_length = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(r"[^\w -]"))
+    shortened = F.concat_ws("-", F.substring(name, 1, 40), F.substring(F.sha2(name, 256), 1, 16))
+    return F.when(escaped_length > _MAX_SEGMENT_LENGTH, shortened).otherwise(F.col(name))
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system of ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -66,6 +74,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def move_into(spark: SparkSession, folder: str, target: str) -> None:
+    """Add the uniquely named files of a newly written ``folder`` to the tree ``target``."""
+    system, origin = locate(spark, folder)
+    _, destination = locate(spark, target)
+    if system.exists(destination):
+        for name in child_names(spark, folder):
+            move_into(spark, f"{folder}/{name}", f"{target}/{name}")
+    elif not (system.mkdirs(destination.getParent()) and system.rename(origin, destination)):
+        raise OSError(f"could not move {folder} to {target}")
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. It either exists or not, on object stores too."""
     system, location = locate(spark, path)

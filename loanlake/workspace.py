@@ -5,6 +5,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,16 @@ from loanlake import storage
 
 _choosing_folder = threading.Lock()
 
+# Rows may be megabytes long, and Parquet would buffer a hundred before it looks at their size.
+# Small row groups let many tasks read what one has written.
+_LONG_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 16 << 20}
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """The stand-in for a shared folder on a single machine. It goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="loanlake-", ignore_cleanup_errors=True)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -22,9 +33,11 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="loanlake-")
+            folder = _local_folder().name
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
+        # Spark then removes each checkpoint once no DataFrame refers to it any more.
+        context._conf.setIfMissing("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     return folder.rstrip("/")
 
 
@@ -61,6 +74,18 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         scratch.discard()
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute bulky ``rows`` once, and offer them until the block ends.
+
+    Unlike a checkpoint, they are Parquet, so each use reads only the columns and pages it needs.
+    """
+    spark = rows.sparkSession
+    with scratch_folder(spark) as folder:
+        storage.writer(rows).options(**_LONG_ROWS).parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def split_up(rows: DataFrame, key: str) -> Iterator[Callable[[object], DataFrame]]:
     """Compute ``rows`` once, and offer those of each value of ``key`` until the block ends.
