@@ -1,5 +1,6 @@
 """CSV feeds with rules of their own: database dumps, Latin-1, resends, vendor data and archives."""
 
+import re
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,8 @@ PROPERTY_DATASETS = (
 
 _STAMPED = {"data_date": "string"}
 
+_REPORT_NAME = r"(?s)[0-9]{8}_(.+)\.csv"
+
 
 def property_dataset() -> Column:
     return first_contained("file_path", PROPERTY_DATASETS)
@@ -98,11 +101,15 @@ def _read_archives(files: DataFrame, run: Run) -> Delivery:
         "if(ingestion_date IS NULL, NULL, file_bytes) AS file_bytes",
         "date_format(ingestion_date, 'MM/dd/yyyy') AS data_date",
     )
+
+    def is_report(member: str) -> bool:
+        return bool(re.fullmatch(_REPORT_NAME, member.rpartition("/")[2].replace("ByClient", "")))
+
     report_name = F.replace(file_name("member"), F.lit("ByClient"))
-    members = zip_members(archives).withColumns(
+    members = zip_members(archives, is_report).withColumns(
         {
             "part": F.expr("coalesce(string(member_no), '')"),
-            "folder": first_match(report_name, r"(?s)\A[0-9]{8}_(.+)\.csv\z"),
+            "folder": first_match(report_name, rf"\A{_REPORT_NAME}\z"),
         }
     )
     members = reject(
@@ -190,8 +197,7 @@ def replace_by_date_bronze(
     """Load the servicer Elm's daily reports; a resent file replaces that report's day.
 
     A resend that is rejected replaces nothing. Missing values are stored as the text ``nan``.
-    Each report and day is a partition, unless there are thousands from the start; then reports
-    share partitions, and a replacement carries the others' rows over unchanged.
+    Each report and day is a partition, so a resend touches no other report's files.
     """
     bronze = RESENT_REPORTS.load(Run.start(spark, data_dir, output, run_time))
     return bronze.records().select("file_id", "folder", "ingestion_date", *CELLS)
@@ -224,7 +230,8 @@ def zip_archive_bronze(
 ) -> DataFrame:
     """Unpack the servicer Cedar's archives and load each CSV member into its own bronze table.
 
-    A line with too many fields goes to quarantine alone; the rest of its member is loaded.
+    A line with too many fields goes to quarantine alone; the rest of its member is loaded. Likewise
+    a damaged member costs only itself.
     """
     bronze = ZIP_ARCHIVES.load(Run.start(spark, data_dir, output, run_time))
     return bronze.records().select(

@@ -1,43 +1,80 @@
 """From a real folder of deliveries to the input tables that all other jobs read."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loanlake import storage
+from loanlake.operators.joins import broadcast_if_few
+from loanlake.operators.ordering import number_all
 from loanlake.sinks.tables import StoredTable
 from loanlake.sources.files import for_files
 from loanlake.sources.folders import list_folder, with_content
-from loanlake.sources.xlsx_files import workbook_rows
-from loanlake.workspace import durable, output_folder
+from loanlake.sources.xlsx_files import sound_workbooks, workbook_parts, workbook_rows
+from loanlake.workspace import durable, output_folder, staged
 
 _IS_WORKBOOK = "endswith(lower(file_path), '.xlsx')"
 
+# A file that agrees with a stored one in all of these is the same version.
+_VERSION = ["bucket_name", "file_path", "updated_at", "size_bytes"]
+
+
+def with_file_ids(listed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give ``listed`` files their stored ``file_id``, or a new one; ``is_stored`` says which.
+
+    New ids follow all stored ones, in path order. A capture, and a feed's files within it, are thus
+    a range of ids, by which the Parquet reader skips all other content.
+    """
+    stored = stored.select("file_id", *_VERSION, F.lit(True).alias("is_stored"))
+    known = durable(listed.select(_VERSION).join(stored, _VERSION, "left"))
+    (first_id,) = stored.selectExpr("coalesce(max(file_id), 0) + 1").first()
+    numbered = number_all(known.where("file_id IS NULL").drop("file_id"), ["file_path"], "file_id")
+    fresh = numbered.selectExpr(f"file_id + {first_id} AS file_id", *_VERSION, "false AS is_stored")
+    return fresh.unionByName(known.where("is_stored"))
+
 
 def capture_folder(
     spark: SparkSession, folder: str, *, output: str | None = None, bucket_name: str = "landing"
 ) -> DataFrame:
     """Add a folder's new and changed files to ``stored_files``, ``sheet_rows`` and ``file_events``.
 
-    A file is announced only after its content and cells are stored, and counts as new until then,
-    so a stopped run is simply repeated. Returns the files that were captured.
+    A damaged workbook keeps its bytes, and is quarantined instead of announced. Either comes last,
+    and a file counts as new until then, so a stopped run is simply repeated. Returns the new files.
     """
     output = output_folder(spark, output)
-    events = StoredTable(spark, f"{output}/file_events.parquet")
+    stored, grid, events = (
+        StoredTable(spark, f"{output}/{name}.parquet")
+        for name in ("stored_files", "sheet_rows", "file_events")
+    )
+    quarantine = StoredTable(spark, f"{output}/quarantine/capture")
     listed = list_folder(spark, folder, bucket_name)
-    new_files = durable(listed.join(events.read("file_id bigint"), "file_id", "left_anti"))
+    finished = events.read("file_id bigint").union(quarantine.read("file_id bigint"))
+    identified = with_file_ids(listed, stored.read(listed.schema))
+    new_files = durable(identified.join(finished, "file_id", "left_anti"))
     if events.exists() and new_files.isEmpty():
-        return new_files
-
-    def append_missing(name: str, rows: DataFrame, key: list[str]) -> None:
-        table = StoredTable(spark, f"{output}/{name}.parquet")
-        stored = for_files(table.read(rows.schema), new_files)
-        table.append(rows.join(stored, key, "left_anti").select(rows.columns))
-
-    files = durable(with_content(new_files, folder))
-    content = f"if({_IS_WORKBOOK}, NULL, file_bytes) AS file_bytes"
-    append_missing("stored_files", files.selectExpr("* EXCEPT (file_bytes)", content), ["file_id"])
-    grid = workbook_rows(files.where(_IS_WORKBOOK))
-    append_missing("sheet_rows", grid, ["file_id", "sheet_no", "row_no"])
+        return new_files.drop("is_stored")
+
+    with staged(with_content(new_files, folder)) as files:
+        parts = workbook_parts(files.where(_IS_WORKBOOK))
+        damaged = durable(
+            new_files.where(_IS_WORKBOOK)
+            .join(sound_workbooks(parts), "file_id", "left_anti")
+            .selectExpr(
+                "file_id", "file_path", "'quarantined' outcome", "'damaged_workbook' reason"
+            )
+        )
+        reasons = broadcast_if_few(damaged.select("file_id", "reason"), damaged.count())
+        content = f"if({_IS_WORKBOOK} AND reason IS NULL, NULL, file_bytes) AS file_bytes"
+        unstored = files.where("NOT is_stored").join(reasons, "file_id", "left")
+        in_order = unstored.selectExpr(*listed.columns, content).sortWithinPartitions("file_id")
+        storage.writer(in_order).mode("append").parquet(stored.path)
+
+    rows = workbook_rows(parts.join(reasons, "file_id", "left_anti"))
+    present = for_files(grid.read(rows.schema), new_files)
+    missing = rows.join(present, ["file_id", "sheet_no", "row_no"], "left_anti")
+    grid.append(missing.select(rows.columns))
+    quarantine.append_missing(damaged, ["file_id"])
     events.append(
-        new_files.selectExpr(
+        new_files.join(reasons, "file_id", "left_anti").selectExpr(
             "file_id AS event_id",
             "'OBJECT_FINALIZE' AS event_type",
             "file_id",
@@ -46,4 +83,4 @@ def capture_folder(
             "updated_at AS published_at",
         )
     )
-    return new_files
+    return new_files.drop("is_stored")

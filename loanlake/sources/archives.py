@@ -2,6 +2,7 @@
 
 import io
 import zipfile
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,11 +11,12 @@ from pyspark.sql import types as T
 _BATCH_BYTES = 16 << 20
 
 
-def zip_members(archives: DataFrame) -> DataFrame:
+def zip_members(archives: DataFrame, is_wanted: Callable[[str], bool]) -> DataFrame:
     """One row per file inside an archive, with its content as ``file_bytes``.
 
-    Adds ``member``, its place ``member_no`` and ``is_readable``. An archive that is damaged
-    anywhere, or holds no file, gives one row with a null ``member``.
+    Adds ``member``, its place ``member_no`` and the archive's ``is_readable``. Members are inflated
+    one at a time, and only if their name ``is_wanted``. Others and damaged ones have no content.
+    An archive that cannot be opened, or holds no file, gives one row with a null ``member``.
     """
     carried = archives.drop("file_bytes").schema
     added = T.StructType.fromDDL(
@@ -22,20 +24,24 @@ def zip_members(archives: DataFrame) -> DataFrame:
     )
     added_types = [pa.int32(), pa.string(), pa.binary(), pa.bool_()]
 
-    def members_of(content):
+    def attempt(action, argument):
         # Each compression method raises errors of its own kind for damaged input.
         try:
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                members = [
-                    (number, info.filename, archive.read(info), True)
-                    for number, info in enumerate(archive.infolist())
-                    if not info.is_dir()
-                ]
+            return action(argument)
         except MemoryError:
             raise
         except Exception:
-            return [(None, None, None, False)]
-        return members or [(None, None, None, True)]
+            return None
+
+    def members_of(content):
+        archive = attempt(zipfile.ZipFile, io.BytesIO(content))
+        entries = enumerate(archive.infolist() if archive else [])
+        files = [(number, info) for number, info in entries if not info.is_dir()]
+        if not files:
+            yield None, None, None, archive is not None
+        for number, info in files:
+            inflated = attempt(archive.read, info) if is_wanted(info.filename) else None
+            yield number, info.filename, inflated, True
 
     def as_batch(source, rows):
         origins, *columns = zip(*rows)

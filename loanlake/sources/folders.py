@@ -85,4 +85,5 @@ def with_content(inventory: DataFrame, folder: str) -> DataFrame:
     total_bytes = inventory.selectExpr("coalesce(sum(size_bytes), 0)").first()[0]
     tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
     schema = T.StructType([*inventory.schema, T.StructField("file_bytes", T.BinaryType())])
-    return inventory.repartition(tasks, "file_id").mapInArrow(fetch, schema)
+    in_order = inventory.repartitionByRange(tasks, "file_id").sortWithinPartitions("file_id")
+    return in_order.mapInArrow(fetch, schema)

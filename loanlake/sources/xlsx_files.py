@@ -1,8 +1,8 @@
 """From the bytes of ``.xlsx`` files to the ``sheet_rows`` grid that the workbook feeds read.
 
 A workbook is a zip archive of XML parts, related like tables: sheets hold cells, most cells point
-into a list of shared strings, and a catalog names the sheets. So the parts are parsed with
-``from_xml`` and put together by joins.
+into a list of shared strings, and a catalog names the sheets. So the parts are cut into rows and
+strings, which are spread over tasks, parsed with ``from_xml`` and put together by joins.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from loanlake.workspace import durable
 
 _RICH_TEXT = "struct<t: string, r: array<struct<t: string>>>"
 _CELL = f"struct<_r: string, _t: string, _s: int, v: string, is: {_RICH_TEXT}>"
-_SHEET = f"sheetData struct<row: array<struct<_r: int, c: array<{_CELL}>>>>"
+_ROW = f"_r int, c array<{_CELL}>"
 
 # The small parts that describe a workbook: where each lies, and what is read from it.
 _CATALOG_PARTS = {
@@ -53,14 +53,40 @@ _CELL_TEXT = f"""CASE
     ELSE format_number(number, '0.{"#" * 30}') END"""
 
 
-def workbook_rows(files: DataFrame) -> DataFrame:
-    """The non-blank rows of every readable workbook in ``file_bytes``, shaped like ``sheet_rows``.
+def workbook_parts(files: DataFrame) -> DataFrame:
+    """The ``xml`` of each ``member`` of the workbooks in ``file_bytes``; null if it is damaged."""
+
+    def is_xml(member: str) -> bool:
+        return member.startswith("xl/") and ".xml" in member
+
+    members = zip_members(files.select("file_id", "file_bytes"), is_xml)
+    without_prefixes = F.regexp_replace(file_text(), r"(</?)\w++:", "$1").alias("xml")
+    parts = members.where("member LIKE 'xl/%.xml%'")
+    return durable(parts.select("file_id", "member", without_prefixes))
+
+
+def sound_workbooks(parts: DataFrame) -> DataFrame:
+    """The ``file_id`` of each workbook that has all its sheets, none of its parts being damaged."""
+    is_whole = rf"""xml RLIKE r'(</(worksheet|sst)>|(\A|\?>)\s*<(worksheet|sst)\b[^<]*/>)\s*\z'
+            AND regexp_count(xml, r'<row\b') = regexp_count(xml, r'{_elements("row")}')
+        OR NOT xml RLIKE r'<(worksheet|sst)\b'"""
+    sheets = _sheet_catalog(parts).select("file_id", "member", "sheet_no")
+    return (
+        parts.selectExpr("file_id", "member", f"{is_whole} AS is_whole")
+        .join(sheets, ["file_id", "member"], "full")
+        .groupBy("file_id")
+        .agg(F.expr("count(sheet_no) > 0 AND every(is_whole IS TRUE) AS is_sound"))
+        .where("is_sound")
+        .select("file_id")
+    )
+
+
+def workbook_rows(parts: DataFrame) -> DataFrame:
+    """The non-blank rows that can be read from :func:`workbook_parts`, shaped like ``sheet_rows``.
 
     Numbers become plain digits, dates ``yyyy-MM-dd HH:mm:ss`` and truth values ``True`` or
     ``False``. A formula gives its saved result; an error gives null, as a blank cell does.
     """
-    members = zip_members(files.select("file_id", "file_bytes")).where("member LIKE 'xl/%.xml%'")
-    parts = durable(members.select("file_id", "member", file_text().alias("xml")))
     cells = _cells(parts.join(_sheet_catalog(parts), ["file_id", "member"]))
     return (
         cells.join(_shared_strings(parts), ["file_id", "string_no"], "left")
@@ -105,9 +131,7 @@ def _sheet_catalog(parts: DataFrame) -> DataFrame:
 
 def _cells(sheets: DataFrame) -> DataFrame:
     """Every cell with its place, and its ``text`` or the ``string_no`` that stands for that."""
-    rows = computed_once(sheets, rows=_parsed(_SHEET)["sheetData"]["row"]).selectExpr(
-        "* EXCEPT (xml, rows)", "posexplode(rows) AS (row_place, row)"
-    )
+    rows = _parsed_elements(sheets, "row", _ROW).withColumnRenamed("place", "row_place")
     rows = rows.selectExpr("* EXCEPT (row)", "coalesce(row._r - 1, row_place) AS row_no", "row.c")
     cells = rows.selectExpr("* EXCEPT (c)", "posexplode(c) AS (cell_place, cell)").withColumns(
         {
@@ -134,16 +158,24 @@ def _cells(sheets: DataFrame) -> DataFrame:
 
 def _shared_strings(parts: DataFrame) -> DataFrame:
     lists = parts.where("member = 'xl/sharedStrings.xml'")
-    return (
-        computed_once(lists, items=_parsed(f"si array<{_RICH_TEXT}>")["si"])
-        .selectExpr("file_id", "posexplode(items) AS (string_no, item)")
-        .select("file_id", "string_no", _plain_text("item").alias("shared_text"))
+    return _parsed_elements(lists, "si", _RICH_TEXT).select(
+        "file_id", F.col("place").alias("string_no"), _plain_text("si").alias("shared_text")
     )
 
 
+def _elements(tag: str) -> str:
+    return rf"(?s)<{tag}\b[^>]*+(?:(?<=/)>|>.*?</{tag}>)"
+
+
+def _parsed_elements(parts: DataFrame, tag: str, schema: str) -> DataFrame:
+    """Each ``tag`` element of the parts, with its ``place``. Many tasks share a large part."""
+    elements = F.posexplode(F.regexp_extract_all("xml", F.lit(_elements(tag)), 0))
+    cut = parts.select(F.expr("* EXCEPT (xml)"), elements.alias("place", "xml"))
+    return computed_once(cut.hint("rebalance"), **{tag: _parsed(schema)}).drop("xml")
+
+
 def _parsed(schema: str) -> Column:
-    without_prefixes = F.regexp_replace("xml", r"(</?)\w++:", "$1")
-    return F.from_xml(without_prefixes, schema, {"ignoreSurroundingSpaces": "false"})
+    return F.from_xml("xml", schema, {"ignoreSurroundingSpaces": "false"})
 
 
 def _plain_text(rich_text: str) -> Column:

@@ -159,10 +159,9 @@ def csv_type_inference(data):
             yield file.id, place, name, kind, len(cells), len(table.records) - len(cells)
 
 
-def _sound_archive(content):
+def _unless_damaged(action, argument):
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        return archive if archive.testzip() is None else None
+        return action(argument)
     except (zipfile.BadZipFile, zlib.error, ValueError):
         return None
 
@@ -170,13 +169,13 @@ def _sound_archive(content):
 def zip_archive_bronze(data):
     for file in data.files(r"Cedar/.*\.zip\Z"):
         day = read_date(find(r"\d{8}", file.name), "yyyyMMdd")
-        archive = _sound_archive(file.file_bytes)
+        archive = _unless_damaged(zipfile.ZipFile, io.BytesIO(file.file_bytes))
         if not day or not archive:
             continue
         for member in archive.infolist():
             name = member.filename.split("/")[-1].replace("ByClient", "")
             folder = find(r"\A\d{8}_(.+)\.csv\Z", name)
-            table = read_csv(archive.read(member), skip_overlong=True)
+            table = read_csv(_unless_damaged(archive.read, member), skip_overlong=True)
             for cells in table.records if folder and table else ():
                 cells = [cell and re.sub("[\r\n]", " ", cell) for cell in cells]
                 yield file.id, member.filename, folder, day, f"{day:%m/%d/%Y}", table.names, cells

@@ -1,10 +1,14 @@
 """Real workbook files: their cells as text, and a folder of them as input tables."""
 
+from xml.sax.saxutils import escape
+
+import pyarrow.parquet as pq
+
 from loanlake.jobs import JOBS
 from loanlake.sinks.tables import StoredTable
-from loanlake.sources.xlsx_files import workbook_rows
+from loanlake.sources.xlsx_files import workbook_parts, workbook_rows
 from tests.support.compare import assert_rows
-from tests.support.stored import stopped_after, stored_values
+from tests.support.stored import data_files, stopped_after, stored_values
 from tests.support.xlsx import text_rows, xlsx
 
 STRINGS = """<si><t>Loan #</t></si><si><t/></si><si><t xml:space="preserve"> a &amp; b
@@ -38,7 +42,7 @@ CELL_TEXTS = {
 
 def read(spark, *contents):
     files = spark.createDataFrame(list(enumerate(contents)), "file_id bigint, file_bytes binary")
-    return workbook_rows(files)
+    return workbook_rows(workbook_parts(files))
 
 
 def test_every_kind_of_cell_becomes_its_text(spark):
@@ -79,3 +83,57 @@ def test_a_captured_folder_feeds_the_other_jobs_even_after_a_stop(spark, tmp_pat
     assert stored_values(output / "stored_files.parquet", "file_bytes") == [None]
     loaded = JOBS["monthly_advance_bronze"](spark, str(output))
     assert_rows(loaded.select("column_names", "cell_values"), [(["loan_number"], ["007"])])
+
+
+def test_sample_sheets_and_a_long_one_survive_a_round_trip(spark, warehouse):
+    books = [file.sheets for file in warehouse("sample").stored_files if file.sheets]
+    books.append([("Long", {number: [str(number), None, "x"] for number in range(30_000)})])
+    contents, expected = [], []
+    for file_id, sheets in enumerate(books):
+        packed = {}
+        for sheet_no, (_, rows) in enumerate(sheets):
+            cells = (rows.get(number, []) for number in range(max(rows) + 1))
+            escaped = ([escape(c or "").replace("\r", "_x000D_") for c in row] for row in cells)
+            packed[f"Sheet {sheet_no}"] = text_rows(*escaped)
+            for row_no, row in rows.items():
+                if width := max((place + 1 for place, cell in enumerate(row) if cell), default=0):
+                    filled = [cell or None for cell in row[:width]]
+                    expected.append((file_id, sheet_no, f"Sheet {sheet_no}", row_no, filled))
+        contents.append(xlsx(packed))
+    assert_rows(read(spark, *contents), expected)
+
+
+def test_a_damaged_workbook_keeps_its_bytes_and_is_not_announced(spark, tmp_path, output):
+    sound = xlsx({"Sheet1": text_rows(["a"], ["1"])})
+    # The damaged files are made up for the test.
+    damaged = {"cut": sound[:200], "half": xlsx({"A": text_rows(["a"]) + "<row><c><v>1"})}
+    (landing := tmp_path / "landing").mkdir()
+    for name, content in {"sound": sound, "blank": xlsx({"A": ""}), **damaged}.items():
+        (landing / f"{name}.xlsx").write_bytes(content)
+    captures = (JOBS["capture_folder"](spark, str(landing), output=str(output)) for _ in range(2))
+    assert [files.count() for files in captures] == [4, 0]
+
+    announced = stored_values(output / "file_events.parquet", "resource_name")
+    assert [name.rpartition("/")[2] for name in announced] == ["blank.xlsx", "sound.xlsx"]
+    assert stored_values(output / "quarantine", "file_path") == ["cut.xlsx", "half.xlsx"]
+    kept = pq.read_table(output / "stored_files.parquet")["file_bytes"].drop_null().to_pylist()
+    assert sorted(kept) == sorted(damaged.values())
+
+
+def test_a_later_capture_is_loaded_without_reading_the_content_of_an_earlier(
+    spark, tmp_path, output
+):
+    (book := tmp_path / "landing/Birch/x").mkdir(parents=True)
+    inputs = tmp_path / "tables"
+    for day in (4, 3):
+        for name in "ABC":
+            (book / f"2024060{day}_{name}.csv").write_text(f"loan,b,c,d\n{day}\n")
+        JOBS["capture_folder"](spark, str(tmp_path / "landing"), output=str(inputs))
+        JOBS["stream_file_ingest"](spark, str(inputs), output=str(output))
+        # Wipe the content pages of all that is loaded, so that reading them again would fail.
+        for file in data_files(inputs / "stored_files.parquet"):
+            chunk = pq.read_metadata(file).row_group(0).column(5)
+            with file.open("r+b") as stored:
+                stored.seek(chunk.dictionary_page_offset or chunk.data_page_offset)
+                stored.write(bytes(chunk.total_compressed_size))
+    assert stored_values(output / "bronze", "loan") == list("333444")
