@@ -1,9 +1,8 @@
 """Whether every expected feed has delivered recently enough."""
 
-from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake import storage
@@ -11,15 +10,15 @@ from loanlake.clock import DEFAULT_RUN_TIME
 from loanlake.functions.paths import file_name
 from loanlake.plans.controls.release import stop_marker
 from loanlake.plans.run import Run
-from loanlake.sources.registry import load_rules, watching_feeds
+from loanlake.sources.registry import load_rules, with_watching_feeds
 from loanlake.workspace import durable
 
 
-def newest_deliveries(files: DataFrame, rules: Sequence[Row]) -> DataFrame:
+def newest_deliveries(files: DataFrame, rules: DataFrame) -> DataFrame:
     """Each feed's file count and newest file, ties going to the smallest path. Also for streams."""
     age = "TIMESTAMP_NTZ '1970-01-01 00:00:00' - updated_at"
     return (
-        files.withColumn("feed", F.explode(watching_feeds(rules)))
+        with_watching_feeds(files, rules)
         .groupBy("feed")
         .agg(
             F.expr("count(*) AS file_count"),

@@ -21,14 +21,18 @@ CELLS = ("column_names", "cell_values")
 
 @dataclass(frozen=True, kw_only=True)
 class Feed(BronzeSpec):
-    """A kind of delivery: the files it ``claims``, how to ``read`` them, and how it is stored."""
+    """A kind of delivery: the files it ``claims``, how to ``read`` them, and how it is stored.
 
-    claims: str | Column
+    Where the path alone does not tell, ``describe`` first adds the columns that ``claims`` tests.
+    """
+
+    claims: str
+    describe: Callable[[DataFrame], DataFrame] | None = None
     read: Callable[[DataFrame, Run], Delivery]
     after_load: Callable[[Bronze, Run], None] | None = None
 
-    def claimed(self) -> Column:
-        return F.expr(self.claims) if isinstance(self.claims, str) else self.claims
+    def claimed(self, files: DataFrame) -> DataFrame:
+        return (self.describe(files) if self.describe else files).where(self.claims)
 
     def store(self, run: Run) -> Bronze:
         return Bronze(run.spark, run.output, self)
@@ -36,10 +40,10 @@ class Feed(BronzeSpec):
     def load(self, run: Run, files: DataFrame | None = None) -> Bronze:
         """Load this feed's new files among ``files``, by default among all stored files."""
         files = run.table("stored_files") if files is None else files
-        return self.load_new(run, self.store(run).unseen(files.where(self.claims)))
+        return self.load_new(run, self.store(run).unseen(self.claimed(files)))
 
     def load_new(self, run: Run, files: DataFrame) -> Bronze:
-        """Load ``files``, all of which this feed claims and none of which it has finished."""
+        """Load :meth:`claimed` files, none of which this feed has finished."""
         bronze = self.store(run)
         bronze.load(self.read(files, run), run.time)
         if self.after_load:

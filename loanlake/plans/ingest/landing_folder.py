@@ -26,7 +26,7 @@ def ingest_landing_folder(
     run = Run.start(spark, folder, output, run_time)
     inventory = list_folder(spark, folder)
     routes = durable(open_routes(run, inventory, [DAILY_CSV]))
-    new_files = routes.where("job IS NOT NULL").drop("job")
+    new_files = routes.where("job IS NOT NULL").drop("job", "refusal")
     bronze = DAILY_CSV.load_new(run, with_content(new_files, folder))
     quarantine_unrouted(run, routes)
     return inventory.join(daily_outcomes(bronze), "file_id", "left").selectExpr(

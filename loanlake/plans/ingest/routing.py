@@ -5,7 +5,7 @@ from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.clock import DEFAULT_RUN_TIME
@@ -32,32 +32,28 @@ from loanlake.sources.tables import read_table
 from loanlake.workspace import durable, split_up
 
 
-def route_events(events: DataFrame, rules: Sequence[Row], run_date: date) -> DataFrame:
+def route_events(events: DataFrame, rules: DataFrame, run_date: date) -> DataFrame:
     """Feed, date, folder and target of every distinct object-created notification."""
+    created = events.where(IS_CREATION).select(
+        "event_id",
+        resource_bucket("resource_name").alias("bucket_name"),
+        resource_path("resource_name").alias("file_path"),
+    )
     return (
-        events.where(IS_CREATION)
-        .select("event_id", "resource_name")
-        .distinct()
-        .select(
-            "event_id",
-            resource_bucket("resource_name").alias("bucket_name"),
-            resource_path("resource_name").alias("file_path"),
-        )
-        .withColumn("rule_no", registry.matching_rule(rules))
+        registry.with_rule(created, rules, created.columns)
         .withColumns(
             {
-                "feed": registry.rule_setting(rules, "feed"),
-                "ingestion_date": registry.rule_date(rules, undated=run_date),
-                "folder": registry.rule_folder(rules),
-                "source_name": registry.rule_setting(rules, "source_name"),
+                "feed": F.col("rule.feed"),
+                "ingestion_date": registry.rule_date(undated=run_date),
+                "folder": registry.rule_folder(),
             }
         )
-        .withColumn("target", table_target("source_name", "folder"))
-        .drop("rule_no", "source_name")
+        .withColumn("target", table_target("rule.source_name", "folder"))
+        .drop("rule")
     )
 
 
-def servicer_feeds(rules: Sequence[Row]) -> list[Feed]:
+def servicer_feeds(rules: DataFrame) -> list[Feed]:
     """The feeds that arrive through the shared landing notifications, the largest first."""
     return [
         servicer_workbooks.registry_workbooks(rules),
@@ -92,9 +88,16 @@ def partner_feeds() -> list[Feed]:
 
 
 def open_routes(run: Run, files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Each file with every ``job`` that claims but has not finished it; null if none claims it."""
-    jobs = F.array_compact(F.array(*(F.when(feed.claimed(), feed.name) for feed in feeds)))
-    routes = files.drop("file_bytes").withColumn("job", F.explode_outer(jobs))
+    """Each file with every ``job`` that claims but has not finished it.
+
+    A file that none claims has a null ``job``, and a ``refusal`` if a feed's description gave one.
+    """
+    files = described = files.drop("file_bytes").withColumn("refusal", F.lit(None).cast("string"))
+    for describe in dict.fromkeys(feed.describe for feed in feeds if feed.describe):
+        described = describe(described)
+    jobs = ", ".join(f"if({feed.claims}, '{feed.name}', NULL)" for feed in feeds)
+    job = f"explode_outer(array_compact(array({jobs}))) AS job"
+    routes = described.selectExpr(*files.columns, job)
     finished = [
         feed.store(run).finished_files().withColumn("job", F.lit(feed.name))
         for feed in feeds
@@ -106,7 +109,7 @@ def open_routes(run: Run, files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 def quarantine_unrouted(run: Run, routes: DataFrame) -> None:
     """List the files among :func:`open_routes` that no feed claims."""
     unrouted = routes.where("job IS NULL").selectExpr(
-        "file_id", "file_path", "'quarantined' AS outcome", "'unrouted' AS reason"
+        "file_id", "file_path", "'quarantined' AS outcome", "coalesce(refusal, 'unrouted') reason"
     )
     quarantine = StoredTable(run.spark, f"{run.output}/quarantine/unrouted")
     quarantine.append_missing(unrouted, ["file_id"])
@@ -115,19 +118,17 @@ def quarantine_unrouted(run: Run, routes: DataFrame) -> None:
 def ingest_files(run: Run, files: DataFrame, feeds: Sequence[Feed]) -> None:
     """Load the stored ``files`` into every feed that claims them and has not finished them.
 
-    Files are routed by their paths alone. The content and the sheet rows of the new ones are then
-    read once and dealt out, so that the cost does not grow with the number of feeds.
+    Files are routed by their paths alone. The sheet rows of the new ones are read once and dealt
+    out. Other content is not copied: each feed fetches that of its own range of ids.
     """
     routes = durable(open_routes(run, files, feeds))
     busy = {row.job for row in routes.select("job").distinct().collect()}
-    content, grid = (
-        for_files(run.table(name), routes.where("job IS NOT NULL"), "job")
-        for name in ("stored_files", "sheet_rows")
-    )
-    with split_up(content, "job") as files_of, split_up(grid, "job") as grid_of:
+    grid = for_files(run.table("sheet_rows"), routes.where("job IS NOT NULL"), "job")
+    with split_up(grid, "job") as grid_of:
 
         def load(feed: Feed) -> None:
-            feed.load_new(replace(run, routed_grid=grid_of(feed.name)), files_of(feed.name))
+            own = for_files(run.table("stored_files"), routes.where(F.col("job") == feed.name))
+            feed.load_new(replace(run, routed_grid=grid_of(feed.name)), feed.claimed(own))
 
         # A step after the load may be all that a stopped run had left to do.
         loads = [partial(load, feed) for feed in feeds if feed.name in busy or feed.after_load]

@@ -1,9 +1,8 @@
 """Servicers' workbooks: the plain ones that the registry describes, and four special kinds."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.clock import DEFAULT_RUN_TIME
@@ -18,6 +17,7 @@ from loanlake.sinks.bronze import Delivery
 from loanlake.sources import registry
 from loanlake.sources.headers import clean_columns, keep_columns, missing_columns, rename_columns
 from loanlake.sources.workbooks import named_sheet, row_mentioning, sheet_tables
+from loanlake.workspace import durable
 
 _REMITTANCE = "monthly_remittance"
 
@@ -48,37 +48,32 @@ def _require_columns(tables: DataFrame) -> DataFrame:
     return reject(tables, no_columns="size(header) = 0")
 
 
-def registry_workbooks(rules: Sequence[Row]) -> Feed:
-    """The feed of all workbooks whose rule has the reader ``sheet``."""
-    rule_no = registry.matching_rule(rules)
-    plain = [rule for rule in rules if rule.reader == "sheet"]
-
-    def read(files: DataFrame, run: Run) -> Delivery:
-        grid = run.grid_of(files)
-        files = (
-            files.withColumn("rule_no", rule_no)
-            .withColumns(
-                {
-                    "feed": registry.rule_setting(plain, "feed"),
-                    "folder": registry.rule_setting(plain, "folder_name"),
-                    "source_name": registry.rule_setting(plain, "source_name"),
-                    "wanted_sheet": registry.rule_setting(plain, "sheet_name"),
-                    "ingestion_date": registry.rule_date(plain),
-                }
-            )
-            .withColumns(
-                {
-                    "table_name": F.coalesce("folder", "feed"),
-                    "data_date": registry.rule_stamp(plain, run.day),
-                }
-            )
+def _read_plain_workbooks(files: DataFrame, run: Run) -> Delivery:
+    files = durable(
+        files.withColumn("ingestion_date", registry.rule_date())
+        .withColumn("data_date", registry.rule_stamp(run.day))
+        .selectExpr(
+            "* EXCEPT (rule)",
+            *("rule.feed", "rule.source_name", "rule.folder_name AS folder"),
+            "coalesce(rule.folder_name, rule.feed) AS table_name",
+            "rule.sheet_name AS wanted_sheet",
         )
-        sheet = F.expr("if(wanted_sheet IS NULL, NULL, array(wanted_sheet))")
-        tables = sheet_tables(reject(files, bad_date="ingestion_date IS NULL"), grid, sheet)
-        return workbook_delivery(_require_columns(clean_columns(tables)), grid)
+    )
+    grid = run.grid_of(files)
+    sheet = F.expr("if(wanted_sheet IS NULL, NULL, array(wanted_sheet))")
+    tables = sheet_tables(reject(files, bad_date="ingestion_date IS NULL"), grid, sheet)
+    return workbook_delivery(_require_columns(clean_columns(tables)), grid)
 
-    claims = rule_no.isin([rule.rule_no for rule in plain])
-    return Feed(name="servicer_workbook_bronze", claims=claims, read=read, columns=_STAMPED)
+
+def registry_workbooks(rules: DataFrame) -> Feed:
+    """The feed of all workbooks whose rule has the reader ``sheet``."""
+    return Feed(
+        name="servicer_workbook_bronze",
+        describe=lambda files: registry.with_rule(files.drop("file_bytes"), rules, ["file_id"]),
+        claims="rule.reader = 'sheet'",
+        read=_read_plain_workbooks,
+        columns=_STAMPED,
+    )
 
 
 def _read_monthly_advances(files: DataFrame, run: Run) -> Delivery:

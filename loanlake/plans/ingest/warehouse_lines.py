@@ -1,8 +1,9 @@
 """Workbooks from the lenders who finance the loans. The first delivery of a day is final."""
 
 from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.clock import DEFAULT_RUN_TIME
@@ -34,7 +35,8 @@ _WAREHOUSE_LINE = """CASE
     WHEN file_type = 'payoff' AND contains(name, 'fund') AND contains(name, 'equity') THEN 'equity'
     WHEN file_type = 'payoff' AND contains(name, 'daily') AND contains(name, 'report') THEN 'secur'
     END"""
-_VERDICT = """CASE
+_VERDICT = f"""CASE
+    WHEN NOT {_IS_LENDER_FILE} THEN NULL
     WHEN NOT contains(name, '.xlsx') THEN 'not_excel'
     WHEN named_line IS NULL AND other_sender IS NULL THEN 'unknown_line'
     WHEN file_type IS NULL THEN 'unknown_type'
@@ -72,9 +74,11 @@ _PAYOFF_COLUMNS = {
 }
 
 
-def classify_lender_files(files: DataFrame, run_date: date) -> DataFrame:
-    """Add ``book``, ``verdict``, ``file_type``, ``warehouse_line`` and ``ingestion_date``."""
-    date_text = first_match("file_path", "([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})")
+def classify_lender_files(files: DataFrame) -> DataFrame:
+    """Add ``book``, ``verdict``, ``file_type`` and ``warehouse_line``.
+
+    Files outside the lenders' folder have no verdict. Any but ``accepted`` is also the ``refusal``.
+    """
     named = files.drop("file_bytes").withColumn("name", F.lower(file_name()))
     words = computed_once(
         named,
@@ -91,20 +95,24 @@ def classify_lender_files(files: DataFrame, run_date: date) -> DataFrame:
             "if(verdict = 'accepted', file_type, NULL) AS file_type",
             "if(verdict = 'accepted', warehouse_line, NULL) AS warehouse_line",
         )
-        .withColumn(
-            "ingestion_date", F.nvl2(date_text, parse_date(date_text, "yyyy-M-d"), F.lit(run_date))
-        )
+        .withColumn("refusal", F.expr("nullif(verdict, 'accepted')"))
     )
 
 
-def _accepted_files(files: DataFrame, run: Run, kind: str) -> DataFrame:
-    chosen = classify_lender_files(files, run.day).where(f"verdict = 'accepted' AND ({kind})")
-    stamped = chosen.withColumn("created_at", utc_instant(run.time))
+def _delivery_date(run_date: date) -> Column:
+    """The date in the path, else that of the run."""
+    date_text = first_match("file_path", "([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})")
+    return F.nvl2(date_text, parse_date(date_text, "yyyy-M-d"), F.lit(run_date))
+
+
+def _stamped(files: DataFrame, run: Run) -> DataFrame:
+    stamps = {"ingestion_date": _delivery_date(run.day), "created_at": utc_instant(run.time)}
+    stamped = files.drop("refusal").withColumns(stamps)
     return durable(reject(stamped, bad_date="ingestion_date IS NULL"))
 
 
 def _read_tapes(files: DataFrame, run: Run) -> Delivery:
-    tapes = _accepted_files(files, run, "file_type = 'tape'")
+    tapes = _stamped(files, run)
     grid = run.grid_of(tapes)
     wanted = tapes.selectExpr("*", f"explode({_TAPE_SHEETS}) AS (part, wanted_sheets)")
     wanted = stored_as(wanted, _SOURCE, F.concat_ws("_", "warehouse_line", "part"))
@@ -116,7 +124,7 @@ def _read_tapes(files: DataFrame, run: Run) -> Delivery:
 
 
 def _read_payoff_ledgers(files: DataFrame, run: Run) -> Delivery:
-    ledgers = _accepted_files(files, run, "file_type <> 'tape' AND NOT warehouse_line <=> 'secur'")
+    ledgers = _stamped(files, run)
     grid = run.grid_of(ledgers)
     wanted = stored_as(ledgers, _SOURCE, F.expr(_LEDGER_DATASET))
     tables = sheet_tables(wanted, grid, F.expr(_LEDGER_SHEET))
@@ -129,7 +137,7 @@ def _read_securitized_payoffs(files: DataFrame, run: Run) -> Delivery:
         complete = name_cells(records, names).dropna(subset=["loan_id", "warehouse_line"])
         return complete.fillna(NULL_TEXT, names)
 
-    reports = _accepted_files(files, run, "warehouse_line = 'secur'").drop("warehouse_line")
+    reports = _stamped(files, run).drop("warehouse_line")
     grid = run.grid_of(reports)
     tables = sheet_tables(
         stored_as(reports, _SOURCE, "secur_payoff"), grid, header_rule=row_mentioning("Loan Number")
@@ -140,24 +148,22 @@ def _read_securitized_payoffs(files: DataFrame, run: Run) -> Delivery:
     return workbook_delivery(tables, grid, payoffs, keeps_cells=False)
 
 
-_FIRST_OF_THE_DAY = first_per("book", "table_name", "ingestion_date")
-
-TAPES = Feed(
-    name="warehouse_tape_bronze", claims=_IS_LENDER_FILE, read=_read_tapes, policy=_FIRST_OF_THE_DAY
+_lender_feed = partial(
+    Feed, describe=classify_lender_files, policy=first_per("book", "table_name", "ingestion_date")
 )
-PAYOFF_LEDGERS = Feed(
+
+TAPES = _lender_feed(name="warehouse_tape_bronze", claims="file_type = 'tape'", read=_read_tapes)
+PAYOFF_LEDGERS = _lender_feed(
     name="warehouse_payoff_ledger_bronze",
-    claims=_IS_LENDER_FILE,
+    claims="file_type <> 'tape' AND NOT warehouse_line <=> 'secur'",
     read=_read_payoff_ledgers,
-    policy=_FIRST_OF_THE_DAY,
     columns={"created_at": "timestamp"},
     columns_of_table={"transaction_action_detail": {}, "house_agg": {}},
 )
-SECURITIZED_PAYOFFS = Feed(
+SECURITIZED_PAYOFFS = _lender_feed(
     name="securitized_payoff_bronze",
-    claims=_IS_LENDER_FILE,
+    claims="warehouse_line = 'secur'",
     read=_read_securitized_payoffs,
-    policy=_FIRST_OF_THE_DAY,
     columns={**dict.fromkeys(_PAYOFF_COLUMNS.values(), "string"), "created_at": "timestamp"},
 )
 
@@ -175,12 +181,11 @@ def warehouse_file_classify(
     this is the place to see how a new kind of name will be understood.
     """
     run = Run.start(spark, data_dir, output, run_time)
-    files = classify_lender_files(run.table("stored_files").where(_IS_LENDER_FILE), run.day)
+    files = classify_lender_files(run.table("stored_files").where(_IS_LENDER_FILE))
     refused = files.where("verdict <> 'accepted'").select("file_id", "file_path", "verdict")
     StoredTable(spark, f"{run.output}/quarantine/lender_files").append_missing(refused, ["file_id"])
-    return files.select(
-        "file_id", "book", "verdict", "file_type", "warehouse_line", "ingestion_date"
-    )
+    day = _delivery_date(run.day).alias("ingestion_date")
+    return files.select("file_id", "book", "verdict", "file_type", "warehouse_line", day)
 
 
 def warehouse_tape_bronze(

@@ -1,102 +1,57 @@
-"""The feed registry: routing rules and freshness expectations.
+"""The feed registry: routing rules and freshness expectations, one row per feed.
 
-The registry is configuration, one row per feed. It is compiled into expressions, so that matching
-any number of files against it needs neither a join nor a shuffle.
+Files are matched by a join, and a rule's patterns and formats are applied as columns, so the
+registry may have any size. It is broadcast if its count allows that.
 """
 
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.functions.dates import find_date
-from loanlake.functions.expressions import constant, first_of, sql_text
-from loanlake.functions.paths import first_match
+from loanlake.operators.joins import broadcast_if_few
+from loanlake.operators.picks import top_rows
 
-MAX_RULES = 2000
+_FITS = """contains(file_path, rule.marker)
+    AND (rule.bucket_name IS NULL OR rule.bucket_name = bucket_name)
+    AND forall(rule.keywords, word -> word IS NULL OR contains(lower(file_path), word))"""
+_WATCHES = "bucket_name = rule.watch_bucket AND startswith(file_path, rule.watch_prefix)"
 
 
-def load_rules(registry: DataFrame) -> list[Row]:
-    """The rules in match order."""
-    rules = registry.orderBy("rule_no").limit(MAX_RULES + 1).collect()
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"the feed registry has more than {MAX_RULES} rules")
-    return rules
+def load_rules(registry: DataFrame) -> DataFrame:
+    """The registry as a single column ``rule``, ready to be joined to files."""
+    size = registry.count() * len(registry.columns)
+    return broadcast_if_few(registry.select(F.struct("*").alias("rule")), size)
 
 
-def matching_rule(rules: Sequence[Row]) -> Column:
-    """The ``rule_no`` of the first rule that fits ``bucket_name`` and ``file_path``, or null."""
+def with_rule(files: DataFrame, rules: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per ``key``, with the first ``rule`` that fits its bucket and path, or null."""
+    return top_rows(files.join(rules, F.expr(_FITS), "left"), key, [F.asc("rule.rule_no")])
 
-    def fits(rule: Row) -> str:
-        keywords = (keyword for keyword in rule.keywords if keyword is not None)
-        tests = [f"contains(file_path, {sql_text(rule.marker)})"]
-        tests += [f"contains(lower(file_path), {sql_text(keyword)})" for keyword in keywords]
-        if rule.bucket_name is not None:
-            tests.append(f"bucket_name = {sql_text(rule.bucket_name)}")
-        return " AND ".join(tests)
 
-    return first_of(((F.expr(fits(rule)), rule.rule_no) for rule in rules), "bigint")
+def with_watching_feeds(files: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each file once for every ``feed`` that expects files in its bucket under a prefix of it."""
+    return files.join(rules, F.expr(_WATCHES)).select(*files.columns, "rule.feed")
 
 
-def rule_setting(rules: Sequence[Row], setting: str) -> Column:
-    """A text setting of the rule in column ``rule_no``."""
-    values = constant({str(rule.rule_no): rule[setting] for rule in rules}, "map<string,string>")
-    return F.try_element_at(values, F.col("rule_no").cast("string"))
+def rule_date(undated: date | None = None) -> Column:
+    """The date that the ``rule`` finds in ``file_path``; ``undated`` if it looks for none."""
+    found = F.call_function("try_to_date", _found_by("date_pattern"), F.col("rule.date_format"))
+    seeks_none = F.expr("rule IS NOT NULL AND rule.date_pattern IS NULL")
+    return F.when(seeks_none, F.lit(undated)).when(F.year(found) > 0, found)
 
 
-def rule_date(rules: Sequence[Row], undated: date | None = None) -> Column:
-    """The date that the rule finds in ``file_path``; ``undated`` if it looks for none."""
+def rule_folder() -> Column:
+    """The ``rule``'s fixed folder, else the one that its pattern finds in ``file_path``."""
+    return F.coalesce("rule.folder_name", _found_by("folder_pattern"))
 
-    def read(pattern: str | None, date_format: str | None) -> Column:
-        if pattern is None or date_format is None:
-            return F.lit(undated if pattern is None else None).cast("date")
-        return find_date("file_path", pattern, date_format)
 
-    return _by_rule(rules, ("date_pattern", "date_format"), read, "date")
+def rule_stamp(run_date: date) -> Column:
+    """``ingestion_date`` or the run date in the ``rule``'s stamp format; null without a format."""
+    day = F.when(F.col("rule.stamp_run_date"), F.lit(run_date)).otherwise(F.col("ingestion_date"))
+    return F.call_function("date_format", day, F.col("rule.stamp_format"))
 
 
-def rule_folder(rules: Sequence[Row]) -> Column:
-    """The rule's fixed folder, else the one that its pattern finds in ``file_path``."""
-    searching = [rule for rule in rules if rule.folder_pattern is not None]
-    found = _by_rule(searching, ("folder_pattern",), lambda text: first_match("file_path", text))
-    return F.coalesce(rule_setting(rules, "folder_name"), found)
-
-
-def rule_stamp(rules: Sequence[Row], run_date: date) -> Column:
-    """``ingestion_date`` or the run date in the rule's stamp format; null without a format."""
-
-    def stamp(stamp_format: str, shows_run_date: bool) -> Column:
-        return F.date_format(F.lit(run_date) if shows_run_date else "ingestion_date", stamp_format)
-
-    stamping = [rule for rule in rules if rule.stamp_format is not None]
-    return _by_rule(stamping, ("stamp_format", "stamp_run_date"), stamp)
-
-
-def watching_feeds(rules: Sequence[Row]) -> Column:
-    """The feeds that expect files in ``bucket_name`` under a prefix of ``file_path``."""
-    feeds = ", ".join(
-        f"if(bucket_name = {sql_text(rule.watch_bucket)}"
-        f" AND startswith(file_path, {sql_text(rule.watch_prefix)}), {sql_text(rule.feed)}, NULL)"
-        for rule in rules
-    )
-    return F.expr(f"array_compact(CAST(array({feeds}) AS array<string>))")
-
-
-def _by_rule(
-    rules: Sequence[Row],
-    settings: Sequence[str],
-    build: Callable[..., Column],
-    data_type: str = "string",
-) -> Column:
-    """Choose by ``rule_no`` among expressions built once per distinct value of ``settings``."""
-    sharing: dict[Hashable, list[str]] = {}
-    for rule in rules:
-        sharing.setdefault(tuple(rule[name] for name in settings), []).append(str(rule.rule_no))
-    return first_of(
-        (
-            (F.expr(f"rule_no IN ({', '.join(numbers)})"), build(*values))
-            for values, numbers in sharing.items()
-        ),
-        data_type,
-    )
+def _found_by(pattern: str) -> Column:
+    return F.get(F.regexp_extract_all("file_path", F.col("rule")[pattern], 1), 0)

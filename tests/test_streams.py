@@ -11,9 +11,10 @@ from loanlake.streaming import runner
 from tests.brute_force import EXPECTED
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_rows
-from tests.support.stored import stopped_after
+from tests.support.stored import stopped_after, stored_values
 
 STREAMED_TABLE = {
+    "stream_all_feeds": "file_events",
     "stream_delinquency_totals": "payment_status",
     "stream_feed_freshness": "stored_files",
     "stream_file_ingest": "file_events",
@@ -55,3 +56,14 @@ def test_a_feed_goes_stale_without_any_new_file(spark, tables, tmp_path, output)
         return JOBS["stream_feed_freshness"](spark, data_dir, **options).first().freshness
 
     assert [freshness(3), freshness(4)] == ["fresh", "stale"]
+
+
+def test_refused_lender_files_are_quarantined_with_their_verdict(run, tables, output):
+    for name in ("db tape.csv", "somebody.xlsx", "db notes.xlsx"):
+        tables.file(f"repo/x/{name}")
+    assert run(JOBS["stream_all_feeds"]).isEmpty()
+    assert stored_values(output / "quarantine", "reason") == [
+        "not_excel",
+        "unknown_line",
+        "unknown_type",
+    ]
