@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanlake.functions.expressions import ColumnOrName, constant, let
+from loanlake.functions.expressions import ColumnOrName, constant
 
 _KIND_OF_TYPE = {
     "STRING": "string",
@@ -14,18 +14,9 @@ _KIND_OF_TYPE = {
 }
 
 
-def parse_document(text: ColumnOrName) -> Column:
-    """``text`` as a variant; null unless all of it is one valid JSON value.
-
-    Spark's parser ignores whatever follows the first value. Parsing the text as the first of
-    exactly two list elements makes it read to the end.
-    """
-
-    def first_of_two(pair: Column) -> Column:
-        first, second, third = (F.try_variant_get(pair, f"$[{i}]", "variant") for i in range(3))
-        return F.when(second.isNotNull() & third.isNull(), first)
-
-    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))), first_of_two)
+def fields_of(text: ColumnOrName) -> Column:
+    """The text of one JSON object as a map from its names to variants."""
+    return F.try_parse_json(text).try_cast("map<string,variant>")
 
 
 def value_kind(value: ColumnOrName) -> Column:

@@ -1,5 +1,7 @@
 """Whether the per-id API pull has answered its whole work list."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,16 +13,16 @@ from loanlake.sinks.editions import publish
 from loanlake.sources.tables import read_table
 from loanlake.workspace import output_folder
 
-# The calls that are made for every id of a kind.
-CALLS_PER_ID = {
-    "loan": ["getLoanDetails", "getLoanCharges", "getLoanAttachments", "getFundingInformation"],
-    "invoice": ["getInvoiceDetail"],
-}
+# The calls that are usually made for every loan and for every invoice.
+LOAN_CALLS = ("getLoanDetails", "getLoanCharges", "getLoanAttachments", "getFundingInformation")
+INVOICE_CALLS = ("getInvoiceDetail",)
 
 
-def open_calls(ids: DataFrame, replies: DataFrame) -> DataFrame:
+def open_calls(
+    ids: DataFrame, replies: DataFrame, calls_per_kind: Mapping[str, Sequence[str]]
+) -> DataFrame:
     """The calls due for ``ids`` that have no sound reply on their day, and what became of them."""
-    calls = constant(CALLS_PER_ID, "map<string,array<string>>")[F.col("id_kind")]
+    calls = constant(dict(calls_per_kind), "map<string,array<string>>")[F.col("id_kind")]
     due = ids.select("run_date", F.explode(calls).alias("api"), "id_value", "id_kind")
     made = read_answers(replies).selectExpr(
         "run_date",
@@ -44,13 +46,21 @@ def open_calls(ids: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
-def api_pull_gaps(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def api_pull_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    loan_calls: Sequence[str] = LOAN_CALLS,
+    invoice_calls: Sequence[str] = INVOICE_CALLS,
+) -> DataFrame:
     """List the per-id API calls that still lack an answer, so that only those are made again.
 
     One error withholds a whole merged list; this spares repeating the whole pull for it. An
     answer that holds no record is still an answer.
     """
     ids = listed_ids(read_table(spark, data_dir, "stored_files").where(JSON_REPORTS.claims))
-    calls = open_calls(ids, read_table(spark, data_dir, "api_replies"))
+    replies = read_table(spark, data_dir, "api_replies")
+    calls = open_calls(ids, replies, {"loan": loan_calls, "invoice": invoice_calls})
     folder = f"{output_folder(spark, output)}/work_lists/api_retries"
     return publish(spark, folder, {"calls": calls})["calls"]

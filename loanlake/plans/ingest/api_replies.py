@@ -1,64 +1,63 @@
 """The raw answers to a servicer's per-loan and per-invoice API calls."""
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake import storage
+from loanlake.clock import DEFAULT_RUN_TIME
 from loanlake.functions.dates import date_folder, parse_date
-from loanlake.functions.json_values import parse_document
 from loanlake.operators.columns import computed_once, stack
+from loanlake.operators.gates import reject
 from loanlake.parallel import together
-from loanlake.sinks.editions import new_edition
-from loanlake.sinks.named_files import write_named_files
+from loanlake.plans.ingest import json_reports
+from loanlake.plans.ingest.feed import Feed, stored_as
+from loanlake.plans.run import Run
+from loanlake.sinks.bronze import Delivery
+from loanlake.sinks.editions import current_edition, new_edition
+from loanlake.sinks.ledger import AllOrNothing
+from loanlake.sinks.named_files import confined_path, write_named_files
 from loanlake.sinks.tables import StoredTable
+from loanlake.sources.envelopes import answer_to, open_envelopes
 from loanlake.sources.tables import read_table
 from loanlake.workspace import durable, output_folder
 
-# A merged list longer than this is spread over several envelopes.
-RECORDS_PER_ENVELOPE = 100_000
-
 _GROUP = ["pull_id", "api"]
 
+_INDEX = "pull_id bigint, api string, fingerprint bigint, envelope string"
+
 # Dates and amounts are declared as text, so that one unreadable value costs only itself.
-_CHARGES = """array<struct<
+_CHARGE = """struct<
     loanAccount: string, reference: string, date: string, totalDue: string,
-    details: array<struct<date: string, payerName: string, amount: string>>>>"""
+    details: array<struct<date: string, payerName: string, amount: string>>>"""
 
 
 def read_answers(replies: DataFrame) -> DataFrame:
-    """Add the ``answer`` in each body, whether that ``is_readable``, and whether it ``is_failed``.
+    """Add the ``objects`` that answer each call, ``is_list``, ``is_readable`` and ``is_failed``.
 
     An unreadable body and an empty answer are no errors. A valid body that does not answer the
-    call is one.
+    call is one, and only such a body is kept.
     """
-    documents = computed_once(replies, document=parse_document("body"))
-    answer = F.expr("try_variant_get(document, '$.data', 'map<string,variant>')[api]")
-    is_empty = "array_size(try_variant_get(document, '$.data', 'array<variant>')) <=> 0"
-    return computed_once(documents, answer=answer).selectExpr(
-        "* EXCEPT (document)",
-        "document IS NOT NULL AS is_readable",
-        f"document IS NOT NULL AND answer IS NULL AND NOT {is_empty} AS is_failed",
-    )
-
-
-def judge_replies(replies: DataFrame) -> DataFrame:
-    """Every reply with its ``records`` as JSON texts. Only an error keeps its body."""
-    items = "coalesce(try_cast(answer AS array<variant>), array(answer))"
-    return read_answers(replies).selectExpr(
-        "reply_id",
-        *_GROUP,
-        "run_date",
-        "is_failed",
-        "if(is_failed, body, NULL) AS body",
-        f"filter(transform({items}, item -> to_json(item)), text -> text LIKE '{{%') AS records",
+    opened = open_envelopes(replies, F.col("body")).withColumn("answer", answer_to(F.col("api")))
+    is_failed = "is_json AND answer IS NULL AND NOT is_blank"
+    return opened.selectExpr(
+        *(name for name in replies.columns if name != "body"),
+        "is_json AS is_readable",
+        f"{is_failed} AS is_failed",
+        f"if({is_failed}, body, NULL) AS body",
+        "answer.is_list",
+        "coalesce(answer.objects, array()) AS objects",
     )
 
 
 def reply_groups(judged: DataFrame) -> DataFrame:
-    """One row per pull and API, with its size and its lowest failing reply, if any."""
+    """One row per pull and API, with its lowest failing reply and a fingerprint of its list."""
     return judged.groupBy(_GROUP).agg(
         F.expr("min(if(is_failed, reply_id, NULL)) AS failed_reply_id"),
         F.expr("min(run_date) AS pull_date"),
-        F.expr("sum(size(records)) AS record_count"),
+        F.expr("bit_xor(xxhash64(reply_id, run_date, objects)) AS fingerprint"),
     )
 
 
@@ -66,7 +65,7 @@ def merged_records(judged: DataFrame, groups: DataFrame) -> DataFrame:
     """The records of all groups without an error, and one line for each of the others."""
     records = (
         judged.join(groups.where("failed_reply_id IS NULL"), _GROUP, "left_semi")
-        .selectExpr("reply_id", *_GROUP, "posexplode(records) AS (entry_no, record_json)")
+        .selectExpr("reply_id", *_GROUP, "posexplode(objects) AS (entry_no, record_json)")
         .selectExpr("*", "from_json(record_json, 'map<string,string>') AS fields")
         .selectExpr(
             "reply_id",
@@ -84,30 +83,43 @@ def merged_records(judged: DataFrame, groups: DataFrame) -> DataFrame:
     return stack([records, failures])
 
 
-def write_envelopes(
-    judged: DataFrame, groups: DataFrame, folder: str, per_envelope: int = RECORDS_PER_ENVELOPE
-) -> None:
-    """Write ``<year>/<month>/<day>/<api>/<api>_<pull>_<part>.json`` for each sound group."""
-    day, api = date_folder("pull_date"), F.url_encode("api")
-    part = F.expr(f"pmod(xxhash64(reply_id), record_count DIV {per_envelope} + 1)")
-    path = F.format_string("%s/%s/%s_%d_%d.json", day, api, api, "pull_id", part)
-    pieces = judged.join(groups.where("failed_reply_id IS NULL"), _GROUP).withColumns(
-        {
-            "path": path,
-            "position": F.col("reply_id"),
-            "content": F.expr("nullif(array_join(records, ','), '')"),
-        }
+def current_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    """The index of the envelopes that count now. Each ``envelope`` is a path below ``folder``."""
+    return StoredTable(spark, f"{current_edition(spark, folder) or folder}/index").read(_INDEX)
+
+
+def publish_envelopes(judged: DataFrame, groups: DataFrame, folder: str) -> None:
+    """Write ``<year>/<month>/<day>/<api>/<api>_<pull>.json`` for each sound group that changed.
+
+    They go to a new edition, whose index also points to the unchanged ones of earlier editions.
+    """
+    spark, api = judged.sparkSession, F.url_encode("api")
+    path = F.format_string("%s/%s/%s_%d.json", date_folder("pull_date"), api, api, "pull_id")
+    sound = (
+        groups.where("failed_reply_id IS NULL")
+        .join(current_envelopes(spark, folder), [*_GROUP, "fingerprint"], "left")
+        .withColumn("path", confined_path(path))
+    )
+    pieces = judged.join(sound.where("envelope IS NULL"), _GROUP).selectExpr(
+        "path", "api", "reply_id AS position", "nullif(array_join(objects, ','), '') AS content"
     )
     opening = F.expr("""'{"data":{' || btrim(to_json(array(api)), '[]') || ':['""")
-    write_named_files(pieces, folder, opening=opening, separator=b",", closing=b"]}}")
+    with new_edition(spark, folder) as edition:
+        written = F.concat_ws("/", F.lit(edition.rpartition("/")[2]), "path")
+        envelope = F.coalesce("envelope", written).alias("envelope")
+        index = sound.select(*_GROUP, "fingerprint", envelope)
+        write = partial(write_named_files, opening=opening, separator=b",", closing=b"]}}")
+        write_index = partial(storage.writer(index).parquet, f"{edition}/index")
+        together(spark, [partial(write, pieces, edition), write_index])
 
 
 def charge_details(replies: DataFrame) -> DataFrame:
     """One row per payment on a charge; a charge without any gives one row numbered 0."""
-    listed = F.try_variant_get(parse_document("body"), "$.data.getLoanCharges", _CHARGES)
+    calls = replies.where("api = 'getLoanCharges'").select("reply_id", "api", "body")
+    lists = read_answers(calls).where("is_list")
+    texts = lists.selectExpr("reply_id", "posexplode(objects) AS (charge_no, text)")
     return (
-        replies.where("api = 'getLoanCharges'")
-        .select("reply_id", F.posexplode(F.array_compact(listed)).alias("charge_no", "charge"))
+        computed_once(texts, charge=F.try_parse_json("text").try_cast(_CHARGE))
         .selectExpr("reply_id", "charge_no", "charge.*")
         .selectExpr("*", "posexplode_outer(array_compact(details)) AS (place, detail)")
         .select(
@@ -129,24 +141,68 @@ def _amount(text: str) -> Column:
     return F.expr(f"if({text} RLIKE '^[-+.0-9eE]+$', try_cast({text} AS double), NULL)")
 
 
+def _read_replies(replies: DataFrame, run: Run) -> Delivery:
+    answers = read_answers(replies).selectExpr(
+        "* EXCEPT (body)", "if(api = 'getLoanDetails', 'loan_details', api) AS folder"
+    )
+    judged = reject(answers, error_reply="is_failed", invalid_json="NOT is_readable")
+    return json_reports.object_delivery(stored_as(judged, "dogwood-api", F.col("folder")))
+
+
+# To the ledger each reply is a file, named by the loan or invoice that was asked for.
+API_REPLIES = Feed(
+    name="api_reply_bronze",
+    claims="true",
+    read=_read_replies,
+    after_load=json_reports.write_csv_copies,
+    policy=AllOrNothing(slot=tuple(_GROUP), fatal="error_reply"),
+    columns=json_reports.OBJECT_COLUMNS,
+)
+
+
+def api_reply_bronze(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Load the per-id API replies into bronze, one table per API, with CSV copies.
+
+    An error reply withholds all replies of its pull and API, even those loaded before it came. The
+    tables hold one all-text row per object; the result lists every field with its JSON type.
+    """
+    run = Run.start(spark, data_dir, output, run_time)
+    replies = run.table("api_replies").selectExpr(
+        "reply_id AS file_id",
+        "request_key AS file_path",
+        "run_date AS ingestion_date",
+        *_GROUP,
+        "body",
+    )
+    fields = json_reports.stored_fields(
+        API_REPLIES.load(run, replies), *_GROUP, "folder", "ingestion_date", "data_date"
+    )
+    return fields.withColumnRenamed("file_id", "reply_id")
+
+
 def api_reply_merge(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Merge per-loan API replies into one list per pull and API, and write them as envelopes.
 
-    One error reply withholds its whole list, which would otherwise look complete but not be.
+    One error reply withholds its whole list, which would otherwise look complete but not be. Only
+    lists that changed are written again; :func:`current_envelopes` says where each one lies.
     """
     output = output_folder(spark, output)
-    judged = durable(judge_replies(read_table(spark, data_dir, "api_replies")))
+    replies = read_table(spark, data_dir, "api_replies").drop("request_key", "fetched_at")
+    judged = durable(read_answers(replies))
     groups = durable(reply_groups(judged))
 
-    def publish_envelopes() -> None:
-        with new_edition(spark, f"{output}/api_envelopes") as edition:
-            write_envelopes(judged, groups, edition)
-
     def quarantine_errors() -> None:
         errors = judged.where("is_failed").select("reply_id", *_GROUP, "run_date", "body")
         StoredTable(spark, f"{output}/quarantine/api_replies").append_missing(errors, ["reply_id"])
 
-    together(spark, [publish_envelopes, quarantine_errors])
+    publish = partial(publish_envelopes, judged, groups, f"{output}/api_envelopes")
+    together(spark, [publish, quarantine_errors])
     return merged_records(judged, groups)
 
 

@@ -8,27 +8,31 @@ from pyspark.sql import functions as F
 
 from loanlake.clock import DEFAULT_RUN_TIME
 from loanlake.functions.dates import parse_date
+from loanlake.functions.expressions import constant
 from loanlake.functions.formats import blanked
-from loanlake.functions.json_values import parse_document, value_kind
+from loanlake.functions.json_values import fields_of, value_kind
 from loanlake.functions.paths import parent_name
 from loanlake.operators.columns import computed_once
-from loanlake.operators.gates import accepted, reject
+from loanlake.operators.gates import reject
 from loanlake.parallel import together
 from loanlake.plans.ingest.feed import Feed, stored_as
 from loanlake.plans.run import Run
 from loanlake.sinks.bronze import Bronze, Delivery
 from loanlake.sinks.tables import StoredTable, replace_csv_partitions
-from loanlake.sources.envelopes import envelope_tables
+from loanlake.sources.envelopes import open_envelopes
 from loanlake.sources.files import file_text
 from loanlake.sources.tables import read_table
 from loanlake.workspace import output_folder
 
-# For each kind of id: the report that lists it and the field that holds it.
+# The reports that list ids: of which kind, and in which field.
 _ID_SOURCES = {
-    "loan": ("getLoanPortfolio", "loanAccount"),
-    "invoice": ("getInvoiceList", "numInvoice"),
+    "getLoanPortfolio": {"id_kind": "loan", "field": "loanAccount"},
+    "getInvoiceList": {"id_kind": "invoice", "field": "numInvoice"},
 }
 
+# Beside its text cells, a stored object keeps their JSON types; a field that it lacks has none.
+OBJECT_COLUMNS = {"data_date": "string", "_value_kinds": "string"}
+
 
 def _extract_date() -> Column:
     """Year, month and day are the path's first three runs of digits."""
@@ -40,93 +44,109 @@ def _on_one_line(value: Column) -> Column:
     return blanked(value.cast("string"), "\n\r\t")
 
 
+def _opened(files: DataFrame) -> DataFrame:
+    return open_envelopes(files, file_text(), drop="file_bytes")
+
+
 def judge_envelopes(files: DataFrame) -> DataFrame:
-    """The envelope of every report file, with the ``reason`` why it holds nothing to load."""
+    """The first answer in every report file, with the ``reason`` why it holds nothing to load."""
     files = files.withColumns({"folder": parent_name(), "ingestion_date": _extract_date()})
+    first = _opened(files).selectExpr("* EXCEPT (answers)", "inline(array(get(answers, 0)))")
     return reject(
-        envelope_tables(files),
+        first,
         bad_date="ingestion_date IS NULL",
         invalid_json="NOT is_json",
         version_only="api = 'getApiVersion'",
-        no_data="objects IS NULL",
+        no_data="is_list IS NOT TRUE",
         empty="size(objects) = 0",
     )
 
 
-def envelope_fields(envelopes: DataFrame) -> DataFrame:
-    """One row per object and top-level field, with the value in the column for its kind."""
-    fields = envelopes.selectExpr(
-        "file_id", "folder", "api", "ingestion_date", "posexplode(objects) AS (entry_no, object)"
-    ).selectExpr("* EXCEPT (object)", "explode(object) AS (field, value)")
-    is_text = F.expr("value_kind IN ('string', 'boolean')")
-    return fields.withColumn("value_kind", value_kind("value")).select(
-        "file_id",
-        "entry_no",
-        "field",
-        "folder",
-        "api",
-        "ingestion_date",
-        "value_kind",
-        F.when(is_text, _on_one_line(F.col("value"))).alias("text_value"),
-        F.expr("if(value_kind = 'number', try_cast(value AS double), NULL) AS number_value"),
-        F.expr("if(value_kind IN ('object', 'array'), to_json(value), NULL) AS nested_json"),
-    )
-
-
-def _objects_as_records(tables: DataFrame) -> DataFrame:
-    objects = tables.selectExpr("* EXCEPT (objects)", "posexplode(objects) AS (record_no, object)")
-    cells = F.transform("column_names", lambda name: _on_one_line(F.col("object")[name]))
-    return objects.withColumn("cell_values", cells)
-
-
-def _read(files: DataFrame, run: Run) -> Delivery:
-    tables = stored_as(judge_envelopes(files), "dogwood", F.col("folder")).selectExpr(
-        "*",
+def object_delivery(tables: DataFrame) -> Delivery:
+    """Deliver tables that hold the texts of JSON ``objects``: a record each, a column per field."""
+
+    def records_of(chosen: DataFrame) -> DataFrame:
+        texts = chosen.selectExpr(
+            "* EXCEPT (objects)", "posexplode(objects) AS (record_no, object)"
+        )
+        parsed = computed_once(texts, object=fields_of("object"))
+        values = F.expr("transform(column_names, name -> object[name])")
+        kinds = F.transform("values", lambda value: F.when(value.isNotNull(), value_kind(value)))
+        return computed_once(parsed, values=values).withColumns(
+            {
+                "cell_values": F.transform("values", _on_one_line),
+                "_value_kinds": F.array_join(kinds, ",", ""),
+            }
+        )
+
+    names = F.transform("objects", lambda text: F.map_keys(fields_of(text)))
+    described = computed_once(tables, names=names).selectExpr(
+        "* EXCEPT (names)",
         "'' AS part",
         "date_format(ingestion_date, 'MM/dd/yyyy') AS data_date",
-        "array_distinct(flatten(transform(objects, object -> map_keys(object)))) AS column_names",
+        "array_distinct(flatten(names)) AS column_names",
         "bigint(array_size(objects)) AS row_count",
-        "aggregate(objects, 0L, (fields, object) -> fields + size(object)) AS field_count",
+        "aggregate(names, 0L, (fields, own) -> fields + size(own)) AS field_count",
+    )
+    judged = reject(described, unreadable_object="column_names IS NULL")
+    return Delivery(judged, records_of, ("objects",))
+
+
+def stored_fields(bronze: Bronze, *columns: str) -> DataFrame:
+    """One row per stored object and field, with the value in the column for its kind."""
+    fields = "arrays_zip(column_names, split(_value_kinds, ','), cell_values)"
+    return (
+        bronze.records()
+        .selectExpr("*", f"inline({fields}) AS (field, value_kind, cell)")
+        .where("value_kind <> ''")
+        .selectExpr(
+            *("file_id", "record_no AS entry_no", "field", *columns, "value_kind"),
+            "if(value_kind IN ('string', 'boolean'), cell, NULL) AS text_value",
+            "if(value_kind = 'number', try_cast(cell AS double), NULL) AS number_value",
+            "if(value_kind IN ('object', 'array'), cell, NULL) AS nested_json",
+        )
     )
-    return Delivery(tables, _objects_as_records, ("objects",))
 
 
-def _write_csv_copies(bronze: Bronze, run: Run) -> None:
+def write_csv_copies(bronze: Bronze, run: Run) -> None:
     """Copy everything that was loaded on the run's day, so that a second run completes the copy."""
-    folder = f"{run.output}/csv/dogwood/{run.day.year}/{run.day.month}/{run.day.day}"
 
-    def write(name: str, rows: DataFrame) -> None:
-        copy = rows.drop("_file_id", "_part", "_record_no", "ingestion_date")
+    def write(source: str, name: str, rows: DataFrame) -> None:
+        folder = f"{run.output}/csv/{source}/{run.day.year}/{run.day.month}/{run.day.day}"
+        copy = rows.drop("_file_id", "_part", "_record_no", "_value_kinds", "ingestion_date")
         replace_csv_partitions(copy.withColumn("_report", F.lit(name)), folder, "_report")
 
-    loaded_today = bronze.standing().where(F.to_date("loaded_at") == run.day)
-    tables = bronze.tables(loaded_today)
-    together(run.spark, (partial(write, name, rows) for (_, name), rows in tables.items()))
+    tables = bronze.tables(bronze.standing().where(F.to_date("loaded_at") == run.day))
+    together(run.spark, (partial(write, *names, rows) for names, rows in tables.items()))
+
+
+def _read(files: DataFrame, run: Run) -> Delivery:
+    return object_delivery(stored_as(judge_envelopes(files), "dogwood", F.col("folder")))
 
 
 JSON_REPORTS = Feed(
     name="json_envelope_bronze",
     claims="contains(file_path, 'dogwood/daily_extracts/')",
     read=_read,
-    after_load=_write_csv_copies,
-    columns={"data_date": "string"},
+    after_load=write_csv_copies,
+    columns=OBJECT_COLUMNS,
 )
 
 
 def listed_ids(files: DataFrame) -> DataFrame:
     """The loan and invoice ids in each day's reports, and how often each is listed."""
-    documents = computed_once(files, run_date=_extract_date(), document=parse_document(file_text()))
-    lists = ", ".join(
-        f"""'{kind}', try_variant_get(
-            document, '$.data.{api}', 'array<struct<{field}: variant>>').{field}"""
-        for kind, (api, field) in _ID_SOURCES.items()
+    dated = files.select(_extract_date().alias("run_date"), "file_bytes").dropna()
+    sources = constant(_ID_SOURCES, "map<string, struct<id_kind: string, field: string>>")
+    objects = (
+        _opened(dated)
+        .select("run_date", F.inline("answers"))
+        .where(F.col("is_list") & F.col("api").isin(*_ID_SOURCES))
+        .withColumns({"source": sources[F.col("api")], "text": F.explode("objects")})
     )
     return (
-        documents.where("run_date IS NOT NULL")
-        .selectExpr("run_date", f"explode(map({lists})) AS (id_kind, ids)")
-        .selectExpr("run_date", "id_kind", "explode(ids) AS id")
+        computed_once(objects, id=fields_of("text")[F.col("source.field")])
         .where("schema_of_variant(id) = 'STRING'")
-        .groupBy("run_date", "id_kind", F.expr("string(id) AS id_value"))
+        .groupBy("run_date", "source.id_kind", F.expr("string(id) AS id_value"))
         .agg(F.count("*").alias("times_listed"))
     )
 
@@ -142,10 +162,8 @@ def json_envelope_bronze(
 
     The tables hold one all-text row per object. The result lists every field with its JSON type.
     """
-    run = Run.start(spark, data_dir, output, run_time)
-    JSON_REPORTS.load(run)
-    files = run.table("stored_files").where(JSON_REPORTS.claims)
-    return envelope_fields(accepted(judge_envelopes(files)))
+    bronze = JSON_REPORTS.load(Run.start(spark, data_dir, output, run_time))
+    return stored_fields(bronze, "folder", "api", "ingestion_date")
 
 
 def api_fanout_ids(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

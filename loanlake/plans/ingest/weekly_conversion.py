@@ -23,9 +23,6 @@ IS_RAW_FILE = "startswith(file_path, 'merchant-raw/')"
 FILES_PER_DELIVERY = 4
 IS_TRIGGER = "contains(upper(file_path), 'YTD PRODUCTION')"
 
-# The most rows a worksheet can have. A longer grid continues in further numbered files.
-ROWS_PER_FILE = 1 << 20
-
 
 def recent_deliveries(files: DataFrame, since: datetime) -> DataFrame:
     """The current raw files that came from ``since``, and whether their directory is complete."""
@@ -39,22 +36,15 @@ def recent_deliveries(files: DataFrame, since: datetime) -> DataFrame:
     )
 
 
-def write_sheets_as_csv(
-    tables: DataFrame, grid: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE
-) -> None:
+def write_sheets_as_csv(tables: DataFrame, grid: DataFrame, folder: str) -> None:
     """Write every table to its ``csv_path``: the header, then the records in sheet order."""
     tables = top_rows(tables, ["csv_path"], [F.desc(name) for name in FILE_ORDER])
-    records = sheet_records(tables, grid).selectExpr(
-        "csv_path", f"record_no DIV {rows_per_file} AS volume", "record_no", "cell_values"
-    )
-    volumes = records.select("csv_path", "volume").union(tables.selectExpr("csv_path", "0L"))
-    headers = tables.join(volumes.distinct(), "csv_path").selectExpr(
-        "csv_path", "volume", "-1 AS record_no", "header.name AS cell_values"
-    )
+    records = sheet_records(tables, grid).select("csv_path", "record_no", "cell_values")
+    headers = tables.selectExpr("csv_path", "-1 AS record_no", "header.name AS cell_values")
     field = r"""if(cell RLIKE '[",\r\n]', '"' || replace(cell, '"', '""') || '"', cell)"""
     line = f"array_join(transform(cell_values, cell -> {field}), ',', '')"
     pieces = headers.unionByName(records).selectExpr(
-        "if(volume = 0, csv_path, left(csv_path, length(csv_path) - 3) || volume || '.csv') path",
+        "csv_path AS path",
         "record_no AS position",
         rf"""regexp_replace({line}, r'\A\z', '""') || '\n' AS content""",
     )

@@ -5,11 +5,17 @@ import uuid
 from itertools import chain, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlake import storage
+from loanlake.workspace import scratch_folder
+
+_COPY_BYTES = 8 << 20
+_FRAGMENTS = "path string, position long, opening binary, spool string, start long, end long"
 
 
 def write_named_files(
@@ -22,43 +28,73 @@ def write_named_files(
 ) -> int:
     """Write the ``content`` of each ``path`` in the order of ``position``; return the file count.
 
-    Paths are relative and cannot leave ``folder``. A file is streamed by one task, so callers
-    divide large outputs among several paths. It appears under its name only when complete.
+    Paths are relative and cannot leave ``folder``. A file of any size is sorted and rendered in
+    ranges by many tasks, and its fragments are then joined by a streamed copy of their bytes. It
+    appears under its name only when complete.
     """
-    system, base = storage.locate_for_tasks(pieces.sparkSession, folder)
+    spark = pieces.sparkSession
+    system, base = storage.locate_for_tasks(spark, folder)
+
+    def spool_range(batches):
+        """Store a sorted range's contents back to back, and say where those of each path lie."""
+        spool = f"{spools}/{uuid.uuid4().hex}"
+        spool_system.create_dir(spools)
+        with spool_system.open_output_stream(spool) as out:
+            for batch in batches:
+                sizes = pc.binary_length(batch["content"]).to_numpy()
+                offsets = out.tell() + np.append(0, np.cumsum(sizes, dtype=np.int64))
+                cuts = np.append(0, pc.run_end_encode(batch["path"]).run_ends)
+                out.write(b"".join(batch["content"].to_pylist()))
+                firsts = batch.drop_columns("content").take(cuts[:-1])
+                places = [[spool] * len(firsts), offsets[cuts[:-1]], offsets[cuts[1:]]]
+                names = [*firsts.schema.names, "spool", "start", "end"]
+                yield pa.record_batch([*firsts.columns, *places], names)
+
+    def bytes_of(fragment):
+        with spool_system.open_input_file(fragment["spool"]) as spool:
+            for start in range(fragment["start"], fragment["end"], _COPY_BYTES):
+                yield spool.read_at(min(_COPY_BYTES, fragment["end"] - start), start)
 
-    def write_file(path, rows):
+    def write_file(path, fragments):
         target = f"{base}/{path}"
         parent = posixpath.dirname(target)
         unfinished = f"{parent}/.{uuid.uuid4().hex}"
         system.create_dir(parent)
-        with system.open_output_stream(unfinished, compression=None, buffer_size=1 << 16) as out:
-            first = next(rows)
-            out.write(first[1])
-            contents = (row[2] for row in chain([first], rows) if row[2] is not None)
-            for number, content in enumerate(contents):
-                out.write(separator + content if number else content)
-            out.write(closing)
+        with system.open_output_stream(unfinished, compression=None) as out:
+            first = next(fragments)
+            chunks = chain.from_iterable(map(bytes_of, chain([first], fragments)))
+            out.write(first["opening"] + next(chunks, b"")[len(separator) :])
+            out.writelines(chain(chunks, [closing]))
         system.move(unfinished, target)
 
-    def write_partition(batches):
-        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+    def join_fragments(batches):
+        fragments = chain.from_iterable(batch.to_pylist() for batch in batches)
         files = 0
-        for path, rows_of_file in groupby(rows, itemgetter(0)):
-            write_file(path, rows_of_file)
+        for path, of_file in groupby(fragments, itemgetter("path")):
+            write_file(path, of_file)
             files += 1
         yield pa.record_batch({"files": [files]})
 
-    return (
-        pieces.withColumn("path", F.regexp_replace("path", r"(?<![^/])\.(?=\.?(/|\z))", "%2E"))
-        .repartition("path")
-        .sortWithinPartitions("path", "position")
-        .select(
-            "path",
-            (F.lit("") if opening is None else opening).cast("binary").alias("opening"),
-            F.col("content").cast("binary"),
+    separated = F.concat(F.lit(separator), F.col("content").cast("binary"))
+    in_order = pieces.select(
+        confined_path("path").alias("path"),
+        F.col("position").cast("long"),
+        (F.lit("") if opening is None else opening).cast("binary").alias("opening"),
+        F.coalesce(separated, F.lit(b"")).alias("content"),
+    ).orderBy("path", "position")
+    with scratch_folder(spark) as scratch:
+        spool_system, spools = storage.locate_for_tasks(spark, scratch)
+        # Fragments are small rows that stand for much work, so their tasks must not be merged.
+        return (
+            in_order.mapInArrow(spool_range, _FRAGMENTS)
+            .repartition(spark.sparkContext.defaultParallelism, "path")
+            .sortWithinPartitions("path", "position", "start")
+            .mapInArrow(join_fragments, "files bigint")
+            .selectExpr("coalesce(sum(files), 0)")
+            .first()[0]
         )
-        .mapInArrow(write_partition, "files bigint")
-        .selectExpr("coalesce(sum(files), 0)")
-        .first()[0]
-    )
+
+
+def confined_path(path: Column | str) -> Column:
+    """A relative path with its ``.`` and ``..`` segments escaped."""
+    return F.regexp_replace(path, r"(?<![^/])\.(?=\.?(/|\z))", "%2E")

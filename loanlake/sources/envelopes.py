@@ -1,34 +1,98 @@
-"""JSON envelopes of the form ``{"data": {"<api>": [object or null, ...]}}``."""
+"""JSON envelopes of the form ``{"data": {"<api>": [object or null, ...]}}``.
 
+Spark's ``variant`` holds 128 MiB at most, and ``from_json`` respells numbers. So tasks only check
+an envelope and cut it into the texts of its objects, and Spark parses those one by one.
+"""
+
+import json
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
+
+_ADDED = """is_json boolean, is_blank boolean,
+    answers array<struct<api: string, is_list: boolean, objects: array<string>>>"""
+
+
+def open_envelopes(rows: DataFrame, content: Column, *, drop: str = "") -> DataFrame:
+    """Add the ``answers`` that the text ``content`` has under ``data``, in written order.
+
+    An answer has its ``api``, whether it ``is_list``, and its ``objects`` as they are spelled:
+    those in the list, or itself if it is one. ``is_json`` says that all of the text is one valid
+    value, and ``is_blank`` that ``data`` is an empty list. Of a repeated name the last value
+    counts. The bulky column that ``content`` is made from can be named in ``drop``.
+    """
+    carried, added = rows.drop(drop).schema, T.StructType.fromDDL(_ADDED)
+    added_type = to_arrow_type(added)
+    skip_space = re.compile(r"[ \t\n\r]*").match
+
+    def refuse(spelling):
+        raise ValueError(f"unexpected {spelling!r}")
+
+    def answers_in(text, decoder):
+        answers, is_blank, place = {}, False, skip_space(text).end()
+
+        def take(sign):
+            nonlocal place
+            if found := text.startswith(sign, place):
+                place = skip_space(text, place + 1).end()
+            return found
+
+        def value():
+            nonlocal place
+            start, (_, end) = place, decoder.raw_decode(text, place)
+            place = skip_space(text, end).end()
+            return text[start:end]
+
+        def members(closing):
+            """Stop before each value of the list or object just opened, giving its name."""
+            is_over = take(closing)
+            while not is_over:
+                name = json.loads(value()) if closing == "}" else ""
+                if closing == "}" and not (isinstance(name, str) and take(":")):
+                    refuse(name)
+                yield name.encode(errors="replace")
+                if not ((is_over := take(closing)) or take(",")):
+                    refuse(text[place : place + 1])
+
+        def read_data():
+            nonlocal answers, is_blank
+            answers, is_blank = {}, False
+            if not take("{"):
+                is_blank = bool(re.fullmatch(r"\[\s*\]", value()))
+                return
+            for api in members("}"):
+                is_list = take("[")
+                items = (value() for _ in members("]")) if is_list else [value()]
+                answers[api] = api, is_list, [item for item in items if item[0] == "{"]
+
+        if not take("{"):
+            value()
+        else:
+            for name in members("}"):
+                read_data() if name == b"data" else value()
+        return (True, is_blank, list(answers.values())) if place == len(text) else refuse("rest")
+
+    def opened(text, decoder):
+        try:
+            return answers_in(text or "", decoder)
+        except (ValueError, RecursionError):
+            return False, False, []
+
+    def open_all(batches):
+        decoder = json.JSONDecoder(parse_constant=refuse)
+        for batch in batches:
+            found = pa.array([opened(text.as_py(), decoder) for text in batch["_text"]], added_type)
+            columns = [*batch.drop_columns("_text").columns, *found.flatten()]
+            yield pa.record_batch(columns, [*carried.names, *added.names])
+
+    with_text = rows.select(*carried.names, F.try_validate_utf8(content).alias("_text"))
+    return with_text.mapInArrow(open_all, T.StructType(carried.fields + added.fields))
+
 
-from loanlake.functions.expressions import ColumnOrName, column
-from loanlake.functions.json_values import parse_document
-from loanlake.operators.columns import computed_once
-from loanlake.sources.files import file_text
-
-# A variant sorts its keys, so where there are several the written order comes from the text.
-_FIRST_API = """if(
-    size(data) > 1,
-    get(json_object_keys(get_json_object(text, '$.data')), 0),
-    get(map_keys(data), 0))"""
-
-
-def objects_in(listed: ColumnOrName) -> Column:
-    """The objects of a JSON list as maps of their fields; null if ``listed`` is no list."""
-    return F.array_compact(column(listed).try_cast("array<map<string,variant>>"))
-
-
-def envelope_tables(files: DataFrame) -> DataFrame:
-    """One row per file with ``is_json``, its first ``api`` and the ``objects`` listed there."""
-    texts = computed_once(files, text=file_text()).drop("file_bytes")
-    documents = computed_once(texts, document=parse_document("text"))
-    envelopes = computed_once(
-        documents,
-        is_json=F.isnotnull("document"),
-        data=F.try_variant_get("document", "$.data", "map<string,variant>"),
-    )
-    return computed_once(
-        computed_once(envelopes, api=F.expr(_FIRST_API)), objects=objects_in(F.expr("data[api]"))
-    ).drop("text", "document", "data")
+def answer_to(api: Column) -> Column:
+    """The one of the ``answers`` that is to ``api``; null if there is none."""
+    return F.get(F.filter("answers", lambda answer: answer.api == api), 0)

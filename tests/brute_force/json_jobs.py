@@ -28,6 +28,17 @@ def _objects(value):
     return [item for item in value if isinstance(item, dict)] if isinstance(value, list) else []
 
 
+def _typed(value):
+    kind = _KINDS.get(type(value), "number")
+    text = re.sub("[\n\r\t]", " ", value) if kind == "string" else json.dumps(value)
+    return (
+        kind,
+        text if kind in ("string", "boolean") else None,
+        float(value) if kind == "number" else None,
+        text if kind in ("object", "array") else None,
+    )
+
+
 def _reports(data):
     for file in data.files("dogwood/daily_extracts/"):
         day = read_date("/".join(re.findall(r"\d+", file.path)[:3]), "yyyy/M/d")
@@ -41,14 +52,7 @@ def json_envelope_bronze(data):
         api, folder = next(iter(payload)), file.directory.split("/")[-1]
         for entry_no, item in enumerate([] if api == "getApiVersion" else _objects(payload[api])):
             for name, value in item.items():
-                kind = _KINDS.get(type(value), "number")
-                text = re.sub("[\n\r\t]", " ", value) if kind == "string" else json.dumps(value)
-                yield (
-                    *(file.id, entry_no, name, folder, api, day, kind),
-                    text if kind in ("string", "boolean") else None,
-                    float(value) if kind == "number" else None,
-                    text if kind in ("object", "array") else None,
-                )
+                yield file.id, entry_no, name, folder, api, day, *_typed(value)
 
 
 def api_fanout_ids(data):
@@ -86,6 +90,15 @@ def api_reply_merge(data):
     return [row for of_group in rows.values() for row in of_group]
 
 
+def api_reply_bronze(data):
+    days = {reply.reply_id: reply.run_date for reply in data.api_replies}
+    for reply_id, entry_no, pull_id, api, *_, text in api_reply_merge(data):
+        folder, day = "loan_details" if api == "getLoanDetails" else api, days[reply_id]
+        for name, value in json.loads(text or "{}").items():
+            place = pull_id, api, folder, day, f"{day:%m/%d/%Y}"
+            yield reply_id, entry_no, name, *place, *_typed(value)
+
+
 def api_pull_gaps(data):
     outcomes = defaultdict(list)
     for reply in data.api_replies:

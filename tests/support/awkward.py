@@ -17,6 +17,7 @@ CSV_CONTENTS = [
     "a.b,a_b,A_B,data_date,_file_id,a_b__1,`q`,x y;{z},Ingestion_Date\n1,2,3,4,5,6,7,8,9",
     "\n\nLOAN NUMBER,b,c,d\n" + '1,5" pipe,"' + "long, " * 40_000 + '",4\n',
     'Loan Number,b,c,d\n010,"cut off, in a quote',
+    "Amt ${USD},_file_slot,_table_no,${env:HOME}\n1,2,3,4\n",
     "a,b,c,d\n1,2,3,4,5\n",
     "a,b,c\n1,2,3\n",
     "a,b,c,d\n",
@@ -49,6 +50,7 @@ def awkward_tables():
     for add in (_rules, _csv_files, _exports, _json, _workbooks, _lenders, _uk, _storage, _loans):
         add(tables)
     _damaged_archive(tables)
+    _positions(tables)
     return tables
 
 
@@ -93,6 +95,8 @@ def _csv_files(tables):
         tables.file(path, sound)
     for name in ("_061024", "061024", "Elm_Trial_133124", "007_061024", "7_061024", "a=b%c_061024"):
         tables.file(f"Elm/{name}.csv", sound)
+    for name in ("Long" * 65, "Long" * 65 + "er", "é:" * 60):
+        tables.file(f"Elm/{name}_061024.csv", sound)
     tables.file("Birch/book/20240601_Unannounced.csv", sound, announced=False)
     tables.file("Elm/Elm_Trial_061024.csv", "a\nunannounced\n", announced=False)
     tables.file("book/DBO/Draws/LOAD.csv", sound, bucket="dbexport")
@@ -109,9 +113,28 @@ def _csv_files(tables):
 
 
 def _damaged_archive(tables):
-    whole = zipped({"20240601_Fees.csv": "a\n1\n", "20240601_Draws.csv": "a\n2\n"})
-    second = whole.rindex(b"PK\x03\x04")
-    tables.file("Cedar/20240601_half.zip", whole[:second] + b"??" + whole[second + 2 :])
+    for side_member in ("20240601_Draws.csv", "readme.txt"):
+        whole = zipped({"20240601_Fees.csv": "a\n1\n", side_member: "a\n2\n"})
+        second = whole.rindex(b"PK\x03\x04")
+        tables.file("Cedar/20240601_half.zip", whole[:second] + b"??" + whole[second + 2 :])
+
+
+def _positions(tables):
+    header = ["Collateral Key", "Exception Code"]
+    for book, sent, at, rows in [
+        ("a", "20240625", "2024-06-25", [["001", "X"], ["001", "X"], ["002", None], ["003", "Y"]]),
+        ("a", "20240626", "2024-06-26", [["003", None], ["004", "Z"]]),
+        ("a", "20240627", "2024-06-27 23:59", [["005", "X"]]),
+        ("a", "20240627", "2024-06-29", []),
+        ("b", "20240628", "2024-06-28", [["006", "X"], [None, "X"]]),
+        ("b", "20240702", "2024-07-02", [["007"]]),
+    ]:
+        path = f"custody/{book}/vault.out.{sent}080000_COLL_{INVENTORY}"
+        tables.workbook(path, [header, *rows], at=at)
+    header = ["Loan Number", "Warehouse Line Allocation", "Note"]
+    for name, lines in [("12.01.2023", "MN"), ("02.01.2024", ["A", None]), ("undated", "ZZZ")]:
+        rows = [[f"00{number}", line] for number, line in enumerate(lines)]
+        tables.workbook(f"trade-finance/a/{name}.xlsx", [header, *rows])
 
 
 def _exports(tables):
@@ -158,6 +181,7 @@ def _json(tables):
         envelope(getApiVersion=[loan], getInvoiceList=[{"numInvoice": "1"}]),
         envelope(getNotes=None, getLoanPortfolio={"loanAccount": "1"}),
         envelope(getNotes=[None]),
+        envelope(getNotes=[{"${USD}": 12345678.25}, '{"a text": "that looks like an object"}']),
         envelope(),
         '{"data": []}',
         b'{"data": {"getNotes": [{"a": "\xff"}]}}',

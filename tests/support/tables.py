@@ -92,6 +92,12 @@ SCHEMAS = {
         ("upb_actual_ending", pa.float64()),
         ("maturity_date", _DATE),
     ),
+    "loan_ledger": _schema(
+        ("entry_id", _LONG),
+        ("loan_id entry_type", _TEXT),
+        ("posted_date", _DATE),
+        ("amount balance_before", _MONEY),
+    ),
 }
 
 _FROM_TEXT = {

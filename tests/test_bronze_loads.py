@@ -8,14 +8,15 @@ from unittest import mock
 import pytest
 
 from loanlake.jobs import JOBS
-from loanlake.plans.ingest.api_replies import judge_replies, reply_groups, write_envelopes
+from loanlake.plans.ingest.api_replies import current_envelopes
 from loanlake.plans.ingest.landing_folder import ingest_landing_folder
-from loanlake.sinks import bronze_tables
+from loanlake.sinks import layouts
 from loanlake.sinks.bronze import Bronze
 from loanlake.sinks.bronze_tables import BronzeTables
-from loanlake.sinks.editions import current_edition, read_published
-from loanlake.sources.tables import read_table
-from tests.support.awkward import INVENTORY
+from loanlake.sinks.editions import read_published
+from loanlake.sinks.tables import StoredTable
+from tests.brute_force import EXPECTED
+from tests.support.awkward import INVENTORY, awkward_tables
 from tests.support.compare import assert_rows, rows_of
 from tests.support.stored import child_names, data_files, stopped_after, stored_rows, stored_values
 from tests.support.tables import envelope, zipped
@@ -111,18 +112,45 @@ def test_rows_of_a_stopped_load_go_if_their_file_is_resent_meanwhile(run, tables
     assert stored_values(output / "bronze", "loan") == ["new"]
 
 
-def test_very_many_reports_share_partitions_and_are_still_replaced_one_by_one(run, tables, output):
-    for number in range(40):
-        tables.file(f"Elm/Report{number}_060324.csv", report(f"{number:02d}"))
-    with mock.patch.object(bronze_tables, "MAX_SPLIT_FILES", 39):
-        run(RESENT)
-    before = data_files(output / "bronze")
-    assert len(before) <= 16
-
-    tables.file("Elm/Report0_060324.csv", report("new"))
-    expected = [*(f"{number:02d}" for number in range(1, 40)), "new"]
-    assert first_cells(run(RESENT)) == stored_values(output / "bronze", "loan") == expected
-    assert len(before - data_files(output / "bronze")) == 1
+def test_any_number_of_reports_get_a_partition_each(run, tables, output):
+    for number in range(2001):
+        tables.file(f"Elm/Report{number:04d}_060324.csv", report("1"))
+    run(RESENT)
+    folders = child_names(output / "bronze/Elm/to-process-v2/reports")
+    assert folders == [f"folder=Report{number:04d}" for number in range(2001)]
+
+
+def test_tables_of_equal_schema_are_written_by_one_job(run, tables, output):
+    for day in ("20240603", "20240603", "20240604"):
+        for number in range(30):
+            tables.file(f"Birch/x/{day}_Fees{number}.csv", report(str(number)))
+        with mock.patch.object(
+            StoredTable, "append", autospec=True, side_effect=StoredTable.append
+        ) as append:
+            result = run(DAILY)
+        assert sum("/bronze/" in call.args[0].path for call in append.call_args_list) == 1
+    assert result.count() == 90
+    for number in range(30):
+        table = output / f"bronze/Birch/to-process-v2/Fees{number}"
+        assert stored_values(table / "ingestion_date=2024-06-03", "loan") == [str(number)] * 2
+        assert stored_values(table / "ingestion_date=2024-06-04", "loan") == [str(number)]
+
+
+def test_more_tables_than_fit_on_a_page_are_all_loaded(run, tables, output):
+    for number in range(5):
+        tables.file(
+            f"Birch/x/20240603_T{number}.csv", report(str(number), header=f"loan,b,c,d{number % 2}")
+        )
+    with mock.patch.object(layouts, "_TABLES_PER_PAGE", 2):
+        assert first_cells(run(DAILY)) == stored_values(output / "bronze", "loan") == list("01234")
+
+
+def test_a_long_file_keeps_its_record_numbers_across_its_pieces(run, tables, output):
+    tables.file("Birch/x/20240603_Fees.csv", report(*map(str, range(25_001))))
+    run(DAILY)
+    stored = sorted((row["_record_no"], int(row["loan"])) for row in stored_rows(output / "bronze"))
+    assert stored == [(number, number) for number in range(25_001)]
+    assert stored_values(output / "ledger", "row_count") == [25_001]
 
 
 def test_a_resent_report_replaces_only_its_own_day(run, tables, output):
@@ -157,12 +185,38 @@ def test_a_resent_workbook_leaves_the_other_files_of_its_day(run, tables, output
     assert stored_values(output / "bronze", "loan") == ["new", "other"]
 
 
-def test_a_resent_workbook_without_rows_withdraws_the_earlier_ones(run, tables):
+@pytest.mark.parametrize(
+    ("job", "marker"),
+    [
+        ("custody_inventory_bronze", "custody/"),
+        ("asset_management_bronze", "AssetManagement/"),
+        ("exclusion_list_split", "AssetManagement/"),
+        ("funding_account_balance", "AssetManagement/"),
+        ("uk_weekly_sales_usd", "uk_weekly/"),
+        ("uk_weekly_wac", "uk_weekly/"),
+    ],
+)
+def test_a_resent_workbook_without_rows_withdraws_the_earlier_ones(
+    run, tables, output, job, marker
+):
+    tables.rows = awkward_tables().rows
+    run(JOBS[job])
+    assert stored_rows(output / "bronze")
+    for path in {file["file_path"] for file in tables.rows["stored_files"]}:
+        if marker in path:
+            tables.workbook(path, [["only a header"]], at="2024-08-01")
+    assert rows_of(run(JOBS[job])) == stored_rows(output / "bronze") == []
+
+
+def test_rows_are_withdrawn_even_if_both_loads_were_stopped(run, tables, output):
     path = f"custody/x/vault.out.20240603120000_A_{INVENTORY}"
     tables.workbook(path, [["loan"], ["old"]])
-    run(CUSTODY)
+    with stopped_after(Bronze, "_append_rows"):
+        run(CUSTODY)
     tables.workbook(path, [["loan"]])
-    assert first_cells(run(CUSTODY)) == []
+    with stopped_after(StoredTable, "rewrite_partitions"):
+        run(CUSTODY)
+    assert first_cells(run(CUSTODY)) == stored_rows(output / "bronze") == []
 
 
 def test_a_loaded_day_is_final_even_if_an_earlier_file_turns_up(run, tables, output):
@@ -222,7 +276,7 @@ def test_all_feeds_resume_after_a_stop_and_list_unrouted_files(run, tables, outp
     daily = tables.file("Birch/x/20240603_Fees.csv", report("1", "2"))
     resent = tables.file("Elm/Trial_060324.csv", report("3"))
     tables.file("inbox/stray.csv", report("4"))
-    with stopped_after(BronzeTables, "_append_table"):
+    with stopped_after(BronzeTables, "append"):
         run(JOBS["ingest_all_feeds"])
 
     assert_rows(
@@ -232,6 +286,55 @@ def test_all_feeds_resume_after_a_stop_and_list_unrouted_files(run, tables, outp
     assert stored_values(output / "quarantine", "reason") == ["unrouted"]
 
 
+def test_no_awkward_file_stops_the_next_run_of_all_feeds(run, tables, output, warehouse):
+    tables.rows = awkward_tables().rows
+    events = tables.rows["file_events"]
+    for announced in (events[::2], events):
+        tables.rows["file_events"] = announced
+        loaded = run(JOBS["ingest_all_feeds"])
+    assert_rows(loaded, EXPECTED["ingest_all_feeds"](warehouse("awkward")))
+    (row,) = (row for row in stored_rows(output / "bronze/Birch") if row.get("Amt ${USD}"))
+    assert (row["_file_slot__1"], row["${env:HOME}"]) == ("2", "4")
+
+
+def test_an_envelope_beyond_the_size_of_a_variant_loses_nothing(run, tables, output):
+    loans = [{"loanAccount": f"{number:05d}", "note": "x" * 10_000} for number in range(14_000)]
+    tables.file("dogwood/daily_extracts/2024/6/3/all/a.json", envelope(getLoanPortfolio=loans))
+    assert tables.rows["stored_files"][0]["size_bytes"] > 128 << 20
+    ids = [loan["loanAccount"] for loan in loans]
+    assert sorted(row.id_value for row in run(JOBS["api_fanout_ids"]).collect()) == ids
+    assert run(JOBS["json_envelope_bronze"]).count() == 2 * len(ids)
+    assert stored_values(output / "bronze", "loanAccount") == ids
+
+
+def test_api_replies_reach_bronze_once_and_a_late_error_withdraws_its_list(run, tables, output):
+    job, details = JOBS[
+        "api_reply_bronze"
+    ], output / "bronze/dogwood-api/to-process-v2/loan_details"
+    for pull_id in (1, 2):
+        tables.reply("getLoanDetails", envelope(getLoanDetails={"n": pull_id}), pull_id)
+    run(job)
+    run(job)
+    assert stored_values(details / "ingestion_date=2024-06-05", "n") == ["1", "2"]
+
+    tables.reply("getLoanDetails", '{"errors": []}', 1)
+    tables.reply("getLoanDetails", envelope(getLoanDetails={"n": 3}), 1)
+    assert [row.number_value for row in run(job).collect()] == [2]
+    assert stored_values(details, "n") == ["2"]
+    assert stored_values(output / "quarantine", "reason") == ["error_reply", "withheld"]
+    (copy,) = (output / "csv/dogwood-api/2024/7/1").rglob("*.csv")
+    assert copy.read_text() == "n,data_date\n2,06/05/2024\n"
+
+
+def test_a_custody_run_finds_the_previous_one_in_its_output(run, tables):
+    tables.workbook(
+        f"custody/x/vault.out.20240603120000_A_{INVENTORY}", [["a"], ["1"]], at="2024-06-03"
+    )
+    runs = (run(JOBS["custody_daily_load"], run_dates=[date(2024, 6, day)]) for day in (3, 3, 4))
+    taken = [rows_of(result.select("reason", "row_count")) for result in runs]
+    assert taken == [[("delivered", 1)], [("delivered", 1)], [("fallback", 1)]]
+
+
 def test_a_landing_folder_is_read_file_by_new_file(spark, tmp_path, output):
     book = tmp_path / "landing zone/Birch/book"
     book.mkdir(parents=True)
@@ -279,12 +382,10 @@ def test_id_lists_of_a_day_are_replaced_together(run, tables):
 def test_envelopes_are_written_only_for_sound_groups(spark, run, tables, output):
     def envelopes():
         run(JOBS["api_reply_merge"])
-        edition = output / current_edition(spark, f"{output}/api_envelopes")
-        return {
-            str(file.parent.relative_to(edition)): json.loads(file.read_text())
-            for file in edition.rglob("*.json")
-        }
+        paths = (row.envelope for row in current_envelopes(spark, str(folder)).collect())
+        return {"/".join(p.split("/")[1:-1]): json.loads((folder / p).read_text()) for p in paths}
 
+    folder = output / "api_envelopes"
     tables.reply("getA", envelope(getA=[{"n": 1}, None, {"n": 2}]))
     tables.reply("getA", envelope(getA=None))
     tables.reply("getA", envelope(getA={"n": 3}))
@@ -295,18 +396,28 @@ def test_envelopes_are_written_only_for_sound_groups(spark, run, tables, output)
     }
     tables.reply("getA", '{"errors": []}')
     assert list(envelopes()) == ["2024/6/5/getB"]
+    assert len(list(folder.rglob("*.json"))) == 2, "an unchanged list is not written again"
     assert stored_values(output / "quarantine", "body") == ['{"errors": []}']
 
 
-def test_a_long_merged_list_is_spread_over_several_envelopes(spark, tables, tmp_path, output):
-    for number in range(60):
-        tables.reply("getA", envelope(getA={"n": number}))
-    judged = judge_replies(read_table(spark, tables.write(tmp_path / "in"), "api_replies"))
-    write_envelopes(judged, reply_groups(judged), str(output), per_envelope=10)
+def test_a_long_merged_list_is_one_envelope_in_order(run, tables, output):
+    items = [{"n": number, "code": f"{hash(str(number))}"} for number in range(300_000)]
+    for start in range(0, len(items), 100):
+        tables.reply("getA", envelope(getA=items[start : start + 100]))
+    run(JOBS["api_reply_merge"])
+    (file,) = output.rglob("*.json")
+    assert file.name == "getA_1.json" and json.loads(file.read_text()) == {"data": {"getA": items}}
 
-    parts = [json.loads(file.read_text())["data"]["getA"] for file in output.rglob("*.json")]
-    assert max(map(len, parts)) < 20
-    assert sorted(item["n"] for part in parts for item in part) == list(range(60))
+
+def test_a_sheet_is_one_csv_file_whatever_its_row_numbers(run, tables, output):
+    for name in ("YTD Production", "b", "c", "d"):
+        file_id = tables.workbook(f"merchant-raw/x/{name}.xlsx", [["a"], ["1"]], at="2024-06-30")
+    tables.add(
+        "sheet_rows", file_id=file_id, sheet_no=0, sheet_name="Sheet1", row_no=1 << 20, cells=["2"]
+    )
+    run(JOBS["weekly_raw_files_to_csv"])
+    assert len(child_names(output / "csv-converted/x")) == 4
+    assert (output / "csv-converted/x/d.csv").read_text() == "a\n1\n2\n"
 
 
 def test_complete_deliveries_are_converted_to_csv(spark, run, tables, output):

@@ -13,8 +13,8 @@ from loanlake.functions.names import snake_name
 from loanlake.operators import ordering
 from loanlake.operators.columns import all_text, flatten, rename_by_rule, require_values
 from loanlake.sinks.named_files import write_named_files
-from loanlake.sources import registry
 from loanlake.sources.csv_files import csv_records, sound_csv_tables
+from loanlake.sources.envelopes import open_envelopes
 from loanlake.storage import path_segment
 from loanlake.workspace import shared_folder
 from tests.brute_force.reading import read_csv
@@ -118,9 +118,24 @@ def test_names_from_data_cannot_leave_their_folder(spark, tmp_path):
     assert written.is_relative_to(tmp_path / "deep/inside")
 
 
-def test_an_oversized_registry_is_refused(spark):
-    with pytest.raises(ValueError, match="more than"):
-        registry.load_rules(spark.range(registry.MAX_RULES + 1).toDF("rule_no"))
+def test_only_whole_json_values_are_envelopes(spark):
+    valid = ['"1"', "1e3", "null", " {} ", "[]", '{"data": {"a": [] , "b" : [ {}, 1 ] } }']
+    invalid = ["", "{} x", "{}}", "{}]", "1,2", "{'a': 1}", None, "NaN", "{1: 2}", '{"a": 1,}']
+    invalid += ['{"data": {"a": [{},]}}', '{"data": {"a": [{} {}]}}', '{"data" {}}', "[" * 100_000]
+    texts = spark.createDataFrame([(text,) for text in valid + invalid], "x string")
+    found = [row.is_json for row in open_envelopes(texts, F.col("x")).collect()]
+    assert found == [True] * len(valid) + [False] * len(invalid)
+
+
+def test_columns_may_be_named_like_variables(spark):
+    nested = spark.range(1).select(F.struct(F.col("id").alias("${USD}")).alias("Amt ${x}"))
+    assert all_text(flatten(nested)).first().asDict() == {"Amt ${x}_${USD}": "0"}
+
+
+def test_checkpoints_are_cleaned_in_any_session(spark):
+    shared_folder(spark)
+    setting = "spark.cleaner.referenceTracking.cleanCheckpoints"
+    assert spark.sparkContext._jsc.sc().conf().get(setting) == "true"
 
 
 def test_a_cluster_must_name_its_shared_folder(spark):
