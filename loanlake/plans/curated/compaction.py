@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanlake.operators.columns import fixed_rows
+from loanlake.operators.columns import fixed_rows, stack
 from loanlake.operators.joins import broadcast_if_few
+from loanlake.plans.curated.loan_master import loan_master_table
+from loanlake.plans.curated.property_values import versions_table
 from loanlake.session import prepared
 from loanlake.sinks.tables import FILE_SLOT, StoredTable
+from loanlake.streaming.inventory import inventory_table
 from loanlake.workspace import durable
 
 TARGET_FILE_BYTES = 128 << 20
@@ -66,3 +69,17 @@ def compact_table(
             .drop("_wanted_files")
         )
     return partition_sizes(table)
+
+
+def compact_merged_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold the appended changes of the loan master, the valuations and the object inventory.
+
+    Merges only append, to stay cheap, and reading slows down until this is run. ``folder`` is their
+    output folder; nothing else may write to them meanwhile. Returns each table's number of rows.
+    """
+    sizes = []
+    for table_in in (loan_master_table, versions_table, inventory_table):
+        table = table_in(prepared(spark), folder.rstrip("/"))
+        table.compact()
+        sizes.append(table.read().select(F.lit(table.path).alias("path"), F.expr("count(*) rows")))
+    return stack(sizes)

@@ -2,15 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.functions.numbers import plain_number
 from loanlake.plans.ingest.daily_csv import daily_files, passed_daily_files
-from loanlake.sinks.tables import StoredTable
-from loanlake.sinks.upserts import DEFAULT_BUCKETS, key_bucket, merge_into
+from loanlake.sinks.upserts import MergedTable
 from loanlake.sources.csv_files import csv_records
 from loanlake.sources.files import FILE_ORDER, split_by_arrival
 from loanlake.sources.headers import name_cells, pick_columns
@@ -18,18 +16,19 @@ from loanlake.sources.tables import read_table
 from loanlake.workspace import output_folder
 
 _MASTER = """loan_number string, file_id bigint, as_of_date date, first_seen date,
-    loan_status string, principal_balance double"""
+    loan_status string, principal_balance double, updated_at timestamp_ntz, record_no int"""
 
 # The newest record is the greatest in this order. Rows keep it, so later merges can compare.
 _RECENCY = ("as_of_date", *FILE_ORDER, "record_no")
 _VALUES = ("loan_status", "principal_balance")
 
 
-def loan_master_table(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/curated/loan_master", ("bucket",))
+def loan_master_table(spark: SparkSession, output: str) -> MergedTable:
+    path = f"{output}/curated/loan_master"
+    return MergedTable(spark, path, _MASTER, "loan_number", _newest_per_loan)
 
 
-def merge_loan_files(master: StoredTable, files: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_loan_files(master: MergedTable, files: DataFrame) -> None:
     """Insert new loans and update known ones. The order and repetition of loads do not matter."""
     reports = daily_files(files).where("source_name = 'Alder' AND folder = 'LoanAdmin'")
     tables = pick_columns(passed_daily_files(reports), ["Loan Number", "Status", "Prin_ Balance"])
@@ -39,18 +38,17 @@ def merge_loan_files(master: StoredTable, files: DataFrame, buckets: int = DEFAU
         .selectExpr("*", "ingestion_date AS as_of_date", "ingestion_date AS first_seen")
         .withColumn("principal_balance", plain_number("balance_text"))
     )
-    newest = partial(_newest_per_loan, bucket=key_bucket(master, "loan_number", buckets))
-    merge_into(master, newest(records), newest)
+    master.merge(_newest_per_loan(records))
 
 
-def _newest_per_loan(rows: DataFrame, bucket: Column) -> DataFrame:
+def _newest_per_loan(rows: DataFrame) -> DataFrame:
     return (
         rows.groupBy("loan_number")
         .agg(
             F.max(F.struct(*_RECENCY, *_VALUES)).alias("newest"),
             F.min("first_seen").alias("first_seen"),
         )
-        .select("loan_number", "newest.*", "first_seen", bucket)
+        .select("loan_number", "newest.*", "first_seen")
     )
 
 
@@ -60,7 +58,6 @@ def loan_master_upsert(
     *,
     output: str | None = None,
     load_cutoffs: Sequence[datetime] = (datetime(2024, 6, 15),),
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Merge daily loan administration files into one current row per loan.
 
@@ -69,5 +66,5 @@ def loan_master_upsert(
     """
     master = loan_master_table(spark, output_folder(spark, output))
     for files in split_by_arrival(read_table(spark, data_dir, "stored_files"), load_cutoffs):
-        merge_loan_files(master, files, buckets)
-    return master.read(_MASTER)
+        merge_loan_files(master, files)
+    return master.read().select("loan_number", "file_id", "as_of_date", "first_seen", *_VALUES)

@@ -8,17 +8,21 @@ from pyspark.sql import functions as F
 
 from loanlake.functions.dates import utc_instant
 from loanlake.operators.ordering import sorted_ranges, with_neighbour
+from loanlake.operators.picks import top_rows
 from loanlake.plans.ingest.csv_feeds import PROPERTY_DATA, property_dataset
 from loanlake.sinks.tables import StoredTable
-from loanlake.sinks.upserts import DEFAULT_BUCKETS, key_bucket, merge_into
+from loanlake.sinks.upserts import MergedTable
 from loanlake.sources.csv_files import csv_records, sound_csv_tables
 from loanlake.sources.files import split_by_arrival
 from loanlake.sources.headers import name_cells, pick_columns
 from loanlake.sources.tables import read_table
 from loanlake.workspace import durable, output_folder
 
-_HISTORY = """property_id string, valid_from timestamp, valid_to timestamp, isactive boolean,
-    price_mean string"""
+# A version is stored again whenever it changes, and once more if a late file does away with it.
+_VERSION_KEY = ["property_id", "valid_from"]
+_VERSION = [*_VERSION_KEY, "valid_to", "isactive", "price_mean"]
+_REVISIONS = """property_id string, valid_from timestamp, valid_to timestamp, isactive boolean,
+    price_mean string, revision int, is_withdrawn boolean"""
 _OBSERVED = ["property_id", "price_mean"]
 
 
@@ -48,6 +52,14 @@ def value_versions(observations: DataFrame) -> DataFrame:
     return closed.selectExpr(*per_moment.columns, "valid_to", "valid_to IS NULL AS isactive")
 
 
+def versions_table(spark: SparkSession, output: str) -> MergedTable:
+    def last_revisions(rows: DataFrame) -> DataFrame:
+        return top_rows(rows, _VERSION_KEY, [F.desc("revision")])
+
+    path = f"{output}/curated/property_values"
+    return MergedTable(spark, path, _REVISIONS, "property_id", last_revisions)
+
+
 class ValueHistory:
     """The stored history, and the log of observations from which it is kept exact.
 
@@ -55,26 +67,26 @@ class ValueHistory:
     open a version tell which, so they are kept too.
     """
 
-    def __init__(self, spark: SparkSession, output: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, output: str):
         self._log = StoredTable(spark, f"{output}/curated/property_observations")
-        self._versions = StoredTable(spark, f"{output}/curated/property_values", ("bucket",))
-        self._bucket = key_bucket(self._versions, "property_id", buckets)
+        self._versions = versions_table(spark, output)
 
     def read(self) -> DataFrame:
-        return self._versions.read(_HISTORY)
+        return self._versions.read().where("NOT is_withdrawn").select(_VERSION)
 
     def merge(self, files: DataFrame) -> None:
-        """Log what ``files`` observe, and redo the versions of just those properties."""
+        """Log what ``files`` observe, and store the versions of those properties that change."""
         observed = durable(observed_values(files))
         self._log.append_missing(observed, ["file_id", "property_id"])
         touched = observed.select("property_id").distinct()
         log = self._log.read(observed.schema).join(touched, "property_id", "left_semi")
-
-        def replace_touched(rows: DataFrame) -> DataFrame:
-            others = rows.where("NOT is_change").join(touched, "property_id", "left_anti")
-            return rows.where("is_change").unionByName(others).drop("is_change")
-
-        merge_into(self._versions, value_versions(log).select("*", self._bucket), replace_touched)
+        stored = durable(self._versions.read(touched))
+        before = stored.where("NOT is_withdrawn").select(_VERSION)
+        after = durable(value_versions(log).select(_VERSION))
+        changes = after.subtract(before).selectExpr("*", "false AS is_withdrawn")
+        gone = before.join(after, _VERSION_KEY, "left_anti").selectExpr("*", "true AS is_withdrawn")
+        (revision,) = stored.selectExpr("coalesce(max(revision), 0) + 1").first()
+        self._versions.merge(changes.unionByName(gone).withColumn("revision", F.lit(revision)))
 
 
 def property_value_history(
@@ -83,13 +95,12 @@ def property_value_history(
     *,
     output: str | None = None,
     load_cutoffs: Sequence[datetime] = (datetime(2024, 6, 1),),
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep a history of property valuations, closing the old version when the value changes.
 
     Files are merged in loads that end at ``load_cutoffs``.
     """
-    history = ValueHistory(spark, output_folder(spark, output), buckets)
+    history = ValueHistory(spark, output_folder(spark, output))
     for files in split_by_arrival(read_table(spark, data_dir, "stored_files"), load_cutoffs):
         history.merge(files)
     return history.read()

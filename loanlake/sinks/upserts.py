@@ -1,34 +1,58 @@
-"""Merging changes into a stored table, one partition at a time."""
+"""Merging changes into a stored table: by appending them, or by rebuilding small partitions."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanlake import storage
 from loanlake.sinks.tables import StoredTable
 from loanlake.workspace import durable
 
-# A merge rewrites every bucket that it touches, so a table that is large beside its changes
-# wants more. The number does not limit parallelism: a large bucket has many files.
-DEFAULT_BUCKETS = 16
+# The partitions that compaction swaps. They do not limit parallelism: a large one has many files.
+_BUCKETS = 4
 
 
-def key_bucket(table: StoredTable, key: str, buckets: int = DEFAULT_BUCKETS) -> Column:
-    """The ``bucket`` of a ``key``, for tables that have no date to be split by.
+@dataclass(frozen=True)
+class MergedTable:
+    """A table whose changes are appended, so that a merge costs what the change costs.
 
-    The number of ``buckets`` is noted beside a new table. For an existing one the noted number
-    counts, because any other would look for its keys in the wrong places.
+    ``resolve`` reduces the stored rows to the current ones when they are read. It must keep their
+    ``schema``, combine only rows of one ``key``, and mind neither their order nor repeats.
     """
-    if noted_buckets(table) is None:
-        storage.create_marker(table.spark, f"{table.path}.buckets/{buckets}")
-    return F.pmod(F.xxhash64(key), noted_buckets(table)).cast("int").alias("bucket")
 
+    spark: SparkSession
+    path: str
+    schema: str
+    key: str
+    resolve: Callable[[DataFrame], DataFrame]
 
-def noted_buckets(table: StoredTable) -> int | None:
-    """The number of buckets that :func:`key_bucket` has given a table, if it has."""
-    noted = storage.child_names(table.spark, f"{table.path}.buckets")
-    return int(noted[0]) if noted else None
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, of all keys or of the given ones."""
+        rows = self._table().read(self.schema)
+        return self.resolve(rows if keys is None else rows.join(keys, self.key, "left_semi"))
+
+    def merge(self, changes: DataFrame) -> None:
+        """Append ``changes``, unless the very same were merged before. No stored file is read."""
+        changes = durable(changes.select(T.StructType.fromDDL(self.schema).names))
+        count, checksum = changes.selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
+        merged = f"{self.path}.merged/{count}_{checksum}"
+        if count and not storage.exists(self.spark, merged):
+            self._table().append(self._in_buckets(changes), count)
+            storage.create_marker(self.spark, merged)
+
+    def compact(self) -> None:
+        """Replace all stored rows by the current ones, which makes reading cheap again."""
+        if self._table().settled().exists():
+            self._table().rewrite_partitions(self._in_buckets(self.read()))
+
+    def _table(self) -> StoredTable:
+        return StoredTable(self.spark, self.path, ("bucket",))
+
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(self.key), _BUCKETS).cast("int"))
 
 
 def merge_into(

@@ -4,58 +4,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.functions.dates import utc_instant
-from loanlake.operators.columns import stack
-from loanlake.sinks.tables import StoredTable
-from loanlake.sinks.upserts import DEFAULT_BUCKETS, key_bucket, merge_into
+from loanlake.sinks.upserts import MergedTable
 from loanlake.sources.tables import stream_table
 from loanlake.streaming.runner import process_stream
 from loanlake.workspace import output_folder
 
-_OBJECTS = """resource_name string, file_id bigint, created_at timestamp, live_versions bigint,
-    kind string"""
+_VERSIONS = "resource_name string, file_id bigint, created_at timestamp, is_deleted boolean"
 
 
-def _versions_and_objects(rows: DataFrame) -> DataFrame:
-    """What is known of each ``version``, and from that one ``object`` row per live resource.
+def inventory_table(spark: SparkSession, output: str) -> MergedTable:
+    """What is known of each version. Deleted ones stay, as a creation may be announced late."""
 
-    Deleted versions are remembered, because a creation may be announced after its deletion.
-    """
-    versions = (
-        rows.where("kind = 'version'")
-        .groupBy("bucket", "kind", "resource_name", "file_id")
-        .agg(F.min("created_at").alias("created_at"), F.bool_or("is_deleted").alias("is_deleted"))
-    )
-    objects = (
+    def per_version(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("resource_name", "file_id").agg(
+            F.min("created_at").alias("created_at"), F.bool_or("is_deleted").alias("is_deleted")
+        )
+
+    return MergedTable(spark, f"{output}/inventory", _VERSIONS, "resource_name", per_version)
+
+
+def live_objects(versions: DataFrame) -> DataFrame:
+    """The newest live version of each resource that has any, and how many it has."""
+    return (
         versions.where("created_at IS NOT NULL AND NOT is_deleted")
-        .groupBy("bucket", "resource_name")
+        .groupBy("resource_name")
         .agg(F.expr("max(struct(created_at, file_id)) newest"), F.expr("count(*) live_versions"))
-        .selectExpr("* EXCEPT (newest)", "newest.*", "'object' AS kind")
+        .select("resource_name", "newest.file_id", "newest.created_at", "live_versions")
     )
-    return stack([versions, objects])
 
 
 def stream_object_inventory(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output: str | None = None,
-    every: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Maintain the inventory of live objects from create and delete notifications.
 
     No event is too late, so the memory of versions never expires. It lives in the table itself
-    rather than in stream state.
+    rather than in stream state, and each batch only appends to it.
     """
     output = output_folder(spark, output)
-    inventory = StoredTable(spark, f"{output}/inventory", ("bucket",))
+    inventory = inventory_table(spark, output)
     is_deletion = F.col("event_type") == "OBJECT_DELETE"
     changes = (
         stream_table(spark, data_dir, "file_events")
         .where("event_type IN ('OBJECT_FINALIZE', 'OBJECT_DELETE')")
         .select(
-            key_bucket(inventory, "resource_name", buckets),
-            F.lit("version").alias("kind"),
             "resource_name",
             "file_id",
             F.when(~is_deletion, utc_instant("event_time")).alias("created_at"),
@@ -64,8 +56,8 @@ def stream_object_inventory(
     )
     process_stream(
         changes,
-        lambda batch: merge_into(inventory, batch, _versions_and_objects),
+        lambda batch: inventory.merge(inventory.resolve(batch)),
         f"{output}/progress/inventory",
         every=every,
     )
-    return inventory.read(_OBJECTS).where("kind = 'object'").drop("kind")
+    return live_objects(inventory.read())

@@ -22,11 +22,48 @@ def test_loads_may_come_in_any_order_and_twice(run, tables, warehouse, job):
     random.Random(3).shuffle(files)
     for wave in (0, 1, 2, 0):
         tables.rows["stored_files"] = files[wave::3]
-        # Only the first load's number of buckets may count.
-        merged = run(JOBS[job], load_cutoffs=[], buckets=3 + wave)
+        merged = run(JOBS[job], load_cutoffs=[])
     assert_rows(merged, EXPECTED[job](warehouse("awkward")))
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "stored_after"),
+    [
+        ("loan_master_upsert", "curated/loan_master", (20_100, 20_000)),
+        ("property_value_history", "curated/property_values", (20_200, 20_100)),
+        ("stream_object_inventory", "inventory", (20_100, 20_000)),
+    ],
+)
+def test_a_merge_only_adds_its_changes_until_the_table_is_compacted(
+    spark, tables, tmp_path, output, job, table, stored_after
+):
+    def delivered(wave, keys, event):
+        lines = "".join(f"\n{key},{wave}" for key in range(keys))
+        earlier = len(tables.rows["stored_files"])
+        tables.file(f"Alder/Daily/x/2024060{wave}_LoanAdmin.csv", f"Loan Number,Status,c,d{lines}")
+        tables.file("property-data/input/x/value_info.csv", f"property_id,price_mean{lines}")
+        del tables.rows["stored_files"][:earlier], tables.rows["file_events"][:]
+        for key in range(keys):
+            tables.event(key, f"object {key}", event)
+        tables.write(tmp_path / "wave")
+        (tmp_path / "wave/file_events.parquet").rename(events / f"{wave}.parquet")
+        data_dir = tables.write(events.parent, without="file_events")
+        return lambda: JOBS[job](spark, data_dir, output=str(output))
+
+    (events := tmp_path / "input/file_events.parquet").mkdir(parents=True)
+    delivered(1, 20_000, "OBJECT_FINALIZE")()
+    before = data_files(output / table)
+    load = delivered(2, 100, "OBJECT_DELETE")
+    merged = sorted(rows_of(load()), key=str)
+    assert before < data_files(output / table) and len(
+        stored_rows(output / table)
+    ) == stored_after[0]
+
+    JOBS["compact_merged_tables"](spark, str(output))
+    assert sorted(rows_of(load()), key=str) == merged
+    assert len(stored_rows(output / table)) == stored_after[1]
+
+
 def test_a_stop_between_rollup_and_bookmark_doubles_nothing(run, tables, output):
     job = JOBS["delinquency_bookmark_resume"]
     tables.tracker("2024/5/31", [("1", "REO", 10.0)], mba_header="MBA-Classification")
