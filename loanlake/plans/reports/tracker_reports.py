@@ -10,6 +10,8 @@ from loanlake.clock import DEFAULT_RUN_TIME
 from loanlake.functions.formats import currency
 from loanlake.functions.measures import percentage, total
 from loanlake.functions.numbers import nan_as_null
+from loanlake.operators.columns import stack
+from loanlake.operators.joins import splittable
 from loanlake.operators.ordering import rank_descending
 from loanlake.operators.totals import with_total_line
 from loanlake.plans.reports.report import Report, first_sheet, publish_report
@@ -35,7 +37,9 @@ def loan_sheet(rows: DataFrame, loans: DataFrame) -> DataFrame:
     purchases = loans.groupBy("loan_id").agg(
         F.min("purchase_date").alias("purchase_date"), F.max("max_amount").alias("max_amount")
     )
-    return rows.join(purchases, "loan_id", "left").select(
+    # Rows without an id match nothing, and would all meet in one task of the join.
+    matched = rows.where("loan_id IS NOT NULL").join(splittable(purchases), "loan_id", "left")
+    return stack([matched, rows.where("loan_id IS NULL")]).select(
         "file_name",
         "row_no",
         "loan_id",

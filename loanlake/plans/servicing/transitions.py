@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from loanlake.clock import DEFAULT_RUN_TIME
 from loanlake.functions.expressions import constant
 from loanlake.functions.measures import percentage, total
+from loanlake.operators.columns import computed_once
 from loanlake.sources import tracker
 from loanlake.sources.tables import read_production, read_table
 
@@ -17,29 +19,45 @@ from loanlake.sources.tables import read_production, read_table
 STATES = (*tracker.BUCKETS, "Other", "Exited")
 
 
+def _state_of(label: str) -> str:
+    return f"if({label} IN {tracker.BUCKETS}, {label}, 'Other')"
+
+
 def closing_states(rows: DataFrame, closings: Sequence[date], *columns: str) -> DataFrame:
     """Each loan's ``bucket`` at each closing, with further ``columns`` of the same row."""
     return tracker.last_row_per_loan(tracker.rows_on(rows, closings), "mba", *columns).selectExpr(
         "loan_id",
         "trunc(file_date, 'month') AS month",
-        f"if(mba IN {tracker.BUCKETS}, mba, 'Other') AS bucket",
+        f"{_state_of('mba')} AS bucket",
         *columns,
     )
 
 
 def monthly_moves(rows: DataFrame, closings: Sequence[date]) -> DataFrame:
-    """One row per loan and closing that has a closing in the next calendar month."""
-    history = "OVER (PARTITION BY loan_id ORDER BY month)"
-    months = constant([day.replace(day=1) for day in closings], "array<date>")
+    """One row per loan and closing that has a closing in the next calendar month.
+
+    A loan's history is one aggregate with a place per closing. That takes a single shuffle, and
+    however often a loan is listed, each task sends one row for it.
+    """
+    months = [day.replace(day=1) for day in closings]
+    steps = [
+        {"place": place, "from_month": month}
+        for place, (month, following) in enumerate(pairwise(months))
+        if (following - month).days <= 31
+    ]
+    lasts = ", ".join(f"max(if(file_date = DATE '{day}', entry, NULL)).bucket" for day in closings)
+    entry = F.expr(f"struct(file_name, row_no, {_state_of('mba')} AS bucket)")
     return (
-        closing_states(rows, closings)
+        computed_once(tracker.rows_on(rows.where("loan_id IS NOT NULL"), closings), entry=entry)
+        .groupBy("loan_id")
+        .agg(F.expr(f"CAST(array({lasts}) AS array<string>) AS history"))
+        .select("history", F.inline(constant(steps, "array<struct<place int, from_month date>>")))
+        .where("history[place] IS NOT NULL")
         .selectExpr(
-            "month AS from_month",
-            "bucket AS from_bucket",
-            f"if(lead(month) {history} = add_months(month, 1), lead(bucket) {history}, 'Exited')"
-            " AS to_bucket",
+            "from_month",
+            "history[place] AS from_bucket",
+            "coalesce(history[place + 1], 'Exited') AS to_bucket",
         )
-        .where(F.array_contains(months, F.add_months("from_month", 1)))
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Iterable
 from datetime import date
-from itertools import product
+from itertools import groupby, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,16 +18,16 @@ SERIOUS = (*SIXTY_PLUS, "REO")
 PRODUCT_GROUPS = {"DSCR": "DSCR", "BRIDGE": "Bridge"}
 
 _USUAL_FOLDER = "payment-status-tracker/daily-extracts/"
+_IS_USUAL = f"startswith(file_name, '{_USUAL_FOLDER}') AND endswith(file_name, '.xlsx')"
 # The third to fifth segments of a workbook's path. In the usual folder they need not be sought.
 _DAY_TEXT = f"""CASE
-    WHEN startswith(file_name, '{_USUAL_FOLDER}') AND endswith(file_name, '.xlsx')
+    WHEN {_IS_USUAL}
         THEN substring_index(string(substring(binary(file_name), {len(_USUAL_FOLDER) + 1})), '/', 3)
     WHEN contains(file_name, '.xlsx') AND file_name LIKE '%/%/%/%/%'
         THEN substring_index(substring_index(file_name, '/', 5), '/', -3)
     END"""
 _AS_DATE = "try_cast(replace(day_text, '/', '-') AS date)"
 _IS_DATE_SHAPED = r"day_text RLIKE r'\A(?!0000)[0-9]{4}/[0-9][0-9]?/[0-9][0-9]?\z'"
-_FEW_DAYS = 4
 
 
 def day_text() -> Column:
@@ -82,10 +82,19 @@ def closed_months(rows: DataFrame, run_date: date) -> list[date]:
 
 
 def rows_near(rows: DataFrame, days: Collection[date]) -> DataFrame:
-    """At least the rows of the given tracker days, by a filter that reaches the Parquet reader."""
-    if not 0 < len(days) <= _FEW_DAYS:
-        return rows
-    return rows.where(" OR ".join(f"contains(file_name, '/{text}')" for text in _spellings(days)))
+    """At least the rows of the given tracker days, by a filter that reaches the Parquet reader.
+
+    In the usual folder a day is a prefix. The prefixes are nested by year, so a row meets few.
+    """
+
+    def starts_with(text: str) -> str:
+        return f"startswith(file_name, '{_USUAL_FOLDER}{text}/')"
+
+    years = (
+        f"{starts_with(year)} AND ({' OR '.join(map(starts_with, texts))})"
+        for year, texts in groupby(_spellings(days), lambda text: text[:4])
+    )
+    return rows.where(" OR ".join([*years, f"NOT ({_IS_USUAL})"]))
 
 
 def rows_on(rows: DataFrame, days: Collection[date]) -> DataFrame:

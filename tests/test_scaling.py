@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loanlake.jobs import JOBS
 from loanlake.operators import joins
 from loanlake.operators.picks import top_rows
+from loanlake.plans.reports.tracker_reports import loan_sheet
 from loanlake.sources import tracker
 from loanlake.sources.files import for_files
 from loanlake.sources.tables import read_table
@@ -53,13 +54,34 @@ def test_the_latest_rows_of_a_hot_key_are_picked_before_the_shuffle(spark, plan_
     assert plan.index(", Partial") < plan.index("hashpartitioning") < plan.index(", Final")
 
 
-def test_a_single_tracker_day_is_sought_by_the_parquet_reader(spark, folders, plan_of):
-    rows = read_table(spark, folders["empty"], "payment_status")
-    plan = plan_of(tracker.rows_on(rows, [date(2024, 7, 1)]).select("loan_id"))
-    assert "StringContains(file_name,/2024/7/1)" in plan
+def test_any_number_of_tracker_days_are_sought_by_the_parquet_reader(large, folders, plan_of):
+    large.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    rows = read_table(large, folders["empty"], "payment_status")
+    closings = [date(2022 + number // 12, 1 + number % 12, 28) for number in range(30)]
+    plan = plan_of(tracker.rows_on(rows, closings).select("loan_id"))
+    (pushed,) = (line for line in plan.splitlines() if line.startswith("PushedFilters"))
+    assert all(f"daily-extracts/{day.year}/{day.month}/28/)" in pushed for day in closings)
     assert "ReadSchema: struct<file_name:string,loan_id:string>" in plan
 
 
+def test_roll_rates_shuffle_the_loans_once(large, folders, plan_of):
+    plan = plan_of(JOBS["delinquency_roll_rates"](large, folders["sample"]))
+    assert plan.count("hashpartitioning(loan_id") == 1 and "partial_max" in plan
+
+
+def test_tracker_rows_without_an_id_go_around_the_join(large, folders, plan_of):
+    rows, loans = (
+        read_table(large, folders["sample"], t) for t in ("payment_status", "purchased_loans")
+    )
+    pushed = [
+        line for line in plan_of(loan_sheet(rows, loans)).splitlines() if "PushedFilters" in line
+    ]
+    assert sorted(line.split()[-1] for line in pushed) == [
+        *["[IsNotNull(loan_id)]"] * 2,
+        "[IsNull(loan_id)]",
+    ]
+
+
 @pytest.mark.parametrize("job", ["report_release_gate", "custody_fallback_files"])
 def test_controls_do_not_read_file_content(large, folders, plan_of, job):
     assert "file_bytes" not in plan_of(JOBS[job](large, folders["sample"]))
@@ -70,3 +92,12 @@ def test_csv_content_is_cut_up_without_a_shuffle_or_python(large, folders, plan_
     plan = plan_of(JOBS[job](large, folders["sample"]))
     assert "StringStartsWith(file_path,saved-reports/trend_pivot/)" in plan
     assert not any(step in plan for step in ("Exchange", "Python", "Arrow"))
+
+
+def test_a_registry_of_any_size_routes_and_watches(spark, run, tables, tmp_path):
+    for number in range(2001):
+        tables.rule(f"feed {number}", f"in/{number}/", folder_pattern=f"{number}/([a-z]+)")
+    tables.file("in/2000/last.xlsx", at="2024-07-01")
+    routed = JOBS["route_file_events"](spark, tables.write(tmp_path / "input"))
+    assert_rows(routed.select("feed", "folder"), [("feed 2000", "last")])
+    assert run(JOBS["source_freshness_check"]).count() == 2000
