@@ -47,6 +47,28 @@ def band_allocation(loans: DataFrame, run_date: date) -> DataFrame:
     )
 
 
+def credit_metrics(loans: DataFrame, run_date: date) -> DataFrame:
+    """Balance, credit score, loan to value and two shares of the balance, per period and line."""
+    purchase_ltv = F.expr("if(loan_purpose = 'Purchase', as_is_ltv, NULL)")
+    experienced = total("max_amount", F.expr(_IS_EXPERIENCED))
+    residential = total("max_amount", F.expr(_IS_SMALL_RESIDENTIAL))
+    high_balance = total("max_amount", F.expr(f"{_IS_SMALL_RESIDENTIAL} AND {_IS_HIGH_BALANCE}"))
+    lines = "if(product IN ('Bridge', 'DSCR'), array('Total', product), array('Total'))"
+    return (
+        by_period(loans.where("max_amount IS NOT NULL"), run_date)
+        .selectExpr("*", f"explode({lines}) AS line")
+        .groupBy("period", "line")
+        .agg(
+            money_total("max_amount").alias("max_upb"),
+            weighted_mean("fico", "max_amount").alias("avg_fico"),
+            weighted_mean("as_is_ltv", "max_amount").alias("avg_ltv"),
+            weighted_mean(purchase_ltv, "max_amount").alias("purchase_ltv"),
+            percentage(experienced, F.sum("max_amount")).alias("experienced_pct"),
+            percentage(high_balance, residential).alias("high_balance_pct"),
+        )
+    )
+
+
 def _band_sheets(run: Run) -> Sheets:
     allocation = durable(band_allocation(run.production("purchased_loans"), run.day))
 
@@ -60,6 +82,7 @@ def _band_sheets(run: Run) -> Sheets:
         "allocation": allocation,
         "percent": side_by_side("pct_of_upb"),
         "dollars": side_by_side("max_upb"),
+        "metrics": credit_metrics(run.production("purchased_loans"), run.day),
     }
 
 
@@ -76,7 +99,7 @@ def risk_band_allocation(
     """Allocate purchased maximum balance to risk bands, in percent and dollars, per period.
 
     Last week beside the last four weeks and the half year shows whether purchases are drifting
-    towards riskier loans. Loans without a band are left out.
+    towards riskier loans. Loans without a band are left out. A last sheet has the credit metrics.
     """
     return RISK_BANDS.publish(Run.start(spark, data_dir, output, run_time))
 
@@ -89,22 +112,4 @@ def credit_metrics_by_period(
     Experienced borrowers have three or more earlier projects. A high balance is 750,000 dollars or
     more, a million in California, and is measured among homes of one to four units.
     """
-    loans = read_production(spark, data_dir, "purchased_loans").where("max_amount IS NOT NULL")
-    purchase_ltv = F.expr("if(loan_purpose = 'Purchase', as_is_ltv, NULL)")
-    experienced = total("max_amount", F.expr(_IS_EXPERIENCED))
-    residential = total("max_amount", F.expr(_IS_SMALL_RESIDENTIAL))
-    high_balance = total("max_amount", F.expr(f"{_IS_SMALL_RESIDENTIAL} AND {_IS_HIGH_BALANCE}"))
-    lines = "if(product IN ('Bridge', 'DSCR'), array('Total', product), array('Total'))"
-    return (
-        by_period(loans, run_time.date())
-        .selectExpr("*", f"explode({lines}) AS line")
-        .groupBy("period", "line")
-        .agg(
-            money_total("max_amount").alias("max_upb"),
-            weighted_mean("fico", "max_amount").alias("avg_fico"),
-            weighted_mean("as_is_ltv", "max_amount").alias("avg_ltv"),
-            weighted_mean(purchase_ltv, "max_amount").alias("purchase_ltv"),
-            percentage(experienced, F.sum("max_amount")).alias("experienced_pct"),
-            percentage(high_balance, residential).alias("high_balance_pct"),
-        )
-    )
+    return credit_metrics(read_production(spark, data_dir, "purchased_loans"), run_time.date())

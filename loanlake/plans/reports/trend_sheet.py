@@ -15,6 +15,7 @@ from loanlake.clock import DEFAULT_RUN_TIME
 from loanlake.functions.dates import week_start
 from loanlake.functions.expressions import sql_text
 from loanlake.operators.columns import stack
+from loanlake.operators.joins import splittable
 from loanlake.operators.weeks import fill_weeks, weeks_as_columns
 from loanlake.plans.reports.report import Report
 from loanlake.plans.run import Run
@@ -22,6 +23,8 @@ from loanlake.sinks.editions import Sheets
 from loanlake.sources import tracker
 from loanlake.workspace import durable
 
+SHEET_LABELS = ("section_no", "section", "metric", "line")
+
 # The loans behind each line of the sheet.
 _LINES = {
     "Total": "true",
@@ -92,9 +95,11 @@ _FULL_SHEET = (
     Metric("Purchases & Draws", "Purchases", _PORTFOLIOS, "purchases"),
     Metric("Purchases & Draws", "Draws", _PORTFOLIOS, "draws"),
     Metric("Purchases & Draws", "Purchases and draws", _PORTFOLIOS, "purchases + draws"),
+    Metric("Purchases & Draws", "Booked draws", _PORTFOLIOS, "booked_draws"),
     *_book_metrics(_PORTFOLIOS),
     Metric("First Loss", "Balance", _PRODUCTS, "first_loss"),
     Metric("First Loss", "Loans", _PRODUCTS, "first_loss_loans"),
+    Metric("First Loss", "Booked losses", _PRODUCTS, "booked_losses"),
     _PREMIUM,
     Metric("Credit Metrics", "Average loan", _SMALL_BRIDGE, _ratio("size")),
     Metric("Credit Metrics", "Credit score", _SMALL_BRIDGE, _ratio("fico")),
@@ -139,31 +144,50 @@ def _purchase_sums(loans: DataFrame, lines: Sequence[str]) -> list[DataFrame]:
     ]
 
 
+def _with_lines_of(events: DataFrame, loans: DataFrame, lines: Sequence[str]) -> DataFrame:
+    """Add the ``line_bits`` of each event's loan; an unknown loan counts in the total only."""
+    kinds = loans.groupBy("loan_id").agg(
+        *(F.min(name).alias(name) for name in ("product", "channel", "property_type"))
+    )
+    return _with_lines(events.join(splittable(kinds), "loan_id", "left"), lines)
+
+
+def _ledger_sums(loans: DataFrame, ledger: DataFrame, lines: Sequence[str]) -> DataFrame:
+    """Draws and losses as the ledger has booked them, each entry once."""
+    entries = ledger.where("entry_type IN ('Draw', 'Loss')").drop("balance_before").distinct()
+    return _weekly_sums(
+        _with_lines_of(entries, loans, lines),
+        "posted_date",
+        booked_draws="if(entry_type = 'Draw', amount, 0)",
+        booked_losses="if(entry_type = 'Loss', amount, 0)",
+    )
+
+
 def _servicing_sums(loans: DataFrame, tracker_rows: DataFrame, lines: Sequence[str]) -> DataFrame:
     """Draws and first losses, which only each loan's history in the tracker shows.
 
     A draw is a rise of the balance above its earlier peak, so a day with a missing balance makes
-    none. A first loss is a loan's first day at 120 days past due or in repossession.
+    none. A first loss is a loan's first day at 120 days past due or in repossession, with the last
+    balance known by then.
     """
     earlier = """OVER (PARTITION BY loan_id ORDER BY file_date
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    known = "nanvl(upb_actual_ending, NULL)"
     events = (
         tracker.last_row_per_loan(tracker.dated(tracker_rows), "mba", "upb_actual_ending")
         .withColumns({"upb": tracker.balance(), "is_lost": F.expr("mba IN ('120+', 'REO')")})
         .selectExpr(
             "*",
             f"greatest(upb - max(if(upb > 0, upb, NULL)) {earlier}, 0) AS drawn",
+            f"coalesce({known}, last({known}, true) {earlier}) AS last_known",
             f"is_lost AND (any(is_lost) {earlier}) IS NOT TRUE AS is_first_loss",
         )
     )
-    kinds = loans.groupBy("loan_id").agg(
-        *(F.min(name).alias(name) for name in ("product", "channel", "property_type"))
-    )
     return _weekly_sums(
-        _with_lines(events.join(kinds, "loan_id", "left"), lines),
+        _with_lines_of(events, loans, lines),
         "file_date",
         draws="drawn",
-        first_loss="if(is_first_loss, upb, 0)",
+        first_loss="if(is_first_loss, last_known, 0)",
         first_loss_loans="if(is_first_loss, 1, 0)",
     )
 
@@ -221,12 +245,17 @@ def _summary_sheets(run: Run) -> Sheets:
     )
 
 
-def _full_sheets(run: Run) -> Sheets:
+def full_sheet_figures(run: Run) -> DataFrame:
+    """Every ``figure`` of the full sheet, by its :data:`SHEET_LABELS` and ``week_start``."""
     loans, lines = run.production("purchased_loans"), list(_LINES)
     servicing = _servicing_sums(loans, run.table("payment_status"), lines)
-    weekly = _by_line([*_purchase_sums(loans, lines), servicing], lines)
-    labels = ["section_no", "section", "metric", "line"]
-    return _with_grid(_figures(weekly, _FULL_SHEET).select(*labels, "week_start", "figure"), labels)
+    booked = _ledger_sums(loans, run.table("loan_ledger"), lines)
+    weekly = _by_line([*_purchase_sums(loans, lines), servicing, booked], lines)
+    return _figures(weekly, _FULL_SHEET).select(*SHEET_LABELS, "week_start", "figure")
+
+
+def _full_sheets(run: Run) -> Sheets:
+    return _with_grid(full_sheet_figures(run), SHEET_LABELS)
 
 
 WEEKLY_TREND = Report("weekly_trend_report", _summary_sheets)

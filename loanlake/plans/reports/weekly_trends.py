@@ -42,6 +42,29 @@ def merchant_states(loans: DataFrame) -> DataFrame:
     )
 
 
+def merchant_trend(loans: DataFrame) -> DataFrame:
+    """The merchant channel's volume, count and rate per week, and over four and eight weeks."""
+    interest, rated = weighted_sums("interest_rate", "max_amount")
+    weekly = _by_week(loans.where("channel = 'Merchant'")).agg(
+        money_total("max_amount").alias("amount"),
+        F.count("*").alias("loan_count"),
+        interest.alias("interest"),
+        rated.alias("rated"),
+    )
+    in_order = weeks.series("week_start")
+    return weeks.fill_weeks(weekly, "week_start").select(
+        "week_start",
+        "amount",
+        "loan_count",
+        ratio("interest", "rated").alias("wac"),
+        weeks.rolling_mean("amount", 4, in_order).alias("amount_4"),
+        weeks.rolling_mean("loan_count", 4, in_order).alias("count_4"),
+        ratio(*(weeks.rolling_sum(c, 4, in_order) for c in ("interest", "rated"))).alias("wac_4"),
+        weeks.rolling_mean("amount", 8, in_order).alias("amount_8"),
+        weeks.rolling_mean("loan_count", 8, in_order).alias("count_8"),
+    )
+
+
 def uk_trend(sales: DataFrame) -> DataFrame:
     """Weekly sums per category over the weeks of all categories, and their four-week trend."""
     weekly = durable(
@@ -98,8 +121,10 @@ def _with_grid(weekly: DataFrame, week: str, labels: list[str], figures: list[st
 
 
 def _merchant_sheets(run: Run) -> Sheets:
-    weekly = merchant_states(run.production("purchased_loans"))
-    return _with_grid(weekly, "week_start", [], weekly.columns[2:])
+    loans = run.production("purchased_loans")
+    weekly = merchant_states(loans)
+    sheets = _with_grid(weekly, "week_start", [], weekly.columns[2:])
+    return {**sheets, "rolling": merchant_trend(loans)}
 
 
 def _uk_sheets(run: Run) -> Sheets:
@@ -126,7 +151,8 @@ def merchant_weekly_purchases(
 ) -> DataFrame:
     """Tabulate the merchant channel's weekly purchases in its seven main states and the rest.
 
-    Weeks run from Monday to Sunday, empty ones included. A second sheet has the weeks as columns.
+    Weeks run from Monday to Sunday, empty ones included. A second sheet has the weeks as columns,
+    and a third the rates and the rolling means.
     """
     return MERCHANT_PURCHASES.publish(Run.start(spark, data_dir, output, run_time))
 
@@ -136,26 +162,7 @@ def merchant_rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The four-week rate is weighted over all loans of those weeks, not a mean of weekly rates.
     """
-    loans = read_production(spark, data_dir, "purchased_loans").where("channel = 'Merchant'")
-    interest, rated = weighted_sums("interest_rate", "max_amount")
-    weekly = _by_week(loans).agg(
-        money_total("max_amount").alias("amount"),
-        F.count("*").alias("loan_count"),
-        interest.alias("interest"),
-        rated.alias("rated"),
-    )
-    in_order = weeks.series("week_start")
-    return weeks.fill_weeks(weekly, "week_start").select(
-        "week_start",
-        "amount",
-        "loan_count",
-        ratio("interest", "rated").alias("wac"),
-        weeks.rolling_mean("amount", 4, in_order).alias("amount_4"),
-        weeks.rolling_mean("loan_count", 4, in_order).alias("count_4"),
-        ratio(*(weeks.rolling_sum(c, 4, in_order) for c in ("interest", "rated"))).alias("wac_4"),
-        weeks.rolling_mean("amount", 8, in_order).alias("amount_8"),
-        weeks.rolling_mean("loan_count", 8, in_order).alias("count_8"),
-    )
+    return merchant_trend(read_production(spark, data_dir, "purchased_loans"))
 
 
 def weekly_trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:

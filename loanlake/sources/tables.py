@@ -43,6 +43,9 @@ SCHEMAS = {
         file_name string, row_no int, received_at timestamp_ntz, loan_id string,
         mba_header string, mba string, upb_actual_ending double, product string,
         originator string, servicer string, days_delinquent int, maturity_date date""",
+    "loan_ledger": """
+        entry_id bigint, loan_id string, posted_date date, entry_type string,
+        amount decimal(14,2), balance_before decimal(14,2)""",
 }
 
 

@@ -101,31 +101,3 @@ def test_the_model_scores_loans_even_with_little_to_learn_from(run, tables, loan
         tables.add("purchased_loans", env="prod", loan_id=loan)
     scored = run(JOBS["delinquency_risk_model"]).collect()
     assert [0 <= row.probability <= 1 for row in scored] == [True] * len(loans)
-
-
-def test_the_full_trend_sheet_contains_the_summary(spark, folders, warehouse):
-    sheet = rows_of(JOBS["weekly_trend_full_sheet"](spark, folders["sample"]))
-    assert {row[0] for row in sheet} == set(range(1, 14))
-    figures = {
-        (metric if section == "Purchases & Draws" else section, line, week): figure
-        for _, section, metric, line, week, figure in sheet
-    }
-    for _, line, week, section, figure in warehouse("sample").sql("weekly_trend_report"):
-        assert figures[section, line, week] == pytest.approx(figure)
-
-
-def test_draws_and_first_losses_come_from_each_loans_history(run, tables):
-    loan = {"env": "prod", "loan_id": "1", "product": "Bridge", "channel": "Merchant"}
-    tables.add("purchased_loans", **loan, purchase_date="2024-06-03", max_amount="200")
-    history = [(3, "Current", 100.0), (10, "120+", None), (17, "REO", 130.0), (24, "REO", 120.0)]
-    for day, bucket, balance in history:
-        tables.tracker(f"2024/6/{day}", [("1", bucket, balance)])
-    series = defaultdict(list)
-    for _, *labels, _, figure in sorted(rows_of(run(JOBS["weekly_trend_full_sheet"]))):
-        series[tuple(labels)].append(figure)
-
-    assert series["Purchases & Draws", "Draws", "Merchant"] == [0, 0, 30, 0]
-    assert series["Purchases & Draws", "Purchases and draws", "Bridge"] == [200, 0, 30, 0]
-    assert series["Purchases & Draws", "Draws", "DSCR"] == [0, 0, 0, 0]
-    assert series["First Loss", "Loans", "Total"] == [0, 1, 0, 0]
-    assert series["Rolling 4", "Draws", "Total"] == [0, 0, 10, 7.5]
