@@ -12,12 +12,13 @@ from loanlake.plans.controls import (
     release,
     work_lists,
 )
-from loanlake.plans.curated import compaction, loan_master, property_values
+from loanlake.plans.curated import compaction, loan_master, loan_positions, property_values
 from loanlake.plans.ingest import (
     api_replies,
     asset_management,
     counsel_docs,
     csv_feeds,
+    custody_runs,
     daily_csv,
     financing,
     folder_capture,
@@ -39,6 +40,7 @@ from loanlake.plans.reports import (
     saved_exports,
     tracker_reports,
     trend_sheet,
+    weekly_pack,
     weekly_trends,
 )
 from loanlake.plans.servicing import estimates, monthly_rollup, risk_model, transitions
@@ -47,6 +49,7 @@ from loanlake.streaming import delinquency_totals, deliveries, file_loads, inven
 _JOBS = (
     # Ingestion
     api_replies.api_reply_merge,
+    api_replies.api_reply_bronze,
     api_replies.loan_charge_details,
     asset_management.asset_management_bronze,
     asset_management.exclusion_list_split,
@@ -61,6 +64,7 @@ _JOBS = (
     daily_csv.daily_servicer_csv_bronze,
     financing.trade_finance_bronze,
     financing.custody_inventory_bronze,
+    custody_runs.custody_daily_load,
     json_reports.json_envelope_bronze,
     json_reports.api_fanout_ids,
     routing.route_file_events,
@@ -119,6 +123,7 @@ _JOBS = (
     deal_review.table_funding_report,
     dispatch.report_dispatch,
     dispatch.portfolio_reports_publish,
+    weekly_pack.weekly_reports_publish,
     investor_tape.investor_tape_export,
     investor_tape.investor_tape_comparator,
     purchases.purchased_loans_weekly,
@@ -144,8 +149,10 @@ _JOBS = (
     weekly_trends.uk_weekly_rate_trend,
     # Maintained tables
     loan_master.loan_master_upsert,
+    loan_positions.loan_position_table,
     property_values.property_value_history,
     compaction.compact_table,
+    compaction.compact_merged_tables,
     # Streams
     delinquency_totals.stream_delinquency_totals,
     deliveries.stream_weekly_barrier,

@@ -93,20 +93,14 @@ def remote_file_sync(
     return publish(spark, f"{run.output}/work_lists/remote_copies", {"files": to_copy})["files"]
 
 
-def custody_fallback_files(
-    spark: SparkSession, data_dir: str, *, run_dates: Sequence[date] = DEFAULT_FALLBACK_DATES
-) -> DataFrame:
-    """Pick the two newest custody inventories per directory, to load again if nothing new comes.
-
-    They are sought in the run's month; on the first of a month, which has none yet, in its year.
-    """
+def fallback_picks(files: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    """Per run date and directory, the two greatest inventory names of the period."""
     searches = [
         {"run_date": day, "prefix": f"vault.out.{day:%Y}" + ("" if day.day == 1 else f"{day:%m}")}
         for day in dict.fromkeys(run_dates)
     ]
     candidates = (
-        read_table(spark, data_dir, "stored_files")
-        .where(CUSTODY_INVENTORIES.claims)
+        files.where(CUSTODY_INVENTORIES.claims)
         .select(directory().alias("directory"), file_name().alias("file_name"))
         .distinct()
         .select("*", F.inline(constant(searches, "array<struct<run_date: date, prefix: string>>")))
@@ -114,3 +108,13 @@ def custody_fallback_files(
     )
     newest = top_rows(candidates, ["run_date", "directory"], [F.desc("file_name")], 2, "pick_no")
     return newest.select("run_date", "directory", "pick_no", "file_name")
+
+
+def custody_fallback_files(
+    spark: SparkSession, data_dir: str, *, run_dates: Sequence[date] = DEFAULT_FALLBACK_DATES
+) -> DataFrame:
+    """Pick the two newest custody inventories per directory, to load again if nothing new comes.
+
+    They are sought in the run's month; on the first of a month, which has none yet, in its year.
+    """
+    return fallback_picks(read_table(spark, data_dir, "stored_files"), run_dates)

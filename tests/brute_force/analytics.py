@@ -1,5 +1,6 @@
 """Jobs that loop over runs or months, and jobs that are made of other jobs."""
 
+import copy
 import math
 from collections import Counter, defaultdict
 from datetime import date, datetime
@@ -146,3 +147,47 @@ def report_number_formats(data):
             shown(loan.net_yield, lambda rate: f"{rate * 100:.2f}".removesuffix("0") + "%"),
             shown(loan.as_is_ltv, lambda share: f"{math.trunc(share * 100)}%"),
         )
+
+
+def custody_daily_load(data):
+    previous = date.min
+    for day in (date(2024, 6, 27), date(2024, 6, 28), TODAY):
+        seen = copy.copy(data)
+        seen.stored_files = [file for file in data.stored_files if file.updated_at.date() <= day]
+        rows = Counter(row[0] for row in workbook_jobs.custody_inventory_bronze(seen))
+        by_directory = defaultdict(list)
+        for file in seen.files(r"\Acustody/.*_WITH_EXCEPTIONS_ALL_ACCOUNTS\.xlsx\Z", current=True):
+            by_directory[file.directory].append(file)
+        prefix = f"vault.out.{day:%Y}" if day.day == 1 else f"vault.out.{day:%Y%m}"
+        for files in by_directory.values():
+            new = [file for file in files if file.updated_at.date() > previous]
+            newest = sorted({file.name for file in files if file.name.startswith(prefix)})[-2:]
+            for file in new or [file for file in files if file.name in newest]:
+                yield day, file.id, file.path, "delivered" if new else "fallback", rows[file.id]
+        previous = day
+
+
+def loan_position_table(data):
+    paid_off, lines, inventories = defaultdict(bool), defaultdict(list), defaultdict(Counter)
+    for loan in data.purchased_loans:
+        if loan.env == "prod" and loan.loan_id is not None:
+            paid_off[loan.loan_id] |= loan.payoff_date is not None
+    rows = dated_rows(data)
+    tracked = {row.loan_id: row for day, row in rows if day == rows[-1][0]}
+    for file_id, loan, line, day, _ in workbook_jobs.trade_finance_bronze(data):
+        if line not in (None, "nan"):
+            lines[loan].append((day[-4:] + day if day else "", file_id, line))
+    for file_id, _, _, sent, _, names, cells in workbook_jobs.custody_inventory_bronze(data):
+        record = dict(zip(names, cells))
+        has_code = record.get("Exception Code") is not None
+        inventories[record.get("Collateral Key")][sent, file_id] += has_code
+    documents = Counter(document.loan_id for document in data.counsel_docs)
+    for loan, is_paid_off in paid_off.items():
+        row = tracked.get(loan)
+        upb = row and row.upb_actual_ending
+        yield (
+            *(loan, is_paid_off, row is not None, row and row.mba, upb if upb == upb else None),
+            max(lines[loan], default=[None])[-1],
+            max(inventories[loan].items(), default=[None])[-1],
+            documents[loan],
+        )

@@ -52,8 +52,10 @@ def test_only_jobs_with_tests_of_their_own_are_left_out():
         "approx_balance_percentiles",
         "approx_distinct_loans",
         "capture_folder",
+        "compact_merged_tables",
         "compact_table",
         "delinquency_risk_model",
         "ingest_landing_folder",
+        "weekly_reports_publish",
         "weekly_trend_full_sheet",
     }
