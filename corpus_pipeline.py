@@ -44,7 +44,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and count ``n_chars`` anew. All rows stay; null stays null."""
+    """Replace personal data by marks, and count ``n_chars`` anew. All rows and nulls stay."""
     redacted = redact(docs, fit_span_model(made_up_examples(spark)))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 

@@ -1,21 +1,18 @@
 """The corpus tables, the identity of their rows, and checkpoints between the phases of a job."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake import storage
+from loanlake import workspace
 from loanlake.functions.expressions import column
 from loanlake.operators.joins import broadcast_if_few
 from loanlake.session import prepared
-from loanlake.workspace import durable, scratch_folder
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# Parquet would otherwise buffer a hundred rows before it looks at their size.
-_LONG_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,17 +58,16 @@ def settled(rows: DataFrame) -> DataFrame:
     """A reliable checkpoint of ``rows``, after which the shuffles that led to it are freed."""
     with freeing_shuffles(rows.sparkSession):
         freeing = rows.select("*")
-    return durable(freeing)
+    return workspace.durable(freeing)
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Bulky ``rows`` computed once into a scratch table, which goes when the block ends."""
-    spark = rows.sparkSession
-    with scratch_folder(spark) as folder:
-        with freeing_shuffles(spark):
-            storage.writer(rows).options(**_LONG_ROWS).parquet(folder)
-        yield spark.read.schema(rows.schema).parquet(folder)
+    with ExitStack() as open_blocks:
+        with freeing_shuffles(rows.sparkSession):
+            written = open_blocks.enter_context(workspace.staged(rows))
+        yield written
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

@@ -142,7 +142,9 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
         items.where(F.size("words") > 0)
         .withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
         .select(
-            "item_id", stretch("words", window_words), stretch("shingles", window_words - widest + 1)
+            "item_id", stretch("words", window_words), stretch(
+                "shingles", window_words - widest + 1
+            )
         )
         .withColumn("window_id", F.unhex(F.sha2(F.array_join("words", " "), 256)))
     )
@@ -201,14 +203,15 @@ def _probe(docs: DataFrame, prefixes: BloomFilter, sizes: list[int], reach: int)
 
 
 def _verified(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """The occurrences of windows: ``row_key``, ``window_id``, and ``start`` and ``end`` in words."""
+    """The occurrences of windows: row_key, window_id, and start and end as word numbers."""
     length, start = F.size("words"), F.col("place") - F.col("offset")
     shingle_size = length - F.col("n_shingles") + 1
     shift = (F.col("before") - F.col("offset")).cast("int")
-    contained = F.filter(
-        F.sequence(F.lit(1), "n_shingles"),
-        lambda at: F.slice("words", at, shingle_size) == F.slice("context", at + shift, shingle_size),
-    )
+
+    def agrees(at: Column) -> Column:
+        return F.slice("words", at, shingle_size) == F.slice("context", at + shift, shingle_size)
+
+    contained = F.filter(F.sequence(F.lit(1), "n_shingles"), agrees)
     fits = (length <= F.col("n_words")) & start.between(0, F.col("n_words") - length)
     return (
         probed.select("row_key", "n_words", F.inline("probes"))
@@ -222,7 +225,7 @@ def _covered_words(occurrences: str) -> Column:
     """The size of the union of ranges that are sorted by their start."""
 
     def state(covered: Column, reached: Column) -> Column:
-        return F.struct(covered.cast("long").alias("covered"), reached.cast("long").alias("reached"))
+        return F.struct(covered, reached).cast("struct<covered long, reached long>")
 
     def add(so_far: Column, span: Column) -> Column:
         reached = F.greatest(so_far.reached, span.end)

@@ -47,7 +47,7 @@ class EliasFano:
         return self._high_parts[places].astype(np.int64) << self.width | self._low_parts(places)
 
     def successors(self, targets: np.ndarray) -> np.ndarray:
-        """For each target, the place of the first value that is not smaller; ``size`` if none is."""
+        """For each target, the place of the first value that is not smaller, or else ``size``."""
         last = len(self._bucket_starts) - 1
         buckets = targets >> self.width
         first = self._bucket_starts[np.minimum(buckets, last)]
@@ -58,7 +58,8 @@ class EliasFano:
             lower, upper = first[undecided], end[undecided]
             middle = (lower + upper) >> 1
             too_small = self._low_parts(middle) < wanted[undecided]
-            lower, upper = np.where(too_small, middle + 1, lower), np.where(too_small, upper, middle)
+            lower = np.where(too_small, middle + 1, lower)
+            upper = np.where(too_small, upper, middle)
             first[undecided], end[undecided] = lower, upper
             undecided = undecided[lower < upper]
         return first

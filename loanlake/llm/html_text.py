@@ -2,7 +2,7 @@
 
 Stripping the markup leaves a line per paragraph, and blank lines where containers open and close.
 The text lengths are summed over a sliding window of lines. The main text starts where that sum
-surges and ends where it dives to zero. Lines count as blank if the markup declares them page
+surges and ends where it dives to zero. Lines are left out if the markup declares them page
 furniture, or places them outside a declared article; link text counts for nothing outside one.
 
 Pages are independent, so the job is a single scan without a shuffle.
@@ -42,6 +42,9 @@ _EMPTY = set("area base br col embed hr img input link meta source track wbr".sp
 _SELF_ENDING = set("p li dt dd tr td th a".split())
 _LINE_BREAKING = _PARAGRAPHS | _CONTAINERS | _FURNITURE
 
+# How narrowly the markup declares a line to be content.
+_IN_PAGE, _IN_MAIN, _IN_ARTICLE = range(3)
+
 # Words in a class, id or role that mark page furniture.
 _FURNITURE_NAMES = set(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar
@@ -69,14 +72,15 @@ class LineBlocks:
 
     def main_text(self, page: str) -> str:
         lines = _Stripper(page).lines
-        if any(line.in_article and line.text for line in lines):
-            lines = [line for line in lines if line.in_article or not line.text]
+        innermost = max((line.scope for line in lines), default=_IN_PAGE)
+        lines = [line for line in lines if line.scope == innermost or not line.text]
         kept = self._main_stretches([line.weight() for line in lines])
         return "\n".join(line.text for part in kept for line in lines[part] if line.text)
 
     def _main_stretches(self, weights: list[int]) -> list[slice]:
         total = [0, *accumulate(weights)]
-        blocks = [total[end] - total[max(end - self.window_lines, 0)] for end in range(1, len(total))]
+        ends = range(1, len(total))
+        blocks = [total[end] - total[max(end - self.window_lines, 0)] for end in ends]
         surge = min(self.surge_chars, max(blocks, default=0))
         stretches, start = [], 0
         for has_text, run in groupby(blocks, bool):
@@ -109,10 +113,10 @@ def extract_main_text(pages: DataFrame, method: LineBlocks = LineBlocks()) -> Da
 class _Line:
     text: str = ""
     link_chars: int = 0
-    in_article: bool = False
+    scope: int = _IN_PAGE
 
     def weight(self) -> int:
-        return len(self.text) if self.in_article else max(len(self.text) - self.link_chars, 0)
+        return max(len(self.text) - (0 if self.scope == _IN_ARTICLE else self.link_chars), 0)
 
 
 @dataclass(slots=True)
@@ -161,17 +165,19 @@ class _Stripper:
                 # With a separator on either side, as between the entries of a menu.
                 self._link_chars += len(text.strip()) + 3
 
-    def _in_article(self) -> bool:
-        return bool(self._depths["article"] or self._depths["main"])
+    def _scope(self) -> int:
+        if self._depths["article"]:
+            return _IN_ARTICLE
+        return _IN_MAIN if self._depths["main"] else _IN_PAGE
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(_Line(text, self._link_chars, self._in_article()))
+            self.lines.append(_Line(text, self._link_chars, self._scope()))
             self._chars += len(text)
         self._pieces, self._link_chars = [], 0
 
     def _add_gap(self, element: _Element) -> None:
-        """Furniture leaves no gap and neither do an article's parts, so that they never split it."""
+        """Furniture and the parts of an article leave no gap, so they never split the text."""
         if element.tag in _CONTAINERS and not element.is_furniture and not self._depths["article"]:
             self.lines += [_Line()] * (self._ARTICLE_GAP if element.tag in _ARTICLES else 1)
 
@@ -205,7 +211,8 @@ class _Stripper:
         depth = self._depths[tag]
         while depth and self._depths[tag] == depth:
             # An inline element that ends too late must not end the blocks opened inside it.
-            if tag not in _LINE_BREAKING and self._open[-1].tag in _LINE_BREAKING and not self._muted:
+            is_late = tag not in _LINE_BREAKING and self._open[-1].tag in _LINE_BREAKING
+            if is_late and not self._muted:
                 break
             self._close()
 

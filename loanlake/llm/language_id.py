@@ -32,9 +32,9 @@ _FOLDED = bytes.maketrans(b"\t\n\v\f\r123456789", b"     000000000")
 class LanguageModel:
     """A fitted classifier, of a few megabytes at most.
 
-    A text's logits are its mean row of ``embeddings`` times ``weights``. Calibration multiplies them
-    by ``sharpness``, and by less for a text that is short against ``half_trust_bytes``. Predictions
-    that score below ``min_score`` are rejected.
+    A text's logits are its mean row of ``embeddings`` times ``weights``. Calibration multiplies
+    them by ``sharpness``, and by less for a text that is short against ``half_trust_bytes``.
+    Predictions that score below ``min_score`` are rejected.
     """
 
     languages: tuple[str, ...]
@@ -70,7 +70,7 @@ def fit_language_model(
     depends on the rows and the ``seed`` alone. Without such rows it knows no language.
     """
     sample = _sample_excerpts(docs, max_excerpts, seed)
-    languages, classes = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
+    languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     calibrates = sample["calibrates"].to_numpy().copy()
     # A language that has nothing else is learned from the excerpts meant for calibration.
     calibrates &= np.isin(classes, classes[~calibrates])
@@ -113,17 +113,18 @@ def _has_letter() -> Column:
 
 
 def _sample_excerpts(docs: DataFrame, max_excerpts: int, seed: int) -> pa.Table:
-    labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & _has_letter())
+    labelled = docs.select("lang", "text").where("lang IS NOT NULL")
     # No more languages can be sampled than excerpts, which bounds the broadcast.
     counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_excerpts)
     languages = counts.toArrow()
     per_text = max_excerpts / max(len(languages), 1) / F.col("count")
     chance = F.pmod("text_hash", F.lit(1 << 40)) / (1 << 40)
     n_excerpts = F.least(F.floor(per_text + chance), F.lit(_MAX_EXCERPTS_PER_TEXT)).cast("int")
-    length = F.get(F.lit(list(_EXCERPT_CHARS)), F.pmod("lot", F.lit(len(_EXCERPT_CHARS))).cast("int"))
+    length = F.lit(list(_EXCERPT_CHARS))[F.pmod("lot", len(_EXCERPT_CHARS))]
     start = 1 + F.pmod(F.xxhash64("lot"), F.greatest(F.length("text") - length + 1, F.lit(1)))
     return (
-        labelled.join(F.broadcast(docs.sparkSession.createDataFrame(languages)), "lang")
+        labelled.where(_has_letter())
+        .join(F.broadcast(docs.sparkSession.createDataFrame(languages)), "lang")
         .withColumn("text_hash", F.xxhash64("text", F.lit(seed)))
         .select("*", F.posexplode(F.array_repeat(F.lit(0), n_excerpts)))
         .withColumn("lot", F.xxhash64("text_hash", "pos"))

@@ -39,7 +39,8 @@ class MinHash:
             raise ValueError(f"{n_hashes} hashes cannot keep misses that rare at this similarity")
         self.band_rows, self.n_bands = max(safe), n_hashes // max(safe)
         # Hoeffding's inequality.
-        self.min_agreement = n_hashes * share - math.sqrt(-n_hashes * math.log(miss_probability) / 2)
+        shortfall = math.sqrt(-n_hashes * math.log(miss_probability) / 2)
+        self.min_agreement = n_hashes * share - shortfall
         seeds = scrambled(np.arange(3 * n_hashes, dtype=np.uint64))
         self._factors, self._addends, self._salts = seeds.reshape(3, n_hashes)
 
@@ -86,7 +87,9 @@ class MinHash:
         bands = self.band_keys(signatures)
         sizes = np.array([len(members) for members in sets])
         bounds = bounds_of(sizes)
-        _, members, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        _, members, holders = np.unique(
+            np.concatenate(sets), return_inverse=True, return_counts=True
+        )
         shared = sums_between(holders[members] > 1, bounds)
         groups, is_held = groups.copy(), np.zeros(len(holders), bool)
         for one in range(len(sets) - 1):
@@ -94,14 +97,16 @@ class MinHash:
             at_best = np.minimum(shared[others], shared[one])
             others = others[self._is_similar(at_best, sizes[others] + sizes[one])]
             others = others[(bands[others] == bands[one]).any(axis=1)]
-            others = others[(signatures[others] == signatures[one]).sum(axis=1) >= self.min_agreement]
+            agreement = (signatures[others] == signatures[one]).sum(axis=1)
+            others = others[agreement >= self.min_agreement]
             if len(others):
                 own = members[bounds[one] : bounds[one + 1]]
                 is_held[own] = True
                 in_both = is_held[members[ranges(bounds[others], sizes[others])]]
                 is_held[own] = False
                 common = sums_between(in_both, bounds_of(sizes[others]))
-                linked = groups[[one, *others[self._is_similar(common, sizes[others] + sizes[one])]]]
+                similar = others[self._is_similar(common, sizes[others] + sizes[one])]
+                linked = groups[np.append(similar, one)]
                 groups[np.isin(groups, linked)] = linked.min()
         return groups
 

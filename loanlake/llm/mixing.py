@@ -118,13 +118,14 @@ class Mixture:
         )
 
     def _by_block(self, placed: DataFrame) -> DataFrame:
-        first, last = (F.expr(f"{at} DIV {self.block_words}") for at in ("offset", "(offset + size - 1)"))
+        first = F.expr(f"offset DIV {self.block_words}")
+        last = F.expr(f"(offset + size - 1) DIV {self.block_words}")
         return placed.where("size > 0").withColumn("block", F.explode(F.sequence(first, last)))
 
 
 def cycling_weights(cycle: Sequence[float]) -> Callable[[Column, Column], Column]:
     """Weights for :func:`plan_mixture` that repeat ``cycle`` over the sources in order of name."""
-    return lambda _, number: F.get(F.lit([float(w) for w in cycle]), (number % len(cycle)).cast("int"))
+    return lambda _, number: F.lit([float(weight) for weight in cycle])[number % len(cycle)]
 
 
 def plan_mixture(
@@ -153,9 +154,10 @@ def plan_mixture(
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     sized = settled(docs.select(_key(docs), size.alias("size")))
     totals = sized.groupBy("key.source").agg(F.sum("size").alias("source_size"))
-    numbered = number_all(totals.withColumn("is_null", F.isnull("source")), ["is_null", "source"], "source_no")
+    by_name = totals.withColumn("is_null", F.isnull("source"))
+    numbered = number_all(by_name, ["is_null", "source"], "source_no").drop("is_null")
     chosen = weight(F.col("source"), F.col("source_no")).cast("double")
-    weighted = settled(numbered.drop("is_null").withColumn("weight", F.greatest(chosen, F.lit(0.0))))
+    weighted = settled(numbered.withColumn("weight", F.greatest(chosen, F.lit(0.0))))
     sources = broadcast_if_few(_with_targets(weighted, budget, max_epochs), weighted.count())
 
     names = sources.select(F.struct("source").alias("name"), "source_no")
@@ -179,7 +181,8 @@ def permuted(index: Column, size: Column, *key: Column) -> Column:
         swaps = F.xxhash64(F.greatest(value, partner), round_no, *key) < 0
         return F.when(swaps, partner).otherwise(value)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS)), index.cast("long"), swap_or_not)
+    rounds = F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS))
+    return F.aggregate(rounds, index.cast("long"), swap_or_not)
 
 
 def _key(docs: DataFrame) -> Column:
@@ -193,9 +196,10 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFra
     level, n_capped = 0.0, -1
     while True:
         is_capped = (weight > 0) & (level * weight >= cap)
+        at_cap = F.sum(F.when(is_capped, cap).otherwise(0))
         state = sources.agg(
             F.count_if(is_capped).alias("n_capped"),
-            (budget * F.sum("source_size") - F.sum(F.when(is_capped, cap).otherwise(0))).alias("left"),
+            (budget * F.sum("source_size") - at_cap).alias("left"),
             # A decimal sum does not depend on the order of its terms.
             F.sum(F.when(~is_capped, weight.cast("decimal(38, 15)"))).alias("open_weight"),
         ).first()

@@ -46,8 +46,8 @@ def find_near_duplicates(
     signed = settled(_sign(docs, minhash))
     nodes = settled(
         signed.where("n_shingles > 0")
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+        .groupBy("digest", "size")
+        .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
         .withColumn("node", F.monotonically_increasing_id())
     )
     members = settled(_neighbourhoods(nodes, tile_bytes))
@@ -71,7 +71,8 @@ def find_near_duplicates(
     firsts = rooted.groupBy("root").agg(F.min(rank).alias("first"))
     alone = F.col("first").isNull()
     is_first = F.struct("doc_id", "digest") == F.struct("first.doc_id", "first.digest")
-    return signed.join(rooted.join(firsts, "root").select("digest", "first"), "digest", "left").select(
+    groups = rooted.join(firsts, "root").select("digest", "first")
+    return signed.join(groups, "digest", "left").select(
         "doc_id",
         "digest",
         "n_shingles",
@@ -96,7 +97,8 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash | None = None) -> Dat
     judged = docs.select(key.alias("key"), F.struct("*").alias("row"))
     rows = judged.join(special, "key", "left_anti")
     if not special.where("kept").isEmpty():
-        rows = rows.union(judged.join(special.where("kept"), "key", "left_semi").dropDuplicates(["key"]))
+        repeated = judged.join(special.where("kept"), "key", "left_semi")
+        rows = rows.union(repeated.dropDuplicates(["key"]))
     return rows.select("row.*")
 
 
@@ -163,7 +165,9 @@ def _tile_pairs(members: DataFrame) -> DataFrame:
     cell = F.struct("pivot", F.least(tile, F.col("partner")), F.greatest(tile, F.col("partner")))
     return (
         members.join(layout, "pivot")
-        .withColumn("tile", F.when(is_main, n_other + one_of("n_main")).otherwise(one_of("n_other")))
+        .withColumn(
+            "tile", F.when(is_main, n_other + one_of("n_main")).otherwise(one_of("n_other"))
+        )
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .select(cell.alias("cell"), "node", "root")
     )

@@ -207,7 +207,7 @@ def _count_shards(blocks: DataFrame, bounds: np.ndarray) -> DataFrame:
 
 
 class _Totals:
-    """What no shard knows alone: the totals of the nodes at its edges, and each level's discount."""
+    """What no shard knows alone: the totals of the nodes at its edges, and the discounts."""
 
     def __init__(self, summaries: list[dict], order: int):
         self._counts, self._children = Counter(), Counter()
@@ -305,7 +305,8 @@ def _interpolated(block: Block, order: int, unigrams: np.ndarray, replies: pa.Ta
     probabilities = unigrams
     for earlier, (back_offs, discounted) in enumerate(zip(codes[::2], codes[1::2])):
         columns = np.roll(column_of, earlier)
-        refined = PROBABILITIES[discounted[columns]] + PROBABILITIES[back_offs[columns]] * probabilities
+        refined = PROBABILITIES[back_offs[columns]] * probabilities
+        refined += PROBABILITIES[discounted[columns]]
         without_context = block.first_tokens(earlier)
         refined[without_context] = probabilities[without_context]
         probabilities = refined

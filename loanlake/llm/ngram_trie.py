@@ -28,7 +28,7 @@ def quantised(probabilities: np.ndarray) -> np.ndarray:
 
 
 class Nodes(NamedTuple):
-    """A level before it is compressed. Parent ``i`` has the nodes ``pointers[i]:pointers[i + 1]``."""
+    """A level before compression. Parent ``i`` has the nodes ``pointers[i]:pointers[i + 1]``."""
 
     pointers: np.ndarray
     words: np.ndarray
@@ -105,7 +105,7 @@ def look_up(levels: Sequence[Level], ngrams: np.ndarray) -> np.ndarray:
     """Two rows of codes for each length from 2 on, for the prefixes of the ``ngrams``.
 
     They are the back-off weight of the prefix's context, which is 1 for an unseen context, and the
-    prefix's discounted probability, which is 0 if it is unseen. Sorted n-grams share their searches.
+    prefix's discounted probability, which is 0 if it is unseen. Sorted n-grams share searches.
     """
     count = ngrams.shape[1]
     codes = np.tile(np.array([[CERTAIN], [IMPOSSIBLE]], np.uint8), (len(levels) - 1, count))

@@ -1,4 +1,4 @@
-"""Gradient-boosted trees over small integer features, fitted in NumPy and evaluated in Spark SQL."""
+"""Gradient-boosted trees over small integers, fitted in NumPy and evaluated in Spark SQL."""
 
 from dataclasses import dataclass
 
@@ -19,8 +19,9 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete binary trees. Node ``i`` leads to ``2i + 2`` if its feature is above its cut, else to
-    ``2i + 1``; the leaves follow the inner nodes.
+    """Complete binary trees, whose leaves are numbered after their inner nodes.
+
+    Node ``i`` leads to ``2i + 2`` if its feature is above its cut, and else to ``2i + 1``.
     """
 
     trees: list[dict[str, list]]
@@ -40,8 +41,8 @@ class BoostedTrees:
         for tree in self.trees:
             nodes = np.zeros(len(features), np.int64)
             for _ in range(_DEPTH):
-                above = features[rows, np.take(tree["features"], nodes)] > np.take(tree["cuts"], nodes)
-                nodes = 2 * nodes + 1 + above
+                values = features[rows, np.take(tree["features"], nodes)]
+                nodes = 2 * nodes + 1 + (values > np.take(tree["cuts"], nodes))
             total += np.take(tree["leaves"], nodes - len(tree["cuts"]))
         return total
 
@@ -58,10 +59,10 @@ class BoostedTrees:
             node = F.aggregate(F.sequence(F.lit(1), F.lit(_DEPTH)), F.lit(0), descend)
             return tree.leaves[node - F.size(tree.cuts)]
 
-        return let(
-            features,
-            lambda values: F.aggregate(trees, F.lit(0.0), lambda sum, tree: sum + leaf(tree, values)),
-        )
+        def summed(values: Column) -> Column:
+            return F.aggregate(trees, F.lit(0.0), lambda total, tree: total + leaf(tree, values))
+
+        return let(features, summed)
 
 
 def platt_scaling(margins: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
@@ -83,16 +84,18 @@ def _grow(features: np.ndarray, gradients: np.ndarray, curvatures: np.ndarray) -
     tree = {"features": [], "cuts": []}
     for depth in range(_DEPTH):
         shape = (2**depth, n_features, n_values)
-        cells = np.ravel_multi_index((nodes[:, None], np.arange(n_features), features), shape).ravel()
-        gradient, curvature = (
-            np.bincount(cells, np.repeat(values, n_features), np.prod(shape)).reshape(shape).cumsum(2)
+        cells = np.ravel_multi_index((nodes[:, None], np.arange(n_features), features), shape)
+        sums = [
+            np.bincount(cells.ravel(), np.repeat(values, n_features), np.prod(shape))
             for values in (gradients, curvatures)
-        )
+        ]
+        gradient, curvature = np.reshape(sums, (2, *shape)).cumsum(axis=-1)
         gains = gradient**2 / (curvature + _L2)
         gains += (gradient[..., -1:] - gradient) ** 2 / (curvature[..., -1:] - curvature + _L2)
         chosen, cuts = np.divmod(gains.reshape(2**depth, -1).argmax(axis=1), n_values)
         tree["features"] += chosen.tolist()
         tree["cuts"] += cuts.tolist()
         nodes = 2 * nodes + (features[rows, chosen[nodes]] > cuts[nodes])
-    gradient, curvature = (np.bincount(nodes, values, 2**_DEPTH) for values in (gradients, curvatures))
+    gradient = np.bincount(nodes, gradients, 2**_DEPTH)
+    curvature = np.bincount(nodes, curvatures, 2**_DEPTH)
     return tree | {"leaves": (-_LEARNING_RATE * gradient / (curvature + _L2)).tolist()}

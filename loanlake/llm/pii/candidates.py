@@ -30,7 +30,10 @@ _GENERATORS = (
     ),
     ("ip", r"(?<![\w:])\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){2,7}+(?![\w:])"),
     ("card", r"\d(?<!\w\d)(?:\d{12,18}|\d{3}([ ./-])\d{4,6}(?:\1\d{3,5}){1,2})(?!\w)"),
-    ("phone", r"(?=[\d(+])(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\w)"),
+    (
+        "phone",
+        r"(?=[\d(+])(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\w)",
+    ),
     ("phone", r"\d(?<!\w\d)(?:[ ./-]?\d){6,13}+(?!\w)"),
     ("national_id", r"\d(?<!\w\d)\d\d[ -]?\d\d[ -]?\d{4}(?!\w)"),
     ("iban", r"[A-Z](?<!\w\w)[A-Z]\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?(?!\w)"),
@@ -136,7 +139,8 @@ def luhn_sum(digits: Column) -> Column:
         doubled = F.translate(digit, "0123456789", "0246813579")
         return F.when(place % 2 == 1, doubled).otherwise(digit).try_cast("int")
 
-    return F.aggregate(F.transform(F.split(F.reverse(digits), ""), term), F.lit(0), lambda a, b: a + b)
+    terms = F.transform(F.split(F.reverse(digits), ""), term)
+    return F.aggregate(terms, F.lit(0), lambda total, value: total + value)
 
 
 def passes_luhn(value: Column) -> Column:

@@ -1,20 +1,21 @@
 """Annotated sentences made from templates, to train on where no annotated text is at hand."""
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.functions.expressions import constant
 from loanlake.llm.pii.candidates import CUES, HARMLESS_CUES, luhn_sum
 
-# In a template each of these signs stands for a random one of its characters, and % for a check digit.
-_DIGITS, _SMALL, _CAPITAL = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# In a template each of these signs stands for one of its characters, and % for a check digit.
 _ALPHABETS = {
-    "#": _DIGITS,
-    "?": _SMALL,
-    "^": _CAPITAL,
-    "~": _DIGITS + "abcdef",
-    "!": _DIGITS + _CAPITAL,
-    "*": _DIGITS + _SMALL + _CAPITAL,
+    "#": string.digits,
+    "?": string.ascii_lowercase,
+    "^": string.ascii_uppercase,
+    "~": string.digits + "abcdef",
+    "!": string.digits + string.ascii_uppercase,
+    "*": string.digits + string.ascii_letters,
 }
 
 # Personal data by its form alone.
@@ -53,6 +54,8 @@ _PLAIN_WORDS = (
 )
 _JOINTS = (" ", " ", ": ", "=", ' = "', " is ", " number ")
 
+_CASE = "struct<mask string, cues array<string>, kind string>"
+
 
 def made_up_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:
     """``count`` sentences as ``text`` and ``spans`` (kind, start, end), each around one value."""
@@ -75,12 +78,14 @@ def made_up_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> D
         return one_of(constant(list(choices), "array<string>"), purpose)
 
     def filled(sign: Column, place: Column) -> Column:
-        alphabet = F.coalesce(F.try_element_at(constant(_ALPHABETS, "map<string,string>"), sign), sign)
+        alphabet = F.coalesce(constant(_ALPHABETS, "map<string,string>")[sign], sign)
         return F.substring(alphabet, 1 + random(F.length(alphabet), place), 1)
 
     table = [dict(zip(("mask", "cues", "kind"), case)) for case in cases]
-    case = one_of(constant(table, "array<struct<mask string, cues array<string>, kind string>>"), "case")
-    check_digit = F.pmod(-luhn_sum(F.concat(F.regexp_replace("value", r"\D", ""), F.lit("0"))), F.lit(10))
+    case = one_of(constant(table, f"array<{_CASE}>"), "case")
+    digits = F.concat(F.regexp_replace("value", r"\D", ""), F.lit("0"))
+    check_digit = F.pmod(-luhn_sum(digits), 10)
+    cue, joint = one_of(F.col("cues"), "cue"), word("joint", _JOINTS)
     start = F.length("before")
     span = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))
     return (
@@ -89,7 +94,7 @@ def made_up_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> D
         .withColumn("value", F.array_join(F.transform(F.split("mask", ""), filled), ""))
         .select(
             "kind",
-            F.concat(word("first"), F.lit(" "), one_of(F.col("cues"), "cue"), word("joint", _JOINTS)).alias("before"),
+            F.concat(word("first"), F.lit(" "), cue, joint).alias("before"),
             F.replace("value", F.lit("%"), check_digit.cast("string")).alias("value"),
             F.concat(word("end", (" ", " ", ". ", '" ')), word("last")).alias("after"),
         )

@@ -1,8 +1,8 @@
 """Select the spans that are personal data, and replace them.
 
 Spans in a certain format are always selected. Those of the generators are scored by boosted trees,
-and selected if their calibrated probability reaches the threshold of their kind. On a corpus this is
-one scan of built-in expressions, with no shuffle and no Python in the tasks.
+and selected if their calibrated probability reaches the threshold of their kind. On a corpus this
+is one scan of built-in expressions, with no shuffle and no Python in the tasks.
 """
 
 from dataclasses import dataclass
@@ -39,9 +39,9 @@ def fit_span_model(
 ) -> SpanModel:
     """Learn from ``examples``: ``text`` and its true ``spans`` (kind, start, end).
 
-    At most ``max_candidates`` proposals are collected, as rows of small integers. Those of a quarter
-    of the texts are held out. They calibrate the probabilities, and give each kind the lowest
-    threshold from one half on at which its selections have the given ``precision``.
+    At most ``max_candidates`` proposals are collected, as rows of small integers. Those of a
+    quarter of the texts are held out. They calibrate the probabilities, and give each kind the
+    lowest threshold from one half on at which its selections have the given ``precision``.
     """
     text, span = F.col("text"), F.col("span")
 
@@ -159,7 +159,8 @@ def _replaced(text: Column, spans: Column) -> Column:
     def rebuilt(wide: Column, reached: Column) -> Column:
         def up_to_mark(span: Column, at: Column) -> Column:
             mark = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
-            return F.when(span.start >= reached[at], F.concat(piece(wide, reached[at], span.start), mark))
+            before = piece(wide, reached[at], span.start)
+            return F.when(span.start >= reached[at], F.concat(before, mark))
 
         rest = piece(wide, F.element_at(reached, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to_mark), ""), rest)

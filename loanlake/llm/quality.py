@@ -87,11 +87,13 @@ def assess_quality(
     return judge(measures, calibrate(measures, labels, **risk))
 
 
-def filter_quality(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
+def filter_quality(
+    docs: DataFrame, labels: DataFrame, *, stratum: str = "lang", **risk
+) -> DataFrame:
     """The ``docs``, with all their columns, that :func:`assess_quality` keeps."""
-    stratum = options.get("stratum", "lang")
-    rejected = assess_quality(docs, labels, **options).where(~F.col("kept"))
-    return without_rows(docs, rejected.select("row_key", F.col("stratum").alias(stratum)), [stratum])
+    judged = assess_quality(docs, labels, stratum=stratum, **risk)
+    rejected = judged.where("NOT kept").select("row_key", F.col("stratum").alias(stratum))
+    return without_rows(docs, rejected, also_by=[stratum])
 
 
 def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -246,8 +248,9 @@ def _count(column: pa.Array) -> dict[str, np.ndarray]:
     texts = Texts(column)
     words = texts.runs(NOT_SPACE)
     hashes = texts.hashes(words.starts, words.ends) + _salts(words)
+    masks = {name: texts.mask(kind) for name, kind in _CHARACTERS.items()}
     return {
-        **{name: sums_between(texts.mask(kind), texts.bounds) for name, kind in _CHARACTERS.items()},
+        **{name: sums_between(mask, texts.bounds) for name, mask in masks.items()},
         **_count_lines(texts, words),
         "n_words": words.counts(),
         "n_repeat_words": sums_between(_in_repeated_phrases(hashes, words), words.bounds),
@@ -263,7 +266,8 @@ def _salts(spans: Spans) -> np.ndarray:
 
 def _count_lines(texts: Texts, words: Spans) -> dict[str, np.ndarray]:
     lines = texts.runs(_IN_LINE)
-    has_word = np.searchsorted(words.starts, lines.ends) > np.searchsorted(words.starts, lines.starts)
+    first_word, end_word = np.searchsorted(words.starts, [lines.starts, lines.ends])
+    has_word = first_word < end_word
     _, firsts = np.unique(texts.hashes(lines.starts, lines.ends) + _salts(lines), return_index=True)
     is_duplicate = has_word.copy()
     is_duplicate[firsts] = False

@@ -1,9 +1,9 @@
 """The two steps of a depth-limited suffix sort that run inside tasks.
 
 A *window* is the first bytes of a suffix, as deep as the sort goes. Its leading digit is a hash of
-the bytes at its *anchor*, a place in it that its own content picks (a minimizer). Equal windows thus
-have equal digits, and so do most neighbouring windows, which lets a *run* of them travel as one
-piece of text instead of one row each.
+the bytes at its *anchor*, a place in it that its own content picks (a minimizer). Equal windows
+thus have equal digits, and so do most neighbouring windows, which lets a *run* of them travel as
+one piece of text instead of one row each.
 """
 
 from typing import NamedTuple

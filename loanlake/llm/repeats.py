@@ -158,7 +158,8 @@ def _repeats_among(pieces: pa.Table, window: int) -> pa.RecordBatch:
 
     runs = texts.runs_where(is_repeated)
     per_piece = runs.counts()[text_of]
-    piece, run = np.repeat(np.arange(len(pieces)), per_piece), ranges(runs.bounds[text_of], per_piece)
+    piece = np.repeat(np.arange(len(pieces)), per_piece)
+    run = ranges(runs.bounds[text_of], per_piece)
     return pa.record_batch(
         {
             "digest": pieces["digest"].combine_chunks().take(piece),

@@ -123,7 +123,8 @@ def fit_chain(
         held.value_parent_indices().to_numpy(), held.flatten().to_numpy(), table["size"].to_numpy()
     )
     fold_of, weights = table["lot"].to_numpy() % folds, {}
-    for name, truth in zip(categories, _label_rows(table["labels"].combine_chunks(), len(categories))):
+    truths = _label_rows(table["labels"].combine_chunks(), len(categories))
+    for name, truth in zip(categories, truths):
         weights[name] = _fit_link(matrix, truth, len(terms))
         if len(weights) < len(categories):
             out_of_fold = np.zeros(len(truth))
@@ -156,7 +157,8 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
 def _all_terms(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Text numbers and hashes: of all words, then of their beginnings of each length."""
     words = texts.runs(ALPHANUMERIC)
-    owners, sizes, openings = words.owners(), words.ends - words.starts, texts.eights()[words.starts]
+    owners, sizes = words.owners(), words.ends - words.starts
+    openings = texts.eights()[words.starts]
     yield owners, texts.hashes(words.starts, words.ends)
     for size in _PREFIX_BYTES:
         long_enough = np.flatnonzero(sizes >= size)
@@ -193,7 +195,7 @@ def _label_rows(labels: pa.Array, n_categories: int) -> np.ndarray:
 
 def _telling_terms(sample: DataFrame, n_categories: int, max_terms: int) -> np.ndarray:
     """The most significant of the terms that at least double the odds of some category."""
-    names = [f"{kind}_{number}" for kind in ("positive", "negative") for number in range(n_categories)]
+    names = [f"{kind}_{no}" for kind in ("positive", "negative") for no in range(n_categories)]
 
     def count_documents(batches):
         for batch in small_batches(batches, "text"):
@@ -202,13 +204,14 @@ def _telling_terms(sample: DataFrame, n_categories: int, max_terms: int) -> np.n
             rows, columns = _distinct_pairs(owners, columns)
             truth = _label_rows(batch["labels"], n_categories)
             classes = np.vstack([truth == 1, truth == 0])
-            counts = [np.bincount(columns[members[rows]], minlength=len(terms)) for members in classes]
+            counts = [np.bincount(columns[is_in[rows]], minlength=len(terms)) for is_in in classes]
             yield pa.record_batch([terms.view(np.int64), *counts], ["term", *names])
 
     def statistic(number: int, share: float) -> Column:
         positive, negative = F.col(f"positive_{number}"), F.col(f"negative_{number}")
+        total = positive + negative
         parts = (
-            F.when(count > 0, count * F.log(count / ((positive + negative) * expected))).otherwise(0)
+            F.when(count > 0, count * F.log(count / (total * expected))).otherwise(0)
             for count, expected in ((positive, share), (negative, 1 - share))
         )
         return F.when(positive / share >= 2 * negative / (1 - share), 2 * sum(parts))
