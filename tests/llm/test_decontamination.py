@@ -1,8 +1,10 @@
+import duckdb
 import numpy as np
 
 from loanlake.llm.bloom import BloomFilter
 from loanlake.llm.decontamination import find_contamination
 from loanlake.llm.queries import benchmark_contamination
+from loanlake.llm.statements import BENCHMARK_CONTAMINATION
 from tests.llm import brute_force
 from tests.llm.corpora import assert_same, edited, frame, prose
 
@@ -13,7 +15,12 @@ def items(spark, texts):
 
 def test_hits_equal_those_of_a_search_for_every_window(spark, corpus, rows_of):
     expected = brute_force.contamination(rows_of(corpus, "documents"), rows_of(corpus, "benchmark"))
-    assert_same(benchmark_contamination(spark, corpus).collect(), expected)
+    found = benchmark_contamination(spark, corpus).collect()
+    assert_same(found, expected)
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark"):
+            database.read_parquet(f"{corpus}/{name}.parquet").create_view(name)
+        assert_same(found, database.execute(BENCHMARK_CONTAMINATION).fetchall())
 
 
 def test_a_twentieth_of_the_words_contaminates_and_windows_do_not_cross_documents(spark):
