@@ -16,6 +16,7 @@ from loanlake.operators.columns import fixed_rows, stack
 from loanlake.session import prepared
 from loanlake.workspace import durable
 
+_BATCH_NAMES = 10_000
 _BATCH_BYTES = 16 << 20
 _BYTES_PER_TASK = 128 << 20
 
@@ -25,19 +26,23 @@ def list_folder(spark: SparkSession, folder: str, bucket_name: str = "landing")
     system, base = storage.locate_for_tasks(prepared(spark), folder)
     listed = "file_path string, updated_at timestamp_ntz, size_bytes bigint, is_file boolean"
 
+    def as_batch(found):
+        return pa.record_batch(
+            [
+                pa.array([info.path[len(base) + 1 :] for info in found], pa.string()),
+                pa.array([info.mtime for info in found], pa.timestamp("us")),
+                pa.array([info.size for info in found], pa.int64()),
+                pa.array([info.type != fs.FileType.Directory for info in found], "bool"),
+            ],
+            names=["file_path", "updated_at", "size_bytes", "is_file"],
+        )
+
     def list_children(batches):
         for batch in batches:
             for parent in batch["file_path"].to_pylist():
                 found = system.get_file_info(fs.FileSelector(f"{base}/{parent}".rstrip("/")))
-                yield pa.record_batch(
-                    [
-                        pa.array([info.path[len(base) + 1 :] for info in found], pa.string()),
-                        pa.array([info.mtime for info in found], pa.timestamp("us")),
-                        pa.array([info.size for info in found], pa.int64()),
-                        pa.array([info.type != fs.FileType.Directory for info in found], "bool"),
-                    ],
-                    names=["file_path", "updated_at", "size_bytes", "is_file"],
-                )
+                for start in range(0, len(found), _BATCH_NAMES):
+                    yield as_batch(found[start : start + _BATCH_NAMES])
 
     levels, parents = [], fixed_rows(spark, [("",)], "file_path string")
     while True:
