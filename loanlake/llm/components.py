@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.llm.corpus import settled
+from loanlake.operators.joins import splittable
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def with_root(nodes: DataFrame, roots: DataFrame, node: str = "node") -> DataFra
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    return splittable(edges.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from loanlake.llm.components import connected_components, with_root
 from loanlake.llm.corpus import digest, lookup_table, settled
 from loanlake.llm.minhash import MinHash
 from loanlake.llm.texts import lists, map_texts
+from loanlake.operators.joins import splittable
 
 _TILE_TEXTS = 256
 
@@ -68,7 +69,7 @@ def find_near_duplicates(
 
     rooted = with_root(nodes.select("node", "digest", "doc_id"), roots)
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "digest")
-    firsts = rooted.groupBy("root").agg(F.min(rank).alias("first"))
+    firsts = splittable(rooted.groupBy("root").agg(F.min(rank).alias("first")))
     alone = F.col("first").isNull()
     is_first = F.struct("doc_id", "digest") == F.struct("first.doc_id", "first.digest")
     groups = rooted.join(firsts, "root").select("digest", "first")
@@ -124,13 +125,14 @@ def _neighbourhoods(nodes: DataFrame, tile_bytes: int) -> DataFrame:
         .agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    return banded.join(buckets, "band").select("pivot", "node", "weight").distinct()
+    return banded.join(splittable(buckets), "band").select("pivot", "node", "weight").distinct()
 
 
 def _tiled(members: DataFrame, keys: list[str]) -> DataFrame:
     """Add ``n_tiles``, how many tiles the members of each key fill, and each one's ``tile``."""
     counts = members.groupBy(*keys).agg(F.ceil(F.sum("weight")).alias("n_tiles"))
-    return members.join(counts, keys).withColumn("tile", F.pmod(F.xxhash64("node"), "n_tiles"))
+    tile = F.pmod(F.xxhash64("node"), "n_tiles")
+    return members.join(splittable(counts), keys).withColumn("tile", tile)
 
 
 def _tiles_with_pivot(tiled: DataFrame) -> DataFrame:
