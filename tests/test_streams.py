@@ -34,9 +34,13 @@ def test_shuffled_batches_and_a_replay_do_not_change_the_result(
     arriving.mkdir()
     rows = pq.read_table(f"{folders['awkward']}/{name}.parquet")
     order = random.Random(1).sample(range(len(rows)), len(rows))
+    # A lender's first delivery of a day is final, so their order matters; they share one batch.
+    is_final = ["/objects/repo/" in row.get("resource_name", "") for row in rows.to_pylist()]
+    waves = [[row for row in order[wave::3] if not is_final[row]] for wave in range(3)]
+    waves[1] += [row for row in order if is_final[row]]
 
     def deliver_and_run(wave):
-        pq.write_table(rows.take(order[wave::3]), arriving / f"wave-{wave}.parquet")
+        pq.write_table(rows.take(waves[wave]), arriving / f"wave-{wave}.parquet")
         return JOBS[job](spark, data_dir, output=str(output))
 
     deliver_and_run(0)
