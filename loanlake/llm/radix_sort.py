@@ -57,8 +57,8 @@ def leading_digits(texts: Texts, window: int, reach: int) -> Runs:
     return Runs(owners[firsts], starts[firsts], joined_counts, digits[firsts], anchors)
 
 
-def suffixes_with_equals(texts: Texts, suffixes: np.ndarray, depth: int) -> np.ndarray:
-    """The ``suffixes`` whose first ``depth`` bytes equal another's, in the order of those bytes.
+def equal_groups(texts: Texts, suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``suffixes`` whose first ``depth`` bytes equal another's, sorted, and where groups start.
 
     Each pass orders the groups that are still tied by their next eight bytes, most significant
     first. A suffix that ends up alone in its group is done with.
@@ -80,7 +80,7 @@ def suffixes_with_equals(texts: Texts, suffixes: np.ndarray, depth: int) -> np.n
             group_starts |= run_starts(digits)
         tied = in_longer_runs(group_starts)
         suffixes, group_starts = suffixes[tied], group_starts[tied]
-    return suffixes
+    return suffixes, np.flatnonzero(group_starts)
 
 
 def _anchors(texts: Texts, reach: int, hashed_bytes: int) -> np.ndarray:

@@ -3,8 +3,10 @@
 The first pass is a shuffle by each suffix's leading digit (see ``radix_sort``). It moves no text,
 and most buckets hold one suffix and are done with. The others fetch their bytes, and tasks finish
 them by most-significant-digit passes; the groups that are still equal at full depth are exactly the
-repeated windows. A bucket too large for a task takes another distributed pass with a longer digit.
-Before each such pass equal pieces of text become one, so no number of copies makes a bucket large.
+repeated windows.
+
+A bucket too large for a task is sorted in parts. Each part passes one window of every group on to
+another distributed pass, with a longer digit. Whatever makes a bucket large, the next is smaller.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,8 +19,9 @@ from pyspark.sql import functions as F
 
 from loanlake.llm.arrays import ranges
 from loanlake.llm.corpus import digest, settled
-from loanlake.llm.radix_sort import MAX_REACH, leading_digits, suffixes_with_equals
+from loanlake.llm.radix_sort import MAX_REACH, equal_groups, leading_digits
 from loanlake.llm.texts import Texts, lists, map_texts, small_batches
+from loanlake.operators.joins import splittable
 
 _REACH_DIVISOR = 12
 
@@ -29,8 +32,8 @@ def remove_repeats(
     """Cut from ``docs`` (doc_id, text) every window of UTF-8 bytes that occurs more than once.
 
     All occurrences go, overlapping ones and those within one text too. Windows never cross texts,
-    and are judged on the input. ``bucket_bytes`` is the largest bucket that a task sorts, and does
-    not affect the result.
+    and are judged on the input. ``bucket_bytes`` is how much of a bucket is sorted at once, and
+    does not affect the result.
 
     Returns per input row ``doc_id``, ``n_bytes``, ``removed`` (the maximal byte ranges, end
     exclusive) and ``kept``. That is binary, since a cut may fall inside a character.
@@ -54,13 +57,10 @@ def remove_repeats(
 
 
 def _repeated_windows(texts: DataFrame, window: int, reach: int, bucket_bytes: int) -> DataFrame:
-    """Runs of repeated windows (digest, start, count) in ``texts`` (digest, content).
-
-    A ``reach`` of 0 marks the last pass: its texts are single windows, so its buckets are small.
-    """
+    """Runs of repeated windows (digest, start, count) in ``texts`` (digest, content)."""
 
     def cut(column):
-        runs = leading_digits(Texts(column), window, max(reach, 1))
+        runs = leading_digits(Texts(column), window, reach)
         per_text = np.bincount(runs.owners, minlength=len(column))
         narrow = {"start": runs.starts, "count": runs.counts, "anchors": runs.anchors}
         parts = {"digit": runs.digits} | {name: v.astype(np.int32) for name, v in narrow.items()}
@@ -75,43 +75,44 @@ def _repeated_windows(texts: DataFrame, window: int, reach: int, bucket_bytes: i
         .agg(F.count("*").alias("copies"), *(F.first(name).alias(name) for name in fields))
     )
     runs = distinct.select("digest", F.inline(F.arrays_zip(*fields)))
-    pieces = settled(_shared_pieces(texts, runs, window, bucket_bytes))
+    pieces = _shared_pieces(texts, runs, window, bucket_bytes)
+    outcomes = settled(_sort_buckets(pieces, window))
 
     copied = distinct.where("copies > 1").select(
         "digest", F.lit(0).alias("start"), (F.col("size") - window + 1).alias("count")
     )
-    found = copied.unionByName(_sort_buckets(pieces.where("NOT is_large"), window))
-    large = pieces.where("is_large").select(
+    found = copied.unionByName(outcomes.where("content IS NULL").drop("content"))
+    passed_on = outcomes.where("content IS NOT NULL").select(
         F.col("digest").alias("parent"),
         F.col("start").alias("shift"),
         digest("content").alias("digest"),
         "content",
     )
-    if not reach:
-        return found.unionByName(_sort_buckets(pieces.where("is_large"), window))
-    if (large := settled(large)).isEmpty():
+    if passed_on.isEmpty():
         return found
-    finer = max(reach // _REACH_DIVISOR, 1) if reach > 1 else 0
-    inside = _repeated_windows(large.select("digest", "content"), window, finer, bucket_bytes)
+    finer = max(reach // _REACH_DIVISOR, 1)
+    inside = _repeated_windows(passed_on.select("digest", "content"), window, finer, bucket_bytes)
     return found.unionByName(
-        large.drop("content")
+        passed_on.drop("content")
         .join(inside, "digest")
         .selectExpr("parent AS digest", "shift + start AS start", "count")
     )
 
 
 def _shared_pieces(texts: DataFrame, runs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
-    """The runs whose digit occurs elsewhere too, with their bytes and their bucket's size class."""
+    """The runs whose digit occurs elsewhere too, with their bytes and the ``part`` they sort in."""
     size = F.col("count") + window - 1
     buckets = (
         runs.groupBy("digit")
-        .agg(F.sum("anchors").alias("n"), (F.sum(size) > bucket_bytes).alias("is_large"))
+        .agg(F.sum("anchors").alias("n"), F.ceil(F.sum(size) / bucket_bytes).alias("n_parts"))
         .where("n > 1")
     )
+    part = F.col("digit").bitwiseXOR(F.pmod(F.xxhash64("digest", "start"), "n_parts"))
+    run = F.struct(part.alias("part"), "start", "count", (F.col("n_parts") > 1).alias("is_split"))
     wanted = settled(
-        runs.join(buckets, "digit")
+        runs.join(splittable(buckets), "digit")
         .groupBy("digest")
-        .agg(F.collect_list(F.struct("digit", "start", "count", "is_large")).alias("runs"))
+        .agg(F.collect_list(run).alias("runs"))
     )
     return (
         texts.dropDuplicates(["digest"])
@@ -123,22 +124,22 @@ def _shared_pieces(texts: DataFrame, runs: DataFrame, window: int, bucket_bytes:
 
 def _sort_buckets(pieces: DataFrame, window: int) -> DataFrame:
     def sort(batches):
-        for buckets in _whole_buckets(batches):
-            yield _repeats_among(buckets, window)
+        for parts in _whole_parts(batches):
+            yield from _sort_pieces(parts, window)
 
     return (
-        pieces.repartition("digit")
-        .sortWithinPartitions("digit")
-        .mapInArrow(sort, "digest binary, start long, count long")
+        pieces.repartition("part")
+        .sortWithinPartitions("part")
+        .mapInArrow(sort, "digest binary, start long, count long, content binary")
     )
 
 
-def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup rows that are sorted by digit into small tables that split no bucket."""
+def _whole_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup rows that are sorted by ``part`` into small tables that divide none."""
     waiting = []
     for batch in small_batches(batches, "content"):
-        digits = batch["digit"].to_numpy()
-        if last := int(np.searchsorted(digits, digits[-1])):
+        parts = batch["part"].to_numpy()
+        if last := int(np.searchsorted(parts, parts[-1])):
             yield pa.Table.from_batches([*waiting, batch[:last]])
             waiting = []
         waiting.append(batch[last:])
@@ -146,27 +147,38 @@ def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _repeats_among(pieces: pa.Table, window: int) -> pa.RecordBatch:
-    """The runs of windows in these pieces that occur twice in them. Equal pieces sort as one."""
+def _sort_pieces(pieces: pa.Table, window: int) -> Iterator[pa.RecordBatch]:
+    """The runs of windows that these pieces repeat, and with their content those to pass on."""
     encoded = pc.dictionary_encode(pieces["content"].combine_chunks())
     texts, text_of = Texts(encoded.dictionary), encoded.indices.to_numpy()
     firsts, counts = texts.bounds[:-1], texts.sizes - window + 1
-    is_repeated = np.zeros(len(texts.raw), bool)
-    is_repeated[suffixes_with_equals(texts, ranges(firsts, counts), window)] = True
-    copied = np.bincount(text_of) > 1
-    is_repeated[ranges(firsts[copied], counts[copied])] = True
-
-    runs = texts.runs_where(is_repeated)
-    per_piece = runs.counts()[text_of]
-    piece = np.repeat(np.arange(len(pieces)), per_piece)
-    run = ranges(runs.bounds[text_of], per_piece)
-    return pa.record_batch(
-        {
-            "digest": pieces["digest"].combine_chunks().take(piece),
-            "start": pieces["start"].to_numpy()[piece] + runs.starts[run] - firsts[text_of[piece]],
-            "count": runs.ends[run] - runs.starts[run],
-        }
-    )
+    _, first_pieces, copies = np.unique(text_of, return_index=True, return_counts=True)
+    suffixes = ranges(firsts, counts)
+    tied, group_starts = equal_groups(texts, suffixes, window)
+
+    def runs_of(chosen: np.ndarray, marks: np.ndarray, with_content: bool) -> pa.RecordBatch:
+        runs = texts.runs_where(marks)
+        per_piece = runs.counts()[text_of[chosen]]
+        piece, run = np.repeat(chosen, per_piece), ranges(runs.bounds[text_of[chosen]], per_piece)
+        starts, ends = runs.starts[run], runs.ends[run]
+        content = texts.strings(starts, ends + window - 1) if with_content else pa.nulls(len(run))
+        return pa.record_batch(
+            {
+                "digest": pieces["digest"].combine_chunks().take(piece),
+                "start": pieces["start"].to_numpy()[piece] + starts - firsts[text_of[piece]],
+                "count": ends - starts,
+                "content": content.cast(pa.binary()),
+            }
+        )
+
+    is_repeated, stands_for_group = np.zeros((2, len(texts.raw)), bool)
+    is_repeated[tied] = is_repeated[ranges(firsts[copies > 1], counts[copies > 1])] = True
+    yield runs_of(np.arange(len(pieces)), is_repeated, with_content=False)
+    stands_for_group[suffixes] = True
+    stands_for_group[tied] = False
+    stands_for_group[np.minimum.reduceat(tied, group_starts)] = True
+    in_split_buckets = first_pieces[pieces["is_split"].to_numpy()[first_pieces]]
+    yield runs_of(in_split_buckets, stands_for_group, with_content=True)
 
 
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

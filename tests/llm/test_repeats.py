@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from loanlake.llm.arrays import ranges
 from loanlake.llm.queries import repeated_passages
-from loanlake.llm.radix_sort import leading_digits, suffixes_with_equals
+from loanlake.llm.radix_sort import equal_groups, leading_digits
 from loanlake.llm.repeats import remove_repeats
 from loanlake.llm.texts import Texts
 from tests.llm import brute_force
@@ -80,7 +80,7 @@ def test_the_radix_sort_leaves_the_repeated_windows_in_order(strings, depth):
     texts = Texts(pa.array(strings))
     suffixes = ranges(texts.bounds[:-1], (texts.sizes - depth + 1).clip(0))
     windows = Counter(texts.raw[start : start + depth] for start in suffixes)
-    found = [
-        texts.raw[start : start + depth] for start in suffixes_with_equals(texts, suffixes, depth)
-    ]
+    repeated, group_starts = equal_groups(texts, suffixes, depth)
+    found = [texts.raw[start : start + depth] for start in repeated]
     assert found == sorted(window for window in windows.elements() if windows[window] > 1)
+    assert [found[place] for place in group_starts] == sorted(set(found))
