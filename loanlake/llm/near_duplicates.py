@@ -5,9 +5,9 @@
    any two nodes that share a band are in one neighbourhood, and a node is in few.
 3. Neighbourhoods are cut into tiles of bounded size, each with the pivot. A task verifies a tile's
    candidates by signature and on the full sets, and returns a spanning forest, never all pairs.
-4. Where a neighbourhood had several tiles, its nodes outside its largest component are then
-   compared with all others, tile against tile. A great mass of true near copies is in that
-   component after step 3 and costs linear work; no bucket is capped.
+4. Where a neighbourhood had several tiles, two kinds of nodes are now done with at linear cost: the
+   mass of true near copies, which is its largest component, and near misses, which have too many
+   shingles of their own to link. The rest meet all others tile against tile; no bucket is capped.
 
 Only the texts of nodes that share a band are shuffled.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from loanlake.llm.components import connected_components, with_root
 from loanlake.llm.corpus import digest, lookup_table, settled
 from loanlake.llm.minhash import MinHash
-from loanlake.llm.texts import lists, map_texts
+from loanlake.llm.texts import lists, map_texts, small_batches
 from loanlake.operators.joins import splittable
 
 _TILE_TEXTS = 256
@@ -47,7 +47,7 @@ def find_near_duplicates(
     signed = settled(_sign(docs, minhash))
     nodes = settled(
         signed.where("n_shingles > 0")
-        .groupBy("digest", "size")
+        .groupBy("digest", "size", "n_shingles")
         .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -60,11 +60,12 @@ def find_near_duplicates(
         .dropDuplicates(["node"])
     )
 
-    tiled = settled(_tiled(members, ["pivot"]))
+    tiled = settled(_tiled(members))
     roots = connected_components(_compare(_tiles_with_pivot(tiled), texts, minhash))
-    spread = with_root(tiled.where("n_tiles > 1").select("pivot", "node", "weight"), roots)
+    spread = tiled.where("n_tiles > 1").drop("n_tiles", "tile")
     if not spread.isEmpty():
-        late = _compare(_tile_pairs(settled(spread)), texts, minhash)
+        still_open = with_root(_without_near_misses(spread, texts, minhash), roots)
+        late = _compare(_tile_pairs(settled(still_open)), texts, minhash)
         roots = connected_components(roots.unionByName(late))
 
     rooted = with_root(nodes.select("node", "digest", "doc_id"), roots)
@@ -117,22 +118,25 @@ def _sign(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _neighbourhoods(nodes: DataFrame, tile_bytes: int) -> DataFrame:
-    """``pivot``, ``node``, and the ``weight`` of the node as a share of a tile."""
+    """``pivot``, ``node``, its ``n_shingles``, and its ``weight`` as a share of a tile."""
     weight = F.greatest(F.least(F.col("size") / tile_bytes, F.lit(0.5)), F.lit(1 / _TILE_TEXTS))
-    banded = nodes.select("node", weight.alias("weight"), F.explode("bands").alias("band"))
+    member = "node", "n_shingles", "weight"
+    banded = nodes.withColumn("weight", weight).select(*member, F.explode("bands").alias("band"))
     buckets = (
         banded.groupBy("band")
         .agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    return banded.join(splittable(buckets), "band").select("pivot", "node", "weight").distinct()
+    return banded.join(splittable(buckets), "band").select("pivot", *member).distinct()
 
 
-def _tiled(members: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``n_tiles``, how many tiles the members of each key fill, and each one's ``tile``."""
-    counts = members.groupBy(*keys).agg(F.ceil(F.sum("weight")).alias("n_tiles"))
+def _tiled(members: DataFrame) -> DataFrame:
+    """Add the neighbourhood's ``n_members``, the ``n_tiles`` they fill, and each one's ``tile``."""
+    counts = members.groupBy("pivot").agg(
+        F.count("*").alias("n_members"), F.ceil(F.sum("weight")).alias("n_tiles")
+    )
     tile = F.pmod(F.xxhash64("node"), "n_tiles")
-    return members.join(splittable(counts), keys).withColumn("tile", tile)
+    return members.join(splittable(counts), "pivot").withColumn("tile", tile)
 
 
 def _tiles_with_pivot(tiled: DataFrame) -> DataFrame:
@@ -143,6 +147,42 @@ def _tiles_with_pivot(tiled: DataFrame) -> DataFrame:
     )
 
 
+def _without_near_misses(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Leave out the members of crowded neighbourhoods that provably link with no other.
+
+    A node's ``reach`` is the size of the largest set it can be similar to, given the shingles that
+    it alone has. Two nodes whose reach is below their own size cannot link with each other.
+    """
+
+    def count_holders(batches):
+        for batch in small_batches(batches, "text"):
+            sets = minhash.shingle_sets(batch["text"])
+            found = np.unique_all(np.concatenate(sets).view(np.int64))
+            nodes = np.repeat(batch["node"].to_numpy(), [len(own) for own in sets])[found.indices]
+            yield pa.record_batch([found.values, nodes, found.counts], ["shingle", "node", "n"])
+
+    crowded = members.where(F.col("n_members") > _TILE_TEXTS)
+    unshared = (
+        texts.join(crowded.select("node").distinct(), "node")
+        .mapInArrow(count_holders, "shingle long, node long, n long")
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.sum("n").alias("n"))
+        .where("n = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("n_unshared"))
+    )
+    shared = "(n_shingles - coalesce(n_unshared, 0))"
+    reach = F.expr(f"{shared} * {100 + minhash.percent} DIV {minhash.percent} - n_shingles")
+    reaching = settled(crowded.join(unshared, "node", "left").withColumn("reach", reach))
+    smallest = (
+        reaching.where("reach >= n_shingles")
+        .groupBy("pivot")
+        .agg(F.min("n_shingles").alias("smallest"))
+    )
+    hopeful = reaching.join(splittable(smallest), "pivot").where("reach >= smallest")
+    return hopeful.select(members.columns).union(members.where(F.col("n_members") <= _TILE_TEXTS))
+
+
 def _tile_pairs(members: DataFrame) -> DataFrame:
     """Cells of two tiles, in which all nodes meet that are not both in the largest component.
 

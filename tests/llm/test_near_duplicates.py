@@ -4,6 +4,7 @@ from collections import defaultdict
 import pyarrow as pa
 import pytest
 
+from loanlake.llm import near_duplicates
 from loanlake.llm.components import connected_components
 from loanlake.llm.minhash import MinHash
 from loanlake.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -39,10 +40,10 @@ def test_the_threshold_itself_links(spark):
     assert groups(spark, texts, MinHash(1, 85)) == [0, 0, 2, 3]
 
 
-@pytest.mark.parametrize("tile_bytes", [6000, 1 << 21])
+@pytest.mark.parametrize("tile_bytes", [30_000, 1 << 21])
 def test_no_link_is_lost_in_a_crowd_of_near_copies_and_near_misses(spark, tile_bytes):
     draw, base = random.Random(0), prose(0, 150)
-    texts = [edited(base, draw.sample(range(150), draw.randrange(12)), f"e{i}") for i in range(330)]
+    texts = [edited(base, draw.sample(range(150), draw.randrange(12)), f"e{i}") for i in range(600)]
     # Near misses of the base with a close relative of their own, and a chain that drifts away.
     texts += [edited(text, {75}, f"r{i}") for i, text in enumerate(texts[:60])]
     texts += [edited(base, range(0, 6 * steps, 2), "drift") for steps in range(20)]
@@ -51,6 +52,20 @@ def test_no_link_is_lost_in_a_crowd_of_near_copies_and_near_misses(spark, tile_b
     assert groups(spark, texts, MinHash(3, 85), tile_bytes=tile_bytes) == expected
 
 
+def test_a_template_with_many_fillings_is_not_compared_tile_against_tile(spark, monkeypatch):
+    sent, compare = [], near_duplicates._compare
+
+    def counted(cells, *others):
+        sent.append(cells.count())
+        return compare(cells, *others)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counted)
+    base = prose(0, 150)
+    texts = [edited(base, range(10, 150, 140 if i % 2 else 25), f"e{i}") for i in range(3000)]
+    assert groups(spark, texts, MinHash(3, 85)) == [1 if i % 2 else i for i in range(3000)]
+    assert sent[1:] == [0]
+
+
 def test_one_row_of_each_group_stays_even_if_it_is_repeated(spark):
     base = prose(0, 200)
     docs = frame(spark, [base, edited(base, {9}, "e"), prose(1, 50), None, None])
