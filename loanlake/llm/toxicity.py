@@ -31,6 +31,8 @@ _PREFIX_BYTES = range(3, 9)
 _SLOT_BITS = 20
 # A likelihood ratio statistic that a term without any effect reaches once in a million times.
 _SIGNIFICANT = 24.0
+# Weaker terms are mostly everyday words that only tell a text's language, and fill the matrix.
+_MIN_LIFT = 4
 _STEPS, _STEP_SIZE, _L1, _L2 = 200, 2.0, 0.3, 0.02
 
 
@@ -194,7 +196,7 @@ def _label_rows(labels: pa.Array, n_categories: int) -> np.ndarray:
 
 
 def _telling_terms(sample: DataFrame, n_categories: int, max_terms: int) -> np.ndarray:
-    """The most significant of the terms that at least double the odds of some category."""
+    """The most significant of the terms that multiply the odds of some category."""
     names = [f"{kind}_{no}" for kind in ("positive", "negative") for no in range(n_categories)]
 
     def count_documents(batches):
@@ -214,7 +216,7 @@ def _telling_terms(sample: DataFrame, n_categories: int, max_terms: int) -> np.n
             F.when(count > 0, count * F.log(count / (total * expected))).otherwise(0)
             for count, expected in ((positive, share), (negative, 1 - share))
         )
-        return F.when(positive / share >= 2 * negative / (1 - share), 2 * sum(parts))
+        return F.when(positive / share >= _MIN_LIFT * negative / (1 - share), 2 * sum(parts))
 
     shares = sample.agg(*(F.avg(F.col("labels")[number]) for number in range(n_categories))).first()
     statistics = [statistic(*pair) for pair in enumerate(shares) if 0 < (pair[1] or 0) < 1]
