@@ -98,6 +98,7 @@ class Bronze:
         self._quarantine = StoredTable(spark, f"{output}/quarantine/{spec.name}")
         self._unfinished = f"{output}/ledger/_unfinished/{spec.name}"
         self._ledger_schema: T.StructType | None = None
+        self._known_pages: list[list[TableLayout]] | None = None
 
     def exists(self) -> bool:
         return self._ledger.exists()
@@ -151,7 +152,7 @@ class Bronze:
         typed = {k: v for k, v in self._spec.columns.items() if k not in entries.columns}
         pages = (
             self._rows(page, typed).join(self._lookup(entries, page), ENTRY_KEY)
-            for page in list(layout_pages(entries)) or [[]]
+            for page in self._standing_pages()
         )
         return stack(pages).selectExpr(
             "* EXCEPT (cells, table_no, file_places, table_places)",
@@ -160,9 +161,12 @@ class Bronze:
 
     def row_counts(self) -> DataFrame:
         """The ``stored_rows`` of every ``file_id``, counted in the tables themselves."""
-        rows = stack(self._rows(page, {}) for page in list(layout_pages(self.standing())) or [[]])
+        rows = stack(self._rows(page, {}) for page in self._standing_pages())
         return rows.groupBy("file_id").agg(F.count("*").alias("stored_rows"))
 
+    def _standing_pages(self) -> list[list[TableLayout]]:
+        return self._known_pages or list(layout_pages(self.standing())) or [[]]
+
     def _rows(self, layouts: Sequence[TableLayout], typed: ColumnTypes) -> DataFrame:
         groups = self._tables.groups(layouts) or [[]]
         reads = (partial(self._tables.all_rows, group, typed) for group in groups)
@@ -187,7 +191,7 @@ class Bronze:
         was_stopped = bool(storage.child_names(self._spark, self._unfinished))
         mark = Scratch(self._spark, self._unfinished)
         storage.create_marker(self._spark, f"{mark.path}/STARTED")
-        together(
+        only_page, _ = together(
             self._spark,
             [
                 partial(self._append_rows, delivery, loaded(entries), was_stopped),
@@ -199,8 +203,13 @@ class Bronze:
         # All entries of a file share a data file, so a file is never half recorded.
         storage.writer(entries.repartition("file_id")).mode("append").parquet(self._ledger.path)
         mark.discard()
+        self._known_pages = [only_page] if earlier is None and only_page else None
+
+    def _append_rows(
+        self, delivery: Delivery, winners: DataFrame, only_missing: bool
+    ) -> list[TableLayout] | None:
+        """Write the rows of ``winners``. Returns their layouts, if those fit on one page."""
 
-    def _append_rows(self, delivery: Delivery, winners: DataFrame, only_missing: bool) -> None:
         def records_of(group: Sequence[TableLayout]) -> DataFrame:
             if not delivery.content:
                 return delivery.records_of(self._lookup(winners, group))
@@ -214,8 +223,11 @@ class Bronze:
         def append(group: Sequence[TableLayout]) -> None:
             self._tables.append(records_of(group), group, only_missing)
 
-        for page in layout_pages(winners):
+        only_page = None
+        for number, page in enumerate(layout_pages(winners)):
             together(self._spark, (partial(append, group) for group in self._tables.groups(page)))
+            only_page = None if number else page
+        return only_page
 
     def _append_quarantine(self, tables: DataFrame, entries: DataFrame) -> None:
         refused = rejected(entries).selectExpr(
