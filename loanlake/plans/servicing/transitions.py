@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 from loanlake.clock import DEFAULT_RUN_TIME
 from loanlake.functions.expressions import constant
 from loanlake.functions.measures import percentage, total
-from loanlake.operators.columns import computed_once
 from loanlake.sources import tracker
 from loanlake.sources.tables import read_production, read_table
 
@@ -36,28 +34,22 @@ def closing_states(rows: DataFrame, closings: Sequence[date], *columns: str) ->
 def monthly_moves(rows: DataFrame, closings: Sequence[date]) -> DataFrame:
     """One row per loan and closing that has a closing in the next calendar month.
 
-    A loan's history is one aggregate with a place per closing. That takes a single shuffle, and
-    however often a loan is listed, each task sends one row for it.
+    Each row is offered as the start of one move and as the end of another. A single aggregation
+    then pairs them, and however often a loan is listed, a task sends one row for each of its moves.
     """
-    months = [day.replace(day=1) for day in closings]
-    steps = [
-        {"place": place, "from_month": month}
-        for place, (month, following) in enumerate(pairwise(months))
-        if (following - month).days <= 31
-    ]
-    lasts = ", ".join(f"max(if(file_date = DATE '{day}', entry, NULL)).bucket" for day in closings)
-    entry = F.expr(f"struct(file_name, row_no, {_state_of('mba')} AS bucket)")
+    months = constant([day.replace(day=1) for day in closings], "array<date>")
+    entry = f"struct(file_name, row_no, {_state_of('mba')} AS bucket)"
     return (
-        computed_once(tracker.rows_on(rows.where("loan_id IS NOT NULL"), closings), entry=entry)
-        .groupBy("loan_id")
-        .agg(F.expr(f"CAST(array({lasts}) AS array<string>) AS history"))
-        .select("history", F.inline(constant(steps, "array<struct<place int, from_month date>>")))
-        .where("history[place] IS NOT NULL")
-        .selectExpr(
-            "from_month",
-            "history[place] AS from_bucket",
-            "coalesce(history[place + 1], 'Exited') AS to_bucket",
+        tracker.rows_on(rows.where("loan_id IS NOT NULL"), closings)
+        .selectExpr("loan_id", "trunc(file_date, 'month') AS month", f"{entry} AS entry")
+        .selectExpr("*", "explode(array(0, 1)) AS side")
+        .groupBy("loan_id", F.expr("add_months(month, -side) AS from_month"))
+        .agg(
+            F.expr("max(if(side = 0, entry, NULL)).bucket AS from_bucket"),
+            F.expr("coalesce(max(if(side = 1, entry, NULL)).bucket, 'Exited') AS to_bucket"),
         )
+        .where(F.isnotnull("from_bucket") & F.array_contains(months, F.add_months("from_month", 1)))
+        .drop("loan_id")
     )
 
 
