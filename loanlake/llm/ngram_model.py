@@ -4,28 +4,37 @@ Smoothing is interpolated absolute discounting, down to add-one unigrams. No n-g
 
 A shard is a range of the sorted n-grams, so shards are even however frequent a word or a phrase is.
 Only the contexts at the ends of a range can reach into another; their totals, a few rows a shard,
-are added up between counting and building. To score, blocks of text send their distinct n-grams to
-the shards and get one-byte codes back. The model is never broadcast or collected.
+are aggregated and joined back between counting and building. To score, blocks of text send their
+distinct n-grams to the shards (see ``ngram_routing``) and get one-byte codes back.
 
-Each block exchanges one compressed message with each shard. Raise ``block_bytes`` and
-``shard_tokens`` with the executors' memory, to keep those messages long on a large corpus.
+The tries are never broadcast or collected; only each shard's first n-gram and file number are.
 """
 
-import uuid
-from collections import Counter
+import secrets
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from loanlake import storage
-from loanlake.llm.arrays import bounds_of, run_starts, sums_between
+from loanlake.llm.arrays import sums_between
 from loanlake.llm.corpus import settled, staged
+from loanlake.llm.ngram_routing import (
+    MESSAGE,
+    Routes,
+    codes_of,
+    contents,
+    deliver_counts,
+    distinct,
+    fetch_replies,
+    sorted_runs,
+    summed,
+)
 from loanlake.llm.ngram_trie import (
     PROBABILITIES,
     Level,
@@ -34,8 +43,9 @@ from loanlake.llm.ngram_trie import (
     open_trie,
     write_trie,
 )
-from loanlake.llm.texts import lists, small_batches
+from loanlake.llm.texts import lists
 from loanlake.llm.token_blocks import Block, EncodedCorpus, Vocabulary, blocks_in, pack, unpack
+from loanlake.operators.joins import broadcast_if_few, splittable
 from loanlake.operators.ordering import number_all
 from loanlake.workspace import output_folder
 
@@ -53,47 +63,67 @@ _COUNTED = pa.schema(
 
 @dataclass(frozen=True)
 class NgramModel:
-    """Shard ``i`` is the file ``paths[i]``; column ``i`` of ``bounds`` opens shard ``i + 1``."""
+    """Shard ``i`` is the file in ``location`` that the task attempt ``attempts[i]`` wrote."""
 
     vocabulary: Vocabulary
-    bounds: np.ndarray
+    routes: Routes
     system: fs.FileSystem
-    paths: list[str]
+    location: str
+    attempts: np.ndarray
     discounts: list[float]
 
+    @property
+    def paths(self) -> list[str]:
+        return [_trie_path(self.location, *file) for file in enumerate(self.attempts)]
+
 
 def fit_ngram_model(
     corpus: EncodedCorpus,
     *,
     order: int = 3,
     shard_tokens: int = 1 << 20,
+    fan_out: int = 4096,
     folder: str | None = None,
 ) -> NgramModel:
     """Count all n-grams of the corpus's learning documents, and write the trie to ``folder``.
 
     The default is a new folder in the shared one. Each task attempt writes a file of its own, so a
-    retry harms nothing. ``shard_tokens`` does not affect any score. With nothing to learn from, the
-    model has no shard and knows one word, the unknown one.
+    retry harms nothing. A block or a relay sends at most ``fan_out`` messages; neither that nor
+    ``shard_tokens`` affects any score. With nothing to learn from, the model has no shard and knows
+    one word, the unknown one.
     """
-    if order < 2:
-        raise ValueError("the order must be at least 2")
+    if order < 2 or fan_out < 2:
+        raise ValueError("the order and the fan-out must be at least 2")
     spark = corpus.blocks.sparkSession
     system, location = storage.locate_for_tasks(spark, output_folder(spark, folder))
     system.create_dir(location)
-    bounds = _shard_bounds(corpus.blocks, order, shard_tokens)
-    with staged(_count_shards(corpus.blocks, bounds)) as counted:
-        totals = _Totals(counted.select("edges", "rare").toArrow().to_pylist(), order)
+    routes = Routes(_shard_bounds(corpus.blocks, order, shard_tokens), fan_out, shard_tokens)
+    with staged(_count_shards(corpus.blocks, routes)) as counted:
+        edges = counted.select("shard", F.inline("edges"))
+        totals = settled(_edge_totals(edges))
+        discounts = _discounts(counted, totals, order)
+        completed = (
+            edges.select("shard", "ngram")
+            .join(splittable(totals), "ngram")
+            .groupBy("shard")
+            .agg(F.collect_list(F.struct(*_EDGE.names)).alias("edges"))
+        )
 
         def build(batches):
-            for batch in batches:
-                for shard, packed in zip(batch["shard"].to_pylist(), batch["counts"]):
-                    path = f"{location}/trie-{shard:06}-{uuid.uuid4().hex}.arrow"
-                    write_trie(list(totals.smoothed(unpack(packed.as_buffer()))), system, path)
-                    yield pa.record_batch({"shard": [shard], "path": [path]})
-
-        files = counted.select("shard", "counts").mapInArrow(build, "shard long, path string")
-        paths = [path for _, path in sorted(files.collect())]
-    return NgramModel(corpus.vocabulary, bounds, system, paths, totals.discounts[1:].tolist())
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                attempt = secrets.randbits(63)
+                levels = _smoothed(unpack(row["counts"]), row["edges"], discounts)
+                write_trie(list(levels), system, _trie_path(location, row["shard"], attempt))
+                yield pa.record_batch({"shard": [row["shard"]], "attempt": [attempt]})
+
+        files = (
+            counted.select("shard", "counts")
+            .join(broadcast_if_few(completed, 2 * order * routes.n_shards), "shard")
+            .mapInArrow(build, "shard long, attempt long")
+            .toArrow()
+        )
+    attempts = files.sort_by("shard")["attempt"].to_numpy()
+    return NgramModel(corpus.vocabulary, routes, system, location, attempts, discounts[1:].tolist())
 
 
 def score_corpus(model: NgramModel, corpus: EncodedCorpus) -> DataFrame:
@@ -102,7 +132,7 @@ def score_corpus(model: NgramModel, corpus: EncodedCorpus) -> DataFrame:
     Returns per document ``doc_id``, ``n_tokens``, ``n_known`` (tokens in the vocabulary), and the
     log10 probability of the text under add-one unigrams (``base_score``) and the model (``score``).
     """
-    order = len(model.bounds)
+    order = model.routes.order
     unigram_mass = model.vocabulary.n_tokens + model.vocabulary.n_words + 1
 
     def score(rows: pa.Table, replies: pa.Table) -> pa.Table:
@@ -122,40 +152,15 @@ def score_corpus(model: NgramModel, corpus: EncodedCorpus) -> DataFrame:
     id_type = corpus.blocks.schema["doc_ids"].dataType.elementType.simpleString()
     return (
         corpus.blocks.groupBy("block")
-        .cogroup(settled(_look_up_blocks(model, corpus.blocks)).groupBy("block"))
+        .cogroup(_look_up_blocks(model, corpus.blocks).groupBy("sender"))
         .applyInArrow(
             score, f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double"
         )
     )
 
 
-def _sorted_distinct(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts the columns, and whether each sorted one differs from the one before."""
-    keys, key_range = np.zeros(ngrams.shape[1], np.int64), 1
-    for words in ngrams if ngrams.size else ():
-        lowest = int(words.min())
-        word_range = int(words.max()) - lowest + 1
-        if key_range * word_range >= 1 << 63:
-            distinct, keys = np.unique(keys, return_inverse=True)
-            key_range = len(distinct)
-        keys *= word_range
-        keys += words - lowest
-        key_range *= word_range
-    order = np.argsort(keys)
-    return order, run_starts(keys[order])
-
-
-def _by_shard(rows: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
-    """Cut sorted n-grams, with any further rows below them, into a packed message per shard."""
-
-    def comparable(ngrams: np.ndarray) -> np.ndarray:
-        return np.ascontiguousarray(ngrams.T, ">u8").view(f"S{8 * len(bounds)}").ravel()
-
-    inner = np.searchsorted(comparable(rows[: len(bounds)]), comparable(bounds))
-    cuts = np.concatenate([[0], inner, [rows.shape[1]]])
-    shards = np.flatnonzero(np.diff(cuts))
-    messages = [pack(rows[:, cuts[shard] : cuts[shard + 1]]) for shard in shards]
-    return {"shard": pa.array(shards), "message": pa.array(messages, pa.binary())}
+def _trie_path(location: str, shard: int, attempt: int) -> str:
+    return f"{location}/trie-{shard:06}-{attempt:016x}.arrow"
 
 
 def _shard_bounds(blocks: DataFrame, order: int, shard_tokens: int) -> np.ndarray:
@@ -169,144 +174,126 @@ def _shard_bounds(blocks: DataFrame, order: int, shard_tokens: int) -> np.ndarra
             yield pa.record_batch({"ngram": ngrams})
 
     numbered = number_all(settled(blocks.mapInArrow(sample, "ngram array<long>")), ["ngram"], "n")
-    chosen = numbered.where(f"n % {shard_tokens // step} = 0").select("ngram").distinct()
+    chosen = numbered.where(f"n % {shard_tokens // step} = 0").select("ngram").toArrow()
+    words = chosen["ngram"].combine_chunks().flatten().to_numpy()
     # The lowest sample opens no shard, so that the first one is never empty.
-    bounds = sorted(ngram for (ngram,) in chosen.collect())[1:]
-    return np.array(bounds, np.int64).reshape(-1, order).T
+    return distinct(words.reshape(-1, order).T)[:, 1:]
 
 
-def _count_shards(blocks: DataFrame, bounds: np.ndarray) -> DataFrame:
+def _count_shards(blocks: DataFrame, routes: Routes) -> DataFrame:
     """Per shard its packed ``counts``, the nodes at its ``edges``, and how many others are rare."""
-    order = len(bounds)
 
     def count_block(batches):
         for block in blocks_in(batches):
-            ngrams = block.ngrams(order).compress(block.is_learned(), axis=1)
-            by_ngram, is_new = _sorted_distinct(ngrams)
+            ngrams = block.ngrams(routes.order).compress(block.is_learned(), axis=1)
+            by_ngram, is_new = sorted_runs(ngrams)
             counts = np.diff(np.flatnonzero(is_new), append=len(is_new))
-            distinct = block.word_ids[ngrams.take(by_ngram[is_new], axis=1)]
-            yield pa.record_batch(_by_shard(np.vstack([distinct, counts]), bounds))
+            different = block.word_ids[ngrams.take(by_ngram[is_new], axis=1)]
+            yield routes.messages(np.vstack([different, counts]))
 
     def merge(messages: pa.Table) -> pa.Table:
         shard = messages["shard"][0].as_py()
         # The next shard's first n-gram, with count 0, makes its contexts known in this range too.
-        sentinel = np.pad(bounds[:, shard : shard + 1], ((0, 1), (0, 0)))
-        rows = np.hstack([sentinel, *(unpack(part.as_buffer()) for part in messages["message"])])
-        by_ngram, is_new = _sorted_distinct(rows[:-1])
-        counts = np.add.reduceat(rows[-1][by_ngram], np.flatnonzero(is_new))
-        rows = rows.take(by_ngram[is_new], axis=1)
-        rows[-1] = counts
-        edges, rare = _Totals.summary(rows)
+        sentinel = np.pad(routes.bounds[:, shard : shard + 1], ((0, 1), (0, 0)))
+        rows = np.hstack([summed(contents(messages)), sentinel])
+        edges, rare = _summary(rows)
         return pa.table([[shard], [pack(rows)], [edges], [rare]], schema=_COUNTED)
 
     return (
-        blocks.mapInArrow(count_block, "shard long, message binary")
+        deliver_counts(routes, blocks.mapInArrow(count_block, MESSAGE))
         .groupBy("shard")
         .applyInArrow(merge, from_arrow_schema(_COUNTED))
     )
 
 
-class _Totals:
-    """What no shard knows alone: the totals of the nodes at its edges, and the discounts."""
-
-    def __init__(self, summaries: list[dict], order: int):
-        self._counts, self._children = Counter(), Counter()
-        rare = np.zeros((order, 2), np.int64)
-        for summary in summaries:
-            rare += np.reshape(summary["rare"], rare.shape)
-            for edge in summary["edges"]:
-                ngram = tuple(edge["ngram"])
-                # A node that lies in several shards is still one child of its parent.
-                self._children[ngram[:-1]] -= ngram in self._counts
-                self._children[ngram] += edge["children"]
-                self._counts[ngram] += edge["count"]
-        for ngram, count in self._counts.items():
-            rare[len(ngram) - 1] += [count == 1, count == 2]
-        # Ney's estimate from the numbers of n-grams seen once and twice.
-        once, twice = rare.T + 1
-        self.discounts = once / (once + 2 * twice)
-
-    @staticmethod
-    def summary(rows: np.ndarray) -> tuple[list[dict], list[int]]:
-        """A shard's first and last node of each level, and its other nodes seen once and twice."""
-        edges, rare = [], []
-        levels = list(nodes_by_level(rows[:-1], rows[-1]))
-        for length, (nodes, below) in enumerate(zip(levels, [*levels[1:], None]), 1):
-            children = np.diff(below.pointers) if below else np.zeros(1)
-            edges += [
-                {
-                    "ngram": rows[:length, end].tolist(),
-                    "count": int(nodes.counts[end]),
-                    "children": int(children[end]),
-                }
-                for end in (0, -1)[: len(nodes.counts)]
-            ]
-            rare += [int(np.count_nonzero(nodes.counts[1:-1] == times)) for times in (1, 2)]
-        return edges, rare
-
-    def smoothed(self, rows: np.ndarray) -> Iterator[Level]:
-        """The trie levels of a shard's n-grams and counts."""
-        levels = list(nodes_by_level(rows[:-1], rows[-1]))
-        for depth, nodes in enumerate(levels):
-            edges = [tuple(rows[: depth + 1, end].tolist()) for end in (0, -1)]
-            nodes.counts[[0, -1]] = [self._counts[ngram] for ngram in edges]
-            probabilities = back_offs = np.zeros(0)
-            if depth > 0:
-                in_context = np.repeat(levels[depth - 1].counts, np.diff(nodes.pointers))
-                probabilities = (nodes.counts - self.discounts[depth]) / in_context
-            if depth < len(levels) - 1:
-                children = np.diff(levels[depth + 1].pointers)
-                children[[0, -1]] = [self._children[ngram] for ngram in edges]
-                back_offs = self.discounts[depth + 1] * children / nodes.counts
-            yield Level.encode(nodes, probabilities, back_offs)
+def _summary(rows: np.ndarray) -> tuple[list[dict], list[int]]:
+    """A shard's first and last node of each level, and its other nodes seen once and twice."""
+    edges, rare = [], []
+    levels = list(nodes_by_level(rows[:-1], rows[-1]))
+    for length, (nodes, below) in enumerate(zip(levels, [*levels[1:], None]), 1):
+        children = np.diff(below.pointers) if below else np.zeros(1)
+        edges += [
+            {
+                "ngram": rows[:length, end].tolist(),
+                "count": int(nodes.counts[end]),
+                "children": int(children[end]),
+            }
+            for end in (0, -1)[: len(nodes.counts)]
+        ]
+        rare += [int(np.count_nonzero(nodes.counts[1:-1] == times)) for times in (1, 2)]
+    return edges, rare
+
+
+def _edge_totals(edges: DataFrame) -> DataFrame:
+    """What no shard knows alone: the ``count`` and the ``children`` of the nodes at its edges."""
+    sums = F.sum("count").alias("count"), F.sum("children").alias("children")
+    nodes = edges.groupBy("ngram").agg(*sums, F.count("*").alias("n_shards"))
+    # A node that lies in several shards is still one child of its parent.
+    surplus = nodes.where("size(ngram) > 1").selectExpr(
+        "slice(ngram, 1, size(ngram) - 1) AS ngram", "0L AS count", "1 - n_shards AS children"
+    )
+    return nodes.drop("n_shards").unionByName(surplus).groupBy("ngram").agg(*sums)
+
+
+def _discounts(counted: DataFrame, totals: DataFrame, order: int) -> np.ndarray:
+    """Per level, Ney's estimate from the numbers of n-grams seen once and twice."""
+    inner = counted.select(F.posexplode("rare").alias("place", "n"))
+    at_edges = totals.where("count IN (1, 2)").selectExpr(
+        "2 * (size(ngram) - 1) + count - 1 AS place", "1L AS n"
+    )
+    rare = np.ones(2 * order, np.int64)
+    for place, n in inner.unionByName(at_edges).groupBy("place").sum("n").collect():
+        rare[place] += n
+    once, twice = rare[::2], rare[1::2]
+    return once / (once + 2 * twice)
+
+
+def _smoothed(rows: np.ndarray, edges: list[dict], discounts: np.ndarray) -> Iterator[Level]:
+    """The trie levels of a shard's n-grams and counts, given the totals of its ``edges``."""
+    totals = {tuple(edge["ngram"]): edge for edge in edges}
+    levels = list(nodes_by_level(rows[:-1], rows[-1]))
+    for depth, nodes in enumerate(levels):
+        ends = [totals[tuple(rows[: depth + 1, end].tolist())] for end in (0, -1)]
+        nodes.counts[[0, -1]] = [edge["count"] for edge in ends]
+        probabilities = back_offs = np.zeros(0)
+        if depth > 0:
+            in_context = np.repeat(levels[depth - 1].counts, np.diff(nodes.pointers))
+            probabilities = (nodes.counts - discounts[depth]) / in_context
+        if depth < len(levels) - 1:
+            children = np.diff(levels[depth + 1].pointers)
+            children[[0, -1]] = [edge["children"] for edge in ends]
+            back_offs = discounts[depth + 1] * children / nodes.counts
+        yield Level.encode(nodes, probabilities, back_offs)
 
 
 def _look_up_blocks(model: NgramModel, blocks: DataFrame) -> DataFrame:
-    """The ``codes`` of each block's sorted, distinct n-grams, in one row per block and shard."""
-    system, paths, bounds = model.system, model.paths, model.bounds
+    """The ``codes`` of each block's sorted, distinct n-grams, in a row per range of shards."""
+    routes, system, location, attempts = model.routes, model.system, model.location, model.attempts
+    opened = {}
 
     def ask(batches):
         for block in blocks_in(batches):
-            ngrams = block.ngrams(len(bounds))
-            by_ngram, is_new = _sorted_distinct(ngrams)
-            messages = _by_shard(block.word_ids[ngrams.take(by_ngram[is_new], axis=1)], bounds)
-            yield pa.record_batch({"block": [block.number] * len(messages["shard"])} | messages)
-
-    def answer(batches):
-        trie_of = lru_cache(1)(lambda shard: open_trie(system, paths[shard]))
-        for batch in batches:
-            firsts = np.flatnonzero(run_starts(batch["shard"].to_numpy())).tolist()
-            for asked in (batch[a:b] for a, b in zip(firsts, [*firsts[1:], len(batch)])):
-                parts = [unpack(message.as_buffer()) for message in asked["message"]]
-                codes = look_up(trie_of(asked["shard"][0].as_py()), np.hstack(parts))
-                cuts = bounds_of([part.shape[1] for part in parts])[1:-1]
-                replies = [pack(part) for part in np.split(codes, cuts, axis=1)]
-                yield asked.drop_columns("message").append_column("codes", pa.array(replies))
+            ngrams = block.word_ids[distinct(block.ngrams(routes.order))]
+            yield routes.messages(ngrams, block.number)
 
-    return (
-        (blocks if paths else blocks.limit(0))
-        .mapInArrow(ask, "block long, shard long, message binary")
-        .hint("rebalance", "shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(
-            lambda batches: answer(small_batches(batches, "message")),
-            "block long, shard long, codes binary",
-        )
-    )
+    def answer(shard: int, ngrams: np.ndarray) -> np.ndarray:
+        if shard not in opened:
+            # A task meets its shards one after the other.
+            opened.clear()
+            opened[shard] = open_trie(system, _trie_path(location, shard, attempts[shard]))
+        return look_up(opened[shard], ngrams)
+
+    asking = blocks if len(attempts) else blocks.limit(0)
+    return fetch_replies(routes, asking.mapInArrow(ask, MESSAGE), answer)
 
 
 def _interpolated(block: Block, order: int, unigrams: np.ndarray, replies: pa.Table) -> np.ndarray:
     """Each token's probability, refined by one more word of context at a time."""
-    parts = replies.sort_by("shard")["codes"]
-    codes = np.hstack([unpack(part.as_buffer(), np.uint8) for part in parts])
-    by_ngram, is_new = _sorted_distinct(block.ngrams(order))
-    column_of = np.empty(len(by_ngram), np.int64)
-    column_of[by_ngram] = np.cumsum(is_new) - 1
+    codes = codes_of(block.ngrams(order), replies)
     probabilities = unigrams
     for earlier, (back_offs, discounted) in enumerate(zip(codes[::2], codes[1::2])):
-        columns = np.roll(column_of, earlier)
-        refined = PROBABILITIES[back_offs[columns]] * probabilities
-        refined += PROBABILITIES[discounted[columns]]
+        refined = PROBABILITIES[np.roll(back_offs, earlier)] * probabilities
+        refined += PROBABILITIES[np.roll(discounted, earlier)]
         without_context = block.first_tokens(earlier)
         refined[without_context] = probabilities[without_context]
         probabilities = refined

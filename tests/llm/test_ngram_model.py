@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loanlake.llm.elias_fano import EliasFano
 from loanlake.llm.ngram_model import fit_ngram_model, score_corpus
+from loanlake.llm.ngram_routing import Routes, contents
 from loanlake.llm.ngram_trie import PROBABILITIES, quantised
 from loanlake.llm.queries import language_model_scores
 from loanlake.llm.token_blocks import encode_corpus, pack, unpack
@@ -51,6 +52,32 @@ def test_scores_follow_the_plain_model_however_the_trie_is_sharded(spark, order)
         assert row[1:] == pytest.approx(expected, rel=1e-9)
 
 
+def test_relays_change_no_score(spark):
+    texts = [prose(seed, seed % 60, 15) for seed in range(120)] + ["of the " * 400, None, "new"]
+    corpus = encode_corpus(frame(spark, texts, 5), learn_from=F.col("doc_id") % 4 < 2)
+    direct, relayed = (fit_ngram_model(corpus, shard_tokens=80, fan_out=n) for n in (100, 4))
+    assert (direct.routes.n_hops, relayed.routes.n_hops) == (1, 3)
+    scores = [sorted(score_corpus(model, corpus).collect()) for model in (direct, relayed)]
+    assert scores[0] == scores[1] and direct.discounts == relayed.discounts
+
+
+@settings(deadline=None, database=None)
+@given(st.integers(1, 130), st.integers(2, 12))
+def test_every_ngram_reaches_its_shard_and_no_sender_exceeds_the_fan_out(n_shards, fan_out):
+    routes = Routes(3 * np.arange(1, n_shards)[None], fan_out, bundle_ngrams=100)
+    held = {0: np.arange(3 * n_shards)[None]}
+    for hop in range(routes.n_hops):
+        sent = [routes.messages(rows, hop=hop, first_shard=first) for first, rows in held.items()]
+        assert max(map(len, sent)) <= fan_out
+        held = {
+            shard: contents(messages[row : row + 1])
+            for messages in sent
+            for row, shard in enumerate(messages["shard"].to_pylist())
+        }
+    arrived = {shard: (rows[0] - 3 * shard).tolist() for shard, rows in held.items()}
+    assert arrived == dict.fromkeys(range(n_shards), [0, 1, 2])
+
+
 def test_the_model_beats_unigrams_on_held_out_texts(spark, corpora):
     held_out = language_model_scores(spark, corpora["sample"]).where("held_out").collect()
     assert np.mean([row.score > row.base_score for row in held_out]) > 0.8
