@@ -28,11 +28,14 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A class such as "has-sidebar" or "category-legal" says what an element has or is about.
+_TRAIT = re.compile(r"(?<![\w-])(?:has|no|with|without|tag|category|topic)[-_A-Z][\w-]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _HUGE_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # HTML elements by what they do to the flow of text.
-_PARAGRAPHS = set("p br hr h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote address".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = set("p br hr ul ol li dl dt dd pre blockquote address".split()) | _HEADINGS
 _PARAGRAPHS |= set("tr td th caption figure figcaption details summary".split())
 _ARTICLES = {"article", "main"}
 _CONTAINERS = set("body div section table center fieldset".split()) | _ARTICLES
@@ -237,10 +240,16 @@ class _Stripper:
             if name == "hidden" or name == "style" and _INVISIBLE.search(value):
                 return True
             if name in ("class", "id", "role"):
-                if {part.lower() for part in _NAME_PART.findall(value)} & _FURNITURE_NAMES - spared:
+                words = {part.lower() for part in _NAME_PART.findall(_TRAIT.sub("", value))}
+                if (words & _FURNITURE_NAMES) - spared and not self._names_content(tag, name):
                     return True
         return False
 
+    def _names_content(self, tag: str, attribute: str) -> bool:
+        """A heading's id repeats its words, and the classes in a listing colour its syntax."""
+        in_heading = tag in _HEADINGS or any(self._depths[heading] for heading in _HEADINGS)
+        return attribute == "id" and in_heading or self._depths["pre"] + self._depths["code"] > 0
+
     def _remove_furniture(self) -> None:
         """What holds the headline and most of the text is a layout wrapper, whatever its name."""
         changes = [0] * (len(self.lines) + 1)

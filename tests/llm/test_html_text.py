@@ -60,6 +60,21 @@ def test_furniture_goes_wherever_it_stands(furniture, opening, closing):
     assert main_text(page) == f"Title\n{A}\nShort."
 
 
+@pytest.mark.parametrize(
+    "content",
+    [
+        '<h2 id="binary-search">{}</h2>',
+        '<h3><span id="Social_history">{}</span></h3>',
+        '<pre><code><span class="token comment">{}</span></code></pre>',
+        '<div class="entry category-legal tag-cookies hasComments">{}</div>',
+    ],
+)
+def test_content_stays_whose_names_only_sound_like_furniture(content):
+    advert = f'<div class="has-image ad">{C}</div>'
+    page = f"<article><p>{A}</p>{content.format('Kept.')}{advert}<p>{B}</p></article>"
+    assert main_text(page) == f"{A}\nKept.\n{B}"
+
+
 @pytest.mark.parametrize(
     "page, expected",
     [
