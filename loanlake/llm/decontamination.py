@@ -142,9 +142,9 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
         items.where(F.size("words") > 0)
         .withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
         .select(
-            "item_id", stretch("words", window_words), stretch(
-                "shingles", window_words - widest + 1
-            )
+            "item_id",
+            stretch("words", window_words),
+            stretch("shingles", window_words - widest + 1),
         )
         .withColumn("window_id", F.unhex(F.sha2(F.array_join("words", " "), 256)))
     )

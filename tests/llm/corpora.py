@@ -70,13 +70,8 @@ def awkward_corpus() -> dict[str, list[tuple]]:
     ]
     languages, sources = ("en", "de", None), ("b", "a", None, "B", "é", "", "a")
     documents = [
-        (
-            i,
-            text,
-            languages[i % 3],
-            sources[i % 7],
-            None if i % 5 else 1,
-        ) for i, text in enumerate(texts)
+        (i, text, languages[i % 3], sources[i % 7], None if i % 5 else 1)
+        for i, text in enumerate(texts)
     ]
     documents += [
         documents[14],
@@ -89,16 +84,8 @@ def awkward_corpus() -> dict[str, list[tuple]]:
     return {
         "documents": documents,
         "benchmark": [
-            *(
-                (9, item),
-                (10, item),
-                (10, item),
-                (3, "Short, ITEM!"),
-                (4, "one"),
-                (5, None),
-                (6, "?!"),
-            ),
-            *((None, "two words"), (7, "la " * 20)),
+            *((9, item), (10, item), (10, item), (3, "Short, ITEM!"), (4, "one"), (5, None)),
+            *((6, "?!"), (None, "two words"), (7, "la " * 20)),
         ],
         "labels": [
             *((i, i % 2, i % 3 // 2) for i in range(50)),
