@@ -1,7 +1,10 @@
 """JSON of unknown shape, held in Spark's ``variant`` type."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanlake.functions.expressions import ColumnOrName, constant
 
@@ -19,6 +22,11 @@ def fields_of(text: ColumnOrName) -> Column:
     return F.try_parse_json(text).try_cast("map<string,variant>")
 
 
+def named_fields(text: ColumnOrName, names: Iterable[str]) -> Column:
+    """Some fields of one JSON object, as a struct of variants. The others may have any size."""
+    return F.from_json(text, T.StructType([T.StructField(name, T.VariantType()) for name in names]))
+
+
 def value_kind(value: ColumnOrName) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``."""
     type_name = F.substring_index(F.schema_of_variant(value), "<", 1)

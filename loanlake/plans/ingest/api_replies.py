@@ -5,10 +5,12 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanlake import storage
 from loanlake.clock import DEFAULT_RUN_TIME
 from loanlake.functions.dates import date_folder, parse_date
+from loanlake.functions.json_values import named_fields
 from loanlake.operators.columns import computed_once, stack
 from loanlake.operators.gates import reject
 from loanlake.parallel import together
@@ -118,8 +120,9 @@ def charge_details(replies: DataFrame) -> DataFrame:
     calls = replies.where("api = 'getLoanCharges'").select("reply_id", "api", "body")
     lists = read_answers(calls).where("is_list")
     texts = lists.selectExpr("reply_id", "posexplode(objects) AS (charge_no, text)")
+    charge = named_fields("text", T.StructType.fromDDL(_CHARGE).names).try_cast(_CHARGE)
     return (
-        computed_once(texts, charge=F.try_parse_json("text").try_cast(_CHARGE))
+        computed_once(texts, charge=charge)
         .selectExpr("reply_id", "charge_no", "charge.*")
         .selectExpr("*", "posexplode_outer(array_compact(details)) AS (place, detail)")
         .select(

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from loanlake.clock import DEFAULT_RUN_TIME
 from loanlake.functions.dates import parse_date
-from loanlake.functions.expressions import constant
 from loanlake.functions.formats import blanked
-from loanlake.functions.json_values import fields_of, value_kind
+from loanlake.functions.json_values import fields_of, named_fields, value_kind
 from loanlake.functions.paths import parent_name
 from loanlake.operators.columns import computed_once
 from loanlake.operators.gates import reject
@@ -26,8 +25,8 @@ from loanlake.workspace import output_folder
 
 # The reports that list ids: of which kind, and in which field.
 _ID_SOURCES = {
-    "getLoanPortfolio": {"id_kind": "loan", "field": "loanAccount"},
-    "getInvoiceList": {"id_kind": "invoice", "field": "numInvoice"},
+    "getLoanPortfolio": ("loan", "loanAccount"),
+    "getInvoiceList": ("invoice", "numInvoice"),
 }
 
 # Beside its text cells, a stored object keeps their JSON types; a field that it lacks has none.
@@ -136,17 +135,22 @@ JSON_REPORTS = Feed(
 def listed_ids(files: DataFrame) -> DataFrame:
     """The loan and invoice ids in each day's reports, and how often each is listed."""
     dated = files.select(_extract_date().alias("run_date"), "file_bytes").dropna()
-    sources = constant(_ID_SOURCES, "map<string, struct<id_kind: string, field: string>>")
     objects = (
         _opened(dated)
         .select("run_date", F.inline("answers"))
         .where(F.col("is_list") & F.col("api").isin(*_ID_SOURCES))
-        .withColumns({"source": sources[F.col("api")], "text": F.explode("objects")})
+        .withColumn("text", F.explode("objects"))
     )
+
+    def id_in(api: str) -> Column:
+        kind, field = _ID_SOURCES[api]
+        value = named_fields("text", [field])[field].alias("value")
+        return F.when(F.col("api") == api, F.struct(F.lit(kind).alias("kind"), value))
+
     return (
-        computed_once(objects, id=fields_of("text")[F.col("source.field")])
-        .where("schema_of_variant(id) = 'STRING'")
-        .groupBy("run_date", "source.id_kind", F.expr("string(id) AS id_value"))
+        computed_once(objects, id=F.coalesce(*map(id_in, _ID_SOURCES)))
+        .where("schema_of_variant(id.value) = 'STRING'")
+        .groupBy("run_date", F.expr("id.kind AS id_kind"), F.expr("string(id.value) AS id_value"))
         .agg(F.count("*").alias("times_listed"))
     )
 

@@ -307,6 +307,16 @@ def test_an_envelope_beyond_the_size_of_a_variant_loses_nothing(run, tables, out
     assert stored_values(output / "bronze", "loanAccount") == ids
 
 
+def test_an_object_beyond_the_size_of_a_variant_keeps_its_id_and_charge(spark, tables, tmp_path):
+    record = {"scan": "x" * (129 << 20), "loanAccount": "007", "totalDue": 5}
+    tables.file("dogwood/daily_extracts/2024/6/3/all/a.json", envelope(getLoanPortfolio=[record]))
+    tables.reply("getLoanCharges", envelope(getLoanCharges=[record]))
+    folder = tables.write(tmp_path)
+    (listed,) = JOBS["api_fanout_ids"](spark, folder).collect()
+    (charge,) = JOBS["loan_charge_details"](spark, folder).collect()
+    assert (listed.id_value, charge.loan_account, charge.total_due) == ("007", "007", 5)
+
+
 def test_api_replies_reach_bronze_once_and_a_late_error_withdraws_its_list(run, tables, output):
     job, details = JOBS[
         "api_reply_bronze"
