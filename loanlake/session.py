@@ -14,6 +14,15 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LOCAL_JAVA_OPTIONS = (
+    # Without native libraries Hadoop starts a process for every local file it creates.
+    "-Djdk.lang.Process.launchMechanism=VFORK",
+    # Batch jobs need throughput rather than short pauses. Only Linux knows of huge pages.
+    "-XX:+UseParallelGC",
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseTransparentHugePages",
+)
+
 _prepared: WeakSet[SparkSession] = WeakSet()
 
 
@@ -30,8 +39,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
             "spark.master": f"local[{cores}]",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.driver.memory": "8g",
-            # Without native libraries Hadoop starts a process for every local file it creates.
-            "spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK",
+            "spark.driver.defaultJavaOptions": " ".join(_LOCAL_JAVA_OPTIONS),
             **(settings or {}),
         }
     )
