@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
         "spark.log.level": "ERROR",
+        # Tests of recovery make the same stage lose its input many times in a row.
+        "spark.stage.maxConsecutiveAttempts": "50",
         # Test jobs end long before the optimizing compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
