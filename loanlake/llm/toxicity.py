@@ -1,8 +1,9 @@
 """Toxicity categories by a chain of linear classifiers.
 
-Each link of the chain is a logistic regression on the words and word beginnings that a text holds,
-on its length, and on the probabilities of the categories before it. It is trained on out-of-fold
-probabilities of those, which are as uncertain as the ones it will meet in use.
+Each link of the chain is a logistic regression on how often a text holds certain words and word
+beginnings, on its length, and on the probabilities of the categories before it. It is trained on
+out-of-fold probabilities of those, which are as uncertain as the ones it will meet in use. Counts
+and length enter as logarithms, so a link can tell a text full of a term from one that mentions it.
 
 Spark counts the terms of a bounded sample of labelled documents and keeps the telling ones. Only
 the sample's sparse matrix over those is collected. Scoring is a single scan without a shuffle.
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.llm.arrays import ODD_MULTIPLIER, run_starts
+from loanlake.llm.arrays import ODD_MULTIPLIER
 from loanlake.llm.corpus import lookup_table, settled
 from loanlake.llm.texts import ALPHANUMERIC, Texts, lists, map_texts, small_batches
 
@@ -37,22 +38,26 @@ _STEPS, _STEP_SIZE, _L1, _L2 = 200, 2.0, 0.3, 0.02
 
 
 class _Matrix(NamedTuple):
-    """Document ``rows[i]`` holds term ``columns[i]``; ``dense`` has a row per further feature."""
+    """Document ``rows[i]`` has ``values[i]`` of term ``columns[i]``; ``dense`` has the rest."""
 
     rows: np.ndarray
     columns: np.ndarray
+    values: np.ndarray
     dense: np.ndarray
 
     @classmethod
-    def of(cls, rows: np.ndarray, columns: np.ndarray, sizes: np.ndarray) -> "_Matrix":
-        return cls(rows, columns, np.stack([np.ones(len(sizes)), np.log10(sizes + 1) - 3]))
+    def of(
+        cls, rows: np.ndarray, columns: np.ndarray, counts: np.ndarray, sizes: np.ndarray
+    ) -> "_Matrix":
+        dense = np.stack([np.ones(len(sizes)), np.log10(sizes + 1) - 3])
+        return cls(rows, columns, 1 + np.log(counts), dense)
 
     def with_feature(self, values: np.ndarray) -> "_Matrix":
         return self._replace(dense=np.vstack([self.dense, values]))
 
     def probabilities(self, weights: np.ndarray) -> np.ndarray:
         n_dense, n_rows = self.dense.shape
-        of_terms = np.bincount(self.rows, weights[n_dense:][self.columns], n_rows)
+        of_terms = np.bincount(self.rows, weights[n_dense:][self.columns] * self.values, n_rows)
         return 0.5 + 0.5 * np.tanh((weights[:n_dense] @ self.dense + of_terms) / 2)
 
 
@@ -115,15 +120,19 @@ def fit_chain(
 
     def list_terms(column):
         texts = Texts(column, lower=True)
-        rows, columns = _find_terms(texts, terms)
+        rows, columns, counts = _find_terms(texts, terms)
         per_text = np.bincount(rows, minlength=len(texts))
-        return {"terms": lists(per_text, columns.astype(np.int32)), "size": texts.sizes}
+        return {
+            "terms": lists(per_text, columns.astype(np.int32)),
+            "counts": lists(per_text, counts.astype(np.int32)),
+            "size": texts.sizes,
+        }
 
-    table = map_texts(sample, list_terms, "terms array<int>, size long").toArrow().sort_by("lot")
-    held = table["terms"].combine_chunks()
-    matrix = _Matrix.of(
-        held.value_parent_indices().to_numpy(), held.flatten().to_numpy(), table["size"].to_numpy()
-    )
+    listed = map_texts(sample, list_terms, "terms array<int>, counts array<int>, size long")
+    table = listed.toArrow().sort_by("lot")
+    held, counts = (table[name].combine_chunks() for name in ("terms", "counts"))
+    parts = held.value_parent_indices(), held.flatten(), counts.flatten(), table["size"]
+    matrix = _Matrix.of(*(part.to_numpy() for part in parts))
     fold_of, weights = table["lot"].to_numpy() % folds, {}
     truths = _label_rows(table["labels"].combine_chunks(), len(categories))
     for name, truth in zip(categories, truths):
@@ -168,14 +177,13 @@ def _all_terms(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield owners, (openings & np.uint64((1 << 8 * size) - 1)) * ODD_MULTIPLIER
 
 
-def _distinct_pairs(owners: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(owners << 32 | columns)
-    pairs = pairs[run_starts(pairs)]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+def _counted_pairs(owners: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    pairs, counts = np.unique(owners << 32 | columns, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-def _find_terms(texts: Texts, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and the place in ``terms`` of a term that it holds."""
+def _find_terms(texts: Texts, terms: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each term in a text: the text's number, the term's place in ``terms``, and its count."""
     shift = np.uint64(64 - _SLOT_BITS)
     is_taken = np.zeros(1 << _SLOT_BITS, bool)
     is_taken[terms >> shift] = True
@@ -186,7 +194,7 @@ def _find_terms(texts: Texts, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray
         is_term = terms[places] == hashes[likely]
         rows.append(owners[likely[is_term]])
         columns.append(places[is_term])
-    return _distinct_pairs(np.concatenate(rows), np.concatenate(columns))
+    return _counted_pairs(np.concatenate(rows), np.concatenate(columns))
 
 
 def _label_rows(labels: pa.Array, n_categories: int) -> np.ndarray:
@@ -203,7 +211,7 @@ def _telling_terms(sample: DataFrame, n_categories: int, max_terms: int) -> np.n
         for batch in small_batches(batches, "text"):
             owners, hashes = map(np.concatenate, zip(*_all_terms(Texts(batch["text"], lower=True))))
             terms, columns = np.unique(hashes, return_inverse=True)
-            rows, columns = _distinct_pairs(owners, columns)
+            rows, columns, _ = _counted_pairs(owners, columns)
             truth = _label_rows(batch["labels"], n_categories)
             classes = np.vstack([truth == 1, truth == 0])
             counts = [np.bincount(columns[is_in[rows]], minlength=len(terms)) for is_in in classes]
@@ -240,7 +248,7 @@ def _fit_link(matrix: _Matrix, truth: np.ndarray, n_terms: int) -> np.ndarray:
     penalised = np.arange(len(weights)) > 0
     for _ in range(_STEPS):
         errors = np.where(is_known, matrix.probabilities(weights) - truth, 0)
-        of_terms = np.bincount(matrix.columns, errors[matrix.rows], n_terms)
+        of_terms = np.bincount(matrix.columns, errors[matrix.rows] * matrix.values, n_terms)
         gradient = np.append(matrix.dense @ errors, of_terms) + _L2 * weights * penalised
         squares += gradient**2
         steps = _STEP_SIZE / np.sqrt(squares)

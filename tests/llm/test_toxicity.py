@@ -55,6 +55,15 @@ def test_a_sparsely_labelled_category_learns_from_the_earlier_ones(spark, labell
     assert verdicts == [[0, 0, 0], [1, 0, 1], [0, 1, 1], [0, 0, 0]]
 
 
+def test_a_text_full_of_a_term_is_told_from_one_that_mentions_it(spark):
+    mentions = [8 if number % 8 == 0 else int(number % 8 == 1) for number in range(800)]
+    rows = [(prose(seed, 40 - n) + " rats" * n, int(n > 1)) for seed, n in enumerate(mentions)]
+    chain = toxicity.fit_chain(spark.createDataFrame(rows, "text string, toxic int"), ["toxic"])
+    texts = [prose(1000, 40 - n) + " rats" * n for n in (1, 8)]
+    once, often = sorted(toxicity.score_toxicity(frame(spark, texts), chain).collect())
+    assert once.toxic_score < 0.1 and often.toxic_score > 0.9
+
+
 def test_later_links_see_only_predictions_made_without_the_row(labelled, monkeypatch):
     fits, fit_link = [], toxicity._fit_link
 
