@@ -66,7 +66,8 @@ class LineBlocks:
 
     A surge is ``surge_chars`` of text in ``window_lines`` lines, or the page's peak if that is
     lower. A stretch between two dives is main text if it has a surge, and at least ``min_share`` of
-    the text of the page's longest such stretch.
+    the text of the page's longest such stretch. Articles without the headline are taken for teasers
+    if they have less than that share of the text that goes with it.
     """
 
     window_lines: int = 3
@@ -75,11 +76,20 @@ class LineBlocks:
 
     def main_text(self, page: str) -> str:
         lines = _Stripper(page).lines
-        innermost = max((line.scope for line in lines), default=_IN_PAGE)
-        lines = [line for line in lines if line.scope == innermost or not line.text]
+        scope = self._content_scope(lines)
+        lines = [line for line in lines if line.scope == scope or not line.text]
         kept = self._main_stretches([line.weight() for line in lines])
         return "\n".join(line.text for part in kept for line in lines[part] if line.text)
 
+    def _content_scope(self, lines: list["_Line"]) -> int:
+        """The narrowest declared scope, unless that is a little text apart from the headline."""
+        sizes: Counter[int] = Counter()
+        for line in lines:
+            sizes[line.scope] += line.weight()
+        headed = max((line.scope for line in lines if line.is_headline), default=None)
+        least = 0 if headed is None else self.min_share * sizes[headed]
+        return max((scope for scope, size in sizes.items() if size >= least), default=_IN_PAGE)
+
     def _main_stretches(self, weights: list[int]) -> list[slice]:
         total = [0, *accumulate(weights)]
         ends = range(1, len(total))
@@ -117,6 +127,7 @@ class _Line:
     text: str = ""
     link_chars: int = 0
     scope: int = _IN_PAGE
+    is_headline: bool = False
 
     def weight(self) -> int:
         return max(len(self.text) - (0 if self.scope == _IN_ARTICLE else self.link_chars), 0)
@@ -175,7 +186,7 @@ class _Stripper:
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(_Line(text, self._link_chars, self._scope()))
+            self.lines.append(_Line(text, self._link_chars, self._scope(), self._depths["h1"] > 0))
             self._chars += len(text)
         self._pieces, self._link_chars = [], 0
 

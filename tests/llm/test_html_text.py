@@ -38,6 +38,19 @@ def test_the_text_resumes_after_a_dive():
     assert main_text(page) == f"{A}\n{B}"
 
 
+@pytest.mark.parametrize("layout", ["<div>{}</div>{}", "<main>{}</main>{}", "<main>{}{}</main>"])
+def test_teasers_marked_as_articles_do_not_displace_the_text_under_the_headline(layout):
+    teasers = f"<article><h3><a href=/next>Next</a></h3><p>{prose(7, 8)}</p></article>" * 2
+    page = layout.format(f"<h1>Title</h1><p>{A}</p><p>{B}</p><p>{C}</p>", teasers)
+    assert main_text(page) == f"Title\n{A}\n{B}\n{C}"
+
+
+@pytest.mark.parametrize("site, tag", [("", "h1"), ("", "h2"), ("<h1>Site</h1>", "h1")])
+def test_a_short_article_stays_beside_longer_undeclared_text(site, tag):
+    page = f"{site}<article><{tag}>Title</{tag}><p>Short.</p></article><div>{A} {B}</div>"
+    assert main_text(page) == "Title\nShort."
+
+
 @pytest.mark.parametrize("opening, closing", [("<article>", "</article>"), ("<div>", "</div>")])
 @pytest.mark.parametrize(
     "furniture",
