@@ -4,6 +4,9 @@ Each stage takes the session, the documents that the one before kept, and the co
 the last return the columns that they were given.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from loanlake.llm.pii.examples import made_up_examples
 from loanlake.llm.pii.redaction import fit_span_model, redact
 from loanlake.llm.quality import filter_quality
 from loanlake.llm.queries import standard_mixture
+from loanlake.session import cluster_session, local_session
 from loanlake.workspace import output_folder
 
 
@@ -84,3 +88,18 @@ def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataF
             storage.create_marker(spark, f"{path}/_FINISHED")
         docs = spark.read.parquet(path)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline from the command line, and say how many blocks it made."""
+    parser = argparse.ArgumentParser(description="Turn a text corpus into training blocks.")
+    parser.add_argument("input", help="the folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="where the stages are written")
+    parser.add_argument("--cores", type=int, help="run on this machine with so many cores")
+    given = parser.parse_args(arguments)
+    spark = local_session(given.cores) if given.cores else cluster_session()
+    print(f"{run(spark, given.input, output=given.output).count()} blocks under {given.output}")
+
+
+if __name__ == "__main__":
+    main()
