@@ -92,12 +92,18 @@ def open_routes(run: Run, files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
     A file that none claims has a null ``job``, and a ``refusal`` if a feed's description gave one.
     """
-    files = described = files.drop("file_bytes").withColumn("refusal", F.lit(None).cast("string"))
-    for describe in dict.fromkeys(feed.describe for feed in feeds if feed.describe):
-        described = describe(described)
-    jobs = ", ".join(f"if({feed.claims}, '{feed.name}', NULL)" for feed in feeds)
+    files = judged = files.drop("file_bytes").withColumn("refusal", F.lit(None).cast("string"))
+    # A description is dropped once its claims are tested, so that no shuffle carries all of it.
+    for describe in dict.fromkeys(feed.describe for feed in feeds):
+        claims = (
+            f"({feed.claims}) AS _claim_{number}"
+            for number, feed in enumerate(feeds)
+            if feed.describe == describe
+        )
+        judged = (describe(judged) if describe else judged).selectExpr(*judged.columns, *claims)
+    jobs = ", ".join(f"if(_claim_{n}, '{feed.name}', NULL)" for n, feed in enumerate(feeds))
     job = f"explode_outer(array_compact(array({jobs}))) AS job"
-    routes = described.selectExpr(*files.columns, job)
+    routes = judged.selectExpr(*files.columns, job)
     finished = [
         feed.store(run).finished_files().withColumn("job", F.lit(feed.name))
         for feed in feeds
@@ -118,16 +124,17 @@ def quarantine_unrouted(run: Run, routes: DataFrame) -> None:
 def ingest_files(run: Run, files: DataFrame, feeds: Sequence[Feed]) -> None:
     """Load the stored ``files`` into every feed that claims them and has not finished them.
 
-    Files are routed by their paths alone. The sheet rows of the new ones are read once and dealt
-    out. Other content is not copied: each feed fetches that of its own range of ids.
+    Files are routed by their paths alone. The ids and sheet rows of the new ones are read once and
+    dealt out. Other content is not copied: each feed fetches that of its own range of ids.
     """
     routes = durable(open_routes(run, files, feeds))
     busy = {row.job for row in routes.select("job").distinct().collect()}
-    grid = for_files(run.table("sheet_rows"), routes.where("job IS NOT NULL"), "job")
-    with split_up(grid, "job") as grid_of:
+    ids = routes.where("job IS NOT NULL").select("file_id", "job")
+    grid = for_files(run.table("sheet_rows"), ids, "job")
+    with split_up(ids, "job") as ids_of, split_up(grid, "job") as grid_of:
 
         def load(feed: Feed) -> None:
-            own = for_files(run.table("stored_files"), routes.where(F.col("job") == feed.name))
+            own = for_files(run.table("stored_files"), ids_of(feed.name))
             feed.load_new(replace(run, routed_grid=grid_of(feed.name)), feed.claimed(own))
 
         # A step after the load may be all that a stopped run had left to do.

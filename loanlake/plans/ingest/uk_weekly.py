@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loanlake.clock import DEFAULT_RUN_TIME
 from loanlake.functions.dates import date_index, find_spelled_date, parse_date, week_start
+from loanlake.functions.expressions import constant
 from loanlake.functions.numbers import plain_number
 from loanlake.functions.paths import file_name
 from loanlake.operators.columns import computed_once, stack
@@ -133,7 +134,10 @@ def block_delivery(files: DataFrame, run: Run, block: str) -> Delivery:
     """
     grid = run.grid_of(files)
     tables = durable(weekly_tables(files, grid))
-    figures = durable(block_figures(weekly_lines(tables, grid), block))
+    # Rows that name none of the block's categories need not be joined to their tables.
+    categories = constant(list(BLOCK_CATEGORIES[block]), "array<string>")
+    lines = weekly_lines(tables, grid.where(F.arrays_overlap("cells", categories)))
+    figures = durable(block_figures(lines, block))
     findings = figures.groupBy("file_id").agg(
         F.expr("count(*) AS listed"),
         F.expr(f"any({' OR '.join(f'{span} IS NULL' for span in _SPANS)}) AS has_bad_amount"),

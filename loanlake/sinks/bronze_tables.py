@@ -11,6 +11,7 @@ from loanlake import storage
 from loanlake.operators.columns import fixed_rows, stack
 from loanlake.operators.joins import with_keys_in, without_keys_in
 from loanlake.sinks.layouts import TableLayout
+from loanlake.sinks.small_partitions import append_small_partitions
 from loanlake.sinks.tables import FILE_SLOT, StoredTable
 from loanlake.workspace import Scratch, durable
 
@@ -105,13 +106,13 @@ class BronzeTables:
             rows = without_keys_in(rows, stack(stored), list(_LINEAGE))
         first, row_count = self._table(group[0]), sum(layout.row_count for layout in group)
         if len(group) == 1:
-            first.append(rows.drop(_TABLE), row_count)
+            self._write(first, rows.drop(_TABLE), row_count)
             return
         # Spark names a job's folders itself, so they are moved to the tables afterwards.
         scratch = Scratch(self._spark, f"{self._folder}/_incoming")
         try:
             incoming = replace(first, path=scratch.path, partition_by=(_TABLE, *first.partition_by))
-            incoming.append(rows, row_count)
+            self._write(incoming, rows, row_count)
             for number in incoming.partition_values():
                 target = self._table(group[int(number)]).settled()
                 storage.move_into(self._spark, f"{scratch.path}/{_TABLE}={number}", target.path)
@@ -157,6 +158,13 @@ class BronzeTables:
         as_array = f"CAST(array({', '.join(cells)}) AS array<string>) AS cells"
         return rows.toDF(*cells, *shape).selectExpr(*shape, as_array)
 
+    def _write(self, table: StoredTable, rows: DataFrame, row_count: int) -> None:
+        """Days are few, but a table that is split further gains partitions with every file."""
+        if self._spec.split_by:
+            append_small_partitions(table, rows, "_record_no", row_count)
+        else:
+            table.append(rows, row_count)
+
     def _table(self, layout: TableLayout) -> StoredTable:
         between = () if layout.name in DIRECT_TABLES else (STAGING_FOLDER,)
         target = "/".join(map(storage.path_segment, (layout.source, *between, layout.name)))

@@ -61,6 +61,12 @@ def locate_for_tasks(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str
     return fs.FileSystem.from_uri(uri.toASCIIString().replace("s3a://", "s3://", 1))
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is on a mounted disk, as opposed to a store with a protocol of its own."""
+    system, _ = locate(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     return system.exists(location)

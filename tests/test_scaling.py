@@ -6,14 +6,20 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from loanlake.clock import DEFAULT_RUN_TIME
 from loanlake.jobs import JOBS
 from loanlake.operators import joins
 from loanlake.operators.picks import top_rows
+from loanlake.plans.ingest import routing
 from loanlake.plans.reports.tracker_reports import loan_sheet
+from loanlake.plans.run import Run
+from loanlake.sinks.tables import StoredTable
 from loanlake.sources import tracker
 from loanlake.sources.files import for_files
+from loanlake.sources.registry import load_rules
 from loanlake.sources.tables import read_table
 from tests.support.compare import assert_rows
+from tests.support.stored import data_files, stored_values
 
 
 @pytest.fixture
@@ -101,3 +107,32 @@ def test_a_registry_of_any_size_routes_and_watches(spark, run, tables, tmp_path)
     routed = JOBS["route_file_events"](spark, tables.write(tmp_path / "input"))
     assert_rows(routed.select("feed", "folder"), [("feed 2000", "last")])
     assert run(JOBS["source_freshness_check"]).count() == 2000
+
+
+def test_a_partition_for_every_report_costs_no_file_in_the_job_commit(run, tables, output):
+    reports, append, committed = output / "bronze/Elm/to-process-v2/reports", StoredTable.append, []
+
+    def append_and_list(table, *arguments):
+        append(table, *arguments)
+        if table.path == str(reports):
+            committed.extend(data_files(reports))
+
+    for number in range(20):
+        tables.file(f"Elm/Report{number}_060324.csv", f"loan\n{number}")
+    with mock.patch.object(StoredTable, "append", append_and_list):
+        assert run(JOBS["stream_all_feeds"]).count() == 20
+    assert not committed
+    for number in range(20):
+        day = reports / f"folder=Report{number}/ingestion_date=2024-06-03"
+        assert stored_values(day, "loan") == [str(number)]
+
+
+def test_routing_shuffles_no_whole_rule_with_each_file(large, folders, plan_of):
+    files, registry = (
+        read_table(large, folders["sample"], t) for t in ("stored_files", "feed_registry")
+    )
+    feeds = routing.servicer_feeds(load_rules(registry)) + routing.partner_feeds()
+    run = Run.start(large, folders["sample"], None, DEFAULT_RUN_TIME)
+    steps = plan_of(routing.open_routes(run, files, feeds)).split("\n\n")
+    (shuffle,) = (step for step in steps if "hashpartitioning" in step)
+    assert "rule#" not in shuffle
